@@ -1,0 +1 @@
+"""Per-row helpers for what Spark has no function for: reading one HTML page, or one image's pixels."""

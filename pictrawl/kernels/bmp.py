@@ -1,0 +1,48 @@
+"""Uncompressed BMP to and from RGB arrays."""
+
+import struct
+
+import numpy as np
+
+from pictrawl.kernels.png import unpack_samples
+
+MAGIC = b"BM"
+
+_FILE_HEADER_SIZE = 14
+_CORE_HEADER_SIZE = 12
+_HEADERS = "<2sI4xIIiiHHII16x"
+_HEADERS_SIZE = struct.calcsize(_HEADERS)
+_PLAIN, _BIT_FIELDS = 0, 3
+# Red, green and blue bit masks per pixel depth, where the file states none.
+_MASKS = {16: (0x7C00, 0x03E0, 0x001F), 32: (0xFF0000, 0x00FF00, 0x0000FF)}
+
+
+def decode(data: bytes, max_pixels: int) -> np.ndarray:
+    """The pixels of a complete BMP file, top row first."""
+    offset, header_size = struct.unpack_from("<II", data, 10)
+    if header_size == _CORE_HEADER_SIZE:
+        (width, height, depth), coding, entry_size = struct.unpack_from("<HH2xH", data, 18), _PLAIN, 3
+    else:
+        (width, height, depth, coding), entry_size = struct.unpack_from("<ii2xHI", data, 18), 4
+    if not 0 < width * abs(height) <= max_pixels or coding not in (_PLAIN, _BIT_FIELDS):
+        raise ValueError("invalid or unsupported header")
+    stride = (width * depth + 31) // 32 * 4
+    rows = np.frombuffer(data, np.uint8, stride * abs(height), offset).reshape(-1, stride)
+    if height > 0:
+        rows = rows[::-1]
+    if depth == 24:
+        return rows[:, : 3 * width].reshape(-1, width, 3)[:, :, ::-1]
+    if depth in (1, 4, 8):
+        palette = np.frombuffer(data[_FILE_HEADER_SIZE + header_size : offset], np.uint8)
+        return palette.reshape(-1, entry_size)[unpack_samples(rows, depth)[:, :width], 2::-1]
+    masks = struct.unpack_from("<III", data, _HEADERS_SIZE) if coding == _BIT_FIELDS else _MASKS[depth]
+    words = rows.view({16: "<u2", 32: "<u4"}[depth])[:, :width].astype(np.int64)
+    return np.rint(np.dstack([(words & mask) * (255 / mask) for mask in masks])).astype(np.uint8)
+
+
+def encode(pixels: np.ndarray) -> bytes:
+    """A 24-bit BMP file."""
+    height, width, _ = pixels.shape
+    rows = np.pad(pixels[::-1, :, ::-1].reshape(height, -1), ((0, 0), (0, -3 * width % 4)))
+    layout = (_HEADERS_SIZE - _FILE_HEADER_SIZE, width, height, 1, 24, _PLAIN, rows.size)
+    return struct.pack(_HEADERS, MAGIC, _HEADERS_SIZE + rows.size, _HEADERS_SIZE, *layout) + rows.tobytes()

@@ -1,0 +1,67 @@
+"""Decode, shrink and summarise one image. Pixels are ``height x width x 3`` arrays of RGB bytes."""
+
+import math
+import struct
+import zlib
+
+import numpy as np
+
+from pictrawl.kernels import bmp, jpeg, jpeg_writer, png
+
+# A header that claims more pixels than this is a decompression bomb, not a photo.
+MAX_PIXELS = 180_000_000
+
+_MALFORMED = (ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
+
+
+def decode(data: bytes) -> np.ndarray | None:
+    """The pixels of a complete, valid JPEG, PNG or BMP file; ``None`` for anything else."""
+    for codec in (jpeg, png, bmp):
+        if data.startswith(codec.MAGIC):
+            try:
+                return codec.decode(data, MAX_PIXELS)
+            except _MALFORMED:
+                return None
+    return None
+
+
+def encode_like(original: bytes, pixels: np.ndarray, quality: int) -> bytes:
+    """The pixels as a file of the same format as ``original``."""
+    if original.startswith(jpeg.MAGIC):
+        return jpeg_writer.encode(pixels, quality)
+    return png.encode(pixels) if original.startswith(png.MAGIC) else bmp.encode(pixels)
+
+
+def _average_rows(rows: np.ndarray, count: int) -> np.ndarray:
+    """Reduce to ``count`` rows, each the mean of the (fractional) span of rows that it covers."""
+    span = len(rows) / count
+    starts = np.arange(count) * span
+    result = np.zeros((count, *rows.shape[1:]), np.float32)
+    for offset in range(math.ceil(span) + 1):
+        source = starts.astype(int) + offset
+        overlap = (np.minimum(source + 1, starts + span) - np.maximum(source, starts)).clip(0)
+        result += rows.take(source, axis=0, mode="clip") * (overlap / span).astype(np.float32)[:, None, None]
+    return result
+
+
+def shrink(pixels: np.ndarray, max_side: int | None) -> np.ndarray:
+    """Fit the longer side to ``max_side`` by area averaging. Nothing is enlarged."""
+    longer = max(pixels.shape[:2])
+    if max_side is None or longer <= max_side:
+        return pixels
+    for side in pixels.shape[:2]:
+        pixels = _average_rows(pixels, max(1, round(side * max_side / longer))).swapaxes(0, 1).copy()
+    return np.rint(pixels).astype(np.uint8)
+
+
+def signature(pixels: np.ndarray) -> list[float]:
+    """The three channel means, then the three population standard deviations.
+
+    Sums are exact integers, so equal pixels give equal signatures to the last bit on any machine.
+    """
+    channels = np.ascontiguousarray(pixels.reshape(-1, 3).T)
+    n = channels.shape[1]
+    sums = channels.sum(axis=1, dtype=np.int64).tolist()
+    squares = np.square(channels, dtype=np.uint16).sum(axis=1, dtype=np.int64).tolist()
+    deviations = [math.sqrt(n * square - total * total) / n for total, square in zip(sums, squares)]
+    return [total / n for total in sums] + deviations

@@ -1,0 +1,215 @@
+"""Sequential and progressive JPEG (ITU-T T.81, Huffman-coded, 8 bits) to RGB arrays."""
+
+import re
+import struct
+from collections.abc import Iterator
+from itertools import islice
+from math import ceil
+
+import numpy as np
+
+MAGIC = b"\xff\xd8\xff"
+
+# Segment markers of the JPEG standard.
+BASELINE, EXTENDED, PROGRESSIVE, HUFFMAN = 0xC0, 0xC1, 0xC2, 0xC4
+END, SCAN, QUANTIZATION, RESTART_INTERVAL, JFIF, ADOBE = 0xD9, 0xDA, 0xDB, 0xDD, 0xE0, 0xEE
+
+_ROW, _COLUMN = np.divmod(np.arange(64), 8)
+ZIGZAG = np.lexsort((np.where((_ROW + _COLUMN) % 2, _ROW, _COLUMN), _ROW + _COLUMN))
+_COSINES = np.cos(np.outer(np.arange(8), np.arange(8) + 0.5) * np.pi / 8) / 2
+_COSINES[0] /= np.sqrt(2)
+# Row k is the 8 x 8 pattern of the k-th coefficient in zigzag order.
+BASIS = np.kron(_COSINES, _COSINES)[ZIGZAG]
+YCC_TO_RGB = np.array([[1, 1, 1], [0, -0.34414, 1.772], [1.402, -0.71414, 0]])
+
+_MARKER = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
+_RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+
+
+class _Bits:
+    """Reads entropy-coded data; reading past its end raises ``ValueError``."""
+
+    def __init__(self, stuffed: bytes):
+        data = stuffed.replace(b"\xff\x00", b"\xff")
+        self.data, self.length, self.position = data + bytes(3), 8 * len(data), 0
+
+    def peek(self) -> int:
+        start = self.position >> 3
+        return int.from_bytes(self.data[start : start + 3]) >> 8 - (self.position & 7) & 0xFFFF
+
+    def skip(self, count: int) -> None:
+        self.position += count
+        if self.position > self.length:
+            raise ValueError("scan is cut short")
+
+    def take(self, count: int) -> int:
+        value = self.peek() >> 16 - count
+        self.skip(count)
+        return value
+
+    def signed(self, count: int) -> int:
+        value = self.take(count)
+        return value if 2 * value >> count else value + 1 - (1 << count)
+
+    def symbol(self, table: bytes) -> int:
+        entry = 2 * self.peek()
+        self.skip(table[entry])
+        return table[entry + 1]
+
+
+class _Component:
+    """One colour channel: its sampling, and its coefficients as blocks of 64 in zigzag order."""
+
+    def __init__(self, sampling: int, table: int, size: tuple[int, int], finest: tuple[int, int]):
+        self.across, self.down = divmod(sampling, 16)
+        self.table, self.scanned = table, False
+        self.rows = np.arange(size[0]) * self.down // finest[0]
+        self.columns = np.arange(size[1]) * self.across // finest[1]
+        self.units = ceil(size[0] / 8 / finest[0]), ceil(size[1] / 8 / finest[1])
+        self.blocks = np.zeros((self.units[0] * self.down, self.units[1] * self.across, 64), np.int16)
+
+    def samples(self, steps: np.ndarray) -> np.ndarray:
+        high, wide, _ = self.blocks.shape
+        plane = _to_bytes(self.blocks * steps @ BASIS + 128).reshape(high, wide, 8, 8)
+        return plane.swapaxes(1, 2).reshape(8 * high, 8 * wide)[self.rows][:, self.columns]
+
+
+def _to_bytes(values: np.ndarray) -> np.ndarray:
+    """Nearest byte; exact halves go up whatever floating-point noise they carry."""
+    return (values + 0.500001).clip(0, 255).astype(np.uint8)
+
+
+def _segments(data: bytes) -> Iterator[tuple[int, bytes, bytes]]:
+    """Each marker with its payload and the coded data that follows, up to the end marker."""
+    found = _MARKER.search(data, 2)
+    while found and found[0][1] != END:
+        marker, start = found[0][1], found.end()
+        end = start + int.from_bytes(data[start : start + 2])
+        if found := _MARKER.search(data, end):
+            yield marker, data[start + 2 : end], data[end : found.start()]
+    if not found:
+        raise ValueError("no end marker")
+
+
+def _huffman_tables(payload: bytes) -> Iterator[tuple[int, bytes]]:
+    """Each table as a lookup from the next 16 bits to two bytes: code length and symbol."""
+    while payload:
+        lengths = [length for length, count in enumerate(payload[1:17], 1) for _ in range(count)]
+        codes = zip(lengths, payload[17 : 17 + 256])
+        yield payload[0], b"".join(bytes([length, symbol]) * (1 << 16 - length) for length, symbol in codes)
+        payload = payload[17 + len(lengths) :]
+
+
+def _quantization_tables(payload: bytes) -> Iterator[tuple[int, np.ndarray]]:
+    while payload:
+        wide, index = divmod(payload[0], 16)
+        steps = np.frombuffer(payload, ">u2" if wide else "u1", 64, 1)
+        yield index, steps.astype(float)
+        payload = payload[1 + steps.nbytes :]
+
+
+def _read_band(bits: _Bits, table: bytes, block: memoryview, k: int, last: int, shift: int) -> int:
+    """Read coefficients ``k`` to ``last``; return how many further blocks are empty in this band."""
+    while k <= last:
+        zeros, size = divmod(bits.symbol(table), 16)
+        if size:
+            block[k + zeros] = bits.signed(size) << shift
+        elif zeros < 15:
+            return (1 << zeros) + bits.take(zeros) - 1 if zeros else 0
+        k += zeros + 1
+    return 0
+
+
+def _refine_band(bits: _Bits, table: bytes, block: memoryview, k: int, last: int, shift: int, idle: int) -> int:
+    """Add one bit of precision to a band. ``idle`` counts the blocks that gain no new coefficient."""
+    while k <= last:
+        zeros, new = 64, 0
+        if not idle:
+            zeros, size = divmod(bits.symbol(table), 16)
+            if size:
+                new = bits.signed(1) << shift
+            elif zeros < 15:
+                idle, zeros = (1 << zeros) + bits.take(zeros), 64
+        while k <= last and (block[k] or zeros):
+            if not block[k]:
+                zeros -= 1
+            elif bits.take(1):
+                block[k] += (1 if block[k] > 0 else -1) << shift
+            k += 1
+        if new:
+            block[k] = new
+        k += 1
+    return max(idle - 1, 0)
+
+
+def _coding_units(parts: list[_Component]) -> Iterator[list[tuple[int, int, int]]]:
+    """The blocks of a scan as (component, row, column), grouped as restart intervals count them."""
+    if len(parts) == 1:
+        shape, layout = (parts[0].rows[-1] // 8 + 1, parts[0].columns[-1] // 8 + 1), [(0, 1, 1, 0, 0)]
+    else:
+        shape = parts[0].units
+        layout = [(i, p.down, p.across, *at) for i, p in enumerate(parts) for at in np.ndindex(p.down, p.across)]
+    for row in range(shape[0]):
+        for column in range(shape[1]):
+            yield [(i, row * down + y, column * across + x) for i, down, across, y, x in layout]
+
+
+def _read_scan(header: bytes, coded: bytes, components: dict, huffman: dict, interval: int | None) -> None:
+    parts = [components[key] for key in header[1:-3:2]]
+    tables = [(huffman.get(pair >> 4, b""), huffman.get(16 + pair % 16, b"")) for pair in header[2:-3:2]]
+    first, last, (refining, shift) = header[-3], header[-2], divmod(header[-1], 16)
+    units = _coding_units(parts)
+    for stretch in _RESTART.split(coded):
+        bits, levels, idle = _Bits(stretch), [0] * len(parts), 0
+        for i, row, column in (place for unit in islice(units, interval) for place in unit):
+            block, (level_table, band_table) = parts[i].blocks[row, column].data, tables[i]
+            if first == 0 and refining:
+                block[0] |= bits.take(1) << shift
+            elif first == 0:
+                levels[i] += bits.signed(bits.symbol(level_table))
+                block[0], parts[i].scanned = levels[i] << shift, True
+                _read_band(bits, band_table, block, 1, last, shift)
+            elif refining:
+                idle = _refine_band(bits, band_table, block, first, last, shift, idle)
+            else:
+                idle = idle - 1 if idle else _read_band(bits, band_table, block, first, last, shift)
+    if next(units, None):
+        raise ValueError("scan is cut short")
+
+
+def _frame(payload: bytes, max_pixels: int) -> dict[int, _Component]:
+    precision, height, width, count = struct.unpack_from(">BHHB", payload)
+    if precision != 8 or count not in (1, 3, 4) or not 0 < width * height <= max_pixels:
+        raise ValueError("invalid or unsupported frame")
+    entries = list(struct.iter_unpack("BBB", payload[6 : 6 + 3 * count]))
+    finest = max(entry[1] % 16 for entry in entries), max(entry[1] // 16 for entry in entries)
+    return {key: _Component(sampling, table, (height, width), finest) for key, sampling, table in entries}
+
+
+def decode(data: bytes, max_pixels: int) -> np.ndarray:
+    """The pixels of a complete JPEG file."""
+    components, huffman, quantization, interval, adobe_transform = {}, {}, {}, None, None
+    for marker, payload, coded in _segments(data):
+        if marker in (BASELINE, EXTENDED, PROGRESSIVE):
+            components = _frame(payload, max_pixels)
+        elif marker == HUFFMAN:
+            huffman.update(_huffman_tables(payload))
+        elif marker == QUANTIZATION:
+            quantization.update(_quantization_tables(payload))
+        elif marker == RESTART_INTERVAL:
+            interval = int.from_bytes(payload[:2]) or None
+        elif marker == ADOBE and payload.startswith(b"Adobe"):
+            adobe_transform = payload[11]
+        elif marker == SCAN:
+            _read_scan(payload, coded, components, huffman, interval)
+    if not components or not all(part.scanned for part in components.values()):
+        raise ValueError("a channel has no data")
+    samples = np.dstack([part.samples(quantization[part.table]) for part in components.values()])
+    if len(components) == 1:
+        return samples.repeat(3, axis=2)
+    colours = samples[:, :, :3]
+    if adobe_transform or (adobe_transform is None and len(components) == 3 and bytes(components) != b"RGB"):
+        colours = _to_bytes((colours - [0.0, 128.0, 128.0]) @ YCC_TO_RGB)
+    if len(components) == 4:  # print colours, stored inverted, with black as the fourth channel
+        colours = _to_bytes((255 - colours if adobe_transform else colours) * (samples[:, :, 3:] / 255))
+    return colours

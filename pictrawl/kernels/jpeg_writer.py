@@ -1,0 +1,100 @@
+"""RGB arrays to baseline JPEG without chroma subsampling, in whole-array steps."""
+
+import struct
+
+import numpy as np
+
+from pictrawl.kernels.jpeg import BASELINE, BASIS, HUFFMAN, JFIF, QUANTIZATION, SCAN, YCC_TO_RGB, ZIGZAG
+
+# The luminance and chrominance quantization tables of ITU-T T.81, annex K; the second is 99 elsewhere.
+_LUMINANCE_STEPS = [
+    [16, 11, 10, 16, 24, 40, 51, 61],
+    [12, 12, 14, 19, 26, 58, 60, 55],
+    [14, 13, 16, 24, 40, 57, 69, 56],
+    [14, 17, 22, 29, 51, 87, 80, 62],
+    [18, 22, 37, 56, 68, 109, 103, 77],
+    [24, 35, 55, 64, 81, 104, 113, 92],
+    [49, 64, 78, 87, 103, 121, 120, 101],
+    [72, 92, 95, 98, 112, 100, 103, 99],
+]
+_CHROMINANCE_STEPS = np.pad(
+    [[17, 18, 24, 47], [18, 21, 26, 66], [24, 26, 56, 99], [47, 66, 99, 99]], (0, 4), constant_values=99
+)
+_STEPS = np.reshape([_LUMINANCE_STEPS, _CHROMINANCE_STEPS], (2, 64))[:, ZIGZAG]
+_RGB_TO_YCC = np.linalg.inv(YCC_TO_RGB)
+
+# Symbols below _BAND code a block's mean level, the others its further coefficients.
+_BAND = 256
+_END_OF_BLOCK, _SIXTEEN_ZEROS = _BAND, _BAND + 0xF0
+
+
+def _segment(marker: int, payload: bytes) -> bytes:
+    return struct.pack(">BBH", 0xFF, marker, len(payload) + 2) + payload
+
+
+def _coefficients(pixels: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Quantized blocks in coding order, each level given as the difference from the block before."""
+    rows, columns = (np.arange(side + -side % 8).clip(max=side - 1) for side in pixels.shape[:2])
+    planes = pixels[rows][:, columns] @ _RGB_TO_YCC - [128, 0, 0]
+    blocks = planes.reshape(len(rows) // 8, 8, -1, 8, 3).transpose(0, 2, 4, 1, 3).reshape(-1, 3, 64)
+    quantized = np.rint(blocks @ BASIS.T / steps[[0, 1, 1]]).astype(np.int32)
+    quantized[:, :, 0] = np.diff(quantized[:, :, 0], axis=0, prepend=0)
+    return quantized.reshape(-1, 64)
+
+
+def _symbols(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The run-length symbols of all blocks, and the value bits that follow each."""
+    coded = blocks != 0
+    coded[:, [0, 63]] = True
+    place = np.flatnonzero(coded)
+    value, is_level = blocks.ravel()[place], place % 64 == 0
+    size = np.frexp(np.abs(value))[1]
+    zeros = np.where(value == 0, 0, np.diff(place, prepend=-1) - 1)
+    slot = np.cumsum(zeros // 16 + 1) - 1
+    symbols, extra = np.full(slot[-1] + 1, _SIXTEEN_ZEROS), np.zeros(slot[-1] + 1, np.int64)
+    symbols[slot] = np.where(is_level, size, _END_OF_BLOCK + zeros % 16 * 16 + size)
+    extra[slot] = np.where(value < 0, value + (1 << size) - 1, value)
+    return symbols, extra
+
+
+def _prefix_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, bytes]:
+    """Code words and lengths per symbol, and the table that declares them.
+
+    Lengths follow the symbols' frequencies, with some room left so that no code word is all ones.
+    """
+    used = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    used_lengths = np.ceil(-np.log2(0.99 * counts[used] / counts.sum())).clip(1, 16).astype(np.int64)
+    shares = 1 << 16 - used_lengths
+    words, lengths = np.zeros((2, len(counts)), np.int64)
+    words[used], lengths[used] = (np.cumsum(shares) - shares) // shares, used_lengths
+    return words, lengths, bytes(np.bincount(used_lengths, minlength=17)[1:].tolist() + used.tolist())
+
+
+def _pack(words: np.ndarray, lengths: np.ndarray) -> bytes:
+    bits = np.unpackbits(words.astype(">u4").view(np.uint8)).reshape(-1, 32)
+    stream = bits[np.arange(32) >= 32 - lengths[:, None]]
+    padded = np.concatenate([stream, np.ones(-len(stream) % 8, np.uint8)])
+    return np.packbits(padded).tobytes().replace(b"\xff", b"\xff\x00")
+
+
+def encode(pixels: np.ndarray, quality: int) -> bytes:
+    """A three-channel JPEG file; ``quality`` is on the usual scale of 1 to 100."""
+    percent = 5000 // quality if quality < 50 else 200 - 2 * quality
+    steps = ((_STEPS * percent + 50) // 100).clip(1, 255)
+    symbols, extra = _symbols(_coefficients(pixels, steps))
+    counts = np.bincount(symbols, minlength=2 * _BAND).reshape(2, _BAND)
+    words, lengths, (level_table, band_table) = zip(*map(_prefix_code, counts))
+    size = symbols % 16
+    frame = struct.pack(">BHH", 8, *pixels.shape[:2]) + bytes([3, 1, 0x11, 0, 2, 0x11, 1, 3, 0x11, 1])
+    return b"".join(
+        [
+            b"\xff\xd8",
+            _segment(JFIF, b"JFIF\0" + struct.pack(">BBBHHBB", 1, 1, 0, 1, 1, 0, 0)),
+            _segment(QUANTIZATION, bytes([0, *steps[0].tolist(), 1, *steps[1].tolist()])),
+            _segment(BASELINE, frame),
+            _segment(HUFFMAN, b"\x00" + level_table + b"\x10" + band_table),
+            _segment(SCAN, bytes([3, 1, 0, 2, 0, 3, 0, 0, 63, 0])),
+            _pack(np.concatenate(words)[symbols] << size | extra, np.concatenate(lengths)[symbols] + size),
+            b"\xff\xd9",
+        ]
+    )

@@ -1,0 +1,244 @@
+"""Match CSS-style rules against one HTML page in a single pass, without building a tree."""
+
+import re
+from collections import defaultdict
+from collections.abc import Sequence
+from html import unescape
+from html.entities import html5
+from typing import NamedTuple
+
+TEXT = "#text"
+FIRST_TEXT = "#first-text"
+
+# Element categories of the HTML standard that decide where an element ends.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_RAW_TEXT = frozenset("iframe noembed noframes script style xmp".split())
+_ESCAPABLE_TEXT = frozenset({"textarea", "title"})
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CELLS = frozenset({"td", "th"})
+_ROW_GROUPS = frozenset({"tbody", "tfoot", "thead"})
+_BLOCKS = _HEADINGS | frozenset(
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form header "
+    "hr main menu nav ol p pre section table ul".split()
+)
+# Start tag -> (open elements that it ends, elements that it does not look beyond).
+_IMPLIED_ENDS = {
+    **dict.fromkeys(_BLOCKS, ({"p"}, {"button", "table"})),
+    **dict.fromkeys(_HEADINGS, ({"p", *_HEADINGS}, {"button", *_BLOCKS})),
+    **dict.fromkeys(("dd", "dt"), ({"dd", "dt", "p"}, {"dl", "table"})),
+    **dict.fromkeys(_CELLS, (_CELLS, {"table"})),
+    **dict.fromkeys(_ROW_GROUPS, ({"tr", *_CELLS, *_ROW_GROUPS}, {"table"})),
+    "tr": ({"tr", *_CELLS}, {"table"}),
+    "li": ({"li", "p"}, {"menu", "ol", "table", "ul"}),
+    "a": ({"a"}, _BLOCKS),
+    "body": ({"head"}, set()),
+    "button": ({"button"}, {"table"}),
+    "option": ({"option"}, {"select"}),
+}
+
+_TOKEN = re.compile(
+    r"""<(?: (/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>  # tag
+           | !--(?:-?>|.*?(?:--!?>|\Z))                                            # comment
+           | /?[A-Za-z].*                                                          # tag cut off by the end
+           | [!?/][^>]*>? )                                                        # declaration""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.I) for tag in _RAW_TEXT | _ESCAPABLE_TEXT}
+_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+_ATTRIBUTE_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|([A-Za-z0-9]++(?:;|(?!=))))")
+_CONDITION = re.compile(r'([.#])([\w-]+)|\[([\w-]+)(?:([*^$]?=)"([^"]*)")?\]')
+_STEP = re.compile(rf"(?=[\w.#\[])([\w-]*)((?:{_CONDITION.pattern})*)(?:\s*(?P<child>>)\s*(?!\Z)|\s+|\Z)")
+_VALUE_PATTERNS = {
+    ".": r"(?<!\S){}(?!\S)",
+    "#": r"\A{}\Z",
+    "=": r"\A{}\Z",
+    "^=": r"\A{}",
+    "$=": r"{}\Z",
+    "*=": "{}",
+    "": "",
+}
+
+
+class Rule(NamedTuple):
+    """What to take from the elements that a selector matches.
+
+    ``selector`` may use tag names, ``.class``, ``#id``, ``[name]``, ``[name="value"]`` (also with ``*=``,
+    ``^=`` and ``$=``) and the descendant and child combinators. ``value`` is an attribute name, ``TEXT`` or
+    ``FIRST_TEXT``. With ``inner``, the attribute is read from the first element of that tag inside the match.
+    """
+
+    selector: str
+    value: str = TEXT
+    inner: str | None = None
+
+
+class _Step(NamedTuple):
+    """One part of a selector. Steps are bits, and a step that matches arms the next higher bit."""
+
+    bit: int
+    conditions: list[tuple[str, re.Pattern]]
+    next_is_child: bool
+    completes_rule: int | None
+
+
+def _resolve_text(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:  # a numeric entity of thousands of digits
+        return text
+
+
+def _resolve_entity(match: re.Match) -> str:
+    return html5.get(match[1], match[0]) if match[1] else _resolve_text(match[0])
+
+
+def _attributes(source: str) -> dict[str, str]:
+    """A tag's attributes. The first of a repeated name counts, and ``&copy=1`` in a URL is no entity."""
+    return {
+        name.lower(): _ATTRIBUTE_ENTITY.sub(_resolve_entity, double or single or bare)
+        for name, double, single, bare in reversed(_ATTRIBUTE.findall(source))
+    }
+
+
+def _conditions(source: str) -> list[tuple[str, re.Pattern]]:
+    conditions = []
+    for shorthand, word, name, operator, value in _CONDITION.findall(source):
+        pattern = _VALUE_PATTERNS[shorthand or operator].format(re.escape(word or value))
+        attribute = {".": "class", "#": "id"}.get(shorthand, name.lower())
+        conditions.append((attribute, re.compile(pattern, re.ASCII)))
+    return conditions
+
+
+class Matcher:
+    """Applies rules to pages. A malformed selector is refused at once; a malformed page never is."""
+
+    def __init__(self, rules: Sequence[Rule]):
+        self.rules = list(rules)
+        steps, bit = defaultdict(list), 1
+        for index, rule in enumerate(self.rules):
+            rest, complete = rule.selector.strip(), False
+            while not complete:
+                part = _STEP.match(rest)
+                if part is None:
+                    raise ValueError(f"unsupported selector: {rule.selector!r}")
+                rest = rest[part.end() :]
+                complete = not rest
+                step = _Step(bit, _conditions(part[2]), bool(part["child"]), index if complete else None)
+                steps[part[1].lower()].append(step)
+                bit <<= 1
+            if rule.inner and rule.value in (TEXT, FIRST_TEXT):
+                raise ValueError(f"a rule with an inner tag must name an attribute: {rule}")
+        every_step = [step for tagged in steps.values() for step in tagged]
+        self.first_steps = 1 + sum(step.bit << 1 for step in every_step if step.completes_rule is not None)
+        self.any_tag_steps = steps.pop("", [])
+        self.steps = {tag: tagged + self.any_tag_steps for tag, tagged in steps.items()}
+
+    def __call__(self, page: str) -> list[list[str | None]]:
+        """For each rule, one value per matching element in document order; ``None`` where it has none."""
+        return _PageScan(self).run(page)
+
+
+class _PageScan:
+    """The open elements and unfinished matches while one page is read."""
+
+    def __init__(self, matcher: Matcher):
+        self.matcher = matcher
+        self.values = [[] for _ in matcher.rules]
+        self.open_tags = []
+        self.armed = [(matcher.first_steps, 0)]  # per depth: steps for descendants, steps for children only
+        self.unfinished = []  # (depth, rule, the rule's values, index in them, index of the first text node)
+        self.texts = []
+
+    def run(self, page: str) -> list[list[str | None]]:
+        position = 0
+        while token := _TOKEN.search(page, position):
+            if self.unfinished and token.start() > position:
+                self.texts.append(_resolve_text(page[position : token.start()]))
+            position = token.end()
+            closing, tag, source = token.groups()
+            if tag is None:
+                continue
+            tag = tag.lower()
+            if closing:
+                self.end(tag)
+                continue
+            self.start(tag, source)
+            if tag in _TEXT_ENDS:
+                content = page[position : _TEXT_ENDS[tag].search(page, position).start()]
+                position += len(content)
+                if self.unfinished and content:
+                    self.texts.append(content if tag in _RAW_TEXT else _resolve_text(content))
+        if self.unfinished and position < len(page):
+            self.texts.append(_resolve_text(page[position:]))
+        self.close_to(0)
+        return self.values
+
+    def start(self, tag: str, source: str) -> None:
+        if tag in _IMPLIED_ENDS:
+            self.close_implied(*_IMPLIED_ENDS[tag])
+        if self.unfinished:
+            self.fill_inner(tag, source)
+        depth, attributes, for_children = len(self.open_tags), None, 0
+        for_descendants, from_parent = self.armed[-1]
+        armed = for_descendants | from_parent
+        for step in self.matcher.steps.get(tag, self.matcher.any_tag_steps):
+            if not armed & step.bit:
+                continue
+            if attributes is None:
+                attributes = _attributes(source)
+            if all(name in attributes and test.search(attributes[name]) for name, test in step.conditions):
+                if step.completes_rule is not None:
+                    self.record(step.completes_rule, attributes)
+                elif step.next_is_child:
+                    for_children |= step.bit << 1
+                else:
+                    for_descendants |= step.bit << 1
+        self.open_tags.append(tag)
+        self.armed.append((for_descendants, for_children))
+        if tag in _VOID:
+            self.close_to(depth)
+
+    def end(self, tag: str) -> None:
+        for depth in range(len(self.open_tags) - 1, -1, -1):
+            name = self.open_tags[depth]
+            if name == tag or (name in _HEADINGS and tag in _HEADINGS):
+                self.close_to(depth)
+                return
+            if name == "table":
+                return
+
+    def record(self, rule_index: int, attributes: dict[str, str]) -> None:
+        rule, values = self.matcher.rules[rule_index], self.values[rule_index]
+        if rule.inner or rule.value in (TEXT, FIRST_TEXT):
+            self.unfinished.append((len(self.open_tags), rule, values, len(values), len(self.texts)))
+            values.append(None)
+        else:
+            values.append(attributes.get(rule.value.lower()))
+
+    def fill_inner(self, tag: str, source: str) -> None:
+        waiting = []
+        for match in self.unfinished:
+            _, rule, values, index, _ = match
+            if rule.inner == tag:
+                values[index] = _attributes(source).get(rule.value.lower())
+            else:
+                waiting.append(match)
+        self.unfinished = waiting
+
+    def close_implied(self, ended: set[str], barriers: set[str]) -> None:
+        if ended.isdisjoint(self.open_tags):
+            return
+        for depth in range(len(self.open_tags) - 1, -1, -1):
+            if self.open_tags[depth] in ended:
+                self.close_to(depth)
+            elif self.open_tags[depth] in barriers:
+                return
+
+    def close_to(self, depth: int) -> None:
+        del self.open_tags[depth:], self.armed[depth + 1 :]
+        while self.unfinished and self.unfinished[-1][0] >= depth:
+            _, rule, values, index, first_text = self.unfinished.pop()
+            if rule.value == TEXT:
+                values[index] = "".join(self.texts[first_text:])
+            elif rule.value == FIRST_TEXT and first_text < len(self.texts):
+                values[index] = self.texts[first_text]

@@ -1,0 +1,110 @@
+"""PNG to and from RGB arrays."""
+
+import struct
+import zlib
+
+import numpy as np
+
+MAGIC = b"\x89PNG\r\n\x1a\n"
+
+# Per colour type of the PNG standard: samples per pixel and permitted bit depths.
+_COLOUR_TYPES = {
+    0: (1, (1, 2, 4, 8, 16)),
+    2: (3, (8, 16)),
+    3: (1, (1, 2, 4, 8)),
+    4: (2, (8, 16)),
+    6: (4, (8, 16)),
+}
+_INDEXED = 3
+# The seven passes of an interlaced image: first column, first row, column step, row step.
+_INTERLACE = ((0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2))
+
+
+def _chunks(data: bytes) -> dict[bytes, bytearray]:
+    chunks, position = {}, len(MAGIC)
+    while b"IEND" not in chunks:
+        length, kind = struct.unpack_from(">I4s", data, position)
+        end = position + 8 + length
+        if struct.unpack_from(">I", data, end)[0] != zlib.crc32(data[position + 4 : end]):
+            raise ValueError("chunk fails its checksum")
+        chunks.setdefault(kind, bytearray()).extend(data[position + 8 : end])
+        position = end + 4
+    return chunks
+
+
+def _undo_serial_filter(row: bytes, above: bytes, step: int, paeth: bool) -> bytearray:
+    """The average and Paeth filters, in which each byte depends on the one decoded before it."""
+    out, above = bytearray(step) + row, bytes(step) + above
+    for i in range(step, len(out)):
+        left, up, corner = out[i - step], above[i], above[i - step]
+        if paeth:
+            to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+            guess = left if to_left <= to_up and to_left <= to_corner else up if to_up <= to_corner else corner
+        else:
+            guess = (left + up) >> 1
+        out[i] = (out[i] + guess) & 255
+    return out[step:]
+
+
+def _unfilter(lines: np.ndarray, step: int) -> np.ndarray:
+    rows = lines[:, 1:].copy()
+    above = np.zeros_like(rows[0])
+    for kind, row in zip(lines[:, 0].tolist(), rows):
+        if kind == 1:
+            row[:] = row.reshape(-1, step).cumsum(axis=0, dtype=np.uint8).ravel()
+        elif kind == 2:
+            row += above
+        elif kind in (3, 4):
+            row[:] = _undo_serial_filter(row.tobytes(), above.tobytes(), step, paeth=kind == 4)
+        elif kind:
+            raise ValueError("unknown row filter")
+        above = row
+    return rows
+
+
+def unpack_samples(rows: np.ndarray, depth: int) -> np.ndarray:
+    """Rows of packed samples as one byte per sample; 16-bit samples keep their high byte."""
+    if depth >= 8:
+        return rows[:, :: depth // 8]
+    shifts = np.arange(8 - depth, -1, -depth).astype(np.uint8)
+    return (rows[:, :, None] >> shifts & (1 << depth) - 1).reshape(len(rows), -1)
+
+
+def decode(data: bytes, max_pixels: int) -> np.ndarray:
+    """The pixels of a complete PNG file: grey repeated, palette looked up, alpha dropped."""
+    chunks = _chunks(data)
+    width, height, depth, colour, method, filtering, interlace = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
+    channels, depths = _COLOUR_TYPES[colour]
+    if not 0 < width * height <= max_pixels or depth not in depths or method or filtering or interlace > 1:
+        raise ValueError("invalid header")
+    inflater = zlib.decompressobj()
+    stream = np.frombuffer(inflater.decompress(chunks[b"IDAT"], 16 * width * height), np.uint8)
+    if not inflater.eof:
+        raise ValueError("pixel data does not end")
+    samples = np.empty((height, width, channels), np.uint8)
+    for x, y, x_step, y_step in _INTERLACE if interlace else [(0, 0, 1, 1)]:
+        target = samples[y::y_step, x::x_step]
+        if target.size:
+            per_row = target.shape[1] * channels
+            line_length = 1 + (per_row * depth + 7) // 8
+            lines, stream = np.split(stream, [len(target) * line_length])
+            rows = _unfilter(lines.reshape(len(target), line_length), max(1, channels * depth // 8))
+            target[:] = unpack_samples(rows, depth)[:, :per_row].reshape(target.shape)
+    if colour == _INDEXED:
+        return np.frombuffer(chunks[b"PLTE"], np.uint8).reshape(-1, 3)[samples[:, :, 0]]
+    if channels >= 3:
+        return samples[:, :, :3]
+    return (samples[:, :, :1] * (255 // (2 ** min(depth, 8) - 1))).repeat(3, axis=2)
+
+
+def encode(pixels: np.ndarray) -> bytes:
+    """An 8-bit RGB PNG file whose rows are stored as differences from the row above."""
+    height, width, _ = pixels.shape
+    differences = np.diff(pixels.reshape(height, -1), axis=0, prepend=np.uint8(0))
+    chunks = (
+        b"IHDR" + struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0),
+        b"IDAT" + zlib.compress(np.insert(differences, 0, 2, axis=1).tobytes()),
+        b"IEND",
+    )
+    framed = (struct.pack(f">I{len(chunk)}sI", len(chunk) - 4, chunk, zlib.crc32(chunk)) for chunk in chunks)
+    return MAGIC + b"".join(framed)

@@ -1,5 +1,7 @@
 """What a body holds, judged by its first bytes."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,10 +21,10 @@ def byte_count(body: Column) -> Column:
     return F.octet_length(body).cast("long")
 
 
-def image_format(body: Column) -> Column:
-    """The name of the body's image format, or null if it is none of ``MAGIC_NUMBERS``."""
+def image_format(body: Column, among: Iterable[str] = MAGIC_NUMBERS) -> Column:
+    """The name of the body's image format, or null if it is not ``among`` those asked for."""
     head = F.hex(F.substring(body, 1, 12))
-    return F.coalesce(*(F.when(head.rlike(f"^(?:{magic})"), name) for name, magic in MAGIC_NUMBERS.items()))
+    return F.coalesce(*(F.when(head.rlike(f"^(?:{MAGIC_NUMBERS[name]})"), name) for name in among))
 
 
 def content_kind(body: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from pictrawl.kernels.markup import FIRST_TEXT, TEXT, Matcher, Rule
+from pictrawl.functions.markup import FIRST_TEXT, TEXT, Document, Rule
 
 __all__ = ["FIRST_TEXT", "TEXT", "Rule", "select", "select_by_site"]
 
@@ -24,14 +24,13 @@ def select(html: Column, rules: Mapping[str, Rule]) -> Column:
 def select_by_site(html: Column, site: Column, rules_by_site: Mapping[str, Mapping[str, Rule]]) -> Column:
     """Like ``select``, with each row's rules chosen by ``site``. A page is read once for all its rules."""
     names = list(dict.fromkeys(name for rules in rules_by_site.values() for name in rules))
-    matchers = {key: (list(rules), Matcher(list(rules.values()))) for key, rules in rules_by_site.items()}
     arrow_type = pa.struct([(name, pa.list_(pa.string())) for name in names])
 
     def match_page(page: bytes | None, key: str) -> dict | None:
-        if page is None or key not in matchers:
+        if page is None or key not in rules_by_site:
             return None
-        rule_names, matcher = matchers[key]
-        return dict(zip(rule_names, matcher(page.decode(errors="replace"))))
+        document = Document(page.decode(errors="replace"))
+        return {name: document.values(rule) for name, rule in rules_by_site[key].items()}
 
     def select_elements(pages: pa.Array, sites: pa.Array) -> pa.Array:
         return pa.array(list(map(match_page, pages.to_pylist(), sites.to_pylist())), arrow_type)

@@ -1,74 +1,65 @@
-"""Pixel work as Column functions. Spark cannot decode a binary column, so these are Arrow UDFs.
+"""Decoding of images held in a binary column.
 
-Each returns a struct, which is null if the body is not a complete JPEG, PNG or BMP file: the stored
-``width`` and ``height``; ``new_width``, ``new_height`` and the six-number colour ``signature`` after
-shrinking to ``max_side``; and ``content``, the shrunk image in the form that the function names.
+Spark's ``image`` source reads only files, so the decoder behind it, the JDK's ImageIO, is called here from a
+small JVM function, ``DescribeImage.java``. Pixels therefore never cross into Python or leave their task. The
+function is compiled on first use with the compiler that ships with Spark, so there is nothing to install.
 """
 
-from collections.abc import Callable
+import io
+import zipfile
+from functools import cache
+from importlib.resources import files as resources
+from threading import Lock
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from pictrawl.kernels import images, jpeg_writer
+from pictrawl.functions.content import image_format
 
-_IMAGE = pa.struct(
-    [
-        *((side, pa.int32()) for side in ("width", "height", "new_width", "new_height")),
-        ("signature", pa.list_(pa.float64())),
-        ("content", pa.binary()),
-    ]
-)
+DECODABLE_FORMATS = ("jpeg", "png", "bmp")
+JPEG_QUALITY = 95
 
+_FUNCTION = "describe_image"
+_IMAGE = "width int, height int, new_width int, new_height int, signature array<double>, content binary"
+_registering = Lock()
 
-def measure(body: Column, max_side: int | None = None) -> Column:
-    """Sizes and signature only, without ``content``."""
-    return _decoded(body, max_side, lambda original, pixels: None)
 
+@cache
+def _register(spark: SparkSession) -> None:
+    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
+    compiler.cook((resources(__package__) / "DescribeImage.java").read_text("utf-8"))
+    jar = io.BytesIO()
+    with zipfile.ZipFile(jar, "w") as archive:
+        for name, bytecode in sorted(compiler.getBytecodes().items()):
+            archive.writestr(zipfile.ZipInfo(f"{name.replace('.', '/')}.class"), bytecode)
+    spark._jsparkSession.addArtifact(jar.getvalue(), "pictrawl-images.jar")
 
-def as_rgb(body: Column, max_side: int) -> Column:
-    """``content`` is the raw pixels, row by row, three bytes each."""
-    return _decoded(body, max_side, lambda original, pixels: pixels.tobytes())
-
-
-def as_jpeg(body: Column, max_side: int, quality: int) -> Column:
-    """``content`` is a JPEG file."""
-    _check_quality(quality)
-    return _decoded(body, max_side, lambda original, pixels: jpeg_writer.encode(pixels, quality))
-
-
-def as_same_format(body: Column, max_side: int, quality: int) -> Column:
-    """``content`` is a file of the body's own format."""
-    _check_quality(quality)
-    return _decoded(body, max_side, lambda original, pixels: images.encode_like(original, pixels, quality))
-
-
-def _check_quality(quality: int) -> None:
-    if not 1 <= quality <= 100:
-        raise ValueError(f"quality must be from 1 to 100, not {quality}")
-
-
-def _decoded(
-    body: Column, max_side: int | None, render: Callable[[bytes, np.ndarray], bytes | None]
-) -> Column:
+    sql = spark._jvm.org.apache.spark.sql
+    instance = compiler.getClassLoader().loadClass("pictrawl.DescribeImage").newInstance()
+    function = sql.functions.udf(instance, sql.types.DataType.fromDDL(_IMAGE))
+    # The mark keeps the optimizer from copying the call into filters, which would decode each file twice.
+    spark._jsparkSession.udf().register(_FUNCTION, function.asNondeterministic())
+
+
+def with_image(
+    files: DataFrame,
+    max_side: int | None = None,
+    only: Column | bool = True,
+    encode_as: Column | str | None = None,
+    quality: int = JPEG_QUALITY,
+) -> DataFrame:
+    """Add the struct ``image`` where ``body`` is a complete JPEG, PNG or BMP file and ``only`` holds.
+
+    It has the stored ``width`` and ``height``; ``new_width``, ``new_height`` and the six-number colour
+    ``signature`` after shrinking to ``max_side``; and, with ``encode_as``, the shrunk image as ``content``:
+    a file of that format, or for ``rgb`` the bare pixels, row by row, three bytes each.
+    """
     if max_side is not None and max_side < 1:
         raise ValueError(f"the largest side must be at least 1, not {max_side}")
-
-    def describe(original: bytes) -> tuple | None:
-        stored = images.decode(original)
-        if stored is None:
-            return None
-        shrunk = images.shrink(stored, max_side)
-        sizes = stored.shape[1], stored.shape[0], shrunk.shape[1], shrunk.shape[0]
-        return *sizes, images.signature(shrunk), render(original, shrunk)
-
-    def decode_images(bodies: pa.Array) -> pa.Array:
-        distinct = bodies.dictionary_encode()
-        described = pa.array([describe(original.as_py()) for original in distinct.dictionary], _IMAGE)
-        return described.take(distinct.indices)
-
-    # The mark keeps the optimizer from copying the call into filters, which would decode each file twice.
-    return F.arrow_udf(decode_images, from_arrow_type(_IMAGE)).asNondeterministic()(body)
+    if not 1 <= quality <= 100:
+        raise ValueError(f"quality must be from 1 to 100, not {quality}")
+    with _registering:
+        _register(files.sparkSession)
+    stored_format = F.when(F.lit(only), image_format(F.col("body"), DECODABLE_FORMATS))
+    options = F.lit(max_side).cast("int"), F.lit(encode_as).cast("string"), F.lit(quality)
+    return files.withColumn("image", F.call_udf(_FUNCTION, "body", stored_format, *options))

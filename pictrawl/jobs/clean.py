@@ -6,7 +6,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pictrawl.functions import names, pixels
+from pictrawl.functions import names
+from pictrawl.functions.content import image_format
+from pictrawl.functions.pixels import JPEG_QUALITY, with_image
 from pictrawl.operators import images
 from pictrawl.operators.images import MAX_SIDE
 from pictrawl.operators.similarity import DUPLICATE_THRESHOLD
@@ -14,8 +16,6 @@ from pictrawl.sinks.assets import by_folder
 from pictrawl.sinks.tables import OutputTable, save_table
 from pictrawl.workspace import materialize
 
-JPEG_QUALITY = 95
-
 
 def report_tree(
     files: DataFrame, output: str, max_side: int = MAX_SIDE, threshold: float = DUPLICATE_THRESHOLD
@@ -39,12 +39,9 @@ def clean_folders(
 
     kept = verdicts.where("verdict = 'ok'")
     columns = ("file_path", "keyword", "new_name", "width", "height")
-    shrunk = pixels.as_same_format(F.when(F.col("oversized"), F.col("body")), max_side, JPEG_QUALITY)
-    stored = (
-        kept.join(files.select("file_path", "body"), "file_path")
-        .withColumn("shrunk", shrunk)
-        .select(*columns, F.coalesce("shrunk.content", "body").alias("body"))
-    )
+    originals = kept.join(files.select("file_path", "body"), "file_path")
+    shrunk = with_image(originals, max_side, only=F.col("oversized"), encode_as=image_format(F.col("body")))
+    stored = shrunk.select(*columns, F.coalesce("image.content", "body").alias("body"))
     table = OutputTable(files.sparkSession, f"{output}/images", partition_by=["shard"])
     table.replace(by_folder(stored, "keyword", "new_name"))
     return kept.select(*columns)
@@ -55,9 +52,9 @@ def convert_to_jpeg(
 ) -> DataFrame:
     """Save every usable image with an accepted suffix as a JPEG in ``{output}/jpegs``, without a shuffle."""
     image = F.col("image")
+    accepted = files.where(names.has_suffix(images.own_name(), names.ACCEPTED_SUFFIXES))
     converted = (
-        files.where(names.has_suffix(images.own_name(), names.ACCEPTED_SUFFIXES))
-        .withColumn("image", pixels.as_jpeg(F.col("body"), max_side, quality))
+        with_image(accepted, max_side, encode_as="jpeg", quality=quality)
         .where(images.is_usable(image))
         .select(
             "file_path",
@@ -73,7 +70,7 @@ def convert_to_jpeg(
 def resize(files: DataFrame, output: str, max_side: int = MAX_SIDE) -> DataFrame:
     """Write every usable image as raw RGB ``pixels`` to ``{output}/pixels``; return sizes and channel means."""
     resized = (
-        files.withColumn("image", pixels.as_rgb(F.col("body"), max_side))
+        with_image(files, max_side, encode_as="rgb")
         .where(images.is_usable(F.col("image")))
         .select(
             "file_path",

@@ -172,10 +172,10 @@ def collect_api_photos(
     readable = earliest(listings, _PAGE_KEY, CAPTURE_ORDER, _PAGE_VALUES).where("image_urls IS NOT NULL")
     # The API has no page cap, so a crawl's pages may be too many for one window.
     pages = numbered(materialize(readable), CRAWL_KEY, ["page"], "place").where("place = page")
-    name = names.with_format_suffix(names.replace_wildcards(basename(F.col("url"))), F.col("format"))
-    photos = _downloaded(pages, downloads, with_format=True).withColumn("name", name)
-    stored = _first_results(photos.where(names.suffix(F.col("name")).isNotNull()), images)
-    files = _last_writes(stored, F.col("name"), folder=join_words(F.col("keyword"), "_"))
+    stem, content = names.replace_wildcards(basename(F.col("url"))), F.col("format")
+    photos = _downloaded(pages, downloads, with_format=True)
+    stored = _first_results(photos.where(names.suffix(stem).isNotNull() | content.isNotNull()), images)
+    files = _last_writes(stored, names.with_format_suffix(stem, content), join_words(F.col("keyword"), "_"))
     return _store(files, downloads, output, folder_name="folder")
 
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pictrawl.functions import names, pixels
+from pictrawl.functions import names
 from pictrawl.functions.content import byte_count, image_format
+from pictrawl.functions.pixels import with_image
 from pictrawl.functions.text import holds
 from pictrawl.operators.feeds import lookup
 from pictrawl.operators.near_duplicates import with_keeper
@@ -19,7 +20,7 @@ SIGNATURE_COLUMNS = ("mean_r", "mean_g", "mean_b", "std_r", "std_g", "std_b")
 
 
 def is_usable(image: Column) -> Column:
-    """Whether a result of ``functions.pixels`` is decodable and large enough. Never null."""
+    """Whether the ``image`` that ``with_image`` added is decodable and large enough. Never null."""
     return holds(F.least(image["width"], image["height"]) >= MIN_SIDE)
 
 
@@ -36,7 +37,7 @@ def new_name() -> Column:
 def scan(files: DataFrame) -> DataFrame:
     """Each file's size, suffix, real format and dimensions, and whether it is decodable and usable."""
     body, image = F.col("body"), F.col("image")
-    return files.withColumn("image", pixels.measure(body)).select(
+    return with_image(files).select(
         "file_path",
         "keyword",
         byte_count(body).alias("n_bytes"),
@@ -52,11 +53,7 @@ def scan(files: DataFrame) -> DataFrame:
 def with_signature(files: DataFrame) -> DataFrame:
     """Add each usable file's ``signature`` at its stored size; it is null for the other files."""
     image = F.col("image")
-    return (
-        files.withColumn("image", pixels.measure(F.col("body")))
-        .withColumn("signature", F.when(is_usable(image), image["signature"]))
-        .drop("image")
-    )
+    return with_image(files).withColumn("signature", F.when(is_usable(image), image["signature"])).drop("image")
 
 
 def signatures(files: DataFrame, *columns: Column | str) -> DataFrame:
@@ -104,9 +101,7 @@ def verdicts(
         .when(~is_usable(image), "too_small")
     )
     checked = materialize(
-        files.withColumn("new_name", new_name())
-        .withColumn("image", pixels.measure(F.when(accepted, F.col("body")), max_side))
-        .select(
+        with_image(files.withColumn("new_name", new_name()), max_side, only=accepted).select(
             "file_path",
             "keyword",
             "new_name",

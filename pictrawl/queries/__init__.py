@@ -5,17 +5,36 @@ a new folder under the session's checkpoint directory; call the job itself to ch
 SQL can state a query's result, ``sql/{name}.sql`` does, in DuckDB's dialect, and the tests compare the two.
 """
 
+import re
+from collections.abc import Callable
 from importlib.resources import files
+from inspect import getmembers, isfunction
 
+from pyspark.sql import DataFrame, SparkSession
 
-def equivalent_sql() -> dict[str, str]:
-    """The SQL statement of each query that has one, by the query's name.
+from pictrawl.queries import batches, collect, downloads, images, keywords, manifests, pages, streams
 
-    A line ``-- include {name}`` stands for the common table expressions in ``sql/shared/{name}.sql``.
+Query = Callable[[SparkSession, str], DataFrame]
+
+QUERIES: dict[str, Query] = {
+    name: function
+    for module in (keywords, pages, manifests, collect, downloads, batches, images, streams)
+    for name, function in getmembers(module, isfunction)
+    if function.__module__ == module.__name__ and not name.startswith("_")
+}
+
+
+def equivalent_sql(name: str) -> str | None:
+    """The SQL statement that gives the same rows as the query ``name``, if it has one.
+
+    In the files, ``{{part}}`` stands for the common table expressions in ``sql/shared/{part}.sql``.
     """
     folder = files(__name__) / "sql"
-    statements = {path.name.removesuffix(".sql"): path.read_text("utf-8") for path in folder.iterdir() if path.is_file()}
-    for shared in (folder / "shared").iterdir():
-        marker, text = f"-- include {shared.name.removesuffix('.sql')}\n", shared.read_text("utf-8")
-        statements = {name: statement.replace(marker, text) for name, statement in statements.items()}
-    return dict(sorted(statements.items()))
+    statement = folder / f"{name}.sql"
+    if not statement.is_file():
+        return None
+
+    def shared_part(mention: re.Match) -> str:
+        return (folder / "shared" / f"{mention[1]}.sql").read_text("utf-8").rstrip()
+
+    return re.sub(r"\{\{(\w+)\}\}", shared_part, statement.read_text("utf-8"))

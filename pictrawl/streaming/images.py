@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pictrawl.functions import pixels
+from pictrawl.functions.pixels import with_image
 from pictrawl.functions.text import holds
 from pictrawl.operators.feeds import lookup
 from pictrawl.operators.images import folder_totals, is_usable
@@ -54,7 +54,5 @@ def live_cleaning(
 
     image = F.col("image")
     verdict = F.when(image.isNull(), "corrupt").when(is_usable(image), "usable").otherwise("too_small")
-    checked = files.withColumn("image", pixels.measure(F.col("body"))).select(
-        "file_path", verdict.alias("verdict"), "image.signature"
-    )
+    checked = with_image(files).select("file_path", verdict.alias("verdict"), "image.signature")
     return Stream(for_each_batch(checked, decide, output, every), lambda: decisions.read().drop("signature"))

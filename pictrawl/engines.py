@@ -5,7 +5,7 @@ welcome.
 """
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -38,13 +38,14 @@ class Engine:
 
     ``rules`` are matched against the pages for whose number ``is_html`` holds. ``results`` gives one string
     per result in document order, or null for an unreadable page; by default, what the rule ``results``
-    found. ``image_url`` turns one such string into a URL or null. ``captions`` runs parallel to ``results``.
+    found. ``image_url`` turns one such string into a URL or null, where it is not the URL already.
+    ``captions`` runs parallel to ``results``.
     """
 
     name: str
     rules: Mapping[str, Rule] = field(default_factory=dict)
-    results: Callable[[Page], Column] = lambda page: page.found["results"]
-    image_url: Callable[[Column], Column] = lambda value: value
+    results: Callable[[Page], Column] | None = None
+    image_url: Callable[[Column], Column] | None = None
     captions: Callable[[Page], Column] | None = None
     is_html: Callable[[Column], Column] | None = None
     page_total: PageTotal | None = None
@@ -135,10 +136,8 @@ _BUILT_IN = (
 ENGINES = {engine.name: engine for engine in _BUILT_IN}
 
 # The gallery read tile by tile: every tile is a result, whichever layout its image has.
-GALLERY_TILES = replace(
-    ENGINES["gallery"],
-    rules={"results": Rule(".gallery-mosaic-asset", "src", inner="img")},
-    results=Engine.results,
+GALLERY_TILES = Engine(
+    "gallery", {"results": Rule(".gallery-mosaic-asset", "src", inner="img")}, image_url=urls.with_scheme
 )
 
 SEARCH_ENGINES = ("anchor", "itemapi", "listapi", "scroll", "redirect")
@@ -155,6 +154,9 @@ Engines = Iterable[str | Engine]
 def resolve(engines: Engines) -> list[Engine]:
     """Look up the names among ``engines``."""
     try:
-        return [engine if isinstance(engine, Engine) else ENGINES[engine] for engine in engines]
+        resolved = [engine if isinstance(engine, Engine) else ENGINES[engine] for engine in engines]
     except KeyError as unknown:
         raise ValueError(f"unknown engine {unknown}; known are {', '.join(ENGINES)}") from None
+    if not resolved:
+        raise ValueError("at least one engine is needed")
+    return resolved

@@ -49,9 +49,14 @@ def has_suffix(name: Column, suffixes: tuple[str, ...]) -> Column:
     return holds(F.lower(suffix(name)).isin(*suffixes))
 
 
+def ends_like_image(name: Column) -> Column:
+    """Whether the name ends like that of a JPEG or PNG file, in any case."""
+    return name.rlike(r"(?i)\.(jpe?g|png)\z")
+
+
 def ensure_image_suffix(name: Column) -> Column:
-    """Append ``.jpg`` unless the name already ends like a JPEG or PNG file."""
-    return F.concat(name, F.when(name.rlike(r"(?i)\.(jpe?g|png)\z"), "").otherwise(".jpg"))
+    """Append ``.jpg`` unless the name already ends like an image's."""
+    return F.concat(name, F.when(ends_like_image(name), "").otherwise(".jpg"))
 
 
 def name_from_url(url: Column) -> Column:

@@ -3,21 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pictrawl.jobs.collect import collect_thumbnails
-from pictrawl.operators.attempts import interrupted, remaining_rows, settle
-from pictrawl.operators.feeds import latest, lookup
+from pictrawl.functions.names import ends_like_image
+from pictrawl.jobs.collect import COLLECTS
+from pictrawl.operators.attempts import API_ENGINE, interrupted, remaining_rows, settle
+from pictrawl.operators.feeds import latest
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.keywords import row_range
 from pictrawl.operators.run_log import (
     LOG_VALUES,
     MINIMUM_IMAGES,
     Minimums,
+    folder_name,
     latest_updates,
+    next_rows,
     rows_to_rerun,
     upsert,
     with_log_fields,
 )
 from pictrawl.schemas import LOG_KEY
-from pictrawl.sinks.run_logs import RunLog, write_csv_logs
+from pictrawl.sinks.run_logs import RunLog, as_log_files
 from pictrawl.sinks.tables import save_table
 from pictrawl.sources.log_files import invalid_records, parse_log_files, valid_entries
 from pictrawl.workspace import materialize
@@ -43,25 +47,36 @@ def collect_and_log(
     log: RunLog,
     start_row: int | None = None,
     end_row: int | None = None,
+    engine: str = "thumb",
+    minimum: int | None = None,
+    retry: bool = False,
 ) -> DataFrame:
-    """Store the thumbnail site's images for a range of the list, measure each folder and log the result.
+    """Store one site's images for a range of the list, measure each folder and log the result.
 
-    Returns one row per crawled keyword row; ``replaced`` tells whether the log already had it.
+    With ``retry``, the log's failed, empty and short rows are run instead of the range, if it has any. The
+    photo API is asked for just the ``minimum``. Returns one row per crawled keyword row; ``replaced`` tells
+    whether the log already had it.
     """
-    rows = row_range(keywords, start_row, end_row)
+    if engine not in MINIMUM_IMAGES:
+        raise ValueError(f"batches run on {', '.join(MINIMUM_IMAGES)}, not on {engine}")
+    minimums = {engine: MINIMUM_IMAGES[engine] if minimum is None else minimum}
+    rows = next_rows(keywords, log.load(), (retry,), minimums, start_row, end_row).select("row_number", "keyword")
+    target = {"images": minimums[engine]} if engine == API_ENGINE else {}
     folders = (
-        collect_thumbnails(captures, downloads, output, rows)
-        .groupBy("keyword")
-        .agg(F.count("*").alias("image_count"), F.sum("n_bytes").alias("total_bytes"))
+        COLLECTS[engine](captures, downloads, output, rows, **target)
+        .withColumnRenamed("keyword", "folder")
+        .groupBy("folder")
+        .agg(F.count_if(ends_like_image(F.col("file_name"))).alias("image_count"), F.sum("n_bytes").alias("n_bytes"))
     )
     crawled = (
-        captures.where("engine = 'thumb'")
+        captures.where(F.col("engine") == engine)
         .groupBy("engine", "keyword")
         .agg(F.min("fetched_at").alias("start_time"), F.max("fetched_at").alias("end_time"))
-        .join(folders, "keyword", "left")
-        .withColumns({"total_bytes": F.zeroifnull("total_bytes"), "error_message": F.lit(None).cast("string")})
+        .withColumn("folder", folder_name())
+        .join(folders, "folder", "left")
+        .withColumns({"total_bytes": F.zeroifnull("n_bytes"), "error_message": F.lit(None).cast("string")})
     )
-    entries = materialize(with_log_fields(lookup(rows, crawled, ["keyword"])))
+    entries = materialize(with_log_fields(lookup(rows, crawled, ["keyword"]), minimums))
     actions = _record(log, entries).select(*LOG_KEY, (F.col("merge_action") == "updated").alias("replaced"))
     figures = ("status", "folder_path", "start_time", "end_time", "image_count", "total_bytes", "replaced")
     return entries.join(actions, list(LOG_KEY)).select("row_number", "keyword", *figures)
@@ -79,9 +94,10 @@ def settle_keywords(
 
     Attempts at a row whose keyword has since changed are ignored. Of several batches, the last to end counts.
     """
-    current = attempts.join(row_range(keywords, start_row, end_row), ["row_number", "keyword"], "left_semi")
-    entries = with_log_fields(settle(current, ["batch_id", *LOG_KEY]).where("settled"), minimums)
-    return _record(log, latest(entries, LOG_KEY, ["end_time", "batch_id"], LOG_VALUES)).drop("merge_action")
+    rows = row_range(keywords, start_row, end_row)
+    per_batch = with_log_fields(settle(attempts, ["batch_id", *LOG_KEY]).where("settled"), minimums)
+    entries = latest(per_batch, LOG_KEY, ["end_time", "batch_id"], LOG_VALUES).join(rows, ["row_number", "keyword"])
+    return _record(log, entries).drop("merge_action")
 
 
 def retry_failed(
@@ -95,7 +111,7 @@ def retry_failed(
     chosen = rows_to_rerun(log.load().where(F.lit(retry)), minimums).select(
         *LOG_KEY, "reason", F.col("end_time").alias("logged_at"), F.col("image_count").alias("logged_count")
     )
-    since = attempts.join(chosen, list(LOG_KEY)).where("start_time > logged_at")
+    since = lookup(attempts, chosen, LOG_KEY).where("start_time > logged_at")
     tried = materialize(
         with_log_fields(settle(since, LOG_KEY).withColumn("crashed", F.col("error_message").isNotNull()), minimums)
     )
@@ -123,12 +139,11 @@ def plan_restarts(keywords: DataFrame, attempts: DataFrame, output: str) -> Data
 
 
 def repair_log_files(files: DataFrame, output: str) -> DataFrame:
-    """Load CSV logs and write each back in list order to ``{output}/logs``; return their valid rows.
+    """Load CSV logs and write each back in list order to the table ``{output}/logs``; return their valid rows.
 
     Invalid records go to ``{output}/quarantine`` with their file and what is wrong with them.
     """
     records = materialize(parse_log_files(files))
     save_table(invalid_records(records), f"{output}/quarantine")
-    entries = valid_entries(records)
-    write_csv_logs(entries, f"{output}/logs", per="file_path")
-    return entries
+    save_table(as_log_files(records), f"{output}/logs")
+    return valid_entries(records)

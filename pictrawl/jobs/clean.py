@@ -18,30 +18,43 @@ from pictrawl.workspace import materialize
 
 
 def report_tree(
-    files: DataFrame, output: str, max_side: int = MAX_SIDE, threshold: float = DUPLICATE_THRESHOLD
+    files: DataFrame,
+    output: str,
+    max_side: int = MAX_SIDE,
+    threshold: float = DUPLICATE_THRESHOLD,
+    per_keyword: bool = False,
 ) -> DataFrame:
-    """Write each file's repaired name and verdict to ``{output}/verdicts``, comparing across all folders."""
-    verdicts = images.verdicts(files, max_side, threshold)
+    """Write each file's repaired name and verdict to ``{output}/verdicts``."""
+    verdicts = images.verdicts(files, max_side, threshold, per_keyword)
     return save_table(verdicts.select("file_path", "new_name", "verdict", "duplicate_of"), f"{output}/verdicts")
 
 
-def clean_folders(
-    files: DataFrame, output: str, max_side: int = MAX_SIDE, threshold: float = DUPLICATE_THRESHOLD
+def clean_tree(
+    files: DataFrame,
+    output: str,
+    max_side: int = MAX_SIDE,
+    threshold: float = DUPLICATE_THRESHOLD,
+    per_keyword: bool = False,
+    to_jpeg: bool = False,
+    quality: int = JPEG_QUALITY,
 ) -> DataFrame:
-    """Clean each keyword's folder on its own, and return the images that remain.
+    """Drop bad files and near-duplicates, over the whole tree or ``per_keyword``; return the images that remain.
 
-    They are stored in ``{output}/images``, shrunk if they were too large and byte for byte otherwise. The
-    other files are listed with their verdicts in ``{output}/dropped``.
+    They are stored in ``{output}/images``: as JPEGs with ``to_jpeg``, shrunk if they were too large, and byte
+    for byte otherwise. The other files are listed with their verdicts in ``{output}/dropped``.
     """
-    verdicts = materialize(images.verdicts(files, max_side, threshold, scope=["keyword"]))
+    verdicts = materialize(images.verdicts(files, max_side, threshold, per_keyword))
     dropped = verdicts.where("verdict != 'ok'").select("file_path", "keyword", "verdict", "duplicate_of")
     save_table(dropped, f"{output}/dropped")
 
     kept = verdicts.where("verdict = 'ok'")
-    columns = ("file_path", "keyword", "new_name", "width", "height")
+    if to_jpeg:
+        kept = kept.withColumn("new_name", names.as_jpg_name(F.col("new_name")))
     originals = kept.join(files.select("file_path", "body"), "file_path")
-    shrunk = with_image(originals, max_side, only=F.col("oversized"), encode_as=image_format(F.col("body")))
-    stored = shrunk.select(*columns, F.coalesce("image.content", "body").alias("body"))
+    new_format = "jpeg" if to_jpeg else image_format(F.col("body"))
+    saved = with_image(originals, max_side, F.col("oversized") | F.lit(to_jpeg), new_format, quality)
+    columns = ("file_path", "keyword", "new_name", "width", "height")
+    stored = saved.select(*columns, F.coalesce("image.content", "body").alias("body"))
     table = OutputTable(files.sparkSession, f"{output}/images", partition_by=["shard"])
     table.replace(by_folder(stored, "keyword", "new_name"))
     return kept.select(*columns)

@@ -16,8 +16,8 @@ from pictrawl.functions.urls import basename, join_words
 from pictrawl.operators import extraction
 from pictrawl.operators.crawls import BLOCK_BUDGET, LAST_PAGE, ran_dry, walk
 from pictrawl.operators.downloads import latest_successes
-from pictrawl.operators.feeds import MAX_FIRST_ROWS, earliest, first_rows, latest, lookup
-from pictrawl.operators.keywords import for_keywords
+from pictrawl.operators.feeds import MAX_FIRST_ROWS, earliest, first_rows, latest
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.ordered import numbered
 from pictrawl.schemas import CAPTURE_ORDER, CRAWL_KEY, URL_KEY
 from pictrawl.sinks.assets import ASSET_KEY, write_assets
@@ -29,8 +29,8 @@ _PAGE_VALUES = (*CAPTURE_ORDER, "image_urls", "captions")
 _READING_ORDER = ("page", "position")
 
 
-def _first_pages(captures: DataFrame, keywords: Keywords | None, last_page: int) -> DataFrame:
-    return for_keywords(captures.where(F.col("page").between(1, last_page)), keywords)
+def _up_to(captures: DataFrame, last_page: int) -> DataFrame:
+    return captures.where(F.col("page").between(1, last_page))
 
 
 def _until_dry(pages: DataFrame, last_page: int) -> DataFrame:
@@ -75,7 +75,7 @@ def collect_captioned(
 ) -> DataFrame:
     """Follow the next button until the end notice, and name each image after its caption."""
     signals = extraction.HEADING | extraction.NEXT
-    pages = extraction.read_good_pages(_first_pages(captures, keywords, last_page), ["caption"], signals)
+    pages = extraction.read_good_pages(_up_to(captures, last_page), ["caption"], signals, keywords)
     flags = {"ended": responses.is_end_heading(extraction.heading()), "is_last": ~extraction.has_next()}
     chosen = earliest(pages.withColumns(flags), _PAGE_KEY, CAPTURE_ORDER, [*_PAGE_VALUES, *flags])
     results = _downloaded(walk(chosen.where("NOT ended"), last_page, F.col("is_last")), downloads)
@@ -90,7 +90,7 @@ def collect_thumbnails(
     last_page: int = LAST_PAGE,
 ) -> DataFrame:
     """Page until the site runs dry or finds no page, and store each thumbnail's large size under its id."""
-    pages = extraction.read_pages(_first_pages(captures, keywords, last_page), ["thumb"], extraction.TITLE)
+    pages = extraction.read_pages(_up_to(captures, last_page), ["thumb"], extraction.TITLE, keywords)
     flagged = pages.withColumn("ended", responses.is_end_title(extraction.title()))
     chosen = latest(flagged, _PAGE_KEY, CAPTURE_ORDER, [*_PAGE_VALUES, "ended"])
     results = _downloaded(_until_dry(chosen.where("NOT ended"), last_page), downloads)
@@ -105,7 +105,7 @@ def collect_figures(
     last_page: int = LAST_PAGE,
 ) -> DataFrame:
     """Page until the site runs dry, and store each tile's image under its URL's name."""
-    pages = extraction.read_pages(_first_pages(captures, keywords, last_page), ["figure"])
+    pages = extraction.read_pages(_up_to(captures, last_page), ["figure"], keywords=keywords)
     chosen = latest(pages, _PAGE_KEY, CAPTURE_ORDER, _PAGE_VALUES)
     results = _downloaded(_until_dry(chosen, last_page), downloads)
     return _store(_last_writes(results, names.name_from_url(F.col("url"))), downloads, output)
@@ -123,9 +123,10 @@ def collect_gallery(
 
     With a target of ``images``, a crawl finishes the page on which it reaches the target and then stops.
     """
-    flagged = _first_pages(captures, keywords, last_page).withColumn("blocked", responses.is_blocked())
-    requests = extraction.read_pages(flagged, [GALLERY_TILES]).select(*_PAGE_KEY, *_PAGE_VALUES, "blocked")
-    within_budget = first_rows(requests.distinct(), _PAGE_KEY, CAPTURE_ORDER, BLOCK_BUDGET, "try_no")
+    flagged = _up_to(captures, last_page).withColumn("blocked", responses.is_blocked())
+    read = extraction.read_pages(flagged, [GALLERY_TILES], keywords=keywords)
+    requests = read.select(*_PAGE_KEY, *_PAGE_VALUES, "blocked").distinct()
+    within_budget = first_rows(requests, _PAGE_KEY, CAPTURE_ORDER, BLOCK_BUDGET, "try_no")
     pages = earliest(within_budget.where("NOT blocked"), _PAGE_KEY, CAPTURE_ORDER, _PAGE_VALUES)
     results = _downloaded(_until_dry(pages, last_page), downloads)
     if images is not None:
@@ -146,8 +147,9 @@ def collect_numbered(
     images: int,
 ) -> DataFrame:
     """Store each gallery crawl's first ``images`` as ``image{number}.jpg`` in ``{keyword}/{crawl_id}``."""
-    unblocked = _first_pages(captures, keywords, last_page).where(~responses.is_blocked())
-    pages = earliest(extraction.read_pages(unblocked, ["gallery"]), _PAGE_KEY, CAPTURE_ORDER, _PAGE_VALUES)
+    unblocked = _up_to(captures, last_page).where(~responses.is_blocked())
+    read = extraction.read_pages(unblocked, ["gallery"], keywords=keywords)
+    pages = earliest(read, _PAGE_KEY, CAPTURE_ORDER, _PAGE_VALUES)
     results = _downloaded(walk(pages.where("image_urls IS NOT NULL"), last_page), downloads)
     files = materialize(
         _first_results(results, images).withColumns(
@@ -168,7 +170,7 @@ def collect_api_photos(
 
     A photo whose name has no suffix gets that of its content, and is passed over if that is no image.
     """
-    listings = extraction.read_good_pages(for_keywords(captures.where("page >= 1"), keywords), ["photoapi"])
+    listings = extraction.read_good_pages(captures.where("page >= 1"), ["photoapi"], keywords=keywords)
     readable = earliest(listings, _PAGE_KEY, CAPTURE_ORDER, _PAGE_VALUES).where("image_urls IS NOT NULL")
     # The API has no page cap, so a crawl's pages may be too many for one window.
     pages = numbered(materialize(readable), CRAWL_KEY, ["page"], "place").where("place = page")

@@ -11,17 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictrawl import schemas
+from pictrawl.engines import PAGED_ENGINES
 from pictrawl.functions.responses import is_successful
 from pictrawl.functions.urls import host
 from pictrawl.operators.downloads import pending
 from pictrawl.operators.keywords import for_keywords, terms
-from pictrawl.plans.requests import plan_follow_ups, plan_requests
+from pictrawl.plans.requests import plan_follow_ups, plan_next_pages, plan_requests
 from pictrawl.plans.resolution import with_state
-from pictrawl.sinks.tables import OutputTable, save_table
+from pictrawl.sinks.tables import OutputTable
 from pictrawl.sources.web import Fetcher
 
 PAGE_FETCHER = Fetcher()
 IMAGE_FETCHER = Fetcher(timeout_seconds=8.0, pause_seconds=0.2, tries=2, lanes_per_host=4)
+PAGES_AHEAD = 5
 
 
 def landing_table(spark: SparkSession, output: str, name: str) -> OutputTable:
@@ -35,11 +37,13 @@ def _new_ids(landed: DataFrame, id_column: str) -> Column:
 
 
 def resolve_plan(keywords: DataFrame, templates: DataFrame, captures: DataFrame, output: str) -> DataFrame:
-    """Return the state of every planned request; write those that are not good to ``{output}/next_pass``."""
+    """Write the state of every planned request to ``{output}/requests``, and return it.
+
+    Those that are not good make up the partition ``list=next_pass``; the others are in ``list=done``.
+    """
     plan = plan_requests(terms(keywords), templates).select("template_id", "keyword", "page", "url")
-    states = with_state(plan, captures)
-    save_table(states.where("state != 'good'"), f"{output}/next_pass")
-    return states
+    states = with_state(plan, captures).withColumn("list", F.expr("if(state = 'good', 'done', 'next_pass')"))
+    return OutputTable(plan.sparkSession, f"{output}/requests", partition_by=["list"]).replace(states).drop("list")
 
 
 def fetch_pages(
@@ -48,17 +52,22 @@ def fetch_pages(
     output: str,
     engines: Sequence[str] | None = None,
     fetcher: Fetcher = PAGE_FETCHER,
+    photos_wanted: int | None = None,
+    pages_ahead: int = PAGES_AHEAD,
 ) -> DataFrame:
     """Request the planned pages that have no good capture yet, and return the new captures.
 
-    Pages that a site's first page announces are asked for by the pass after the one that landed it.
+    Some sites take several passes. Pages that a first page announces are asked for by the pass after the one
+    that landed it, and a site that is paged until it runs out advances by ``pages_ahead`` in each.
     """
     table = landing_table(keywords.sparkSession, output, "captures")
     landed, columns = table.read(), ("engine", "keyword", "facet", "page", "url")
     if engines is not None:
         templates = templates.where(F.col("engine").isin(list(engines)))
-    follow_ups = for_keywords(plan_follow_ups(landed, templates), keywords)
-    plan = plan_requests(terms(keywords), templates).select(*columns).unionByName(follow_ups.select(*columns))
+    fixed = plan_requests(terms(keywords), templates.where(~F.col("engine").isin(*PAGED_ENGINES)), None, photos_wanted)
+    announced = for_keywords(plan_follow_ups(landed, templates), keywords)
+    paged = plan_next_pages(keywords, templates, landed, pages_ahead)
+    plan = fixed.select(*columns).union(announced.select(*columns)).union(paged.select(*columns))
     responses = fetcher.fetch(with_state(plan, landed).where("state != 'good'").select(*columns))
     captures = responses.withColumns(
         {

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pictrawl.functions.responses import is_successful
 from pictrawl.functions.urls import host
-from pictrawl.operators.feeds import latest, lookup
+from pictrawl.operators.feeds import latest
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.ordered import OrderedGroups
 from pictrawl.schemas import URL_KEY
 from pictrawl.sinks.tables import load_table, save_table

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from pictrawl.functions.measures import plus_seconds
 from pictrawl.functions.text import holds
-from pictrawl.operators.feeds import first_rows, latest, lookup
+from pictrawl.operators.feeds import first_rows, latest
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.keywords import row_range
 from pictrawl.operators.ordered import OrderedGroups, numbered
 from pictrawl.operators.run_log import MINIMUM_IMAGES

@@ -4,13 +4,13 @@ A crawl may hold any number of captures, but they are first reduced to one per p
 therefore see at most ``last_page`` rows per crawl.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pictrawl.engines import PAGED_ENGINES
 from pictrawl.functions import responses
 from pictrawl.operators import extraction
-from pictrawl.operators.feeds import lookup
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.ordered import OrderedGroups
 from pictrawl.schemas import CAPTURE_ORDER, CRAWL_KEY
 from pictrawl.workspace import materialize
@@ -20,7 +20,7 @@ EMPTY_PAGE_LIMIT = 3
 BLOCK_BUDGET = 5
 
 
-def _by_page():
+def _by_page() -> WindowSpec:
     return Window.partitionBy(*CRAWL_KEY).orderBy("page")
 
 
@@ -51,7 +51,7 @@ def stop_reasons(captures: DataFrame, last_page: int = LAST_PAGE) -> DataFrame:
     """Where and why each paged crawl should have stopped, and how many requests it made beyond that."""
     signals = extraction.TITLE | extraction.HEADING | extraction.NEXT
     state = F.struct(
-        (responses.is_end_heading(extraction.heading()) | responses.is_end_title(extraction.title())).alias("ended"),
+        extraction.has_end_notice().alias("ended"),
         extraction.has_next().alias("has_next"),
         F.size("results").alias("n_results"),
     )

@@ -15,7 +15,10 @@ from pictrawl.functions.html import Rule
 from pictrawl.functions.text import holds, replace_each, strip
 from pictrawl.functions.urls import is_link
 from pictrawl.operators.feeds import explode_values, latest
+from pictrawl.operators.joins import prefilter
+from pictrawl.operators.keywords import for_keywords
 from pictrawl.schemas import CAPTURE_ORDER, MANIFEST_KEY
+from pictrawl.sources.keywords import Keywords, as_keyword_list
 
 TITLE = {"titles": Rule("title")}
 HEADING = {"headings": Rule("h1")}
@@ -23,6 +26,8 @@ NEXT = {"next_buttons": Rule(NEXT_BUTTON, "class")}
 
 MAX_RULES = 10_000
 
+Rules = Mapping[str, Rule]
+
 
 def title() -> Column:
     """The text of the first title, for pages read with the ``TITLE`` rule."""
@@ -39,54 +44,76 @@ def has_next() -> Column:
     return holds(F.array_size("found.next_buttons") > 0)
 
 
-def _by_engine(engines: Sequence[Engine], value: Callable[[Engine], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("engine") == engine.name, value(engine)) for engine in engines))
+def has_end_notice() -> Column:
+    """Whether the page says that the results have run out, for pages read with ``TITLE`` and ``HEADING``."""
+    return responses.is_end_heading(heading()) | responses.is_end_title(title())
+
+
+def _by_engine(engines: Sequence[Engine], value: Callable[[Engine], Column], default: Column | None = None) -> Column:
+    chosen = F.when(F.lit(False), None)
+    for engine in engines:
+        chosen = chosen.when(F.col("engine") == engine.name, value(engine))
+    return chosen.otherwise(default)
 
 
-def _of_engines(captures: DataFrame, engines: Sequence[Engine]) -> DataFrame:
-    return captures.where(F.col("engine").isin([engine.name for engine in engines]))
+def of_engines(rows: DataFrame, engines: Engines) -> DataFrame:
+    """The rows whose ``engine`` is one of ``engines``."""
+    return rows.where(F.col("engine").isin([engine.name for engine in resolve(engines)]))
 
 
-def _with_found(captures: DataFrame, engines: Sequence[Engine], also: Mapping[str, Rule]) -> DataFrame:
+def _with_found(captures: DataFrame, engines: Sequence[Engine], also: Rules) -> DataFrame:
     """Add ``found``, the values of the engines' rules. Only bodies that are HTML leave the JVM."""
-    with_rules = [engine for engine in engines if engine.rules or also]
-    if not with_rules:
+    rules = {engine.name: {**engine.rules, **also} for engine in engines if engine.rules or also}
+    if not rules:
         return captures
-    body = F.col("body")
-    markup = _by_engine(with_rules, lambda e: F.when(e.is_html(F.col("page")), body) if e.is_html else body)
-    rules = {engine.name: {**engine.rules, **also} for engine in with_rules}
-    return captures.withColumn("found", html.select_by_site(markup, F.col("engine"), rules))
+    mixed = [engine for engine in engines if engine.is_html]
+    is_html = _by_engine(mixed, lambda engine: engine.is_html(F.col("page")), F.col("engine").isin(*rules))
+    return captures.withColumn("found", html.select_by_site(F.when(is_html, F.col("body")), F.col("engine"), rules))
 
 
-def read_pages(captures: DataFrame, engines: Engines, also: Mapping[str, Rule] | None = None) -> DataFrame:
-    """The captures of ``engines``, with what they hold in the place of their bodies.
+def read_pages(
+    captures: DataFrame, engines: Engines | None = None, also: Rules | None = None, keywords: Keywords | None = None
+) -> DataFrame:
+    """The captures of ``engines`` and ``keywords`` (default: all), with what they hold in place of their bodies.
 
-    ``results`` has one raw value per result and is null if the body is missing or unreadable.
-    ``image_urls`` runs parallel to it, with null where a result has no URL, and so does ``captions``.
+    ``results`` has one raw value per result and is null if the body is missing, unreadable or of an unknown
+    engine. ``image_urls`` runs parallel to it, with null where a result has no URL, and so does ``captions``.
     The values of the rules in ``also`` are fields of ``found``.
     """
-    engines = resolve(engines)
-    page = Page(F.col("body"), F.col("page"), F.col("found"))
-    captioned = [engine for engine in engines if engine.captions]
-    captions = _by_engine(captioned, lambda engine: engine.captions(page)) if captioned else F.lit(None)
-
-    def image_url(value: Column) -> Column:
-        return F.when(is_link(value), _by_engine(engines, lambda engine: engine.image_url(value)))
+    known = resolve(ENGINES if engines is None else engines)
+    if engines is not None:
+        captures = of_engines(captures, known)
+    if keywords is not None:
+        keywords = as_keyword_list(captures.sparkSession, keywords)
+        captures = prefilter(captures, keywords, F.xxhash64("keyword"))
 
-    return (
-        _with_found(_of_engines(captures, engines), engines, also or {})
-        .withColumn("results", _by_engine(engines, lambda engine: engine.results(page)))
-        .withColumns({"image_urls": F.transform("results", image_url), "captions": captions.cast("array<string>")})
+    page = Page(F.col("body"), F.col("page"), F.col("found"))
+    own_results = [engine for engine in known if engine.results]
+    selected = page.found["results"] if len(own_results) < len(known) else None
+    links = F.transform("results", lambda value: F.when(is_link(value), value))
+    image_urls = _by_engine(
+        [engine for engine in known if engine.image_url],
+        lambda engine: F.transform(links, lambda link: F.when(link.isNotNull(), engine.image_url(link))),
+        default=links,
+    )
+    captions = _by_engine([engine for engine in known if engine.captions], lambda engine: engine.captions(page))
+    pages = (
+        _with_found(captures, known, also or {})
+        .withColumn("results", _by_engine(own_results, lambda engine: engine.results(page), default=selected))
+        .withColumns({"image_urls": image_urls, "captions": captions.cast("array<string>")})
         .drop("body")
     )
+    return for_keywords(pages, keywords)
 
 
-def read_good_pages(captures: DataFrame, engines: Engines, also: Mapping[str, Rule] | None = None) -> DataFrame:
+def read_good_pages(
+    captures: DataFrame, engines: Engines | None = None, also: Rules | None = None, keywords: Keywords | None = None
+) -> DataFrame:
     """``read_pages`` of the good captures only."""
-    return read_pages(captures.where(responses.is_good()), engines, also)
+    return read_pages(captures.where(responses.is_good()), engines, also, keywords)
 
 
-def read_all_pages(captures: DataFrame, engines: Engines, also: Mapping[str, Rule] | None = None) -> DataFrame:
+def read_all_pages(captures: DataFrame, engines: Engines | None = None, also: Rules | None = None) -> DataFrame:
     """``read_pages`` with the flags ``good`` and ``blocked``; captures that are not good stay, unread."""
     flagged = captures.withColumns({"good": responses.is_good(), "blocked": responses.is_blocked()})
     return read_pages(flagged.withColumn("body", F.when(F.col("good"), F.col("body"))), engines, also)
@@ -102,7 +129,7 @@ def page_urls(pages: DataFrame, columns: Sequence[str], keep_empty: bool = False
     return explode_values(pages, distinct_page_urls(), "url", keep_empty).select(*columns, "url")
 
 
-def numbered_results(captures: DataFrame, engines: Engines = ENGINES) -> DataFrame:
+def numbered_results(captures: DataFrame, engines: Engines | None = None) -> DataFrame:
     """One row per good capture and result with an image URL, numbered in document order."""
     pairs = F.transform(
         "image_urls", lambda url, index: F.struct(url.alias("image_url"), F.get("captions", index).alias("alt"))
@@ -117,19 +144,28 @@ def numbered_results(captures: DataFrame, engines: Engines = ENGINES) -> DataFra
     )
 
 
-def page_totals(captures: DataFrame, engines: Engines) -> DataFrame:
-    """``total_pages`` per engine and keyword, as its latest good first page states it; else 1."""
-    engines = resolve(engines)
-    rules = {engine.name: {"totals": engine.page_total.rule} for engine in engines}
-    first_pages = (
-        _of_engines(captures, engines)
-        .where((F.col("page") == 1) & responses.is_good())
-        .withColumn("found", html.select_by_site(F.col("body"), F.col("engine"), rules))
-    )
+def total_rule(engine: Engine) -> Rules:
+    """The rule that finds where the engine's first page states the number of pages."""
+    if engine.page_total is None:
+        raise ValueError(f"the pages of {engine.name} state no total")
+    return {"totals": engine.page_total.rule}
+
+
+def stated_totals(pages: DataFrame, engines: Sequence[Engine]) -> DataFrame:
+    """``total_pages`` per engine and keyword, as its latest first page read with ``total_rule`` has it; else 1."""
     stated = F.get(F.array_compact("found.totals"), 0)
     text = _by_engine(engines, lambda engine: replace_each(stated, dict.fromkeys(engine.page_total.ignored, "")))
     total = F.coalesce(F.regexp_extract(strip(text), r"\A[0-9]{1,9}\z", 0).try_cast("int"), F.lit(1))
-    return latest(first_pages.withColumn("total_pages", total), MANIFEST_KEY, CAPTURE_ORDER, ["total_pages"])
+    first_pages = pages.where("page = 1").withColumn("total_pages", total)
+    return latest(first_pages, MANIFEST_KEY, CAPTURE_ORDER, ["total_pages"])
+
+
+def page_totals(captures: DataFrame, engines: Engines) -> DataFrame:
+    """``stated_totals`` of the good captures, reading nothing but the totals of first pages."""
+    engines = resolve(engines)
+    found = html.select_by_site(F.col("body"), F.col("engine"), {engine.name: total_rule(engine) for engine in engines})
+    first_pages = of_engines(captures, engines).where((F.col("page") == 1) & responses.is_good())
+    return stated_totals(first_pages.withColumn("found", found), engines)
 
 
 def label_captures(captures: DataFrame) -> DataFrame:
@@ -137,7 +173,7 @@ def label_captures(captures: DataFrame) -> DataFrame:
     label = (
         F.when(responses.is_blocked() | (F.col("status") == 403), "blocked")
         .when(~responses.is_successful(), "failed")
-        .when(responses.is_end_heading(heading()) | responses.is_end_title(title()), "end")
+        .when(has_end_notice(), "end")
         .otherwise("ok")
     )
     return (
@@ -163,7 +199,7 @@ def rules_from_table(rules: DataFrame) -> dict[str, Rule]:
     return named
 
 
-def apply_rules(pages: DataFrame, rules: Mapping[str, Rule] | DataFrame) -> DataFrame:
+def apply_rules(pages: DataFrame, rules: Rules | DataFrame) -> DataFrame:
     """The non-empty, trimmed values that the caller's rules find in ``html``, numbered per page and rule."""
     if isinstance(rules, DataFrame):
         rules = rules_from_table(rules)

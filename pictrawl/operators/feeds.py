@@ -1,4 +1,4 @@
-"""Picking and joining rows by key, in ways that hold up when one key has a third of all rows."""
+"""Picking rows by key, in ways that hold up when one key has a third of all rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -40,17 +40,6 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count
     return rows.withColumn(number, position).where(F.col(number) <= count)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may crowd on one key with a summary that was aggregated by that key.
-
-    Adaptive execution splits a hot partition only if both sides are shuffled for the join alone. A plain
-    join would reuse the summary's partitioning and rule that out; one more join column prevents the reuse.
-    """
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, summary))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
-
-
 def explode_values(rows: DataFrame, array: Column | str, name: str, keep_empty: bool = False) -> DataFrame:
     """One row per non-null element. With ``keep_empty``, nulls stay and an empty array gives one of them.
 

@@ -1,7 +1,5 @@
 """Checks on a tree of image files. Pixels are decoded where the files are scanned and never shuffled."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from pictrawl.functions import names
 from pictrawl.functions.content import byte_count, image_format
 from pictrawl.functions.pixels import with_image
 from pictrawl.functions.text import holds
-from pictrawl.operators.feeds import lookup
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.near_duplicates import with_keeper
 from pictrawl.operators.similarity import DUPLICATE_THRESHOLD
 from pictrawl.workspace import materialize
@@ -85,11 +83,11 @@ def verdicts(
     files: DataFrame,
     max_side: int = MAX_SIDE,
     threshold: float = DUPLICATE_THRESHOLD,
-    scope: Sequence[str] = (),
+    per_keyword: bool = False,
 ) -> DataFrame:
     """Judge every file: ``bad_suffix``, ``corrupt``, ``too_small``, ``duplicate`` or ``ok``.
 
-    Images are compared after shrinking, and only within their ``scope``. Beside ``new_name``, ``verdict``
+    Images are compared after shrinking, over the whole tree or ``per_keyword``. Beside ``new_name``, ``verdict``
     and ``duplicate_of``, a row has the final ``width`` and ``height`` and whether the file is ``oversized``.
     """
     name, image = F.col("new_name"), F.col("image")
@@ -112,7 +110,7 @@ def verdicts(
             "image.signature",
         )
     )
-    is_kept = F.col("keeper") == F.col("file_path")
+    is_kept, scope = F.col("keeper") == F.col("file_path"), ["keyword"] if per_keyword else []
     compared = with_keeper(checked.where("verdict IS NULL"), threshold, scope).withColumns(
         {"verdict": F.when(is_kept, "ok").otherwise("duplicate"), "duplicate_of": F.nullif("keeper", "file_path")}
     )

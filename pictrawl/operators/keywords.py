@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pictrawl.functions.names import failed_folder_path, folder_path
 from pictrawl.functions.urls import encode_spaces, join_words, quote
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.ordered import numbered
 from pictrawl.sources.keywords import Keywords, as_keyword_list
 
@@ -33,7 +34,8 @@ def for_keywords(rows: DataFrame, keywords: Keywords | None) -> DataFrame:
     """The rows whose keyword is listed; all rows if no list is given."""
     if keywords is None:
         return rows
-    return rows.join(as_keyword_list(rows.sparkSession, keywords).select("keyword"), "keyword", "left_semi")
+    listed = terms(as_keyword_list(rows.sparkSession, keywords))
+    return lookup(rows, listed, ["keyword"]).select(*rows.columns)
 
 
 def without_repeats(keywords: DataFrame) -> DataFrame:

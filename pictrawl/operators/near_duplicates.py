@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pictrawl.operators.feeds import MAX_FIRST_ROWS, first_rows, lookup
+from pictrawl.operators.feeds import MAX_FIRST_ROWS, first_rows
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.similarity import DIMENSIONS, DUPLICATE_THRESHOLD, Grid, close_to_sparse, with_threshold
 from pictrawl.workspace import materialize
 
@@ -85,13 +86,13 @@ def kept_points(points: DataFrame, scope: Sequence[str] = (), tile_size: int = P
         states = materialize(_one_pass(undecided, scope, grid, tile_size))
         n_open, overflowed = states.agg(F.count_if(F.col("state") == _OPEN), F.max("full")).first()
         kept.append(states.where(F.col("state") == _KEPT).select(*columns))
-        if not n_open:
-            return reduce(DataFrame.unionByName, kept)
         undecided = states.where(F.col("state") == _OPEN).select(*columns)
-        if overflowed:
+        if n_open and overflowed:
             removed = close_to_sparse(undecided, kept[-1], scope).select(*identity)
             undecided = materialize(undecided.join(removed, identity, "left_anti"))
             n_open = undecided.count()
+        if not n_open:
+            return reduce(DataFrame.unionByName, kept)
         if n_open < tile_size:
             side = _COARSEST_SIDE
         else:

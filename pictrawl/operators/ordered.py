@@ -2,7 +2,7 @@
 
 A window function sends a whole group to one task, and one keyword, crawl or batch may hold a third of all
 rows. So group sizes are counted first. Groups within the limit get ordinary windows. Larger groups are cut
-into consecutive blocks by a range shuffle; each block gets its own window, and what the earlier blocks
+into consecutive blocks by a range shuffle; each block gets its own window, and what the other blocks
 contribute is added from a summary of one row per block. The results are exactly those of one window.
 """
 
@@ -18,8 +18,9 @@ from pictrawl.session import shuffle_partitions
 from pictrawl.workspace import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.pictrawl.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 200_000
-MAX_BROADCAST_GROUPS = 100_000
+DEFAULT_MAX_GROUP_ROWS = 100_000
+# With more large groups than this, all groups are split, so that no long list of them is needed.
+MAX_LISTED_GROUPS = 1000
 
 _BLOCK, _CARRY = "_block", "_carry"
 
@@ -32,7 +33,6 @@ class OrderedGroups:
     order: tuple[str | Column, ...]
     ordinary: DataFrame | None
     split: DataFrame | None = None
-    n_split_groups: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
@@ -41,19 +41,19 @@ class OrderedGroups:
         This reads ``rows`` more than once, so materialize them first if they are costly to compute.
         """
         spark, keys, order = rows.sparkSession, tuple(keys), tuple(order)
-        ordinary, large, n_large = None, rows, 1
+        ordinary, large = None, rows
         if keys:
             limit = int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
             group = F.xxhash64(*keys)
-            hot = rows.groupBy(group.alias("_hot")).count().where(F.col("count") > limit).select("_hot")
-            n_large = hot.count()
-            if not n_large:
+            oversized = rows.groupBy(group).count().where(F.col("count") > limit).take(MAX_LISTED_GROUPS + 1)
+            if not oversized:
                 return cls(keys, order, rows)
-            hot, is_hot = _broadcast_if_few(materialize(hot), n_large), group == F.col("_hot")
-            ordinary, large = rows.join(hot, is_hot, "left_anti"), rows.join(hot, is_hot, "left_semi")
-        # Range bounds are sampled anew on every evaluation, so the blocks are fixed by writing them down.
-        blocks = large.repartitionByRange(shuffle_partitions(spark), *keys, *order)
-        return cls(keys, order, ordinary, materialize(blocks.withColumn(_BLOCK, F.spark_partition_id())), n_large)
+            if len(oversized) <= MAX_LISTED_GROUPS:
+                is_large = group.isin([key_hash for key_hash, _ in oversized])
+                ordinary, large = rows.where(~is_large), rows.where(is_large)
+        ranges = large.repartitionByRange(shuffle_partitions(spark), *keys, *order)
+        block = F.struct(F.spark_partition_id().alias("_range"), *keys)
+        return cls(keys, order, ordinary, ranges.withColumn(_BLOCK, block))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
@@ -62,6 +62,11 @@ class OrderedGroups:
         split = self.split.drop(_BLOCK)
         return split if self.ordinary is None else self.ordinary.unionByName(split)
 
+    def project(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        """Add or drop columns that depend on nothing but their own row."""
+        ordinary, split = (None if rows is None else change(rows) for rows in (self.ordinary, self.split))
+        return replace(self, ordinary=ordinary, split=split)
+
     def position(self, name: str) -> OrderedGroups:
         """The row's place in its group, from 1."""
         return self.running_sum(name, F.lit(1))
@@ -72,7 +77,7 @@ class OrderedGroups:
         return self._add(
             name,
             within=lambda window: F.count("*").over(window.rowsBetween(*frame)),
-            summarize=lambda blocks: self._per_block(blocks, F.count("*")),
+            summarize=lambda blocks: blocks.groupBy(_BLOCK).agg(F.count("*").alias(_CARRY)),
             across=lambda window: F.sum(_CARRY).over(window.rowsBetween(*frame)),
             combine=lambda own, carry, window: carry,
         )
@@ -89,25 +94,29 @@ class OrderedGroups:
         """The greatest non-null ``value`` up to and including the row."""
         return self._running(name, value, F.max, F.greatest)
 
+    def count_since(self, name: str, counted: Column, restart: Column) -> OrderedGroups:
+        """How many rows are ``counted``, from the last one that is a ``restart`` up to this one, both included."""
+        step, total = counted.cast("int"), F.col("_total")
+        before = self.running_sum("_total", step).running_max(name, F.when(restart, total - step).otherwise(0))
+        return before.project(lambda rows: rows.withColumn(name, total - F.col(name)).drop("_total"))
+
     def streak(self, name: str, condition: Column) -> OrderedGroups:
         """How many rows in a row, ending with this one, meet ``condition``; 0 if this one does not."""
-        place = F.col("_place")
-        marked = self.position("_place").running_max(name, F.when(condition, 0).otherwise(place))
-        return marked._map(lambda rows: rows.withColumn(name, place - F.col(name)).drop("_place"))
+        return self.count_since(name, condition, ~condition)
 
     def next_value(self, name: str, value: Column) -> OrderedGroups:
         """The ``value`` of the following row; null for the group's last."""
 
         def first_of_each(blocks: DataFrame) -> DataFrame:
-            firsts = blocks.withColumn("_first", F.row_number().over(self._window(_BLOCK)) == 1)
-            return firsts.where("_first").select(*self.keys, _BLOCK, value.alias(_CARRY))
+            placed = blocks.withColumn("_place", F.row_number().over(self._window(_BLOCK)))
+            return placed.where("_place = 1").select(_BLOCK, value.alias(_CARRY))
 
         return self._add(
             name,
             within=lambda window: F.lead(value).over(window),
             summarize=first_of_each,
             across=lambda window: F.lead(_CARRY).over(window),
-            combine=lambda own, carry, window: F.nvl2(F.lead(_BLOCK).over(window), own, carry),
+            combine=lambda own, carry, window: F.nvl2(F.lead(F.lit(True)).over(window), own, carry),
         )
 
     def _running(
@@ -120,7 +129,7 @@ class OrderedGroups:
         return self._add(
             name,
             within=lambda window: aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0)),
-            summarize=lambda blocks: self._per_block(blocks, aggregate(value)),
+            summarize=lambda blocks: blocks.groupBy(_BLOCK).agg(aggregate(value).alias(_CARRY)),
             across=lambda window: aggregate(_CARRY).over(window.rowsBetween(Window.unboundedPreceding, -1)),
             combine=lambda own, carry, window: merge(own, carry),
         )
@@ -140,38 +149,20 @@ class OrderedGroups:
         """
         ordinary, split = self.ordinary, self.split
         if ordinary is not None:
-            ordinary = ordinary.withColumn(name, within(self._window()))
+            ordinary = ordinary.withColumn(name, within(self._window(*self.keys)))
         if split is not None:
-            block_key = F.struct(_BLOCK, *self.keys)
-            carries = summarize(split).select(
-                block_key.alias("_block_key"),
-                across(Window.partitionBy(*self.keys).orderBy(_BLOCK)).alias(_CARRY),
-            )
-            carries = _broadcast_if_few(carries, self.n_split_groups)
-            window = self._window(_BLOCK)
-            split = (
-                split.join(carries, block_key == F.col("_block_key"))
-                .withColumn(name, combine(within(window), F.col(_CARRY), window))
-                .drop("_block_key", _CARRY)
-            )
-        return replace(self, ordinary=ordinary, split=split)
-
-    def _map(self, change: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
-        ordinary, split = (None if rows is None else change(rows) for rows in (self.ordinary, self.split))
+            # Range bounds are sampled anew on every evaluation, so the blocks are fixed by writing them down.
+            blocks, window = materialize(split), self._window(_BLOCK)
+            by_group = Window.partitionBy(*(F.col(_BLOCK)[key] for key in self.keys)).orderBy(_BLOCK)
+            carries = summarize(blocks).withColumn(_CARRY, across(by_group))
+            value = combine(within(window), F.col(_CARRY), window)
+            split = blocks.join(carries, _BLOCK).withColumn(name, value).drop(_CARRY)
         return replace(self, ordinary=ordinary, split=split)
 
-    def _window(self, *more_keys: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *more_keys).orderBy(*self.order)
-
-    def _per_block(self, blocks: DataFrame, aggregate: Column) -> DataFrame:
-        return blocks.groupBy(*self.keys, _BLOCK).agg(aggregate.alias(_CARRY))
+    def _window(self, *keys: str) -> WindowSpec:
+        return Window.partitionBy(*keys).orderBy(*self.order)
 
 
 def numbered(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
     """``rows`` with their place in their group, from 1 and without gaps, in the column ``name``."""
     return OrderedGroups.of(rows, keys, order).position(name).rows()
-
-
-def _broadcast_if_few(summary: DataFrame, n_groups: int) -> DataFrame:
-    """A summary has at most one row per large group plus one per block."""
-    return F.broadcast(summary) if n_groups <= MAX_BROADCAST_GROUPS else summary

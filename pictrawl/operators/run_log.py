@@ -28,6 +28,12 @@ def minimum_images(minimums: Minimums) -> Column:
     return F.coalesce(*(F.when(F.col("engine") == name, count) for name, count in minimums.items()), F.lit(0))
 
 
+def folder_name() -> Column:
+    """The name of the folder in which the row's ``engine`` stores the images of its ``keyword``."""
+    keyword = F.col("keyword")
+    return F.when(F.col("engine").isin(*SLUG_FOLDER_ENGINES), join_words(keyword, "_")).otherwise(keyword)
+
+
 def rerun_reason(minimums: Minimums) -> Column:
     """Why a log row needs another run; null if it does not. An unknown count is no reason."""
     status, count = F.col("status"), F.col("image_count")
@@ -53,11 +59,10 @@ def with_log_fields(results: DataFrame, minimums: Minimums = MINIMUM_IMAGES) ->
     count, size = (F.zeroifnull(F.when(crash.isNull(), F.col(name))) for name in ("image_count", "total_bytes"))
     shortage = F.format_string("Only %d images, below the minimum of %d", count, minimum)
     message = F.coalesce(crash, F.when(count < minimum, shortage))
-    folder = F.when(F.col("engine").isin(*SLUG_FOLDER_ENGINES), join_words(keyword, "_")).otherwise(keyword)
     return results.withColumns(
         {
             "status": F.when(message.isNull(), "success").otherwise("failed"),
-            "folder_path": F.nvl2(crash, failed_folder_path(keyword), folder_path(folder)),
+            "folder_path": F.nvl2(crash, failed_folder_path(keyword), folder_path(folder_name())),
             "duration_minutes": minutes_between(F.col("start_time"), F.col("end_time")),
             "image_count": count,
             "total_size_mb": mebibytes(size),
@@ -93,7 +98,7 @@ def next_rows(
     start_row: int | None = None,
     end_row: int | None = None,
 ) -> DataFrame:
-    """The queue of the next run for each engine of ``minimums``, under each of ``retry_choices``.
+    """The rows of the next run for each engine of ``minimums``, under each of ``retry_choices``.
 
     With retry, an engine that has rows to run again gets exactly those, whatever the range. Otherwise it
     gets the range of the keyword list.
@@ -109,9 +114,13 @@ def next_rows(
         if not (retry and engine in retrying)
     ]
     runs = F.array(*fresh_runs).cast("array<struct<engine: string, retry: boolean>>")
-    queue = (
+    return (
         row_range(keywords, start_row, end_row)
         .select(F.inline(runs), "row_number", "keyword")
         .unionByName(reruns.select(*LOG_KEY, F.lit(True).alias("retry"), "reason"), allowMissingColumns=True)
     )
-    return numbered(queue, ["engine", "retry"], ["row_number", "keyword"], "queue_position")
+
+
+def as_queues(rows: DataFrame) -> DataFrame:
+    """``next_rows`` with each row's ``queue_position`` in its run."""
+    return numbered(rows, ["engine", "retry"], ["row_number", "keyword"], "queue_position")

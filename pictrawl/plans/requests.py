@@ -6,9 +6,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pictrawl.engines import COUNTED_ENGINES, Engines
+from pictrawl.engines import COUNTED_ENGINES, PAGED_ENGINES, Engines
 from pictrawl.functions.urls import join_words, quote
-from pictrawl.operators.extraction import page_totals
+from pictrawl.operators.crawls import block_runs, stop_reasons
+from pictrawl.operators.extraction import of_engines, page_totals
+from pictrawl.operators.keywords import terms
+from pictrawl.schemas import MANIFEST_KEY
 from pictrawl.session import shuffle_partitions
 
 PHOTOS_PER_PAGE = 500
@@ -72,6 +75,13 @@ def _last_page(photos_wanted: int | None) -> Column:
     return F.least(last_page, F.when(F.col("engine") == "photoapi", ceil(photos_wanted / PHOTOS_PER_PAGE)))
 
 
+def _searches(keywords: DataFrame, templates: DataFrame) -> tuple[DataFrame, int]:
+    """Each keyword with each template, and the most placeholders that a template has."""
+    engine_names, n_placeholders = _outline(templates)
+    engine = F.explode(F.lit(engine_names).cast("array<string>"))
+    return keywords.where("keyword IS NOT NULL").withColumn("engine", engine).join(templates, "engine"), n_placeholders
+
+
 def plan_requests(
     keywords: DataFrame,
     templates: DataFrame,
@@ -82,12 +92,7 @@ def plan_requests(
     templates = templates.where("last_page IS NOT NULL").withColumn("last_page", _last_page(photos_wanted))
     if engines is not None:
         templates = templates.where(F.col("engine").isin(list(engines)))
-    engine_names, n_placeholders = _outline(templates)
-    searches = (
-        keywords.where("keyword IS NOT NULL")
-        .withColumn("engine", F.explode(F.lit(engine_names).cast("array<string>")))
-        .join(templates, "engine")
-    )
+    searches, n_placeholders = _searches(keywords, templates)
     own_columns = [name for name in keywords.columns if name != "keyword"]
     return _page_requests(searches, n_placeholders).select(
         *own_columns, "template_id", "page", "engine", "keyword", "facet", "url"
@@ -100,3 +105,22 @@ def plan_follow_ups(captures: DataFrame, templates: DataFrame, engines: Engines
     searches = page_totals(captures, engines).join(open_ended, "engine")
     requests = _page_requests(searches.withColumn("last_page", F.col("total_pages")), _outline(open_ended)[1])
     return requests.select("template_id", "keyword", "page", "engine", "facet", "total_pages", "url")
+
+
+def plan_next_pages(keywords: DataFrame, templates: DataFrame, captures: DataFrame, ahead: int = 1) -> DataFrame:
+    """The next ``ahead`` pages of each keyword's search on the sites that are paged until they run out.
+
+    All captures of a site and keyword count as one search, which stands at its first page without a good
+    capture. A search that has met a stop rule, or was blocked five times in a row, gets no further request.
+    """
+    landed = of_engines(captures, PAGED_ENGINES).withColumn("crawl_id", F.lit(0))
+    searches, n_placeholders = _searches(terms(keywords), of_engines(templates, PAGED_ENGINES))
+    reached = F.coalesce("stop_page", F.lit(1))
+    unfinished = (
+        searches.join(stop_reasons(landed), list(MANIFEST_KEY), "left")
+        .where("coalesce(reason, 'missing') = 'missing'")
+        .join(block_runs(landed).where("abandoned"), list(MANIFEST_KEY), "left_anti")
+        .withColumn("first_page", F.greatest("first_page", reached))
+        .withColumn("last_page", F.least("last_page", reached + (ahead - 1)))
+    )
+    return _page_requests(unfinished, n_placeholders).select("template_id", "keyword", "page", "engine", "facet", "url")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictrawl.functions.responses import is_blocked, is_good
-from pictrawl.operators.feeds import lookup
+from pictrawl.operators.joins import lookup
 from pictrawl.schemas import CAPTURE_ORDER
 
 

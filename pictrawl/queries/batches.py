@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pictrawl.jobs import batch
 from pictrawl.operators.attempts import cooldowns, interrupted, schedule_retries
-from pictrawl.operators.run_log import next_rows
+from pictrawl.operators.run_log import as_queues, next_rows
 from pictrawl.reports.progress import rerun_summary
 from pictrawl.sinks.run_logs import RunLog
 from pictrawl.sources.log_files import invalid_records, parse_log_files
@@ -17,13 +17,27 @@ def _saved_log(spark: SparkSession, data_dir: str) -> RunLog:
     return RunLog.new(spark, new_folder(spark, "logs"), initial=read_table(spark, data_dir, "run_log"))
 
 
-def batch_collect_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyword list collected from the photo market, with each folder measured and logged."""
+def _collect_and_log(spark: SparkSession, data_dir: str, engine: str, retry: bool = False) -> DataFrame:
     keywords = read_table(spark, data_dir, "keywords")
     captures = read_for_parsing(spark, data_dir, "captures")
     downloads = read_table(spark, data_dir, "downloads")
-    log = _saved_log(spark, data_dir)
-    return batch.collect_and_log(keywords, captures, downloads, new_folder(spark, "collect"), log)
+    output, log = new_folder(spark, "collect"), _saved_log(spark, data_dir)
+    return batch.collect_and_log(keywords, captures, downloads, output, log, engine=engine, retry=retry)
+
+
+def batch_collect_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword list collected from the photo market, with each folder measured and logged."""
+    return _collect_and_log(spark, data_dir, "thumb")
+
+
+def batch_collect_api_photos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyword list collected from the photo API, with each folder held against the 5,000 photos wanted."""
+    return _collect_and_log(spark, data_dir, "photoapi")
+
+
+def batch_recollect_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The resource site's failed, empty and short log rows, collected and logged again."""
+    return _collect_and_log(spark, data_dir, "figure", retry=True)
 
 
 def batch_keyword_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +82,7 @@ def resume_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each engine's queue for the next run, with and without retrying."""
     keywords = read_table(spark, data_dir, "keywords")
     log = read_table(spark, data_dir, "run_log")
-    return next_rows(keywords, log, retry_choices=(True, False))
+    return as_queues(next_rows(keywords, log, retry_choices=(True, False)))
 
 
 def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,12 @@ def clean_image_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_image_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The images that remain when each keyword's folder is cleaned on its own."""
-    return clean.clean_folders(_tree(spark, data_dir), new_folder(spark, "clean"))
+    return clean.clean_tree(_tree(spark, data_dir), new_folder(spark, "clean"), per_keyword=True)
+
+
+def clean_tree_to_jpg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The images that remain when the whole tree is cleaned, each saved as a JPEG."""
+    return clean.clean_tree(_tree(spark, data_dir), new_folder(spark, "clean"), to_jpeg=True)
 
 
 def clean_convert_to_jpg(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pictrawl.engines import STOCK_ENGINES, WEB_ENGINES
 from pictrawl.jobs.fetch import resolve_plan
 from pictrawl.jobs.keywords import load_keyword_csv, load_term_lists
 from pictrawl.operators.keywords import with_url_forms, without_repeats
-from pictrawl.plans.requests import plan_follow_ups, plan_requests
+from pictrawl.plans.requests import plan_follow_ups, plan_next_pages, plan_requests
 from pictrawl.sources.keywords import rejected_files
 from pictrawl.sources.tables import read_for_parsing, read_table
 from pictrawl.workspace import new_folder
@@ -60,6 +60,13 @@ def plan_counted_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_follow_ups(captures, templates).drop("facet")
 
 
+def plan_next_page_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one page that each unfinished search on a paged stock site needs next."""
+    keywords = read_table(spark, data_dir, "keywords")
+    templates = read_table(spark, data_dir, "request_templates")
+    return plan_next_pages(keywords, templates, read_for_parsing(spark, data_dir, "captures"))
+
+
 def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each planned request is good, blocked, failed or still missing."""
     keywords = read_table(spark, data_dir, "keywords")

@@ -8,7 +8,7 @@ from pictrawl.functions.responses import is_successful, short_error, status_clas
 from pictrawl.functions.text import non_empty
 from pictrawl.functions.urls import basename, host
 from pictrawl.operators.downloads import n_bytes, url_states
-from pictrawl.operators.feeds import lookup
+from pictrawl.operators.joins import lookup
 from pictrawl.schemas import DOWNLOAD_ORDER, URL_KEY
 from pictrawl.sources.manifests import FILE_KEY, listed_urls
 

@@ -51,8 +51,7 @@ def manifest_overlap(files: DataFrame) -> DataFrame:
     return (
         ranked.toDF("engine_a", "a", "rank")
         .join(later, "rank")
-        .withColumn("union_urls", union)
-        .select("engine_a", "engine_b", "union_urls", F.least(common / F.col("union_urls"), F.lit(1.0)).alias("jaccard"))
+        .select("engine_a", "engine_b", union.alias("union_urls"), F.least(common / union, F.lit(1.0)).alias("jaccard"))
     )
 
 

@@ -13,7 +13,8 @@ from pictrawl.functions.responses import is_good, is_successful
 from pictrawl.functions.urls import origin
 from pictrawl.operators.downloads import url_states
 from pictrawl.operators.extraction import page_urls, read_all_pages, read_good_pages
-from pictrawl.operators.feeds import explode_values, latest, lookup
+from pictrawl.operators.feeds import explode_values, latest
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.keywords import terms
 from pictrawl.operators.ordered import OrderedGroups
 from pictrawl.operators.url_sets import page_novelty
@@ -116,14 +117,20 @@ def yield_by_facet(captures: DataFrame, engines: Engines = sites.FILTERED_SEARCH
 
 def funnel(keywords: DataFrame, captures: DataFrame, downloads: DataFrame) -> DataFrame:
     """Each keyword's counts from requested pages down to real images, to see at which step it loses them."""
-    requested = (
-        captures.select("keyword", "capture_id", is_good().alias("good"))
-        .distinct()
-        .groupBy("keyword")
-        .agg(F.count("*").alias("n_pages"), F.count_if("good").alias("n_good"))
+    # A page is counted along with its first result, or its lack of one, so that the bodies are scanned once.
+    opens_page = F.zeroifnull("position") == 0
+    found = (
+        read_all_pages(captures)
+        .select("keyword", "capture_id", "good", "image_urls")
+        .dropDuplicates(["capture_id"])
+        .select("keyword", "good", F.posexplode_outer("image_urls").alias("position", "url"))
+        .groupBy(*URL_KEY)
+        .agg(
+            F.count_if(opens_page).alias("n_pages"),
+            F.count_if(opens_page & F.col("good")).alias("n_good"),
+            F.count("url").alias("n_results"),
+        )
     )
-    pages = read_good_pages(captures, sites.ENGINES).select("keyword", "capture_id", "image_urls").distinct()
-    found = explode_values(pages, "image_urls", "url").groupBy(*URL_KEY).count()
     is_image = image_format(F.col("body")).isNotNull()
     latest_success = F.when(F.col("ok"), F.struct(*DOWNLOAD_ORDER))
     tried = (
@@ -135,11 +142,11 @@ def funnel(keywords: DataFrame, captures: DataFrame, downloads: DataFrame) -> Da
         found.join(tried, list(URL_KEY), "left")
         .groupBy("keyword")
         .agg(
-            F.sum("count").alias("n_results"),
-            F.count("*").alias("n_urls"),
+            *(F.sum(name).alias(name) for name in ("n_pages", "n_good", "n_results")),
+            F.count("url").alias("n_urls"),
             F.count("stored").alias("n_tried"),
             F.count_if("stored").alias("n_stored"),
             F.count_if("is_image").alias("n_images"),
         )
     )
-    return terms(keywords).join(requested, "keyword", "left").join(followed, "keyword", "left").fillna(0)
+    return terms(keywords).join(followed, "keyword", "left").fillna(0)

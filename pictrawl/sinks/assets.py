@@ -8,6 +8,7 @@ skips the other shards and most row groups. ``sinks.export`` turns any part of i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pictrawl.operators.joins import prefilter
 from pictrawl.sinks.tables import OutputTable
 
 SHARDS = 16
@@ -24,24 +25,23 @@ def _shard(folder: Column) -> Column:
 
 
 def by_folder(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Lay rows out for writing in shards. Rebalancing splits the shard of a hot folder over many tasks."""
-    sharded = rows.withColumn("shard", _shard(F.col(folder)))
-    return sharded.hint("rebalance", "shard").sortWithinPartitions("shard", folder, name)
+    """Lay rows out for writing in shards. They stay in their tasks, so many tasks share a hot folder."""
+    return rows.withColumn("shard", _shard(F.col(folder))).sortWithinPartitions("shard", folder, name)
 
 
 def write_assets(files: DataFrame, downloads: DataFrame, path: str) -> None:
     """Store, for each ``folder`` and ``file_name`` of ``files``, the body of its ``download_id``.
 
-    Jobs decide on narrow rows which download goes where; only here do the chosen bodies move. A file that
-    already holds that download is skipped, so a rerun writes only what is missing.
+    Jobs decide on narrow rows which download goes where; only here do the chosen bodies move, and once.
+    A file that already holds that download is skipped, so a rerun writes only what is missing.
     """
     table = _table(files.sparkSession, path)
     identity = ["download_id", *ASSET_KEY]
     wanted = files.where("download_id IS NOT NULL").select(*identity, "url")
     if table.commits():
         wanted = wanted.join(table.read(), identity, "left_anti")
-    with_bodies = wanted.join(downloads.select("download_id", "body"), "download_id").dropDuplicates(identity)
-    table.append(by_folder(with_bodies, *ASSET_KEY))
+    bodies = prefilter(downloads.select("download_id", "body"), wanted, F.col("download_id"))
+    table.append(by_folder(wanted.join(bodies.dropDuplicates(["download_id"]), "download_id"), *ASSET_KEY))
 
 
 def read_assets(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:

@@ -2,16 +2,15 @@
 
 import posixpath
 from collections.abc import Iterator
-from pathlib import Path
-from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pictrawl.functions.names import suffix
 from pictrawl.functions.text import replace_each
+from pictrawl.operators.joins import lookup
+from pictrawl.storage import task_file_system
 
 _MAX_NAME_BYTES = 255
 
@@ -28,15 +27,22 @@ def safe_name(name: Column) -> Column:
     return F.when(usable, name).otherwise(F.concat_ws("", stem, digest, F.substring(suffix(flat), 1, 10)))
 
 
+def with_distinct_names(rows: DataFrame, folder: str, name: str, identity: str) -> DataFrame:
+    """Of files that share a folder and name, let the first keep it and put a hash before the others'."""
+    owners = rows.groupBy(folder, name).agg(F.min(identity).alias("_owner"), F.count("*").alias("_n_sharing"))
+    distinct = F.concat_ws("_", F.when(F.col(identity) != F.col("_owner"), F.hex(F.xxhash64(identity))), name)
+    clashes = owners.where("_n_sharing > 1")
+    return lookup(rows, clashes, [folder, name], "left").withColumn(name, distinct).select(*rows.columns)
+
+
 def export_files(rows: DataFrame, root: str, folder: str = "folder", name: str = "file_name") -> int:
     """Write each row's ``body`` to ``{root}/{folder}/{name}`` from the executors; return the file count.
 
-    ``root`` is a shared mount or any URI that Arrow can write to. A repeated task writes the same files.
+    A task that is repeated writes the same files again, so a lost executor does no harm.
     """
-    uri = root if urlsplit(root).scheme else str(Path(root).absolute())
+    file_system, base = task_file_system(root)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(uri)
         for batch in batches:
             for subfolder in batch["folder"].unique().to_pylist():
                 file_system.create_dir(posixpath.join(base, subfolder))

@@ -1,4 +1,4 @@
-"""Run logs saved as CSV: a folder per engine, whose files in name order hold the rows in list order."""
+"""Run logs saved as CSV with the ten log columns, in list order."""
 
 from __future__ import annotations
 
@@ -6,44 +6,28 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pictrawl.schemas import LOG_COLUMNS, LOG_ENTRY, LOG_ENTRY_TYPES, LOG_TIME_FORMAT
 from pictrawl.sinks.tables import OutputTable
 
 _CSV = {
-    "header": "true",
     "escape": '"',
-    "lineSep": "\n",
     "timestampNTZFormat": LOG_TIME_FORMAT,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+_CSV_FILES = {**_CSV, "header": "true", "lineSep": "\n"}
 # With a null marker that no log holds, an unquoted empty field still reads as null and "" as empty text.
-_CSV_READING = {**_CSV, "multiLine": "true", "nullValue": "\0", "mode": "FAILFAST"}
-
-
-def csv_logs(spark: SparkSession, path: str, per: str) -> OutputTable:
-    """A table of CSV logs with the ten log columns, one log for each value of the column ``per``."""
-    return OutputTable(
-        spark,
-        path,
-        f"{LOG_ENTRY}, {per} string",
-        partition_by=[per],
-        file_format="csv",
-        write_options=_CSV,
-        read_options=_CSV_READING,
-    )
-
-
-def write_csv_logs(entries: DataFrame, path: str, per: str) -> None:
-    """Replace the ``csv_logs`` at ``path``. Sorting reads ``entries`` twice, so materialize them first."""
-    ordered = entries.select(*LOG_ENTRY_TYPES, per).orderBy(per, "row_number", "keyword")
-    csv_logs(entries.sparkSession, path, per).replace(ordered)
+_CSV_READING = {**_CSV_FILES, "multiLine": "true", "nullValue": "\0", "mode": "FAILFAST"}
 
 
 @dataclass(frozen=True)
 class RunLog:
-    """A saved run log. Until the first save it holds the rows of ``initial``, or none."""
+    """A saved run log: a folder per engine, whose files in name order hold the rows in list order.
+
+    Until the first save it holds the rows of ``initial``, or none.
+    """
 
     spark: SparkSession
     path: str
@@ -56,10 +40,35 @@ class RunLog:
 
     def load(self) -> DataFrame:
         """The rows of the last save that finished."""
-        table = csv_logs(self.spark, self.path, "engine")
+        table = self._table()
         rows = table.read() if self.initial is None or table.commits() else self.initial
         return rows.select(*LOG_COLUMNS)
 
     def save(self, rows: DataFrame) -> None:
-        """Save the whole log. If this is stopped, ``load`` still gives the log as it was."""
-        write_csv_logs(rows, self.path, "engine")
+        """Save the whole log. If this is stopped, ``load`` still gives the log as it was.
+
+        Sorting reads ``rows`` twice, so materialize them first.
+        """
+        self._table().replace(rows.select(*LOG_ENTRY_TYPES, "engine").orderBy("engine", "row_number", "keyword"))
+
+    def _table(self) -> OutputTable:
+        return OutputTable(
+            self.spark,
+            self.path,
+            f"{LOG_ENTRY}, engine string",
+            partition_by=["engine"],
+            file_format="csv",
+            write_options=_CSV_FILES,
+            read_options=_CSV_READING,
+        )
+
+
+def as_log_files(records: DataFrame) -> DataFrame:
+    """The result of ``parse_log_files`` as files again (``file_path``, ``body``), with the valid records only.
+
+    A group is no larger than the one file that it was read from.
+    """
+    line = F.concat(F.to_csv(F.struct(*LOG_ENTRY_TYPES), _CSV), F.lit("\n")).alias("line")
+    valid = F.when(F.col("is_valid"), F.struct("row_number", "record_no", line))
+    text = F.concat_ws("", F.lit(",".join(LOG_ENTRY_TYPES) + "\n"), F.sort_array(F.collect_list(valid))["line"])
+    return records.groupBy("file_path").agg(text.cast("binary").alias("body"))

@@ -13,9 +13,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictrawl.operators.feeds import lookup
-from pictrawl.sources.files import glob
+from pictrawl.operators.joins import lookup
 from pictrawl.sources.tables import empty_table
+from pictrawl.storage import glob
 
 _COMMIT = re.compile(r"generation=(\d+)/commit=(\d+)(?:/_SUCCESS)?\Z")
 

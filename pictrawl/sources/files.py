@@ -1,49 +1,66 @@
-"""Folder trees on any Hadoop file system, read into the same shapes as the standard tables."""
+"""Folder trees, read into the same shapes as the standard tables.
 
-import re
+Spark's ``binaryFile`` source gathers the whole listing in one place, and passes over empty files and names
+like ``_DSC0001.JPG`` without a word. Here the executors list the folders, and every file counts.
+"""
 
+import posixpath
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from functools import partial
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictrawl.functions.names import file_name
 from pictrawl.functions.text import before_first
-from pictrawl.functions.urls import unquote
+from pictrawl.session import shuffle_partitions
+from pictrawl.storage import task_file_system
+
+_LISTING = "path string, modified_at timestamp_ntz"
+_FILES_PER_BATCH = 16
 
+_Batches = Iterator[pa.RecordBatch]
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system of ``path`` and the qualified path in it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    return file_system, file_system.makeQualified(location)
 
+def _list(file_system: FileSystem, name_pattern: str, recursive: bool, batches: _Batches) -> _Batches:
+    """Put its entries in the place of each folder. Subfolders are kept for the next step unless ``recursive``."""
+    for batch in batches:
+        for entry in file_system.get_file_info(batch["path"].to_pylist()):
+            inside = [entry] if entry.is_file else file_system.get_file_info(FileSelector(entry.path, True, recursive))
+            found = [e for e in inside if (fnmatchcase(e.base_name, name_pattern) if e.is_file else not recursive)]
+            paths, times = [e.path for e in found], [e.mtime for e in found]
+            yield pa.record_batch([paths, times], pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us")}))
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists and is a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.isDirectory(location)
 
+def _load(file_system: FileSystem, batches: _Batches) -> _Batches:
+    def content(path: str) -> bytes:
+        with file_system.open_input_stream(path, compression=None) as stream:
+            return stream.readall()
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match ``pattern``."""
-    literal_folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            files = batch.slice(start, _FILES_PER_BATCH)
+            yield files.append_column("body", pa.array(map(content, files["path"].to_pylist()), pa.binary()))
 
 
 def read_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataFrame:
-    """The files below ``root``, or the one file that it names: ``file_path``, ``modified_at``, ``body``.
+    """The files below ``root``, or the one file that it names: ``file_path``, ``modified_at`` (UTC), ``body``.
 
-    Paths start with the root's own name, as in ``logs/thumb/download_log.csv``. Spark's listing passes
-    over empty files and over names that start with ``.`` or ``_``.
+    Paths start with the root's own name, as in ``logs/thumb/download_log.csv``.
     """
-    parent = _locate(spark, root)[1].getParent().toUri().getPath().rstrip("/")
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    absolute = unquote(F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", ""))
-    return reader.load(root).select(
-        F.substr(absolute, F.lit(len(parent) + 2)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("body"),
-    )
+    file_system, base = task_file_system(root)
+    if file_system.get_file_info(base).type == FileType.NotFound:
+        raise FileNotFoundError(root)
+    listing = spark.range(1, numPartitions=1).select(F.lit(base).alias("path"))
+    for recursive in (False, True):
+        entries = listing.mapInArrow(partial(_list, file_system, name_pattern, recursive), _LISTING)
+        listing = entries.repartition(shuffle_partitions(spark), "path")
+    from_root_name = F.substr("path", F.lit(len(base) - len(posixpath.basename(base)) + 1))
+    files = listing.mapInArrow(partial(_load, file_system), f"{_LISTING}, body binary")
+    return files.select(from_root_name.alias("file_path"), "modified_at", "body")
 
 
 def _keyword_folder(file_path: Column) -> Column:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pictrawl import schemas
 from pictrawl.functions.text import utf8_text
 from pictrawl.sources.delimited import csv_fields, csv_records
+from pictrawl.sources.files import read_files
+from pictrawl.workspace import materialize
 
 KEYWORD_COLUMN = "keyword"
 
@@ -76,3 +78,13 @@ def rejected_files(files: DataFrame) -> DataFrame:
     tables = _csv_files(files).select("file_path", bad_header.alias("reason"))
     lists = _texts(files, ".txt").select("file_path", bad_encoding.alias("reason"))
     return tables.unionByName(lists).where("reason IS NOT NULL")
+
+
+def read_keyword_file(spark: SparkSession, path: str) -> DataFrame:
+    """One ``.csv`` or ``.txt`` file as the keyword list. A file that would be rejected is refused."""
+    if not path.endswith((".csv", ".txt")):
+        raise ValueError(f"a keyword list is a .csv or .txt file, not {path}")
+    file = materialize(read_files(spark, path))
+    if rejection := rejected_files(file).first():
+        raise ValueError(f"{path} is no keyword list: {rejection.reason}")
+    return parse_keyword_csv(file).unionByName(parse_term_lists(file)).drop("file_path")

@@ -22,18 +22,15 @@ def _typed(field: Column, data_type: str) -> Column:
 
 
 def parse_log_files(files: DataFrame) -> DataFrame:
-    """Every record after the header of files ``logs/{engine}/...``, given as ``file_path`` and ``body``.
+    """Every record of files ``logs/{engine}/...``, given as ``file_path`` and ``body``.
 
-    Beside the log's columns, each row has its ``record_no``, the raw ``record`` and a ``problem``, which is
-    null if the record is valid. A value that does not fit its type makes the whole record invalid rather
-    than becoming null, since a null count would change which rows are run again.
+    Beside the log's columns, each row has its ``record_no`` (0 for the header), the raw ``record``,
+    ``is_valid`` and else a ``problem``. A value that does not fit its type makes the whole record invalid
+    rather than becoming null, since a null count would change which rows are run again.
     """
     all_records = csv_records(F.make_valid_utf8(F.col("body").cast("string")))
-    records = (
-        files.select("file_path", F.posexplode(all_records).alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("fields", csv_fields(F.col("record")))
-    )
+    numbered = files.select("file_path", F.posexplode_outer(all_records).alias("record_no", "record"))
+    records = numbered.withColumn("fields", csv_fields(F.col("record")))
     raw = {name: F.get("fields", index) for index, name in enumerate(LOG_ENTRY_TYPES)}
     problem = F.when(F.size("fields") != len(raw), "field_count").when(
         raw["keyword"].isNull() | raw["row_number"].isNull(), "missing_key"
@@ -44,15 +41,16 @@ def parse_log_files(files: DataFrame) -> DataFrame:
     return (
         records.withColumns({name: _typed(raw[name], kind) for name, kind in LOG_ENTRY_TYPES.items()})
         .withColumns({"engine": F.get(F.split("file_path", "/"), 1), "problem": problem})
+        .withColumn("is_valid", F.expr("record_no > 0 AND problem IS NULL"))
         .drop("fields")
     )
 
 
 def valid_entries(records: DataFrame) -> DataFrame:
     """The log rows among parsed records, with the file that each came from."""
-    return records.where("problem IS NULL").select("file_path", *LOG_COLUMNS)
+    return records.where("is_valid").select("file_path", *LOG_COLUMNS)
 
 
 def invalid_records(records: DataFrame) -> DataFrame:
     """The parsed records that are no log rows, as they stood in their files."""
-    return records.where("problem IS NOT NULL").select("file_path", "record_no", "problem", "record")
+    return records.where("record_no > 0 AND problem IS NOT NULL").select("file_path", "record_no", "problem", "record")

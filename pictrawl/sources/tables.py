@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pictrawl import schemas
-from pictrawl.sources.files import is_folder
+from pictrawl.storage import is_folder, total_bytes
+
+# The usual size of a Parquet row group, the smallest piece that a task can scan.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,19 +28,19 @@ def stream_table(
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` for rows that each cost real work, such as pages and images."""
-    table = read_table(spark, data_dir, name)
-    return _on_all_cores(table, table)
+    return _on_all_cores(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 
 def stream_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``stream_table`` for rows that each cost real work."""
-    return _on_all_cores(stream_table(spark, data_dir, name), read_table(spark, data_dir, name))
+    return _on_all_cores(stream_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 
-def _on_all_cores(rows: DataFrame, scan: DataFrame) -> DataFrame:
-    """Redistribute a table that has fewer splits than there are cores. A larger one is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if scan.rdd.getNumPartitions() < cores else rows
+def _on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Redistribute a table that is too small to give each core a row group. A larger one is not shuffled."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if total_bytes(spark, path) < cores * ROW_GROUP_BYTES else rows
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pictrawl.functions.pixels import with_image
 from pictrawl.functions.text import holds
-from pictrawl.operators.feeds import lookup
 from pictrawl.operators.images import folder_totals, is_usable
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.near_duplicates import distinct_signatures, with_keeper
 from pictrawl.operators.similarity import DUPLICATE_THRESHOLD, close_to_sparse, with_threshold
 from pictrawl.sinks.tables import OutputTable

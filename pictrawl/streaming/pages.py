@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pictrawl.engines import ENGINES, SEARCH_ENGINES, STOCK_ENGINES, Engines
+from pictrawl.engines import SEARCH_ENGINES, STOCK_ENGINES, Engines
 from pictrawl.functions.measures import plus_seconds, seconds_between
 from pictrawl.functions.responses import is_successful
 from pictrawl.operators.extraction import page_urls, read_good_pages
-from pictrawl.operators.feeds import lookup
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.ordered import OrderedGroups
 from pictrawl.schemas import CAPTURE_ORDER, DOWNLOAD_ORDER, MANIFEST_KEY, URL_KEY
 from pictrawl.sinks.manifests import as_lists, manifest_table, write_manifests
@@ -19,7 +19,7 @@ from pictrawl.workspace import materialize
 MAX_DELAY_SECONDS = 3600
 
 
-def new_urls(captures: DataFrame, output: str, engines: Engines = ENGINES, every: str | None = None) -> Stream:
+def new_urls(captures: DataFrame, output: str, engines: Engines | None = None, every: str | None = None) -> Stream:
     """Append each image URL to ``{output}/urls`` the first time an engine shows it for a keyword."""
     found = page_urls(read_good_pages(captures, engines), MANIFEST_KEY).withColumnRenamed("url", "image_url")
     path = f"{output}/urls"

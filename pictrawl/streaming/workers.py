@@ -1,13 +1,15 @@
 """Streams over what workers report: log entries and attempts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pictrawl.operators.attempts import api_outcomes, worker_states
-from pictrawl.operators.feeds import lookup
+from pictrawl.operators.joins import lookup, prefilter
 from pictrawl.operators.run_log import latest_updates
 from pictrawl.schemas import LOG_COLUMNS, LOG_KEY, TABLES
 from pictrawl.sinks.tables import OutputTable
 from pictrawl.streaming.running import Stream, add_to, for_each_batch
+from pictrawl.workspace import materialize
 
 
 def live_run_log(log: DataFrame, updates: DataFrame, output: str, every: str | None = None) -> Stream:
@@ -35,6 +37,7 @@ def live_cooldowns(attempts: DataFrame, output: str, every: str | None = None) -
 
     def recount(batch: DataFrame) -> None:
         touched = add_to(outcomes, batch).select("batch_id").distinct()
-        add_to(workers, worker_states(lookup(outcomes.read(), touched, ["batch_id"], "left_semi")))
+        histories = lookup(prefilter(outcomes.read(), touched, F.col("batch_id")), touched, ["batch_id"])
+        add_to(workers, worker_states(materialize(histories)))
 
     return Stream(for_each_batch(arrivals, recount, output, every), workers.read)

@@ -1,6 +1,5 @@
 """Working storage that outlives any executor: the shared folder named by ``spark.checkpoint.dir``."""
 
-import re
 import tempfile
 import uuid
 
@@ -17,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pictrawl-"))
     return context.getCheckpointDir()

@@ -10,7 +10,7 @@ import numpy as np
 
 from tests.brute_force import images
 from tests.brute_force.manifests import current_lists
-from tests.brute_force.tables import grouped, is_successful, pick, read
+from tests.brute_force.tables import grouped, is_successful, read
 
 
 def _by_key(rows: list[dict], expected_keys, *key: str) -> dict:
@@ -61,14 +61,17 @@ def approx_size_quantiles(folder, rows):
         assert row["n_files"] == len(sizes)
         assert row["p50_bytes"] <= row["p90_bytes"] <= row["p99_bytes"]
         for percent in (50, 90, 99):
-            first, last = bisect_left(sizes, row[f"p{percent}_bytes"]) + 1, bisect_right(sizes, row[f"p{percent}_bytes"])
-            slack = 0.005 * len(sizes) + 1
+            size, slack = row[f"p{percent}_bytes"], 0.005 * len(sizes) + 1
+            first, last = bisect_left(sizes, size) + 1, bisect_right(sizes, size)
             assert first <= last and first - slack <= percent / 100 * len(sizes) <= last + slack
 
 
 def download_failure_model(folder, rows):
-    downloads = [row | {"failed": not is_successful(row)} for row in _downloads(folder)]
-    parts = grouped((row | {"late": row["fetched_at"] > downloads[-1]["fetched_at"] - timedelta(7)} for row in downloads), "late")
+    downloads = _downloads(folder)
+    for row in downloads:
+        row["failed"] = not is_successful(row)
+        row["held_out"] = row["fetched_at"] > downloads[-1]["fetched_at"] - timedelta(days=7)
+    parts = grouped(downloads, "held_out")
     predictions = _by_key(rows, (row["download_id"] for row in parts[True]), "download_id")
     overall = (sum(row["failed"] for row in parts[False]) + 1) / (len(parts[False]) + 2)
     host_rates = {
@@ -87,15 +90,15 @@ def download_failure_model(folder, rows):
 def resize_images(folder, rows):
     for row, file in _paired(rows, images.usable_files(folder)):
         height, width, _ = file["pixels"].shape
-        assert pick(row, "width", "height", "resized") == dict(width=width, height=height, resized=max(width, height) > 1920)
+        assert (row["width"], row["height"], row["resized"]) == (width, height, max(width, height) > 1920)
         assert (row["new_width"], row["new_height"]) == images.fitted_size(file["pixels"])
         error = images.signature(file["pixels"])[:3] - [row["mean_r"], row["mean_g"], row["mean_b"]]
         assert np.abs(error).max() <= (2 if row["resized"] else 1e-9)
 
 
 def clean_convert_to_jpg(folder, rows):
-    files = [file for file in images.usable_files(folder) if images.suffix_of(images.name_of(file)).lower() in images.ACCEPTED]
-    pairs = _paired(rows, files)
+    named = [(file, images.suffix_of(images.name_of(file))) for file in images.usable_files(folder)]
+    pairs = _paired(rows, [file for file, suffix in named if suffix.lower() in images.ACCEPTED])
     for (row, file), pixels in zip(pairs, images.decode_all([row["jpeg_bytes"] for row, _ in pairs])):
         name = images.name_of(file)
         assert row["new_name"] == name.replace(images.suffix_of(name), ".jpg")

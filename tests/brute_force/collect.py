@@ -2,9 +2,10 @@
 
 import re
 import unicodedata
-from itertools import islice
+from itertools import count, islice
 
 from tests.brute_force import results, tables
+from tests.brute_force.images import suffix_of
 from tests.brute_force.tables import captures_of, grouped, is_blocked, pick, read, stored_bodies
 from tests.brute_force.tree import parse
 
@@ -120,18 +121,55 @@ def collect_gallery_numbered(folder):
             yield dict(pick(write, "crawl_id", "keyword", "page", "url", "n_bytes"), file_name=f"image{number}.jpg")
 
 
-def batch_collect_and_log(folder):
-    files, captures = grouped(collect_thumb_images(folder), "keyword"), grouped(captures_of(folder, "thumb"), "keyword")
+def _api_files(folder, wanted):
+    def writes(pages):
+        for page in count(1):
+            capture = next(filter(tables.is_good, pages[page]), None)
+            if capture is None or results.json_list(capture["body"], "photos", "photo") is None:
+                return
+            for write in _stored(folder, capture, results.results(capture)):
+                name = re.sub("[%*~()]", "_", write["url"].rpartition("/")[2].replace("%20", "_")).partition("?")[0]
+                content = tables.format_of(stored_bodies(folder)[write["keyword"], write["url"]])
+                if suffix_of(name) or content:
+                    name = name if suffix_of(name) else f"{name}.{content}"
+                    yield write | {"name": name, "keyword": write["keyword"].replace(" ", "_")}
+
+    crawls = grouped(captures_of(folder, "photoapi"), "crawl_id", "keyword").values()
+    stored = [write for captures in crawls for write in islice(writes(grouped(captures, "page")), wanted)]
+    return _files(stored, lambda write: write["name"])
+
+
+def _log_entries(folder, engine, rows, files, minimum):
+    files, captures = grouped(files, "keyword"), grouped(captures_of(folder, engine), "keyword")
     logged = grouped(read(folder, "run_log"), "engine", "keyword", "row_number")
-    for row in read(folder, "keywords"):
+    for row in (row for row in rows if row["keyword"] in captures):
         keyword = row["keyword"]
-        if keyword in captures:
-            yield row | {
-                "status": "success",
-                "folder_path": f"downloads/{keyword}",
-                "start_time": captures[keyword][0]["fetched_at"],
-                "end_time": captures[keyword][-1]["fetched_at"],
-                "image_count": len(files[keyword]),
-                "total_bytes": sum(file["n_bytes"] for file in files[keyword]),
-                "replaced": ("thumb", keyword, row["row_number"]) in logged,
-            }
+        name = keyword.replace(" ", "_") if engine == "photoapi" else keyword
+        n_images = sum(_with_suffix(file["file_name"]) == file["file_name"] for file in files[name])
+        yield pick(row, "row_number", "keyword") | {
+            "status": "failed" if n_images < minimum else "success",
+            "folder_path": f"downloads/{name}",
+            "start_time": captures[keyword][0]["fetched_at"],
+            "end_time": captures[keyword][-1]["fetched_at"],
+            "image_count": n_images,
+            "total_bytes": sum(file["n_bytes"] for file in files[name]),
+            "replaced": (engine, keyword, row["row_number"]) in logged,
+        }
+
+
+def batch_collect_and_log(folder):
+    return _log_entries(folder, "thumb", read(folder, "keywords"), collect_thumb_images(folder), 0)
+
+
+def batch_collect_api_photos(folder):
+    return _log_entries(folder, "photoapi", read(folder, "keywords"), _api_files(folder, 5000), 5000)
+
+
+def batch_recollect_figures(folder):
+    def is_unfinished(row):
+        return row["status"] == "failed" or row["image_count"] == 0 or (
+            row["status"] == "success" and (row["image_count"] or 1500) < 1500
+        )
+
+    rows = list(filter(is_unfinished, grouped(read(folder, "run_log"), "engine")["figure"]))
+    return _log_entries(folder, "figure", rows or read(folder, "keywords"), collect_figure_images(folder), 1500)

@@ -134,12 +134,20 @@ def clean_image_report(folder):
     return [pick(file, "file_path", "new_name", "verdict", "duplicate_of") for file in _verdicts(files_in(folder))]
 
 
+def _remaining(files: list[dict]):
+    for file in _verdicts(files):
+        if file["verdict"] == "ok":
+            width, height = fitted_size(file["pixels"])
+            yield dict(pick(file, "file_path", "keyword", "new_name"), width=width, height=height)
+
+
 def clean_image_folders(folder):
-    for files in grouped(files_in(folder), "keyword").values():
-        for file in _verdicts(files):
-            if file["verdict"] == "ok":
-                width, height = fitted_size(file["pixels"])
-                yield dict(pick(file, "file_path", "keyword", "new_name"), width=width, height=height)
+    return [image for files in grouped(files_in(folder), "keyword").values() for image in _remaining(files)]
+
+
+def clean_tree_to_jpg(folder):
+    for image in _remaining(files_in(folder)):
+        yield image | {"new_name": image["new_name"].replace(suffix_of(image["new_name"]), ".jpg")}
 
 
 def similar_image_pairs(folder):

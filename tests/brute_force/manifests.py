@@ -71,7 +71,8 @@ def harvest_mosaic_manifests(folder):
 
 
 def manifest_merge(folder):
-    saved = grouped((file for file in current_lists(folder) if file["engine"] in (*SEARCH, "grid")), "engine", "keyword")
+    files = [file for file in current_lists(folder) if file["engine"] in (*SEARCH, "grid")]
+    saved = grouped(files, "engine", "keyword")
     found = grouped(good_captures(folder, *SEARCH, "grid"), "engine", "keyword")
     for engine, keyword in saved.keys() | found.keys():
         old = {url for file in saved[engine, keyword] for url in file["urls"]}

@@ -42,10 +42,10 @@ def extract_image_urls(folder):
     for capture in good_captures(folder):
         found = [(url, None) for url in image_urls(capture)]
         if capture["engine"] == "caption":
-            images = [image for image in results.captioned_images(capture) if results.image_url("caption", image["src"])]
+            images = [img for img in results.captioned_images(capture) if results.image_url("caption", img["src"])]
             found = zip(image_urls(capture), (image.attributes.get("alt", "untitled") for image in images))
-        for number, (url, alt) in enumerate(found, 1):
-            yield dict(pick(capture, "capture_id", "engine", "keyword", "page"), result_no=number, image_url=url, alt=alt)
+        page = pick(capture, "capture_id", "engine", "keyword", "page")
+        yield from (dict(page, result_no=number, image_url=url, alt=alt) for number, (url, alt) in enumerate(found, 1))
 
 
 def stream_url_dedup(folder):
@@ -69,6 +69,26 @@ def extract_by_rules(folder):
                 yield {"page_id": row["page_id"], "rule_name": rule, "match_no": number, "match_value": text}
 
 
+def _request(template: dict, keyword: str, page: int) -> dict:
+    forms = {"keyword": keyword, "quoted": quote(keyword), "page": page}
+    forms |= {"slug": keyword.replace(" ", "_"), "plus": keyword.replace(" ", "+")}
+    forms["offset"] = template["offset_base"] + template["offset_step"] * page
+    url = re.sub(r"\{(\w+)\}", lambda slot: str(forms.get(slot[1], slot[0])), template["url_template"])
+    return dict(pick(template, "template_id", "engine"), keyword=keyword, page=page, url=url)
+
+
+def plan_next_page_requests(folder):
+    searches = grouped(captures_of(folder), "engine", "keyword")
+    for template in (row for row in read(folder, "request_templates") if row["engine"] in PAGED):
+        for keyword in tables.listed_keywords(folder):
+            captures = searches[template["engine"], keyword]
+            page, reason = _stop(captures)
+            abandoned = "xxxxx" in "".join("x" if tables.is_blocked(capture) else " " for capture in captures)
+            in_range = template["first_page"] <= page <= (template["last_page"] or page)
+            if reason == "missing" and in_range and not abandoned:
+                yield _request(template, keyword, page) | pick(template, "facet")
+
+
 def plan_counted_requests(folder):
     first_pages = [row for row in good_captures(folder, "preview", "mosaic") if row["page"] == 1]
     templates = grouped((row for row in read(folder, "request_templates") if row["last_page"] is None), "engine")
@@ -76,11 +96,7 @@ def plan_counted_requests(folder):
         total = results.stated_total(captures[-1])
         for template in templates[engine]:
             for page in range(template["first_page"], total + 1):
-                forms = {"keyword": keyword, "quoted": quote(keyword), "page": page}
-                forms |= {"slug": keyword.replace(" ", "_"), "plus": keyword.replace(" ", "+")}
-                forms["offset"] = template["offset_base"] + template["offset_step"] * page
-                url = re.sub(r"\{(\w+)\}", lambda slot: str(forms.get(slot[1], slot[0])), template["url_template"])
-                yield dict(pick(template, "template_id", "engine"), keyword=keyword, page=page, total_pages=total, url=url)
+                yield _request(template, keyword, page) | {"total_pages": total}
 
 
 def link_coverage(folder):

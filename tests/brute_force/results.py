@@ -42,7 +42,7 @@ def first_image(element: Element) -> str | None:
 
 
 def captioned_images(capture: dict) -> list[Element]:
-    return [image for image in parse(capture["body"]).all("img") if image.has_class("MosaicAsset-module__thumb___yvFP5")]
+    return [img for img in parse(capture["body"]).all("img") if img.has_class("MosaicAsset-module__thumb___yvFP5")]
 
 
 def stated_total(capture: dict) -> int:
@@ -103,7 +103,7 @@ def results(capture: dict) -> list:
         return [image["src"] for image in captioned_images(capture)]
     if engine == "gallery":
         current = [image for image in page.all("img") if image.has_class("gallery-asset-image")]
-        older = [image for image in page.all("img") if any(a.has_class("gallery-mosaic-asset") for a in image.ancestors)]
+        older = [img for img in page.all("img") if any(a.has_class("gallery-mosaic-asset") for a in img.ancestors)]
         return [image["src"] for image in current or older]
     return [image["src"] for image in page.all("img") if _is_image_result(engine, image)]
 

@@ -220,7 +220,7 @@ def _request_templates() -> list[dict]:
 def _pages() -> list[dict]:
     markup = [
         None, "", "plain text", "<TITLE> A &amp; B </TITLE><title></title><script> if (a < b) x('&amp;<h1>') </script>",
-        "<nav><ul><li><a HREF=/a>1</a><li><b><a href=' /b '></a></b><ul><li><a href=/a></a><a href=''></a><a></a></nav>",
+        "<nav><ul><li><a HREF=/a>1</a><li><b><a href=' /b '></a></b><ul><li><a href=/a></a><a href=''></a><a></a>",
         "<article><h1>Top <b>line</b></h1><div><h1>deep</h1></div><p>open<h1>after</h1></article><h1>out</h1>",
         "<div class='ad big'>a<!-- b --><div class=ad>c&#233;</div></div><div class='Ad bad'>no</div><div class=ad>cut",
     ]

@@ -1,32 +1,32 @@
 """Every query against an independent statement of its result, on usual, odd and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from pictrawl.operators.ordered import MAX_GROUP_ROWS_SETTING
 from pictrawl.queries import QUERIES
 from tests.support.expected import assert_right
 from tests.support.odd_tables import odd_tables, write_tables
 
-pytestmark = pytest.mark.parametrize("name", QUERIES)
-
-
-@pytest.fixture(scope="module")
-def odd_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
-
-
-@pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), {})
-
 
-def test_on_sample_tables(spark, data_root, name):
-    folder = data_root / "sf0.01"
-    assert_right(name, QUERIES[name](spark, str(folder)), folder)
+@pytest.fixture(scope="module", params=["sample", "odd", "empty"])
+def checks(request, spark, data_root, tmp_path_factory):
+    """The running checks of the selected queries. Small jobs mostly wait, so several go at a time."""
+    session, folder = spark.newSession(), data_root / "sf0.01"
+    if request.param != "sample":
+        folder = write_tables(tmp_path_factory.mktemp("tables"), odd_tables() if request.param == "odd" else {})
+        session.conf.set(MAX_GROUP_ROWS_SETTING, "5")
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
 
+    def check(name: str) -> None:
+        assert_right(name, QUERIES[name](session, str(folder)), folder)
 
-def test_on_odd_rows_with_large_groups_split(spark, odd_folder, small_groups, name):
-    assert_right(name, QUERIES[name](spark, str(odd_folder)), odd_folder)
+    pool = ThreadPoolExecutor(4)
+    yield {case["name"]: pool.submit(check, case["name"]) for case in selected if case["checks"] == request.param}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_folder, name):
-    assert_right(name, QUERIES[name](spark, str(empty_folder)), empty_folder)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_gives_the_stated_result(checks, name):
+    checks[name].result()

@@ -3,6 +3,7 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from inspect import signature
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,21 +28,8 @@ from pictrawl.sources.files import read_files, read_image_tree, read_manifest_tr
 from pictrawl.sources.keywords import as_keyword_list, read_keyword_file
 from pictrawl.sources.log_files import parse_log_files, valid_entries
 from pictrawl.sources.manifests import current_files
-from pictrawl.sources.tables import read_for_parsing, read_table, stream_table
-from pictrawl.streaming import downloads, images, pages, workers
-
-# Each stream and the tables that it takes. All but the run log are read as they land.
-STREAMS = {
-    "urls": (pages.new_urls, ["captures"]),
-    "manifests": (pages.live_manifests, ["captures"]),
-    "delays": (pages.download_delays, ["captures", "downloads"]),
-    "throughput": (downloads.hourly_throughput, ["downloads"]),
-    "retry-queue": (downloads.retry_queue, ["downloads"]),
-    "run-log": (workers.live_run_log, ["run_log", "log_updates"]),
-    "cooldowns": (workers.live_cooldowns, ["run_attempts"]),
-    "folders": (images.live_folder_totals, ["image_files"]),
-    "cleaning": (images.live_cleaning, ["image_files"]),
-}
+from pictrawl.sources.tables import read_for_parsing, read_table
+from pictrawl.streaming.catalog import STREAMS, start_stream
 
 
 @dataclass(frozen=True)
@@ -81,8 +69,13 @@ class Commands:
 
     def collect(self) -> DataFrame:
         """Page through a stock site by its stop rules and store its images."""
-        inputs, limits = (self._table("captures"), self._table("downloads")), self._given("images", "last_page")
-        return COLLECTS[self.options.site](*inputs, self.options.output, self._chosen_keywords(), **limits)
+        job, limits = COLLECTS[self.options.site], self._given("images", "last_page")
+        inputs = self._table("captures"), self._table("downloads"), self.options.output, self._chosen_keywords()
+        try:
+            signature(job).bind(*inputs, **limits)
+        except TypeError as misfit:
+            raise SystemExit(f"collect {self.options.site}: {misfit}") from None
+        return job(*inputs, **limits)
 
     def batch(self) -> DataFrame:
         """Collect a range of the keyword list from one site, and keep the run log."""
@@ -103,10 +96,8 @@ class Commands:
 
     def stream(self) -> DataFrame:
         """Keep a result current while files land in the tables' folders. It resumes where it stopped."""
-        start, names = STREAMS[self.options.name]
-        data, output = self.options.data, f"{self.options.output}/stream-{self.options.name}"
-        inputs = [(read_table if name == "run_log" else stream_table)(self.spark, data, name) for name in names]
-        return start(*inputs, output, every=self.options.every).finish()
+        name, output = self.options.name, f"{self.options.output}/stream_{self.options.name}"
+        return start_stream(self.spark, name, self.options.data, output, self.options.every).finish()
 
     def export(self) -> str:
         """Write stored images or manifests as real files, a folder per keyword."""

@@ -46,7 +46,6 @@ _TOKEN = re.compile(
          ((?:[^<]++|<(?(2)(?!/(?i:\2)[\s/>])|(?![A-Za-z!?/])))*+)          # text up to the next markup""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|([A-Za-z0-9]++(?:;|(?!=))))")
 _CONDITION = re.compile(r'([.#])([\w-]+)|\[([\w-]+)(?:([*^$]?=)"([^"]*)")?\]')
 _STEP = re.compile(rf"(\A|\s*>\s*|\s+)(?=[\w.#\[])([\w-]*)((?:{_CONDITION.pattern})*)")
@@ -56,7 +55,7 @@ _VALUE_TESTS = {".": r"(?<!\S){}(?!\S)", "#": r"\A{}\Z", "=": r"\A{}\Z", "^=": r
 class _Step(NamedTuple):
     is_child: bool
     tag: str
-    conditions: list[tuple[str, re.Pattern]]
+    conditions: list[tuple[re.Pattern, re.Pattern]]
 
 
 class Rule:
@@ -72,17 +71,24 @@ class Rule:
         if not parts or parts[0][1] or "".join(part[0] for part in parts) != selector.strip():
             raise ValueError(f"unsupported selector: {selector!r}")
         self.steps = [_Step(">" in part[1], part[2].lower(), _conditions(part[3])) for part in parts]
-        self.value, self.inner = value.lower(), inner
+        self.value, self.finder, self.inner = value, _finder(value), inner
 
 
-def _conditions(source: str) -> list[tuple[str, re.Pattern]]:
+def _conditions(source: str) -> list[tuple[re.Pattern, re.Pattern]]:
     conditions = []
     for sign, word, name, operator, value in _CONDITION.findall(source):
         test = _VALUE_TESTS.get(sign or operator, "{}").format(re.escape(word or value))
-        conditions.append(({".": "class", "#": "id"}.get(sign, name.lower()), re.compile(test, re.ASCII)))
+        conditions.append((_finder({".": "class", "#": "id"}.get(sign, name)), re.compile(test, re.ASCII)))
     return conditions
 
 
+def _finder(attribute: str) -> re.Pattern:
+    """Passes over a tag's other attributes to the first of that name, whose value is then one of three groups."""
+    wanted = rf"(?i:{re.escape(attribute)})(?![^\s/=])"
+    other = rf"""(?!{wanted})[^\s/][^\s/=]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|\S*))?"""
+    return re.compile(rf"""(?:[\s/]*+{other})*+[\s/]*{wanted}(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
+
 def _resolve_text(text: str) -> str:
     try:
         return unescape(text)
@@ -114,8 +120,8 @@ class Document:
                 elements = [index for index, tag in enumerate(self.tags) if tag[:1].isalpha()]
             if matches is not None:
                 elements = self._below(matches, elements, step.is_child) if matches and elements else []
-            for name, test in step.conditions:
-                values = ((element, self._attribute(element, name)) for element in elements)
+            for finder, test in step.conditions:
+                values = ((element, self._attribute(element, finder)) for element in elements)
                 elements = [element for element, value in values if value is not None and test.search(value)]
             matches = elements
         return [self._value(element, rule) for element in matches]
@@ -135,7 +141,7 @@ class Document:
         if element is None:
             return None
         if rule.value not in (TEXT, FIRST_TEXT):
-            return self._attribute(element, rule.value)
+            return self._attribute(element, rule.finder)
         texts = filter(None, map(self._text_after, range(element, self._nesting[1][element])))
         return "".join(texts) if rule.value == TEXT else next(texts, None)
 
@@ -143,12 +149,12 @@ class Document:
         text = self.tokens[index][3]
         return text if self.tags[index] in _RAW_TEXT else _resolve_text(text)
 
-    def _attribute(self, element: int, wanted: str) -> str | None:
-        for name, double, single, bare in _ATTRIBUTE.findall(self.tokens[element][2]):
-            if name.lower() == wanted:
-                value = double or single or bare
-                return _resolve_attribute(value) if "&" in value else value
-        return None
+    def _attribute(self, element: int, finder: re.Pattern) -> str | None:
+        found = finder.match(self.tokens[element][2])
+        if found is None:
+            return None
+        value = found[1] or found[2] or found[3] or ""
+        return _resolve_attribute(value) if "&" in value else value
 
     @cached_property
     def _nesting(self) -> tuple[list[int], list[int]]:

@@ -1,11 +1,12 @@
 """Which image requests tend to fail, so that a retry pass can try the promising ones first.
 
-The odds of failure are those of the URL's host, times a factor for how the previous request for the same
-keyword and URL went. Both are smoothed counts, so training is two aggregations and the model two tables.
+The odds of failure are those of the URL's host, times a factor for whether the URL has failed or succeeded
+for the keyword before. Both are smoothed counts, so training is two aggregations and the model two tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,7 @@ from pyspark.sql import functions as F
 
 from pictrawl.functions.responses import is_successful
 from pictrawl.functions.urls import host
-from pictrawl.operators.feeds import latest
 from pictrawl.operators.joins import lookup
-from pictrawl.operators.ordered import OrderedGroups
 from pictrawl.schemas import URL_KEY
 from pictrawl.sinks.tables import load_table, save_table
 from pictrawl.workspace import materialize
@@ -29,30 +28,28 @@ def _outcomes(downloads: DataFrame) -> DataFrame:
     return downloads.select("download_id", *URL_KEY, "fetched_at", (~is_successful()).alias("failed"))
 
 
-def _with_features(requests: DataFrame) -> DataFrame:
-    before = F.col("failed_before")
-    previous = F.when(before, "failed").when(~before, "succeeded").otherwise("none")
-    return requests.withColumns({"host": host(F.col("url")), "previous": previous}).drop("failed_before")
+def _with_features(requests: DataFrame, outcomes: DataFrame, knows: Callable[[Column], Column]) -> DataFrame:
+    """Add ``host`` and ``history``. ``knows`` tells from an outcome's time whether a request may use it."""
+    failed, time = F.col("failed"), F.col("fetched_at")
+    firsts = outcomes.groupBy(*URL_KEY).agg(
+        F.min(F.when(failed, time)).alias("first_failure"), F.min(F.when(~failed, time)).alias("first_success")
+    )
+    history = F.concat_ws("+", *(F.when(knows(F.col(f"first_{kind}")), kind) for kind in ("failure", "success")))
+    return lookup(requests, firsts, URL_KEY, "left").select(
+        *requests.columns, host(F.col("url")).alias("host"), history.alias("history")
+    )
 
 
 def examples(downloads: DataFrame) -> DataFrame:
-    """Each download with its label ``failed``, its ``host`` and the ``previous`` outcome of its URL.
-
-    Requests made at the same instant are one step of the history, so none learns from its own outcome.
-    """
-    outcomes = materialize(_outcomes(downloads).distinct())
-    instant = [*URL_KEY, "fetched_at"]
-    steps = outcomes.groupBy(*instant).agg(F.bool_or("failed").alias("any_failed"))
-    backwards = OrderedGroups.of(steps, URL_KEY, [F.desc("fetched_at")])
-    history = backwards.next_value("failed_before", F.col("any_failed")).rows().where("failed_before IS NOT NULL")
-    return _with_features(lookup(outcomes, history, instant, "left")).select(
-        "download_id", "fetched_at", "failed", "host", "previous"
-    )
+    """Each download with its label ``failed``, its ``host`` and the strictly earlier ``history`` of its URL."""
+    outcomes = materialize(_outcomes(downloads))
+    featured = _with_features(outcomes, outcomes, knows=lambda time: time < F.col("fetched_at"))
+    return featured.select("download_id", "fetched_at", "failed", "host", "history").distinct()
 
 
 @dataclass(frozen=True)
 class FailureModel:
-    """``hosts`` has each host's ``host_rate``, ``effects`` the ``odds_factor`` of each previous outcome."""
+    """``hosts`` has each host's ``host_rate``, ``effects`` the ``odds_factor`` of each kind of history."""
 
     overall_rate: float
     hosts: DataFrame
@@ -63,7 +60,7 @@ class FailureModel:
         """Learn from ``examples``."""
         totals = (F.sum("n").alias("n"), F.sum("failures").alias("failures"))
         cells = materialize(
-            training.groupBy("host", "previous").agg(F.count("*").alias("n"), F.count_if("failed").alias("failures"))
+            training.groupBy("host", "history").agg(F.count("*").alias("n"), F.count_if("failed").alias("failures"))
         )
         n_all, failures_all = cells.agg(*totals).fillna(0).first()
         overall_rate = (failures_all + 1) / (n_all + 2)
@@ -77,9 +74,9 @@ class FailureModel:
 
         effects = (
             cells.join(hosts, "host")
-            .groupBy("previous")
+            .groupBy("history")
             .agg(F.sum(n * F.col("host_rate")).alias("expected"), *totals)
-            .select("previous", (odds(failures) / odds(expected)).alias("odds_factor"))
+            .select("history", (odds(failures) / odds(expected)).alias("odds_factor"))
         )
         return cls(overall_rate, hosts, effects)
 
@@ -87,7 +84,7 @@ class FailureModel:
         """Write all parameters as one table, so that a stopped save cannot mix two models."""
         overall = self.hosts.sparkSession.range(1).select(F.lit("overall"), F.lit(""), F.lit(self.overall_rate))
         hosts = self.hosts.select(F.lit("host"), "host", "host_rate")
-        effects = self.effects.select(F.lit("previous"), "previous", "odds_factor")
+        effects = self.effects.select(F.lit("history"), "history", "odds_factor")
         save_table(overall.union(hosts).union(effects).toDF("feature", "level", "weight"), path)
 
     @classmethod
@@ -96,24 +93,23 @@ class FailureModel:
         parameters = load_table(spark, path)
         overall, hosts, effects = (
             parameters.where(F.col("feature") == feature).select("level", "weight")
-            for feature in ("overall", "host", "previous")
+            for feature in ("overall", "host", "history")
         )
-        return cls(overall.first().weight, hosts.toDF("host", "host_rate"), effects.toDF("previous", "odds_factor"))
+        return cls(overall.first().weight, hosts.toDF("host", "host_rate"), effects.toDF("history", "odds_factor"))
 
     def predict(self, featured: DataFrame) -> DataFrame:
-        """Add ``host_rate`` and ``failure_probability`` to rows that have ``host`` and ``previous``."""
+        """Add ``host_rate`` and ``failure_probability`` to rows that have ``host`` and ``history``."""
         odds = F.col("odds_factor") * F.col("host_rate") / (1 - F.col("host_rate"))
         return (
             lookup(featured, self.hosts, ["host"], "left")
-            .join(F.broadcast(self.effects), "previous", "left")  # one row for each of three outcomes
+            .join(F.broadcast(self.effects), "history", "left")  # one row for each of four histories
             .fillna({"host_rate": self.overall_rate, "odds_factor": 1.0})
             .select(*featured.columns, "host_rate", (odds / (1 + odds)).alias("failure_probability"))
         )
 
     def score(self, requests: DataFrame, downloads: DataFrame) -> DataFrame:
         """Add ``failure_probability`` to new requests (``keyword``, ``url``), given the downloads so far."""
-        last = latest(_outcomes(downloads), URL_KEY, ["fetched_at", "failed"], ["failed"])
-        featured = _with_features(lookup(requests, last.toDF(*URL_KEY, "failed_before"), URL_KEY, "left"))
+        featured = _with_features(requests, _outcomes(downloads), knows=F.isnotnull)
         return self.predict(featured).select(*requests.columns, "failure_probability")
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,53 +18,72 @@ from pictrawl.session import shuffle_partitions
 PHOTOS_PER_PAGE = 500
 MAX_TEMPLATES = 100_000
 
-_PLACEHOLDER = r"\{(keyword|quoted|slug|plus|page|offset)\}"
+_NUMBER_PLACEHOLDER = r"\{(page|offset)\}"
 _PAGES_PER_ROW = 10_000
 
 
-def _outline(templates: DataFrame) -> tuple[list[str], int]:
-    """The templates' engines and the most placeholders that one of them has."""
-    rows = (
-        templates.select("engine", F.regexp_count("url_template", F.lit(_PLACEHOLDER)).alias("n"))
-    ).take(MAX_TEMPLATES + 1)
+class _Templates(NamedTuple):
+    """Templates that were counted and found few enough to broadcast."""
+
+    rows: DataFrame
+    engines: list[str]
+    most_numbers: int
+
+
+def _checked(templates: DataFrame) -> _Templates:
+    outline = templates.select("engine", F.regexp_count("url_template", F.lit(_NUMBER_PLACEHOLDER)).alias("n"))
+    rows = outline.take(MAX_TEMPLATES + 1)
     if len(rows) > MAX_TEMPLATES:
         raise ValueError(f"templates are configuration; more than {MAX_TEMPLATES} cannot be meant")
-    return sorted({row.engine for row in rows}), max((row.n for row in rows), default=0)
+    engines, most_numbers = sorted({row.engine for row in rows}), max((row.n for row in rows), default=0)
+    return _Templates(F.broadcast(templates), engines, most_numbers)
+
+
+def _searches(keywords: DataFrame, templates: _Templates) -> DataFrame:
+    """Each keyword on each engine, with that engine's templates."""
+    engine = F.explode(F.lit(templates.engines).cast("array<string>"))
+    return keywords.where("keyword IS NOT NULL").withColumn("engine", engine).join(templates.rows, "engine")
+
+
+def _with_keyword(text: Column) -> Column:
+    """Fill in the keyword. The text is cut at its braces first, so braces inside a keyword stay as they are."""
+    keyword = F.col("keyword")
 
+    def filled(part: Column) -> Column:
+        return (
+            F.when(part == "{keyword}", keyword)
+            .when(part == "{quoted}", quote(keyword))
+            .when(part == "{slug}", join_words(keyword, "_"))
+            .when(part == "{plus}", join_words(keyword, "+"))
+            .otherwise(part)
+        )
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(r"\{\w+\}|[^{]+|\{"), 0), filled), "")
 
-def _page_requests(searches: DataFrame, n_placeholders: int) -> DataFrame:
+
+def _page_requests(searches: DataFrame, templates: _Templates) -> DataFrame:
     """Expand rows of a keyword and a template into one row per ``page``, with its ``url``.
 
     Page ranges are cut into stretches and spread over the cluster before they are expanded, so neither a
-    short keyword list nor one very long range ends up in a single task. The template is split at its
-    placeholders and joined again with their values, which is why braces inside a keyword stay as they are.
+    much repeated keyword nor one very long range ends up in a single task. The keyword is filled in once per
+    stretch, which leaves each page only its numbers to put between the ready pieces.
     """
-    keyword, page = F.col("keyword"), F.col("page")
     starts = F.sequence(F.col("first_page").cast("long"), "last_page", F.lit(_PAGES_PER_ROW))
     stretches = (
         searches.where("first_page <= last_page")
         .withColumn("from_page", F.explode(starts))
-        .repartition(shuffle_partitions(searches.sparkSession), "keyword", "template_id", "from_page")
-        .withColumns(
-            {
-                "pieces": F.split("url_template", _PLACEHOLDER),
-                "slots": F.regexp_extract_all("url_template", F.lit(_PLACEHOLDER), 1),
-                "quoted": quote(keyword),
-                "slug": join_words(keyword, "_"),
-                "plus": join_words(keyword, "+"),
-            }
-        )
+        .repartition(shuffle_partitions(searches.sparkSession), *searches.columns, "from_page")
+        .withColumn("pieces", F.transform(F.split("url_template", _NUMBER_PLACEHOLDER), _with_keyword))
+        .withColumn("slots", F.regexp_extract_all("url_template", F.lit(_NUMBER_PLACEHOLDER), 1))
     )
     pages = F.sequence("from_page", F.least(F.col("from_page") + (_PAGES_PER_ROW - 1), "last_page"))
-    names = ("keyword", "quoted", "slug", "plus", "page", "offset")
-    choices = " ".join(f"WHEN '{name}' THEN string(`{name}`)" for name in names)
-    parts = [F.get("pieces", 0)]
-    for slot in range(n_placeholders):
-        parts += [F.expr(f"CASE get(slots, {slot}) {choices} END"), F.get("pieces", slot + 1)]
-    return (
-        stretches.withColumn("page", F.explode(pages))
-        .withColumn("offset", F.col("offset_base") + F.col("offset_step") * page)
-        .select(*searches.columns, page.cast("int").alias("page"), F.concat_ws("", *parts).alias("url"))
+    page, parts = F.col("page"), [F.get("pieces", 0)]
+    for slot in range(templates.most_numbers):
+        name = F.get("slots", slot)
+        number = F.when(name == "page", page).when(name == "offset", F.expr("offset_base + offset_step * page"))
+        parts += [number.cast("string"), F.get("pieces", slot + 1)]
+    return stretches.withColumn("page", F.explode(pages)).select(
+        *searches.columns, page.cast("int"), F.concat_ws("", *parts).alias("url")
     )
 
 
@@ -75,13 +95,6 @@ def _last_page(photos_wanted: int | None) -> Column:
     return F.least(last_page, F.when(F.col("engine") == "photoapi", ceil(photos_wanted / PHOTOS_PER_PAGE)))
 
 
-def _searches(keywords: DataFrame, templates: DataFrame) -> tuple[DataFrame, int]:
-    """Each keyword with each template, and the most placeholders that a template has."""
-    engine_names, n_placeholders = _outline(templates)
-    engine = F.explode(F.lit(engine_names).cast("array<string>"))
-    return keywords.where("keyword IS NOT NULL").withColumn("engine", engine).join(templates, "engine"), n_placeholders
-
-
 def plan_requests(
     keywords: DataFrame,
     templates: DataFrame,
@@ -89,21 +102,19 @@ def plan_requests(
     photos_wanted: int | None = None,
 ) -> DataFrame:
     """Every request that is known in advance, for each row of ``keywords`` on ``engines`` (default: all)."""
-    templates = templates.where("last_page IS NOT NULL").withColumn("last_page", _last_page(photos_wanted))
     if engines is not None:
         templates = templates.where(F.col("engine").isin(list(engines)))
-    searches, n_placeholders = _searches(keywords, templates)
+    fixed = _checked(templates.where("last_page IS NOT NULL").withColumn("last_page", _last_page(photos_wanted)))
     own_columns = [name for name in keywords.columns if name != "keyword"]
-    return _page_requests(searches, n_placeholders).select(
-        *own_columns, "template_id", "page", "engine", "keyword", "facet", "url"
-    )
+    requests = _page_requests(_searches(keywords, fixed), fixed)
+    return requests.select(*own_columns, "template_id", "page", "engine", "keyword", "facet", "url")
 
 
 def plan_follow_ups(captures: DataFrame, templates: DataFrame, engines: Engines = COUNTED_ENGINES) -> DataFrame:
     """The further requests of sites whose first page tells how many pages there are."""
-    open_ended = templates.where("last_page IS NULL")
-    searches = page_totals(captures, engines).join(open_ended, "engine")
-    requests = _page_requests(searches.withColumn("last_page", F.col("total_pages")), _outline(open_ended)[1])
+    open_ended = _checked(templates.where("last_page IS NULL"))
+    searches = page_totals(captures, engines).join(open_ended.rows, "engine")
+    requests = _page_requests(searches.withColumn("last_page", F.col("total_pages")), open_ended)
     return requests.select("template_id", "keyword", "page", "engine", "facet", "total_pages", "url")
 
 
@@ -114,13 +125,14 @@ def plan_next_pages(keywords: DataFrame, templates: DataFrame, captures: DataFra
     capture. A search that has met a stop rule, or was blocked five times in a row, gets no further request.
     """
     landed = of_engines(captures, PAGED_ENGINES).withColumn("crawl_id", F.lit(0))
-    searches, n_placeholders = _searches(terms(keywords), of_engines(templates, PAGED_ENGINES))
-    reached = F.coalesce("stop_page", F.lit(1))
+    paged, reached = _checked(of_engines(templates, PAGED_ENGINES)), F.coalesce("stop_page", F.lit(1))
     unfinished = (
-        searches.join(stop_reasons(landed), list(MANIFEST_KEY), "left")
+        _searches(terms(keywords), paged)
+        .join(stop_reasons(landed), list(MANIFEST_KEY), "left")
         .where("coalesce(reason, 'missing') = 'missing'")
         .join(block_runs(landed).where("abandoned"), list(MANIFEST_KEY), "left_anti")
         .withColumn("first_page", F.greatest("first_page", reached))
         .withColumn("last_page", F.least("last_page", reached + (ahead - 1)))
+        .select("keyword", *templates.columns)
     )
-    return _page_requests(unfinished, n_placeholders).select("template_id", "keyword", "page", "engine", "facet", "url")
+    return _page_requests(unfinished, paged).select("template_id", "keyword", "page", "engine", "facet", "url")

@@ -2,65 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pictrawl.sources.tables import read_table, stream_for_parsing, stream_table
-from pictrawl.streaming.downloads import hourly_throughput, retry_queue
-from pictrawl.streaming.images import live_cleaning, live_folder_totals
-from pictrawl.streaming.pages import download_delays, live_manifests, new_urls
-from pictrawl.streaming.workers import live_cooldowns, live_run_log
+from pictrawl.streaming.catalog import start_stream
 from pictrawl.workspace import new_folder
 
 
+def _catch_up(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return start_stream(spark, name, data_dir, new_folder(spark, "stream")).finish()
+
+
 def stream_url_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image URL once per engine and keyword."""
-    captures = stream_for_parsing(spark, data_dir, "captures")
-    return new_urls(captures, new_folder(spark, "stream")).finish()
+    return _catch_up(spark, data_dir, "url_dedup")
 
 
 def stream_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search engines' manifests, kept up to date page by page."""
-    captures = stream_for_parsing(spark, data_dir, "captures")
-    return live_manifests(captures, new_folder(spark, "stream")).finish()
+    return _catch_up(spark, data_dir, "manifests")
 
 
 def stream_download_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each result waited for its download."""
-    captures = stream_for_parsing(spark, data_dir, "captures")
-    downloads = stream_table(spark, data_dir, "downloads")
-    return download_delays(captures, downloads, new_folder(spark, "stream")).finish()
+    return _catch_up(spark, data_dir, "download_delay")
 
 
 def stream_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, successes and bytes per engine and hour."""
-    downloads = stream_table(spark, data_dir, "downloads")
-    return hourly_throughput(downloads, new_folder(spark, "stream")).finish()
+    return _catch_up(spark, data_dir, "throughput")
 
 
 def stream_pending_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue of URLs that have only failed so far."""
-    downloads = stream_table(spark, data_dir, "downloads")
-    return retry_queue(downloads, new_folder(spark, "stream")).finish()
+    return _catch_up(spark, data_dir, "pending_urls")
 
 
 def stream_log_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log with the workers' entries applied as they arrive."""
-    log = read_table(spark, data_dir, "run_log")
-    updates = stream_table(spark, data_dir, "log_updates")
-    return live_run_log(log, updates, new_folder(spark, "stream")).finish()
+    return _catch_up(spark, data_dir, "log_upsert")
 
 
 def stream_cooldowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each photo API worker's error streak and cool-downs."""
-    attempts = stream_table(spark, data_dir, "run_attempts")
-    return live_cooldowns(attempts, new_folder(spark, "stream")).finish()
+    return _catch_up(spark, data_dir, "cooldowns")
 
 
 def stream_folder_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each keyword folder's counts and size, kept current as files land."""
-    files = stream_table(spark, data_dir, "image_files")
-    return live_folder_totals(files, new_folder(spark, "stream")).finish()
+    return _catch_up(spark, data_dir, "folder_stats")
 
 
 def stream_image_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """A lasting decision on each image as it lands."""
-    files = stream_for_parsing(spark, data_dir, "image_files")
-    return live_cleaning(files, new_folder(spark, "stream")).finish()
+    return _catch_up(spark, data_dir, "image_cleaning")

@@ -6,7 +6,6 @@ seen, a job can rewrite the table it is reading, and nothing is ever deleted; ol
 the storage's retention rules. A table takes one writer at a time.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -17,7 +16,7 @@ from pictrawl.operators.joins import lookup
 from pictrawl.sources.tables import empty_table
 from pictrawl.storage import glob
 
-_COMMIT = re.compile(r"generation=(\d+)/commit=(\d+)(?:/_SUCCESS)?\Z")
+_WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -35,8 +34,10 @@ class OutputTable:
 
     def commits(self) -> list[tuple[int, int]]:
         """Generation and number of the commits that make up the table, oldest first."""
-        finished = self._find("/_SUCCESS")
-        return [commit for commit in finished if commit[0] == finished[-1][0]]
+        for generation in reversed(self._numbers("generation=*")):
+            if finished := self._numbers(f"generation={generation}/commit=*/_SUCCESS"):
+                return [(generation, number) for number in finished]
+        return []
 
     def read(self) -> DataFrame:
         """The current rows; none if the table has a declared schema and was never written."""
@@ -71,9 +72,10 @@ class OutputTable:
             *self.keys, F.explode(F.array_remove("commits", F.array_max("commits"))).alias("commit")
         )
 
-    def _find(self, marker: str = "") -> list[tuple[int, int]]:
-        paths = glob(self.spark, self.path, f"generation=*/commit=*{marker}")
-        return sorted((int(found[1]), int(found[2])) for found in map(_COMMIT.search, paths) if found)
+    def _numbers(self, pattern: str) -> list[int]:
+        """The numbers that stand for the ``*`` in existing paths, in ascending order."""
+        found = (path.removesuffix("/_SUCCESS").rpartition("=")[2] for path in glob(self.spark, self.path, pattern))
+        return sorted(int(number) for number in found if number.isdigit())
 
     def _folder(self, commit: tuple[int, int]) -> str:
         return f"{self.path}/generation={commit[0]}/commit={commit[1]}"
@@ -83,13 +85,11 @@ class OutputTable:
         return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path, **self.read_options)
 
     def _write(self, rows: DataFrame, generation: int | None) -> DataFrame:
-        number = 1 + max((number for _, number in self._find()), default=0)
-        commit = (generation or number, number)
-        rows.write.options(**self.write_options).save(
-            self._folder(commit), self.file_format, "errorifexists", list(self.partition_by) or None
-        )
-        reader = self.spark.read.schema(rows.schema).options(**self.read_options)
-        return reader.load(self._folder(commit), self.file_format).select(*rows.columns)
+        generation = generation or 1 + max(self._numbers("generation=*"), default=0)
+        folder = self._folder((generation, 1 + max(self._numbers(f"generation={generation}/commit=*"), default=0)))
+        writer = rows.write.options(**_WITH_MARKER, **self.write_options)
+        writer.save(folder, self.file_format, "errorifexists", list(self.partition_by) or None)
+        return self.spark.read.load(folder, self.file_format, rows.schema, **self.read_options).select(*rows.columns)
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:

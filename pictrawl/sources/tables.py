@@ -7,6 +7,7 @@ from pictrawl.storage import is_folder, total_bytes
 
 # The usual size of a Parquet row group, the smallest piece that a task can scan.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+BATCH_BYTES_PER_CORE = 8 * ROW_GROUP_BYTES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,13 +15,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """One table as a stream. If it is a folder, files that land there later are picked up too."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table as a stream. If it is a folder, files that land there later are picked up too.
+
+    A backlog is taken in batches of bounded size, so that a stop costs no more than one of them.
+    """
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     path = f"{data_dir}/{name}.parquet"
     # A file stream refuses the path of a single file, but accepts a pattern that matches only that file.
     return reader.parquet(path if is_folder(spark, path) else f"{data_dir}/{{{name}}}.parquet")

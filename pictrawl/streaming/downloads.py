@@ -7,20 +7,17 @@ from pictrawl.functions.measures import hour_start
 from pictrawl.functions.responses import is_successful
 from pictrawl.operators.downloads import TRIES_WITH_RETRY_PASS, engine_or_merged, n_bytes
 from pictrawl.schemas import URL_KEY
-from pictrawl.streaming.running import Stream, publish_changes
+from pictrawl.streaming.running import Stream, once_each, publish_changes
 
 
-def hourly_throughput(downloads: DataFrame, output: str, every: str | None = None) -> Stream:
+def hourly_throughput(
+    downloads: DataFrame, output: str, horizon: str | None = None, every: str | None = None
+) -> Stream:
     """Keep requests, successes and bytes per engine and clock hour; a late row corrects its own hour."""
+    ok_bytes = F.when(is_successful(), n_bytes()).alias("ok_bytes")
     hours = (
-        downloads.select(
-            "download_id",
-            engine_or_merged(),
-            hour_start(F.col("fetched_at")).alias("hour_start"),
-            F.when(is_successful(), n_bytes()).alias("ok_bytes"),
-        )
-        .dropDuplicates(["download_id"])
-        .groupBy("engine", "hour_start")
+        once_each(downloads.select("download_id", engine_or_merged(), "fetched_at", ok_bytes), ["download_id"], horizon)
+        .groupBy("engine", hour_start(F.col("fetched_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_requests"),
             F.count("ok_bytes").alias("n_ok"),
@@ -30,15 +27,15 @@ def hourly_throughput(downloads: DataFrame, output: str, every: str | None = Non
     return publish_changes(hours, ("engine", "hour_start"), output, every)
 
 
-def retry_queue(downloads: DataFrame, output: str, every: str | None = None) -> Stream:
+def retry_queue(downloads: DataFrame, output: str, horizon: str | None = None, every: str | None = None) -> Stream:
     """Keep the queue of URLs that have only failed so far.
 
     A URL leaves the queue by a row marked ``stored``. That mark stays, so a later failure cannot bring the
     URL back.
     """
+    outcomes = downloads.select("download_id", *URL_KEY, "fetched_at", is_successful().alias("ok"))
     tries = (
-        downloads.select("download_id", *URL_KEY, "fetched_at", is_successful().alias("ok"))
-        .dropDuplicates(["download_id"])
+        once_each(outcomes, ["download_id"], horizon)
         .groupBy(*URL_KEY)
         .agg(
             F.count("*").alias("n_tries"),

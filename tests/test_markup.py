@@ -9,6 +9,7 @@ from pictrawl.functions.markup import FIRST_TEXT, Document, Rule
     ("html", "rule", "expected"),
     [
         ("<IMG SRC=A><img src='b c'><img src = \"d>\"/>", Rule("img", "src"), ["A", "b c", "d>"]),
+        ("<img a='1' b=\"2\" c=3 d srcset=4 / e=''src=5>", Rule("img", "SRC"), ["5"]),
         ("<img><img src>", Rule("img", "src"), [None, ""]),
         ('<img data-src="a" alt="src=b" src="c" src="d">', Rule("img", "src"), ["c"]),
         ('<a href="?a&amp;b&copy=1&#47;&eacute;&lt">', Rule("a", "href"), ["?a&b&copy=1/é<"]),

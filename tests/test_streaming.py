@@ -1,31 +1,20 @@
 """Every stream gives its stated result however the feed is cut, also across stops and repeated batches."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from pictrawl.cli import STREAMS
-from pictrawl.sources.tables import read_table, stream_table
+from pictrawl.sources import tables as sources
 from pictrawl.streaming import running
-from pictrawl.streaming.pages import live_manifests
+from pictrawl.streaming.catalog import STREAMS, start_stream
+from pictrawl.streaming.downloads import hourly_throughput
 from tests.support.compare import records, values
 from tests.support.expected import assert_right
 from tests.support.odd_tables import odd_tables, write_tables
 from tests.support.result_pages import result_page
-from tests.support.rows import arrow_table, capture
-
-QUERY_OF = {
-    "urls": "stream_url_dedup",
-    "manifests": "stream_manifests",
-    "delays": "stream_download_delay",
-    "throughput": "stream_throughput",
-    "retry-queue": "stream_pending_urls",
-    "run-log": "stream_log_upsert",
-    "cooldowns": "stream_cooldowns",
-    "folders": "stream_folder_stats",
-    "cleaning": "stream_image_cleaning",
-}
+from tests.support.rows import arrow_table, at, capture, download
 
 
 @pytest.fixture(scope="module")
@@ -55,20 +44,16 @@ def test_late_rows_stops_and_repeated_batches_change_nothing(
     spark, tables, whole, tmp_path, output, monkeypatch, stream
 ):
     monkeypatch.setattr(running, "MAX_COMMITS", 2)
-    start, names = STREAMS[stream]
+    land(tmp_path, "run_log", 0, tables["run_log"])
     published = []
     for part in range(3):
-        for name in names:
+        for name in STREAMS[stream][1].keys() - {"run_log"}:
             land(tmp_path, name, part, tables[name][part::3])
-        inputs = [
-            read_table(spark, str(whole), name) if name == "run_log" else stream_table(spark, str(tmp_path), name)
-            for name in names
-        ]
-        result = start(*inputs, output).finish()
+        result = start_stream(spark, stream, str(tmp_path), output).finish()
         published.append(records(result))
         if part == 1:
             forget_last_commit(output)
-    assert_right(QUERY_OF[stream], result, whole)
+    assert_right(f"stream_{stream}", result, whole)
     assert published[0] and any(row not in published[0] for row in published[2])
     if stream in ("urls", "cleaning"):
         assert all(row in published[2] for row in published[0] + published[1])
@@ -76,8 +61,19 @@ def test_late_rows_stops_and_repeated_batches_change_nothing(
 
 def test_a_batch_rewrites_only_the_manifests_that_it_touches(spark, tmp_path, output):
     land(tmp_path, "captures", 0, [capture(n, "anchor", result_page("anchor", ["a"]), str(n)) for n in (1, 2)])
-    live_manifests(stream_table(spark, str(tmp_path), "captures"), output).finish()
+    start_stream(spark, "manifests", str(tmp_path), output).finish()
     land(tmp_path, "captures", 1, [capture(3, "anchor", result_page("anchor", ["b"]), "2")])
-    current = live_manifests(stream_table(spark, str(tmp_path), "captures"), output).finish()
+    current = start_stream(spark, "manifests", str(tmp_path), output).finish()
     assert values(current, "keyword", "image_urls") == [("1", ["a"]), ("2", ["a", "b"])]
     assert values(spark.read.parquet(f"{output}/manifests"), "commit", "keyword") == [(1, "1"), (1, "2"), (2, "2")]
+
+
+def test_a_backlog_is_taken_in_batches_and_a_horizon_bounds_the_state(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(sources, "BATCH_BYTES_PER_CORE", 1)
+    for day in range(4):
+        land(tmp_path, "downloads", day, [download(day, "url", fetched_at=at(day * 24 * 60))] * 2)
+        os.utime(tmp_path / "downloads.parquet" / f"{day}.parquet", (day, day))
+    stream = hourly_throughput(sources.stream_table(spark, str(tmp_path), "downloads"), output, horizon="1 hour")
+    assert values(stream.finish(), "n_requests") == [1] * 4
+    assert [batch.numInputRows for batch in stream.query.recentProgress][:4] == [2] * 4
+    assert min(operator.numRowsTotal for operator in stream.query.lastProgress.stateOperators) == 1

@@ -24,9 +24,9 @@ from pictrawl.sinks.export import export_files, with_distinct_names
 from pictrawl.sinks.manifests import manifest_table
 from pictrawl.sinks.run_logs import RunLog
 from pictrawl.sinks.tables import load_table, save_table
-from pictrawl.sources.files import read_files, read_image_tree, read_manifest_tree
+from pictrawl.sources.files import read_image_tree, read_manifest_tree
 from pictrawl.sources.keywords import as_keyword_list, read_keyword_file
-from pictrawl.sources.log_files import parse_log_files, valid_entries
+from pictrawl.sources.log_files import parse_log_files, read_log_files, valid_entries
 from pictrawl.sources.manifests import current_files
 from pictrawl.sources.tables import read_for_parsing, read_table
 from pictrawl.streaming.catalog import STREAMS, start_stream
@@ -142,7 +142,7 @@ class Commands:
         if path and not path.endswith(".csv"):
             return RunLog(self.spark, path)
         if path:
-            entries = valid_entries(parse_log_files(read_files(self.spark, path)))
+            entries = valid_entries(parse_log_files(read_log_files(self.spark, path)))
             imported = entries.withColumn("engine", F.lit(self.options.engine))
         log = RunLog.new(self.spark, self.options.output, imported)
         print(f"To resume later, pass --log {log.path}")

@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictrawl.functions.content import image_format
+from pictrawl.schemas import SIGNATURE
 
 DECODABLE_FORMATS = ("jpeg", "png", "bmp")
 JPEG_QUALITY = 95
 
 _FUNCTION = "describe_image"
-_IMAGE = "width int, height int, new_width int, new_height int, signature array<double>, content binary"
+_SIGNATURE = ", ".join(f"{name}: double" for name in SIGNATURE)
+_IMAGE = f"width int, height int, new_width int, new_height int, signature struct<{_SIGNATURE}>, content binary"
 _registering = Lock()
 
 

@@ -92,7 +92,7 @@ def resize(files: DataFrame, output: str, max_side: int = MAX_SIDE) -> DataFrame
             (F.greatest("image.width", "image.height") > max_side).alias("resized"),
             "image.new_width",
             "image.new_height",
-            *images.signature_columns(F.col("image.signature"))[:3],
+            *(f"image.signature.mean_{channel}" for channel in "rgb"),
             F.col("image.content").alias("pixels"),
         )
     )

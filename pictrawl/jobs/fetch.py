@@ -1,11 +1,12 @@
 """Fetch jobs: request what is still open, and land the responses as captures and downloads.
 
 Responses are added to ``{output}/captures`` and ``{output}/downloads``. A pass asks only for what has not
-landed well there yet, so running a job again continues it. A lost task repeats its requests, but lands
-them once.
+landed well there yet, so running a job again continues it. A lost task repeats its share of one wave
+of requests, but lands it once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pictrawl.plans.requests import plan_follow_ups, plan_next_pages, plan_reque
 from pictrawl.plans.resolution import with_state
 from pictrawl.sinks.tables import OutputTable
 from pictrawl.sources.web import Fetcher
+from pictrawl.workspace import materialize
 
 PAGE_FETCHER = Fetcher()
 IMAGE_FETCHER = Fetcher(timeout_seconds=8.0, pause_seconds=0.2, tries=2, lanes_per_host=4)
@@ -31,9 +33,21 @@ def landing_table(spark: SparkSession, output: str, name: str) -> OutputTable:
     return OutputTable(spark, f"{output}/{name}", schemas.TABLES[name])
 
 
-def _new_ids(landed: DataFrame, id_column: str) -> Column:
-    highest = landed.agg(F.max(id_column)).first()[0] or 0
-    return F.monotonically_increasing_id() + (highest + 1)
+def _land(requests: DataFrame, fetcher: Fetcher, table: OutputTable, more: Mapping[str, Column]) -> DataFrame:
+    """Add the responses to ``table``, with new ids and ``more`` columns, and return them.
+
+    Polite fetching takes hours, so the requests are dealt into waves, and each wave lands before the next starts.
+    """
+    requests, landed = materialize(requests), table.read()
+    busiest = requests.groupBy(host(F.col("url"))).count().agg(F.max("count")).first()[0] or 0
+    n_waves = ceil(busiest / (fetcher.lanes_per_host * fetcher.requests_per_wave))
+    id_column = landed.columns[0]
+    last_id = last_old_id = landed.agg(F.max(id_column)).first()[0] or 0
+    for wave in range(n_waves):
+        responses = fetcher.fetch(requests.where(F.pmod(F.hash("url"), F.lit(n_waves)) == wave))
+        rows = responses.withColumns({id_column: F.monotonically_increasing_id() + (last_id + 1), **more})
+        last_id = table.append(rows.select(*landed.columns)).agg(F.max(id_column)).first()[0] or last_id
+    return table.read().where(F.col(id_column) > last_old_id)
 
 
 def resolve_plan(keywords: DataFrame, templates: DataFrame, captures: DataFrame, output: str) -> DataFrame:
@@ -68,26 +82,15 @@ def fetch_pages(
     announced = for_keywords(plan_follow_ups(landed, templates), keywords)
     paged = plan_next_pages(keywords, templates, landed, pages_ahead)
     plan = fixed.select(*columns).union(announced.select(*columns)).union(paged.select(*columns))
-    responses = fetcher.fetch(with_state(plan, landed).where("state != 'good'").select(*columns))
-    captures = responses.withColumns(
-        {
-            "capture_id": _new_ids(landed, "capture_id"),
-            "crawl_id": F.xxhash64("engine", "keyword"),
-            "body": F.make_valid_utf8(F.col("body").cast("string")),
-        }
-    )
-    return table.append(captures.select(*landed.columns))
+    as_capture = {"crawl_id": F.xxhash64("engine", "keyword"), "body": F.make_valid_utf8(F.col("body").cast("string"))}
+    return _land(with_state(plan, landed).where("state != 'good'").select(*columns), fetcher, table, as_capture)
 
 
 def fetch_images(files: DataFrame, output: str, fetcher: Fetcher = IMAGE_FETCHER) -> DataFrame:
     """Request the URLs of current manifest ``files`` that are not stored yet; return the new downloads."""
     table = landing_table(files.sparkSession, output, "downloads")
-    landed = table.read()
-    responses = fetcher.fetch(pending(files, landed).select(*schemas.URL_KEY))
-    downloads = responses.withColumns(
-        {"download_id": _new_ids(landed, "download_id"), "engine": F.lit(None).cast("string")}
-    )
-    return table.append(downloads.select(*landed.columns))
+    requests = pending(files, table.read()).select(*schemas.URL_KEY)
+    return _land(requests, fetcher, table, {"engine": F.lit(None).cast("string")})
 
 
 def summarize_pass(captures: DataFrame, downloads: DataFrame) -> DataFrame:

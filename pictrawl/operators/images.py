@@ -10,11 +10,11 @@ from pictrawl.functions.text import holds
 from pictrawl.operators.joins import lookup
 from pictrawl.operators.near_duplicates import with_keeper
 from pictrawl.operators.similarity import DUPLICATE_THRESHOLD
+from pictrawl.schemas import SIGNATURE
 from pictrawl.workspace import materialize
 
 MIN_SIDE = 10
 MAX_SIDE = 1920
-SIGNATURE_COLUMNS = ("mean_r", "mean_g", "mean_b", "std_r", "std_g", "std_b")
 
 
 def is_usable(image: Column) -> Column:
@@ -48,24 +48,9 @@ def scan(files: DataFrame) -> DataFrame:
     )
 
 
-def with_signature(files: DataFrame) -> DataFrame:
-    """Add each usable file's ``signature`` at its stored size; it is null for the other files."""
-    image = F.col("image")
-    return with_image(files).withColumn("signature", F.when(is_usable(image), image["signature"])).drop("image")
-
-
 def signatures(files: DataFrame, *columns: Column | str) -> DataFrame:
-    """``file_path``, ``signature`` and any further ``columns`` of the usable files."""
-    return with_signature(files).where("signature IS NOT NULL").select("file_path", "signature", *columns)
-
-
-def signature_columns(signature: Column, decimals: int | None = None) -> list[Column]:
-    """A signature as six named columns."""
-    values = (signature[index] for index in range(len(SIGNATURE_COLUMNS)))
-    return [
-        (value if decimals is None else F.round(value, decimals)).alias(name)
-        for name, value in zip(SIGNATURE_COLUMNS, values)
-    ]
+    """``file_path``, the signature at the stored size and any further ``columns`` of the usable files."""
+    return with_image(files).where(is_usable(F.col("image"))).select("file_path", "image.signature.*", *columns)
 
 
 def rename_plan(files: DataFrame) -> DataFrame:
@@ -107,7 +92,7 @@ def verdicts(
             image["new_width"].alias("width"),
             image["new_height"].alias("height"),
             (F.greatest("image.width", "image.height") > max_side).alias("oversized"),
-            "image.signature",
+            "image.signature.*",
         )
     )
     is_kept, scope = F.col("keeper") == F.col("file_path"), ["keyword"] if per_keyword else []
@@ -115,7 +100,7 @@ def verdicts(
         {"verdict": F.when(is_kept, "ok").otherwise("duplicate"), "duplicate_of": F.nullif("keeper", "file_path")}
     )
     faulty = checked.where("verdict IS NOT NULL")
-    return compared.unionByName(faulty, allowMissingColumns=True).drop("signature", "keeper")
+    return compared.unionByName(faulty, allowMissingColumns=True).drop(*SIGNATURE, "keeper")
 
 
 def folder_totals(files: DataFrame) -> DataFrame:

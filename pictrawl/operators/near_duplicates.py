@@ -4,13 +4,13 @@ The result is exactly that of the sequential walk, yet close pairs are never lis
 copies or near-copies costs a million steps and not their square:
 
 1. Images with equal signatures collapse into one point, named after the first of them.
-2. In a pass, each tile of a grid takes its earliest undecided points, residents and guests alike, and walks
-   them in order. A resident sees all its earlier neighbours there, so it is decided unless it depends on a
-   guest that is still open.
-3. If a tile had more points than it took, those close to a newly kept point are removed by one join.
-4. What is still open goes into the next pass, on a moved grid: finer after an overflow, coarser otherwise.
+2. In a pass, each tile of a grid walks its undecided points in order, residents and guests alike. A resident
+   sees all its earlier neighbours there, so it is decided unless it depends on a guest that is still open.
+3. A crowded tile walks only its earliest points. Of the others, those close to a newly kept point are removed
+   by one join, which many tasks share.
+4. What is still open goes into the next pass, on a moved grid: finer after crowding, coarser otherwise.
 
-The earliest open point is always decided, so the passes end; typically there are two to four.
+The earliest open point is always decided, so the passes end; typically there are two or three.
 """
 
 from collections.abc import Sequence
@@ -21,97 +21,133 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pictrawl.operators.feeds import MAX_FIRST_ROWS, first_rows
+from pictrawl.operators.feeds import first_rows
 from pictrawl.operators.joins import lookup
-from pictrawl.operators.similarity import DIMENSIONS, DUPLICATE_THRESHOLD, Grid, close_to_sparse, with_threshold
+from pictrawl.operators.similarity import DUPLICATE_THRESHOLD, Grid, close_to_sparse, with_threshold
+from pictrawl.schemas import SIGNATURE
 from pictrawl.workspace import materialize
 
-POINTS_PER_TILE = MAX_FIRST_ROWS
+POINTS_PER_TILE = 20_000
 
 _OPEN, _KEPT, _REMOVED = 0, 1, 2
-_FIRST_SIDE, _FINEST_SIDE, _COARSEST_SIDE = 32.0, 4.0, 2.0**20
+_LANDMARKS_PER_TILE = 50
+_FIRST_SIDE, _FINEST_SIDE, _COARSEST_SIDE = 32.0, 8.0, 2.0**20
 # The golden ratio: grids moved by it never put their borders in the same place twice.
 _SHIFT_STEP = 0.6180339887
 
 
 def distinct_signatures(images: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One row per scope and ``signature``, with its first ``file_path`` and its ``n_files``."""
-    return images.groupBy(*scope, "signature").agg(
-        F.min("file_path").alias("file_path"), F.count("*").alias("n_files")
-    )
-
-
-def _walk_tiles(signatures: pa.Array, at_home: pa.Array, thresholds: pa.Array) -> pa.Array:
-    """The state of each point of each tile. One row is one tile, with its points in path order."""
-    points = signatures.flatten().flatten().to_numpy().reshape(-1, len(DIMENSIONS))
-    states = np.where(at_home.flatten().to_numpy(zero_copy_only=False), _KEPT, _OPEN).astype(np.int32)
-    bounds = np.cumsum([0, *at_home.value_lengths().to_pylist()]).tolist()
-    for start, end, threshold in zip(bounds, bounds[1:], thresholds.to_pylist()):
-        for index in range(start, end - 1):
-            if states[index] != _REMOVED:
-                later = states[index + 1 : end]
-                close = np.square(points[index + 1 : end] - points[index]).sum(axis=1) < threshold
-                later[close & (later != _REMOVED)] = _REMOVED if states[index] == _KEPT else _OPEN
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(states))
-
-
-def _one_pass(points: DataFrame, scope: Sequence[str], grid: Grid, tile_size: int) -> DataFrame:
-    """Every point with its ``state`` after this pass, and whether one of its tiles was ``full``."""
+    """One row per scope and signature, with its first ``file_path`` and its ``n_files``."""
+    return images.groupBy(*SIGNATURE, *scope).agg(F.min("file_path").alias("file_path"), F.count("*").alias("n_files"))
+
+
+def _walk_tiles(thresholds: pa.Array, at_home: pa.Array, *signatures: pa.Array) -> pa.Array:
+    """The state of each point of each tile. One row is one tile, with its points in path order.
+
+    Close points are also close along any line, so a resident is compared only with its neighbours along the
+    diagonal. The tiles are laid out on that line one after another.
+    """
+    points, sizes = np.column_stack([axis.flatten() for axis in signatures]), at_home.value_lengths().to_numpy()
+    is_resident = at_home.flatten().to_numpy(zero_copy_only=False)
+    limits = np.repeat(thresholds.to_numpy(), sizes)
+    reach = np.sqrt(limits) * 1.001 + 1e-6
+    along = points.sum(axis=1) / np.sqrt(len(signatures))
+    along += np.repeat(np.arange(len(sizes)), sizes) * 3 * np.max(np.abs(along) + reach, initial=0)
+    line = np.argsort(along)
+    starts, ends = np.searchsorted(along[line], [along - reach, along + reach])
+
+    states = np.where(is_resident & (ends - starts == 1), _KEPT, _OPEN).astype(np.int8)
+    for index in np.flatnonzero(is_resident & (states == _OPEN)):
+        if states[index] == _OPEN:
+            near = line[starts[index] : ends[index]]
+            near = near[states[near] == _OPEN]
+            close = near[np.square(points[near] - points[index]).sum(axis=1) < limits[index]]
+            if close.min() == index:
+                states[close], states[index] = _REMOVED, _KEPT
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, sizes.cumsum()], pa.int32()), pa.array(states))
+
+
+def _earliest_of_tiles(placed: DataFrame) -> DataFrame:
+    """The points of each ``cell`` up to its ``last_path``, which is null if there is room for all of them.
+
+    A hash makes some points landmarks, and a crowded tile ends at the landmark that about ``POINTS_PER_TILE``
+    points come before. Finding it sorts only landmarks, so no task has to sort a crowded tile.
+    """
+    spacing = POINTS_PER_TILE // _LANDMARKS_PER_TILE
+    landmarks = placed.where(F.pmod(F.xxhash64("file_path"), F.lit(spacing)) == 0)
+    ends = first_rows(landmarks, ["cell"], ["file_path"], _LANDMARKS_PER_TILE, "place")
+    last_paths = ends.where(F.col("place") == _LANDMARKS_PER_TILE).selectExpr("cell", "file_path AS last_path")
+    return lookup(placed, last_paths, ["cell"], "left").where("last_path IS NULL OR file_path <= last_path")
+
+
+def _one_pass(points: DataFrame, scope: Sequence[str], grid: Grid) -> DataFrame:
+    """Every point with its ``state`` after this pass, and whether one of its tiles was ``crowded``."""
     placed = grid.nearby_cells(points, scope).withColumn("at_home", F.col("cell") == grid.home_cell(scope))
-    tile = (*scope, "threshold", "cell")
-    walk = F.arrow_udf(_walk_tiles, "array<int>")
+    member = F.struct("file_path", *(name for name in points.columns if name != "file_path"), "at_home")
+    walk = F.arrow_udf(_walk_tiles, "array<tinyint>")
     walked = (
-        first_rows(placed, tile, ["file_path"], tile_size, "place")
-        .groupBy(*tile)
-        .agg(F.sort_array(F.collect_list(F.struct("file_path", "signature", "at_home"))).alias("members"))
-        .withColumn("state", walk("members.signature", "members.at_home", "threshold"))
-        .select("*", (F.size("members") == tile_size).alias("full"))
-        .select(*scope, "threshold", "full", F.inline(F.arrays_zip("members", "state")))
-        .select(*scope, "threshold", "members.file_path", "members.signature", "state", "full")
+        _earliest_of_tiles(placed)
+        .groupBy(*scope, "threshold", "cell", F.col("last_path").isNotNull().alias("crowded"))
+        .agg(F.sort_array(F.collect_list(member)).alias("members"))
+        .withColumn("state", walk("threshold", *(f"members.{name}" for name in ("at_home", *SIGNATURE))))
+        .select("crowded", F.inline(F.arrays_zip("members", "state")))
+        .select("members.*", "state", "crowded")
     )
-    unvisited = points.withColumns({"state": F.lit(_OPEN), "full": F.lit(False)})
+    unvisited = points.withColumns({"state": F.lit(_OPEN), "crowded": F.lit(False)})
     return (
-        walked.unionByName(unvisited)
+        walked.drop("at_home")
+        .unionByName(unvisited)
         .groupBy(*points.columns)
-        .agg(F.max("state").alias("state"), F.max("full").alias("full"))
+        .agg(F.max("state").alias("state"), F.max("crowded").alias("crowded"))
     )
 
 
-def kept_points(points: DataFrame, scope: Sequence[str] = (), tile_size: int = POINTS_PER_TILE) -> DataFrame:
-    """The points (``file_path``, ``signature``, ``threshold``) that the walk keeps in each scope."""
-    identity = [*scope, "threshold", "file_path"]
-    columns = [*identity, "signature"]
-    undecided, grid, kept = points.select(*columns), Grid(_FIRST_SIDE), []
+def _in_state(points: DataFrame, state: int) -> DataFrame:
+    return points.where(F.col("state") == state).drop("state", "crowded")
+
+
+def _remove_covered(points: DataFrame, kept: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Give each point the ``state`` removed if a ``kept`` one is close to it, else open."""
+    covered = close_to_sparse(points, kept, scope).select(*points.columns, F.lit(_REMOVED).alias("state"))
+    states = covered.unionByName(points.withColumn("state", F.lit(_OPEN)))
+    return states.groupBy(*points.columns).agg(F.max("state").alias("state"))
+
+
+def _next_grid(grid: Grid, n_open: int, was_crowded: bool) -> Grid:
+    if n_open < POINTS_PER_TILE:
+        side = _COARSEST_SIDE
+    else:
+        side = max(grid.side / 2, _FINEST_SIDE) if was_crowded else min(grid.side * 2, _COARSEST_SIDE)
+    return Grid(side, (grid.shift + _SHIFT_STEP) % 1)
+
+
+def kept_and_removed(points: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Divide points (``file_path``, the signature, ``threshold``) as the walk through each scope does."""
+    undecided, grid, decided = materialize(points), Grid(_FIRST_SIDE), []
     while True:
-        states = materialize(_one_pass(undecided, scope, grid, tile_size))
-        n_open, overflowed = states.agg(F.count_if(F.col("state") == _OPEN), F.max("full")).first()
-        kept.append(states.where(F.col("state") == _KEPT).select(*columns))
-        undecided = states.where(F.col("state") == _OPEN).select(*columns)
-        if n_open and overflowed:
-            removed = close_to_sparse(undecided, kept[-1], scope).select(*identity)
-            undecided = materialize(undecided.join(removed, identity, "left_anti"))
-            n_open = undecided.count()
+        states = materialize(_one_pass(undecided, scope, grid))
+        n_open, was_crowded = states.agg(F.count_if(F.col("state") == _OPEN), F.max("crowded")).first()
+        decided.append(states.drop("crowded"))
+        if n_open and was_crowded:
+            states = materialize(_remove_covered(_in_state(states, _OPEN), _in_state(states, _KEPT), scope))
+            n_open = _in_state(states, _OPEN).count()
+            decided.append(states)
         if not n_open:
-            return reduce(DataFrame.unionByName, kept)
-        if n_open < tile_size:
-            side = _COARSEST_SIDE
-        else:
-            side = max(grid.side / 2, _FINEST_SIDE) if overflowed else min(grid.side * 2, _COARSEST_SIDE)
-        grid = Grid(side, (grid.shift + _SHIFT_STEP) % 1)
+            everything = reduce(DataFrame.unionByName, decided)
+            return _in_state(everything, _KEPT), _in_state(everything, _REMOVED)
+        undecided, grid = _in_state(states, _OPEN), _next_grid(grid, n_open, was_crowded)
 
 
 def kept_neighbours(points: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each point once for every kept point close to it, named in ``kept_path``. A kept point has only itself."""
-    points = materialize(points)
-    pairs = close_to_sparse(points, kept_points(points, scope), scope)
-    return pairs.select(*points.columns, F.col("other.file_path").alias("kept_path"))
+    kept, removed = kept_and_removed(points, scope)
+    pairs = close_to_sparse(removed, kept, scope).select(*points.columns, F.col("other_file_path").alias("kept_path"))
+    return pairs.unionByName(kept.withColumn("kept_path", F.col("file_path")))
 
 
-def with_keeper(
-    images: DataFrame, threshold: float = DUPLICATE_THRESHOLD, scope: Sequence[str] = ()
-) -> DataFrame:
+def with_keeper(images: DataFrame, threshold: float = DUPLICATE_THRESHOLD, scope: Sequence[str] = ()) -> DataFrame:
     """Add ``keeper``, the first kept image close to each image. It is the image's own path if that is kept."""
     points = with_threshold(distinct_signatures(images, scope), threshold)
-    keys = [*scope, "signature"]
+    keys = [*SIGNATURE, *scope]
     keepers = kept_neighbours(points, scope).groupBy(*keys).agg(F.min("kept_path").alias("keeper"))
     return lookup(images, keepers, keys)

@@ -1,8 +1,8 @@
 """Exact joins of colour signatures by distance.
 
-A signature is six numbers, and two are close if the sum of their squared differences is below the row's
-``threshold``. Space is cut into cubic cells a few radii wide. A point is at home in one cell and a guest in
-the others that lie within its radius, so an equi-join on the cell finds every close pair exactly once.
+A signature is the six columns of ``SIGNATURE``, and two are close if the sum of their squared differences is
+below the row's ``threshold``. Space is cut into cubic cells a few radii wide. A point is at home in one cell and
+a guest in the others that lie within its radius, so an equi-join on the cell finds every close pair exactly once.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pictrawl.operators.joins import lookup
+from pictrawl.schemas import SIGNATURE
 from pictrawl.session import shuffle_partitions
 
-DIMENSIONS = range(6)
 DUPLICATE_THRESHOLD = 0.2
 POINTS_PER_LANE = 256
 
@@ -25,21 +25,23 @@ _REACH = 1.000001
 class Grid(NamedTuple):
     """Cells of ``side`` radii, moved by ``shift`` of a side. Rows with different ``scope`` share no cell."""
 
-    side: float = 6.0
+    side: float = 4.0
     shift: float = 0.5
 
-    def _index(self, dimension: int, radii: float = 0.0) -> str:
-        return f"floor((signature[{dimension}] / sqrt(threshold) + {radii}D) / {self.side}D + {self.shift}D)"
+    def _index(self, axis: int, radii: float = 0.0) -> str:
+        # Grey images have equal values on several axes, and would cross all those borders at once.
+        shift = (self.shift + axis / (len(SIGNATURE) + 1)) % 1
+        return f"floor(({SIGNATURE[axis]} / sqrt(threshold) + {radii}D) / {self.side}D + {shift}D)"
 
     def home_cell(self, scope: Sequence[str]) -> Column:
         """The cell that holds the row's signature."""
-        return F.xxhash64(*scope, "threshold", *(F.expr(self._index(dimension)) for dimension in DIMENSIONS))
+        return F.xxhash64(*scope, "threshold", *(F.expr(self._index(axis)) for axis in range(len(SIGNATURE))))
 
     def nearby_cells(self, points: DataFrame, scope: Sequence[str]) -> DataFrame:
         """Each point once for every ``cell`` that can hold a close point, its own included."""
-        indexes = [f"_index{dimension}" for dimension in DIMENSIONS]
-        for dimension, index in zip(DIMENSIONS, indexes):
-            lowest, highest = self._index(dimension, -_REACH), self._index(dimension, _REACH)
+        indexes = [f"_{name}_index" for name in SIGNATURE]
+        for axis, index in enumerate(indexes):
+            lowest, highest = self._index(axis, -_REACH), self._index(axis, _REACH)
             points = points.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS {index}")
         return points.withColumn("cell", F.xxhash64(*scope, "threshold", *indexes)).drop(*indexes)
 
@@ -52,48 +54,40 @@ def with_threshold(points: DataFrame, *thresholds: float) -> DataFrame:
     return points.withColumn("threshold", F.explode(F.lit(values)) if len(values) > 1 else F.lit(values[0]))
 
 
-def _keep_close(candidates: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """Cells are hashes, so the scope is compared here as well as the distance."""
-    differences = [f"(signature[{dimension}] - other.signature[{dimension}])" for dimension in DIMENSIONS]
-    distance = F.expr(" + ".join(f"{difference} * {difference}" for difference in differences))
-    same_scope = " AND ".join(f"`{name}` <=> other.`{name}`" for name in (*scope, "threshold"))
-    return candidates.withColumn("distance", distance).where(f"distance < IF({same_scope}, threshold, 0)")
+def _residents(points: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return points.select(Grid().home_cell(scope), "*").toDF("cell", *(f"other_{name}" for name in points.columns))
 
 
-def _by_home_cell(points: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return points.select(Grid().home_cell(scope).alias("cell"), F.struct("*").alias("other"))
+def _keep_close(candidates: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Cells are hashes, so the scope is compared here as well as the distance."""
+    distance = F.expr(" + ".join(f"({name} - other_{name}) * ({name} - other_{name})" for name in SIGNATURE))
+    same_scope = " AND ".join(f"{name} <=> other_{name}" for name in (*scope, "threshold"))
+    return candidates.withColumn("distance", distance).where(f"IF(distance < threshold, {same_scope}, false)")
 
 
 def close_to_sparse(points: DataFrame, sparse: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each of ``points`` with every close row of ``sparse``, as the struct ``other``, and the ``distance``.
+    """Each of ``points`` with every close row of ``sparse``, as columns ``other_*``, and the ``distance``.
 
     No two rows of ``sparse`` may be close to each other. Only so many of them fit in a cell then, and the
     work stays linear in ``points`` however these crowd.
     """
-    candidates = Grid().nearby_cells(points, scope).join(_by_home_cell(sparse, scope), "cell")
-    return _keep_close(candidates, scope).drop("cell")
+    return _keep_close(Grid().nearby_cells(points, scope).join(_residents(sparse, scope), "cell"), scope).drop("cell")
 
 
 def close_pairs(points: DataFrame) -> DataFrame:
-    """Every close pair of rows once: the earlier ``file_path``, the later row as ``other``, the ``distance``.
+    """Every close pair of rows once: the earlier ``file_path``, the later row as ``other_*``, the ``distance``.
 
     The residents of a crowded cell are dealt into lanes of bounded size, which different tasks work on.
     """
-    residents = _by_home_cell(points, ())
-    crowded = (
-        residents.groupBy("cell")
-        .agg(F.ceil(F.count("*") / POINTS_PER_LANE).alias("n_lanes"))
-        .where("n_lanes > 1")
-    )
-    n_lanes = F.coalesce("n_lanes", F.lit(1))
+    residents = _residents(points, ())
+    crowded = residents.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_LANE).alias("n")).where("n > 1")
+    n_lanes = F.coalesce("n", F.lit(1))
 
     def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        laned = lookup(rows, crowded, ["cell"], "left").withColumn("lane", lane).drop("n_lanes")
+        laned = lookup(rows, crowded, ["cell"], "left").withColumn("lane", lane).drop("n")
         # A fixed task count: judged by their small input, the lanes would be merged again.
         return laned.repartition(shuffle_partitions(points.sparkSession), "cell", "lane")
 
     visitors = in_lanes(Grid().nearby_cells(points, ()), F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    candidates = visitors.join(
-        in_lanes(residents, F.pmod(F.xxhash64("other.file_path"), n_lanes)), ["cell", "lane"]
-    )
-    return _keep_close(candidates.where("file_path < other.file_path"), ()).drop("cell", "lane")
+    candidates = visitors.join(in_lanes(residents, F.pmod(F.xxhash64("other_file_path"), n_lanes)), ["cell", "lane"])
+    return _keep_close(candidates, ()).where("file_path < other_file_path").drop("cell", "lane")

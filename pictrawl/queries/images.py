@@ -7,6 +7,7 @@ from pictrawl.jobs import clean
 from pictrawl.operators import images
 from pictrawl.reports import duplicates
 from pictrawl.reports.progress import folder_sizes
+from pictrawl.schemas import SIGNATURE
 from pictrawl.sources.tables import read_for_parsing, read_table
 from pictrawl.workspace import new_folder
 
@@ -39,9 +40,8 @@ def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def image_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable image's channel means and standard deviations."""
-    rounded = images.signature_columns(F.col("signature"), decimals=6)
-    return images.signatures(_tree(spark, data_dir)).select("file_path", *rounded)
+    """Each usable image's channel means and standard deviations, to six decimals, half to even."""
+    return images.signatures(_tree(spark, data_dir)).withColumns({name: F.bround(name, 6) for name in SIGNATURE})
 
 
 def clean_image_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictrawl.functions.content import byte_count
-from pictrawl.operators.images import signatures, with_signature
+from pictrawl.functions.pixels import with_image
+from pictrawl.operators.images import is_usable, signatures
 from pictrawl.operators.near_duplicates import distinct_signatures, kept_neighbours, with_keeper
 from pictrawl.operators.similarity import DUPLICATE_THRESHOLD, close_pairs, with_threshold
+from pictrawl.schemas import SIGNATURE
 from pictrawl.workspace import materialize
 
 SWEEP_THRESHOLDS = (0.05, 0.2, 0.8, 3.2)
@@ -23,10 +25,10 @@ def similar_pairs(files: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> D
     points = materialize(signatures(files, "keyword", F.sha2("body", 256).alias("digest")))
     return close_pairs(with_threshold(points, threshold)).selectExpr(
         "file_path AS path_a",
-        "other.file_path AS path_b",
-        "round(distance, 6) AS distance",
-        "keyword = other.keyword AS same_keyword",
-        "digest = other.digest AS same_bytes",
+        "other_file_path AS path_b",
+        "bround(distance, 6) AS distance",
+        "keyword = other_keyword AS same_keyword",
+        "digest = other_digest AS same_bytes",
     )
 
 
@@ -34,7 +36,7 @@ def identical_groups(files: DataFrame) -> DataFrame:
     """One row per group of images with equal signatures: its first file, its extent and its spare bytes."""
     return (
         signatures(files, "keyword", byte_count(F.col("body")).alias("n_bytes"))
-        .groupBy("signature")
+        .groupBy(*SIGNATURE)
         .agg(
             F.min("file_path").alias("first_path"),
             F.count("*").alias("n_files"),
@@ -42,7 +44,7 @@ def identical_groups(files: DataFrame) -> DataFrame:
             (F.sum("n_bytes") - F.min_by("n_bytes", "file_path")).alias("spare_bytes"),
         )
         .where("n_files > 1")
-        .drop("signature")
+        .drop(*SIGNATURE)
     )
 
 
@@ -50,7 +52,7 @@ def removals(files: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFr
     """One row per kept image (``kept_path``) and other image (``file_path``) close to it."""
     images = materialize(signatures(files))
     close = kept_neighbours(with_threshold(distinct_signatures(images), threshold))
-    pairs = images.join(close.select("signature", "kept_path"), "signature")
+    pairs = images.join(close.select(*SIGNATURE, "kept_path"), list(SIGNATURE))
     return pairs.where("file_path != kept_path").select("kept_path", "file_path")
 
 
@@ -83,8 +85,9 @@ def threshold_sweep(files: DataFrame, thresholds: Sequence[float] = SWEEP_THRESH
 def loss_by_keyword(files: DataFrame, threshold: float = DUPLICATE_THRESHOLD) -> DataFrame:
     """What each keyword keeps when the whole tree is cleaned, and whether it loses images to other keywords."""
     sizes = byte_count(F.col("body")).alias("n_bytes")
-    measured = materialize(with_signature(files).select("file_path", "keyword", "signature", sizes))
-    usable = measured.where("signature IS NOT NULL")
+    flag = is_usable(F.col("image")).alias("usable")
+    measured = materialize(with_image(files).select("file_path", "keyword", "image.signature.*", flag, sizes))
+    usable = measured.where("usable")
     owners = usable.selectExpr("file_path AS keeper", "keyword AS keeper_keyword")
     fate = (
         F.when(F.col("keeper").isNull(), "unusable")
@@ -96,7 +99,7 @@ def loss_by_keyword(files: DataFrame, threshold: float = DUPLICATE_THRESHOLD) ->
     return (
         with_keeper(usable, threshold)
         .join(owners, "keeper")
-        .unionByName(measured.where("signature IS NULL"), allowMissingColumns=True)
+        .unionByName(measured.where("NOT usable"), allowMissingColumns=True)
         .groupBy("keyword")
         .agg(
             F.count("*").alias("n_files"),

@@ -51,6 +51,9 @@ MANIFEST_KEY = ("engine", "keyword")
 URL_KEY = ("keyword", "url")
 LOG_KEY = ("engine", "keyword", "row_number")
 
+# An image's colour signature: each channel's mean and population standard deviation, on the scale 0 to 255.
+SIGNATURE = ("mean_r", "mean_g", "mean_b", "std_r", "std_g", "std_b")
+
 LOG_ENTRY_TYPES = dict(field.split() for field in LOG_ENTRY.split(","))
 LOG_COLUMNS = ("engine", *LOG_ENTRY_TYPES)
 LOG_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"

@@ -2,7 +2,7 @@
 
 Billions of small files would overwhelm any file system, so the bytes are rows of a Parquet table. It is
 divided into shards by folder (usually the keyword) and sorted by folder within them, so reading one folder
-skips the other shards and most row groups. ``sinks.export`` turns any part of it into real files.
+skips the other shards and most pages. ``sinks.export`` turns any part of it into real files.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

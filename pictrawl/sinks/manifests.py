@@ -15,11 +15,13 @@ from pictrawl.sinks.tables import OutputTable
 
 URLS_PER_FILE = 200_000
 _SCHEMA = "engine string, keyword string, part int, file_name string, image_count bigint, body string"
+# Lists of URLs compress so well that a row group of the usual size would not fit in a reader's memory.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
 
 
 def manifest_table(spark: SparkSession, path: str) -> OutputTable:
     """The table at ``path``. Its rows can be given to whatever takes current manifest files."""
-    return OutputTable(spark, path, _SCHEMA, keys=MANIFEST_KEY)
+    return OutputTable(spark, path, _SCHEMA, keys=MANIFEST_KEY, write_options=_SMALL_ROW_GROUPS)
 
 
 def write_manifests(

@@ -16,7 +16,12 @@ from pictrawl.operators.joins import lookup
 from pictrawl.sources.tables import empty_table
 from pictrawl.storage import glob
 
-_WITH_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+_WRITING = {
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    # A row may hold a whole file, so Parquet has to look at its buffers more often than it does by default.
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "100",
+}
 
 
 @dataclass(frozen=True)
@@ -87,7 +92,7 @@ class OutputTable:
     def _write(self, rows: DataFrame, generation: int | None) -> DataFrame:
         generation = generation or 1 + max(self._numbers("generation=*"), default=0)
         folder = self._folder((generation, 1 + max(self._numbers(f"generation={generation}/commit=*"), default=0)))
-        writer = rows.write.options(**_WITH_MARKER, **self.write_options)
+        writer = rows.write.options(**_WRITING, **self.write_options)
         writer.save(folder, self.file_format, "errorifexists", list(self.partition_by) or None)
         return self.spark.read.load(folder, self.file_format, rows.schema, **self.read_options).select(*rows.columns)
 

@@ -1,11 +1,13 @@
 """Run logs that were saved as single CSV files, possibly edited by hand or cut off by a crash."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictrawl.functions.text import holds
-from pictrawl.schemas import LOG_COLUMNS, LOG_ENTRY_TYPES
+from pictrawl.schemas import LOG_COLUMNS, LOG_ENTRY_TYPES, TABLES
 from pictrawl.sources.delimited import csv_fields, csv_records
+from pictrawl.sources.files import read_files
+from pictrawl.sources.tables import empty_table
 
 # How a value of each type may be spelled; the group is the part that is cast.
 _SPELLINGS = {
@@ -15,6 +17,14 @@ _SPELLINGS = {
 }
 
 
+def read_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV files at or below ``path`` in the shape of the ``log_files`` table; none if it does not exist."""
+    try:
+        return read_files(spark, path, "*.csv").select("file_path", "body")
+    except FileNotFoundError:
+        return empty_table(spark, TABLES["log_files"])
+
+
 def _typed(field: Column, data_type: str) -> Column:
     if data_type == "string":
         return field

@@ -68,13 +68,17 @@ def http_get(url: str, timeout_seconds: float) -> Response:
 
 @dataclass(frozen=True)
 class Fetcher:
-    """How hosts are asked. A host gets at most ``lanes_per_host`` requests at a time from the whole cluster."""
+    """How hosts are asked. A host gets at most ``lanes_per_host`` requests at a time from the whole cluster.
+
+    Jobs land the responses whenever the busiest lane has made about ``requests_per_wave`` requests.
+    """
 
     timeout_seconds: float = 10.0
     pause_seconds: float = 3.0
     tries: int = 4
     backoff_seconds: float = 1.0
     lanes_per_host: int = 1
+    requests_per_wave: int = 1000
     get: Callable[[str, float], Response] = http_get
 
     def fetch(self, requests: DataFrame) -> DataFrame:

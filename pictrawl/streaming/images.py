@@ -9,11 +9,13 @@ from pictrawl.operators.images import folder_totals, is_usable
 from pictrawl.operators.joins import lookup
 from pictrawl.operators.near_duplicates import distinct_signatures, with_keeper
 from pictrawl.operators.similarity import DUPLICATE_THRESHOLD, close_to_sparse, with_threshold
+from pictrawl.schemas import SIGNATURE
 from pictrawl.sinks.tables import OutputTable
 from pictrawl.streaming.running import Stream, add_to, for_each_batch, publish_changes
 from pictrawl.workspace import materialize
 
-_DECISIONS = "file_path string, verdict string, kept boolean, duplicate_of string, signature array<double>"
+_SIGNATURE = ", ".join(f"{name} double" for name in SIGNATURE)
+_DECISIONS = f"file_path string, verdict string, kept boolean, duplicate_of string, {_SIGNATURE}"
 
 
 def live_folder_totals(files: DataFrame, output: str, every: str | None = None) -> Stream:
@@ -25,11 +27,11 @@ def _with_keeper_after(arrivals: DataFrame, kept: DataFrame, threshold: float) -
     """Add ``keeper``: an image ``kept`` earlier if one is close, else the result of cleaning the rest."""
     points = with_threshold(distinct_signatures(arrivals), threshold)
     known = (
-        close_to_sparse(points, with_threshold(kept.select("file_path", "signature"), threshold))
-        .groupBy("signature")
-        .agg(F.min("other.file_path").alias("keeper"))
+        close_to_sparse(points, with_threshold(kept.select("file_path", *SIGNATURE), threshold))
+        .groupBy(*SIGNATURE)
+        .agg(F.min("other_file_path").alias("keeper"))
     )
-    compared = materialize(lookup(arrivals, known, ["signature"], "left"))
+    compared = materialize(lookup(arrivals, known, SIGNATURE, "left"))
     rest = with_keeper(compared.where("keeper IS NULL").drop("keeper"), threshold)
     return compared.where("keeper IS NOT NULL").unionByName(rest)
 
@@ -50,9 +52,9 @@ def live_cleaning(
         decided = usable.unionByName(arrivals.where("verdict != 'usable'"), allowMissingColumns=True)
         kept = holds(F.col("keeper") == F.col("file_path")).alias("kept")
         duplicate_of = F.nullif("keeper", "file_path").alias("duplicate_of")
-        add_to(decisions, decided.select("file_path", "verdict", kept, duplicate_of, "signature"))
+        add_to(decisions, decided.select("file_path", "verdict", kept, duplicate_of, *SIGNATURE))
 
     image = F.col("image")
     verdict = F.when(image.isNull(), "corrupt").when(is_usable(image), "usable").otherwise("too_small")
-    checked = with_image(files).select("file_path", verdict.alias("verdict"), "image.signature")
-    return Stream(for_each_batch(checked, decide, output, every), lambda: decisions.read().drop("signature"))
+    checked = with_image(files).select("file_path", verdict.alias("verdict"), "image.signature.*")
+    return Stream(for_each_batch(checked, decide, output, every), lambda: decisions.read().drop(*SIGNATURE))

@@ -9,7 +9,7 @@ from urllib.error import HTTPError, URLError
 import pytest
 
 from pictrawl.jobs import fetch
-from pictrawl.sinks.tables import load_table
+from pictrawl.sinks.tables import OutputTable, load_table
 from pictrawl.sources import web
 from pictrawl.sources.manifests import current_files
 from pictrawl.sources.web import Fetcher, Response, http_get
@@ -67,6 +67,19 @@ def test_a_second_image_pass_asks_only_for_what_failed(spark, output):
     assert values(second, "url", "body") == [("b", b"B")]
 
 
+def test_a_pass_that_breaks_off_keeps_the_waves_that_have_landed(spark, output, monkeypatch):
+    urls = [f"x://a/{number:02}" for number in range(30)]
+    files = current_files(table(spark, "manifest_files", [manifest(1, "grid", urls)]))
+    fetcher = replace(answering(dict.fromkeys(urls, (200, ""))), requests_per_wave=10)
+    appends = iter([OutputTable.append])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(OutputTable, "append", lambda *given: next(appends)(*given))
+        fetch.fetch_images(files, output, fetcher)
+    assert 0 < fetch.fetch_images(files, output, fetcher).count() < 30
+    landed = fetch.landing_table(spark, output, "downloads").read()
+    assert values(landed, "url") == urls and len(set(values(landed, "download_id"))) == 30
+
+
 def test_requests_that_are_not_good_are_listed_for_the_next_pass(spark, output):
     keywords = table(spark, "keywords", keyword_rows("owl"))
     templates = table(spark, "request_templates", [template(1, "grid", "{page}", 1, 3)])

@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 
 from pictrawl.operators import near_duplicates, similarity
-from pictrawl.operators.near_duplicates import kept_points, with_keeper
+from pictrawl.operators.near_duplicates import with_keeper
 from pictrawl.operators.similarity import close_pairs, with_threshold
+from pictrawl.schemas import SIGNATURE
 from tests.brute_force.images import keepers
 from tests.support.compare import values
 
@@ -15,12 +16,13 @@ CLOUDS = {
     "crowded on cell borders": random.random((400, 6)) * 1.2 + 6.5,
     "a third in one spot": np.r_[random.normal(50, 0.02, (150, 6)), random.normal(50, 0.4, (300, 6))][::-1],
     "a chain in path order": np.outer(np.arange(150), [0.3, 0, 0, 0, 0, 0.1]),
+    "a dense chain": np.outer(np.arange(300), [0.02] * 6) + 4,
 }
 
 
 def as_images(spark, cloud):
-    rows = [(f"{index:04}", list(map(float, point))) for index, point in enumerate(cloud)]
-    return spark.createDataFrame(rows, "file_path string, signature array<double>")
+    rows = [(f"{index:04}", *map(float, point)) for index, point in enumerate(cloud)]
+    return spark.createDataFrame(rows, ["file_path", *SIGNATURE])
 
 
 def closeness(cloud: np.ndarray) -> np.ndarray:
@@ -33,17 +35,18 @@ def test_each_image_gets_the_keeper_of_the_sequential_walk(spark, name):
     assert [int(keeper) for _, keeper in found] == keepers(closeness(CLOUDS[name]))
 
 
-@pytest.mark.parametrize("name", ["crowded on cell borders", "a third in one spot"])
-def test_tiles_that_overflow_change_nothing(spark, name):
-    kept = kept_points(with_threshold(as_images(spark, CLOUDS[name]), 0.2), tile_size=100)
-    assert list(map(int, values(kept, "file_path"))) == sorted(set(keepers(closeness(CLOUDS[name]))))
+@pytest.mark.parametrize("name", ["crowded on cell borders", "a third in one spot", "a dense chain"])
+def test_crowded_tiles_change_nothing(spark, monkeypatch, name):
+    monkeypatch.setattr(near_duplicates, "POINTS_PER_TILE", 100)
+    found = values(with_keeper(as_images(spark, CLOUDS[name])), "file_path", "keeper")
+    assert [int(keeper) for _, keeper in found] == keepers(closeness(CLOUDS[name]))
 
 
 def test_a_huge_group_of_near_copies_is_settled_by_its_first_tile(spark, monkeypatch):
     passes, one_pass = [], near_duplicates._one_pass
     monkeypatch.setattr(near_duplicates, "_one_pass", lambda *given: passes.append(given) or one_pass(*given))
-    copies = spark.range(30_000).selectExpr("string(id) AS file_path", "array_repeat(id / 1e6, 6) AS signature")
-    assert values(with_keeper(copies).groupBy("keeper").count()) == [("0", 30_000)]
+    copies = spark.range(60_000).selectExpr("string(id) AS file_path", *(f"id / 1e6 AS {name}" for name in SIGNATURE))
+    assert values(with_keeper(copies).groupBy("keeper").count()) == [("0", 60_000)]
     assert len(passes) == 1
 
 
@@ -55,5 +58,5 @@ def test_a_distance_equal_to_the_threshold_is_not_close(spark):
 @pytest.mark.parametrize("name", CLOUDS)
 def test_every_close_pair_is_found_once(spark, monkeypatch, name):
     monkeypatch.setattr(similarity, "POINTS_PER_LANE", 16)
-    pairs = values(close_pairs(with_threshold(as_images(spark, CLOUDS[name]), 0.2)), "file_path", "other.file_path")
+    pairs = values(close_pairs(with_threshold(as_images(spark, CLOUDS[name]), 0.2)), "file_path", "other_file_path")
     assert [[int(a), int(b)] for a, b in pairs] == np.argwhere(np.triu(closeness(CLOUDS[name]), 1)).tolist()

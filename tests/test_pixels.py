@@ -41,7 +41,7 @@ def test_every_kind_of_file_gives_its_stored_colours(spark):
 
 def test_signature_is_the_same_to_the_last_bit_in_any_format(spark):
     as_png, as_bmp = describe(spark, [png(noise(1)), bmp(noise(1))])
-    assert as_png.signature == as_bmp.signature == pytest.approx(signature(noise(1)))
+    assert list(as_png.signature) == list(as_bmp.signature) == pytest.approx(signature(noise(1)))
 
 
 def test_no_cut_or_damaged_file_is_decoded(spark):

@@ -10,6 +10,7 @@ from pictrawl.jobs.keywords import load_keyword_csv, load_term_lists
 from pictrawl.sinks.tables import load_table
 from pictrawl.sources.files import read_files, read_image_tree, read_manifest_tree
 from pictrawl.sources.keywords import as_keyword_list, read_keyword_file
+from pictrawl.sources.log_files import parse_log_files, read_log_files, valid_entries
 from pictrawl.sources.manifests import current_files, listed_urls
 from tests.support.compare import values
 from tests.support.rows import manifest_body
@@ -53,6 +54,13 @@ def test_keyword_folders_are_loaded_and_rejected_files_reported(spark, tmp_path,
         read_keyword_file(spark, str(tmp_path / "lists" / "b.csv"))
 
 
+def test_a_folder_of_logs_is_read_and_a_missing_one_is_an_empty_log(spark, tmp_path):
+    root = write_tree(tmp_path / "logs", {"thumb/m1/log.csv": b"header\nowl,1,failed,,,,,,,", "thumb/notes": b"x\ny"})
+    found, missing = (valid_entries(parse_log_files(read_log_files(spark, path))) for path in (root, f"{root}/none"))
+    assert values(found, "engine", "keyword", "row_number") == [("thumb", "owl", 1)]
+    assert missing.isEmpty() and missing.dtypes == found.dtypes
+
+
 def test_literal_terms_are_numbered_like_a_list(spark):
     assert values(as_keyword_list(spark, ["owl", "", "owl"])) == [(1, "owl"), (2, ""), (3, "owl")]
     assert values(as_keyword_list(spark, "owl")) == [(1, "owl")]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pictrawl.functions.content import image_format
 from pictrawl.schemas import SIGNATURE
 
-DECODABLE_FORMATS = ("jpeg", "png", "bmp")
+DECODABLE_FORMATS = ("jpeg", "png", "bmp", "tiff")
 JPEG_QUALITY = 95
 
 _FUNCTION = "describe_image"
@@ -50,7 +50,7 @@ def with_image(
     encode_as: Column | str | None = None,
     quality: int = JPEG_QUALITY,
 ) -> DataFrame:
-    """Add the struct ``image`` where ``body`` is a complete JPEG, PNG or BMP file and ``only`` holds.
+    """Add the struct ``image`` where ``body`` is a complete JPEG, PNG, BMP or TIFF file and ``only`` holds.
 
     It has the stored ``width`` and ``height``; ``new_width``, ``new_height`` and the six-number colour
     ``signature`` after shrinking to ``max_side``; and, with ``encode_as``, the shrunk image as ``content``:

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pictrawl.workspace import materialize
+
+MAX_BROADCAST_ROWS = 500_000
 # 32 MiB of bits: of the rows that 30 million wanted keys do not name, nine in ten are still turned away.
 FILTER_WORDS = 2**22
 
@@ -20,6 +23,12 @@ def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow ``rows`` and mark them for broadcast if they are few, so that the other side need not move."""
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
     """The rows whose integer ``key`` occurs in ``wanted``, and a few others, without shuffling ``rows``.
 

@@ -46,7 +46,7 @@ def write_assets(files: DataFrame, downloads: DataFrame, path: str) -> None:
 
 def read_assets(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """The stored files, or those of one folder."""
-    assets = _table(spark, path).read()
+    assets = _table(spark, path).read(heavy=folder is None)
     if folder is not None:
         assets = assets.where((F.col("shard") == _shard(F.lit(folder))) & (F.col("folder") == folder))
     return assets.drop("shard")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pictrawl.functions.names import suffix
 from pictrawl.functions.text import replace_each
-from pictrawl.operators.joins import lookup
+from pictrawl.operators.joins import broadcast_if_few, lookup
 from pictrawl.storage import task_file_system
 
 _MAX_NAME_BYTES = 255
@@ -31,7 +31,7 @@ def with_distinct_names(rows: DataFrame, folder: str, name: str, identity: str)
     """Of files that share a folder and name, let the first keep it and put a hash before the others'."""
     owners = rows.groupBy(folder, name).agg(F.min(identity).alias("_owner"), F.count("*").alias("_n_sharing"))
     distinct = F.concat_ws("_", F.when(F.col(identity) != F.col("_owner"), F.hex(F.xxhash64(identity))), name)
-    clashes = owners.where("_n_sharing > 1")
+    clashes = broadcast_if_few(owners.where("_n_sharing > 1"))
     return lookup(rows, clashes, [folder, name], "left").withColumn(name, distinct).select(*rows.columns)
 
 

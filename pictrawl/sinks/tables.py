@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pictrawl.operators.joins import lookup
+from pictrawl.operators.joins import broadcast_if_few, lookup
 from pictrawl.sources.tables import empty_table
 from pictrawl.storage import glob
 
@@ -26,12 +26,16 @@ _WRITING = {
 
 @dataclass(frozen=True)
 class OutputTable:
-    """A table at ``path``. With ``keys``, a commit's rows replace all earlier rows of the same key."""
+    """A table at ``path``. With ``keys``, a commit's rows replace all earlier rows of the same key.
+
+    A row whose boolean column ``deleted_by`` is true deletes its key.
+    """
 
     spark: SparkSession
     path: str
     schema: str | None = None
     keys: Sequence[str] = ()
+    deleted_by: str | None = None
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
@@ -44,8 +48,11 @@ class OutputTable:
                 return [(generation, number) for number in finished]
         return []
 
-    def read(self) -> DataFrame:
-        """The current rows; none if the table has a declared schema and was never written."""
+    def read(self, heavy: bool = False) -> DataFrame:
+        """The current rows; none if the table has a declared schema and was never written.
+
+        For ``heavy`` rows the replaced keys are worked out first, which usually spares the rows a shuffle.
+        """
         commits = self.commits()
         if not commits:
             if self.schema is None:
@@ -53,7 +60,10 @@ class OutputTable:
             return empty_table(self.spark, self.schema)
         rows = self._load(commits)
         if self.keys and len(commits) > 1:
-            rows = lookup(rows, self._replaced(rows), [*self.keys, "commit"], "left_anti").select(*rows.columns)
+            replaced = broadcast_if_few(self._replaced(rows)) if heavy else self._replaced(rows)
+            rows = lookup(rows, replaced, [*self.keys, "commit"], "left_anti").select(*rows.columns)
+        if self.deleted_by:
+            rows = rows.where(~F.col(self.deleted_by))
         return rows.drop("generation", "commit")
 
     def append(self, rows: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ from pictrawl.functions.urls import host
 from pictrawl.session import shuffle_partitions
 
 USER_AGENT = f"pictrawl/{__version__}"
+# A camera's endless picture stream looks like any other image URL.
+MAX_BODY_BYTES = 256 * 1024 * 1024
 
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BYTES_PER_BATCH = 32 * 1024 * 1024
@@ -61,7 +63,10 @@ def http_get(url: str, timeout_seconds: float) -> Response:
             reply = refusal
         with reply:
             status, final_url = reply.status, reply.url
-            return Response(status, final_url, reply.read())
+            body = reply.read(MAX_BODY_BYTES)
+            if getattr(reply, "length", 0) or reply.read(1):
+                raise ValueError(f"the body is incomplete after {len(body)} bytes")
+            return Response(status, final_url, body)
     except (OSError, HTTPException, ValueError) as error:
         return Response(status, final_url, error_message=f"{type(error).__name__}: {error}")
 

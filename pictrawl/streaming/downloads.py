@@ -30,8 +30,8 @@ def hourly_throughput(
 def retry_queue(downloads: DataFrame, output: str, horizon: str | None = None, every: str | None = None) -> Stream:
     """Keep the queue of URLs that have only failed so far.
 
-    A URL leaves the queue by a row marked ``stored``. That mark stays, so a later failure cannot bring the
-    URL back.
+    A success deletes the URL from the queue. The stream remembers it, so a later failure cannot bring the URL
+    back. A URL that has never failed is not written at all.
     """
     outcomes = downloads.select("download_id", *URL_KEY, "fetched_at", is_successful().alias("ok"))
     tries = (
@@ -41,8 +41,11 @@ def retry_queue(downloads: DataFrame, output: str, horizon: str | None = None, e
             F.count("*").alias("n_tries"),
             F.max("fetched_at").alias("last_tried_at"),
             F.bool_or("ok").alias("stored"),
+            F.bool_and("ok").alias("never_failed"),
         )
+        .where("NOT never_failed")
+        .drop("never_failed")
     )
     state = F.when(F.col("n_tries") < TRIES_WITH_RETRY_PASS, "retry").otherwise("given_up")
-    urls = publish_changes(tries.withColumn("state", state), URL_KEY, output, every)
-    return Stream(urls.query, lambda: urls.current().where("NOT stored").drop("stored"))
+    urls = publish_changes(tries.withColumn("state", state), URL_KEY, output, every, deleted_by="stored")
+    return Stream(urls.query, lambda: urls.current().drop("stored"))

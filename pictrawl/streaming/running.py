@@ -60,7 +60,10 @@ def add_to(table: OutputTable, rows: DataFrame) -> DataFrame:
     return table.append(rows)
 
 
-def publish_changes(changes: DataFrame, keys: tuple[str, ...], output: str, every: str | None) -> Stream:
+def publish_changes(
+    changes: DataFrame, keys: Sequence[str], output: str, every: str | None, deleted_by: str | None = None
+) -> Stream:
     """Keep the table ``{output}/current`` equal to a streaming aggregation by ``keys``."""
-    table = OutputTable(changes.sparkSession, f"{output}/current", changes.schema.toNullable().toDDL(), keys)
+    schema = changes.schema.toNullable().toDDL()
+    table = OutputTable(changes.sparkSession, f"{output}/current", schema, keys, deleted_by)
     return Stream(for_each_batch(changes, lambda batch: add_to(table, batch), output, every), table.read)

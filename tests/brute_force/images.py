@@ -104,7 +104,9 @@ def scan_image_files(folder):
 
 def image_signatures(folder):
     for file in usable_files(folder):
-        rounded = (round(value, 6) for value in signature(file["pixels"]).tolist())
+        channels = file["pixels"].reshape(-1, 3)
+        means = [Fraction(total, len(channels)) for total in channels.sum(axis=0).tolist()]
+        rounded = (float(round(value, 6)) for value in means + channels.std(axis=0).tolist())
         yield pick(file, "file_path") | dict(zip(SIGNATURE, rounded))
 
 

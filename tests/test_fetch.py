@@ -3,7 +3,9 @@
 import io
 import json
 from dataclasses import replace
+from http.client import HTTPResponse
 from itertools import pairwise
+from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -105,3 +107,20 @@ def test_a_request_that_fails_becomes_a_response(monkeypatch, url, error, expect
     monkeypatch.setattr(web, "urlopen", refuse)
     response = http_get(url, 3)
     assert (response.status, response.body, response.error_message) == expected
+
+
+@pytest.mark.parametrize(
+    ("header", "sent", "body"),
+    [("Content-Length: 3", "abc", b"abc"), ("Content-Length: 4", "abc", None), ("Server: camera", "endless", None)],
+)
+def test_only_a_whole_body_counts(monkeypatch, header, sent, body):
+    def answer(request, timeout):
+        wire = io.BytesIO(f"HTTP/1.1 200 OK\r\n{header}\r\n\r\n{sent}".encode())
+        reply = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+        reply.begin()
+        reply.url = request.full_url
+        return reply
+
+    monkeypatch.setattr(web, "urlopen", answer)
+    monkeypatch.setattr(web, "MAX_BODY_BYTES", 5)
+    assert http_get("http://a.example", 3)[:3] == (200, "http://a.example", body)

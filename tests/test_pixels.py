@@ -8,6 +8,7 @@ import pytest
 
 from pictrawl.functions.pixels import with_image
 from tests.brute_force.images import shrunk, signature
+from tests.brute_force.tables import format_of
 from tests.support.pictures import bmp, flat, noise, png, png_file
 
 
@@ -39,6 +40,20 @@ def test_every_kind_of_file_gives_its_stored_colours(spark):
         assert pixels.ravel().tolist() == expected.ravel().tolist()
 
 
+def test_a_colour_profile_is_not_applied(spark):
+    plain = describe(spark, [png(noise(1))], encode_as="jpeg")[0].content
+    colours = spark._jvm.java.awt.color
+    profile = b"ICC_PROFILE\0\1\1" + colours.ICC_Profile.getInstance(colours.ColorSpace.CS_LINEAR_RGB).getData()
+    tagged = plain[:20] + b"\xff\xe2" + struct.pack(">H", len(profile) + 2) + profile + plain[20:]
+    assert np.array_equal(*decode(spark, [plain, tagged]))
+
+
+@pytest.mark.parametrize("file_format", ["png", "bmp", "tiff"])
+def test_lossless_formats_round_trip(spark, file_format):
+    (saved,) = describe(spark, [png(noise(1))], encode_as=file_format)
+    assert format_of(saved.content) == file_format and np.array_equal(*decode(spark, [saved.content]), noise(1))
+
+
 def test_signature_is_the_same_to_the_last_bit_in_any_format(spark):
     as_png, as_bmp = describe(spark, [png(noise(1)), bmp(noise(1))])
     assert list(as_png.signature) == list(as_bmp.signature) == pytest.approx(signature(noise(1)))
@@ -46,7 +61,8 @@ def test_signature_is_the_same_to_the_last_bit_in_any_format(spark):
 
 def test_no_cut_or_damaged_file_is_decoded(spark):
     # The files are cut and corrupted on purpose.
-    whole = [png(noise(1)), bmp(noise(1)), describe(spark, [png(noise(1))], encode_as="jpeg")[0].content]
+    whole = [png(noise(1)), bmp(noise(1))]
+    whole += [describe(spark, whole[:1], encode_as=file_format)[0].content for file_format in ("jpeg", "tiff")]
     cut = [body[:length] for body in whole for length in range(len(body))]
     flipped = whole[0][:60] + bytes([whole[0][60] ^ 1]) + whole[0][61:]
     closed_early = whole[2][:-100] + b"\xff\xd9"

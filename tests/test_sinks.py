@@ -29,6 +29,15 @@ def test_later_commits_replace_rows_by_key_and_compaction_keeps_the_result(spark
     assert values(counts.read()) == [("a", 1), ("b", None), ("c", 3)] and len(counts.commits()) == 1
 
 
+def test_a_deleted_key_is_gone_and_leaves_no_trace_after_compaction(spark, output):
+    queue = OutputTable(spark, output, "key string, done boolean", keys=["key"], deleted_by="done")
+    for rows in ([("a", False), ("b", False)], [("a", True)]):
+        queue.append(spark.createDataFrame(rows, queue.schema))
+    assert values(queue.read(), "key") == ["b"]
+    queue.compact()
+    assert values(spark.read.parquet(f"{output}/generation=2"), "key") == ["b"]
+
+
 def test_a_write_that_is_stopped_leaves_the_table_as_it_was(spark, output):
     numbers = OutputTable(spark, output, "id bigint")
     numbers.replace(spark.range(2))

@@ -4,7 +4,7 @@ Wherever engines are a parameter, a name from ``ENGINES`` and an ``Engine`` of t
 welcome.
 """
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -148,7 +148,7 @@ COUNTED_ENGINES = ("preview", "mosaic")
 PAGED_ENGINES = ("caption", "gallery", "thumb", "figure")
 STOCK_ENGINES = (*PAGED_ENGINES, "photoapi")
 
-Engines = Iterable[str | Engine]
+Engines = Collection[str | Engine]
 
 
 def resolve(engines: Engines) -> list[Engine]:

@@ -2,11 +2,10 @@
 
 A page is a list of tags, each with the text that follows it, and an element is the index of its start tag.
 One regular expression makes that list, several times faster than ``html.parser``; attributes and nesting are
-worked out only where a rule asks for them.
+worked out only as far as a rule asks for them.
 """
 
 import re
-from functools import cached_property
 from html import unescape
 from html.entities import html5
 from typing import NamedTuple
@@ -109,6 +108,8 @@ class Document:
     def __init__(self, html: str):
         self.tokens = _TOKEN.findall(html)
         self.tags = [token[0].lower() for token in self.tokens]
+        self._unread, self._open_elements, self._open_tags = enumerate(self.tags), [-1], [""]
+        self._parents, self._ends = {}, {}
 
     def values(self, rule: Rule) -> list[str | None]:
         """One value per matching element in document order; ``None`` where it has none."""
@@ -127,22 +128,22 @@ class Document:
         return [self._value(element, rule) for element in matches]
 
     def _below(self, uppers: list[int], elements: list[int], directly: bool) -> list[int]:
-        (parents, ends), within = self._nesting, set(uppers)
-        reached = 0
-        for upper in () if directly else uppers:
-            within.update(range(max(upper, reached), ends[upper]))
-            reached = max(reached, ends[upper])
-        return [element for element in elements if parents[element] in within]
+        inside = set()
+        for upper in uppers:
+            if upper not in inside:
+                inside.update(range(upper, self._end(upper)))
+        parents = set(uppers) if directly else inside
+        return [element for element in elements if self._parents.get(element) in parents]
 
     def _value(self, element: int, rule: Rule) -> str | None:
         if rule.inner:
-            inside = range(element + 1, self._nesting[1][element])
+            inside = range(element + 1, self._end(element))
             element = next((index for index in inside if self.tags[index] == rule.inner), None)
         if element is None:
             return None
         if rule.value not in (TEXT, FIRST_TEXT):
             return self._attribute(element, rule.finder)
-        texts = filter(None, map(self._text_after, range(element, self._nesting[1][element])))
+        texts = filter(None, map(self._text_after, range(element, self._end(element))))
         return "".join(texts) if rule.value == TEXT else next(texts, None)
 
     def _text_after(self, index: int) -> str:
@@ -156,29 +157,27 @@ class Document:
         value = found[1] or found[2] or found[3] or ""
         return _resolve_attribute(value) if "&" in value else value
 
-    @cached_property
-    def _nesting(self) -> tuple[list[int], list[int]]:
-        """Each element's parent, and the tag at which it ends."""
-        parents, ends = [-1] * len(self.tags), [len(self.tags)] * len(self.tags)
-        open_tags, open_elements = [""], [-1]
-        for index, tag in enumerate(self.tags):
+    def _end(self, element: int) -> int:
+        """The tag at which the element ends. Nesting is followed only up to there."""
+        parents, ends, open_tags, open_elements = self._parents, self._ends, self._open_tags, self._open_elements
+        for index, tag in () if element in ends else self._unread:
             is_end = tag[:1] == "/"
             if is_end and tag[1:] == open_tags[-1]:
-                depth = len(open_tags) - 1
+                ends[open_elements.pop()] = index
+                open_tags.pop()
             elif is_end or tag in _IMPLIED_ENDS:
                 depth = _depth_after(tag, open_tags)
-            else:
-                depth = len(open_tags)
-            while len(open_tags) > depth:
-                open_tags.pop()
-                ends[open_elements.pop()] = index
+                ends.update(dict.fromkeys(open_elements[depth:], index))
+                del open_elements[depth:], open_tags[depth:]
             parents[index] = open_elements[-1]
             if tag in _VOID:
                 ends[index] = index
             elif tag and not is_end:
-                open_tags.append(tag)
                 open_elements.append(index)
-        return parents, ends
+                open_tags.append(tag)
+            if element in ends:
+                break
+        return ends.get(element, len(self.tags))
 
 
 def _depth_after(tag: str, open_tags: list[str]) -> int:

@@ -1,7 +1,5 @@
 """File and folder names: how they are derived from URLs and captions, and how they are repaired."""
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,14 +67,15 @@ def name_from_photo_id(url: Column) -> Column:
     return ensure_image_suffix(before_first(after_last(url, "/thumb/"), "/w/"))
 
 
-def _decompose(texts: pa.Array) -> pa.Array:
-    return pc.utf8_normalize(texts, form="NFKD")
+def _decomposed(text: Column) -> Column:
+    """Unicode form NFKD. Spark has no function for it, but ships the ICU library, which has."""
+    call = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True))
+    return F.when(text.isNotNull(), call)
 
 
 def to_ascii(text: Column) -> Column:
     """Spell Latin letters without their accents and drop everything else outside ASCII."""
-    decomposed = F.arrow_udf(_decompose, "string")(replace_each(text, ASCII_SPELLINGS))
-    return F.regexp_replace(decomposed, r"[^\x00-\x7F]", "")
+    return F.regexp_replace(_decomposed(replace_each(text, ASCII_SPELLINGS)), r"[^\x00-\x7F]", "")
 
 
 def name_from_caption(caption: Column) -> Column:

@@ -15,7 +15,7 @@ from pictrawl.functions import names, responses
 from pictrawl.functions.urls import basename, join_words
 from pictrawl.operators import extraction
 from pictrawl.operators.crawls import BLOCK_BUDGET, LAST_PAGE, ran_dry, walk
-from pictrawl.operators.downloads import latest_successes
+from pictrawl.operators.downloads import latest_successes, likely_for
 from pictrawl.operators.feeds import MAX_FIRST_ROWS, earliest, first_rows, latest
 from pictrawl.operators.joins import lookup
 from pictrawl.operators.ordered import numbered
@@ -40,12 +40,12 @@ def _until_dry(pages: DataFrame, last_page: int) -> DataFrame:
 
 def _downloaded(pages: DataFrame, downloads: DataFrame, with_format: bool = False) -> DataFrame:
     """One row per result of ``pages`` whose URL has a successful download under the page's keyword."""
-    results = (
+    results = materialize(
         pages.select("*", F.posexplode("image_urls").alias("position", "url"))
-        .withColumn("caption", F.get("captions", "position"))
-        .drop("image_urls", "captions")
+        .where("url IS NOT NULL")
+        .select(*_PAGE_KEY, *CAPTURE_ORDER, "position", "url", F.get("captions", "position").alias("caption"))
     )
-    return lookup(results, latest_successes(downloads, with_format), URL_KEY)
+    return lookup(results, latest_successes(likely_for(downloads, results), with_format), URL_KEY)
 
 
 def _last_writes(results: DataFrame, name: Column, folder: Column | None = None) -> DataFrame:

@@ -1,8 +1,8 @@
 """Fetch jobs: request what is still open, and land the responses as captures and downloads.
 
-Responses are added to ``{output}/captures`` and ``{output}/downloads``. A pass asks only for what has not
-landed well there yet, so running a job again continues it. A lost task repeats its share of one wave
-of requests, but lands it once.
+Responses are added to ``{output}/captures`` and ``{output}/downloads``. A pass asks only for what has neither
+landed well there nor been given up, so running a job again continues it. A lost task repeats its share of one
+wave of requests, but lands it once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -83,13 +83,14 @@ def fetch_pages(
     paged = plan_next_pages(keywords, templates, landed, pages_ahead)
     plan = fixed.select(*columns).union(announced.select(*columns)).union(paged.select(*columns))
     as_capture = {"crawl_id": F.xxhash64("engine", "keyword"), "body": F.make_valid_utf8(F.col("body").cast("string"))}
-    return _land(with_state(plan, landed).where("state != 'good'").select(*columns), fetcher, table, as_capture)
+    is_open = (F.col("state") != "good") & (F.col("n_captures") < fetcher.give_up_after)
+    return _land(with_state(plan, landed).where(is_open).select(*columns), fetcher, table, as_capture)
 
 
 def fetch_images(files: DataFrame, output: str, fetcher: Fetcher = IMAGE_FETCHER) -> DataFrame:
     """Request the URLs of current manifest ``files`` that are not stored yet; return the new downloads."""
     table = landing_table(files.sparkSession, output, "downloads")
-    requests = pending(files, table.read()).select(*schemas.URL_KEY)
+    requests = pending(files, table.read()).where(F.col("n_tries") < fetcher.give_up_after).select(*schemas.URL_KEY)
     return _land(requests, fetcher, table, {"engine": F.lit(None).cast("string")})
 
 

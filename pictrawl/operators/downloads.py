@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pictrawl.functions.content import byte_count, image_format
 from pictrawl.functions.responses import is_successful, short_error
 from pictrawl.operators.feeds import first_rows, latest
+from pictrawl.operators.joins import prefilter
 from pictrawl.schemas import DOWNLOAD_ORDER, URL_KEY
 from pictrawl.sources.manifests import listed_urls
 
@@ -23,6 +24,11 @@ def engine_or_merged() -> Column:
     return F.coalesce("engine", F.lit("merged")).alias("engine")
 
 
+def likely_for(downloads: DataFrame, urls: DataFrame) -> DataFrame:
+    """The downloads of the keywords and URLs in ``urls``, and a few others. One job's are a small part of all."""
+    return prefilter(downloads, urls, F.xxhash64(*URL_KEY))
+
+
 def latest_successes(downloads: DataFrame, with_format: bool = False) -> DataFrame:
     """Per keyword and URL, the ``download_id``, ``n_bytes`` and optionally ``format`` of the latest success."""
     successes = downloads.where(is_successful()).select("*", n_bytes())

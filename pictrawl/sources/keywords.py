@@ -4,7 +4,7 @@
 ``sources.files.read_files``. Rows are numbered inside their own file, so no shuffle is needed.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from pictrawl.workspace import materialize
 
 KEYWORD_COLUMN = "keyword"
 
-Keywords = DataFrame | Iterable[str]
+Keywords = DataFrame | Sequence[str]
 
 
 def as_keyword_list(spark: SparkSession, keywords: Keywords) -> DataFrame:

@@ -75,7 +75,8 @@ def http_get(url: str, timeout_seconds: float) -> Response:
 class Fetcher:
     """How hosts are asked. A host gets at most ``lanes_per_host`` requests at a time from the whole cluster.
 
-    Jobs land the responses whenever the busiest lane has made about ``requests_per_wave`` requests.
+    A request gets up to ``tries`` in a pass. Jobs land the responses whenever the busiest lane has made about
+    ``requests_per_wave`` requests, and ``give_up_after`` that many tries at a URL have landed in earlier passes.
     """
 
     timeout_seconds: float = 10.0
@@ -84,6 +85,7 @@ class Fetcher:
     backoff_seconds: float = 1.0
     lanes_per_host: int = 1
     requests_per_wave: int = 1000
+    give_up_after: int = 5
     get: Callable[[str, float], Response] = http_get
 
     def fetch(self, requests: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Comparison of result rows, whatever their order."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,12 +25,14 @@ def assert_same_rows(actual: Iterable[Mapping], expected: Iterable[Mapping]) ->
     assert len(actual) == len(expected)
 
 
-def _sort_key(row: Iterable) -> list:
-    return [(value is not None, value) for value in row if not isinstance(value, float)]
+def _sort_key(row: Sequence) -> tuple[list, list]:
+    """Floats only break ties, since the two sides may differ in their last bits."""
+    exact = [(value is not None, 0 if isinstance(value, float) else value) for value in row]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _in_order(rows: Iterable[Mapping]) -> list[Mapping]:
-    return sorted(rows, key=lambda row: _sort_key(row[name] for name in sorted(row)))
+    return sorted(rows, key=lambda row: _sort_key([row[name] for name in sorted(row)]))
 
 
 def _same(got: object, wanted: object) -> bool:

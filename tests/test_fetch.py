@@ -61,10 +61,11 @@ def test_passes_follow_totals_and_stop_rules_until_nothing_is_open(spark, output
     assert len(set(values(fetch.landing_table(spark, output, "captures").read(), "capture_id"))) == 8
 
 
-def test_a_second_image_pass_asks_only_for_what_failed(spark, output):
+def test_a_second_image_pass_asks_only_for_what_failed_and_is_not_given_up(spark, output):
     files = current_files(table(spark, "manifest_files", [manifest(1, "grid", ["a", "b"])]))
     first = fetch.fetch_images(files, output, answering({"a": (200, "A")}))
     assert values(first, "url", "body", "error_message") == [("a", b"A", None), *[("b", None, "timed out")] * 2]
+    assert fetch.fetch_images(files, output, replace(answering({}), give_up_after=2)).isEmpty()
     second = fetch.fetch_images(files, output, answering({"a": (200, "A"), "b": (200, "B")}))
     assert values(second, "url", "body") == [("b", b"B")]
 

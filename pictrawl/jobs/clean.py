@@ -11,6 +11,7 @@ from pictrawl.functions.content import image_format
 from pictrawl.functions.pixels import JPEG_QUALITY, with_image
 from pictrawl.operators import images
 from pictrawl.operators.images import MAX_SIDE
+from pictrawl.operators.joins import broadcast_if_few
 from pictrawl.operators.similarity import DUPLICATE_THRESHOLD
 from pictrawl.sinks.assets import by_folder
 from pictrawl.sinks.tables import OutputTable, save_table
@@ -50,7 +51,7 @@ def clean_tree(
     kept = verdicts.where("verdict = 'ok'")
     if to_jpeg:
         kept = kept.withColumn("new_name", names.as_jpg_name(F.col("new_name")))
-    originals = kept.join(files.select("file_path", "body"), "file_path")
+    originals = files.select("file_path", "body").join(broadcast_if_few(kept), "file_path")
     new_format = "jpeg" if to_jpeg else image_format(F.col("body"))
     saved = with_image(originals, max_side, F.col("oversized") | F.lit(to_jpeg), new_format, quality)
     columns = ("file_path", "keyword", "new_name", "width", "height")

@@ -80,14 +80,14 @@ def _earliest_of_tiles(placed: DataFrame) -> DataFrame:
     return lookup(placed, last_paths, ["cell"], "left").where("last_path IS NULL OR file_path <= last_path")
 
 
-def _one_pass(points: DataFrame, scope: Sequence[str], grid: Grid) -> DataFrame:
+def _one_pass(points: DataFrame, scope: Sequence[str], grid: Grid, are_few: bool) -> DataFrame:
     """Every point with its ``state`` after this pass, and whether one of its tiles was ``crowded``."""
     placed = grid.nearby_cells(points, scope).withColumn("at_home", F.col("cell") == grid.home_cell(scope))
     member = F.struct("file_path", *(name for name in points.columns if name != "file_path"), "at_home")
+    taken = placed.withColumn("last_path", F.lit(None)) if are_few else _earliest_of_tiles(placed)
     walk = F.arrow_udf(_walk_tiles, "array<tinyint>")
     walked = (
-        _earliest_of_tiles(placed)
-        .groupBy(*scope, "threshold", "cell", F.col("last_path").isNotNull().alias("crowded"))
+        taken.groupBy(*scope, "threshold", "cell", F.col("last_path").isNotNull().alias("crowded"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .withColumn("state", walk("threshold", *(f"members.{name}" for name in ("at_home", *SIGNATURE))))
         .select("crowded", F.inline(F.arrays_zip("members", "state")))
@@ -113,8 +113,8 @@ def _remove_covered(points: DataFrame, kept: DataFrame, scope: Sequence[str]) ->
     return states.groupBy(*points.columns).agg(F.max("state").alias("state"))
 
 
-def _next_grid(grid: Grid, n_open: int, was_crowded: bool) -> Grid:
-    if n_open < POINTS_PER_TILE:
+def _next_grid(grid: Grid, are_few: bool, was_crowded: bool) -> Grid:
+    if are_few:
         side = _COARSEST_SIDE
     else:
         side = max(grid.side / 2, _FINEST_SIDE) if was_crowded else min(grid.side * 2, _COARSEST_SIDE)
@@ -123,9 +123,9 @@ def _next_grid(grid: Grid, n_open: int, was_crowded: bool) -> Grid:
 
 def kept_and_removed(points: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Divide points (``file_path``, the signature, ``threshold``) as the walk through each scope does."""
-    undecided, grid, decided = materialize(points), Grid(_FIRST_SIDE), []
+    undecided, grid, are_few, decided = materialize(points), Grid(_FIRST_SIDE), False, []
     while True:
-        states = materialize(_one_pass(undecided, scope, grid))
+        states = materialize(_one_pass(undecided, scope, grid, are_few))
         n_open, was_crowded = states.agg(F.count_if(F.col("state") == _OPEN), F.max("crowded")).first()
         decided.append(states.drop("crowded"))
         if n_open and was_crowded:
@@ -135,7 +135,8 @@ def kept_and_removed(points: DataFrame, scope: Sequence[str] = ()) -> tuple[Data
         if not n_open:
             everything = reduce(DataFrame.unionByName, decided)
             return _in_state(everything, _KEPT), _in_state(everything, _REMOVED)
-        undecided, grid = _in_state(states, _OPEN), _next_grid(grid, n_open, was_crowded)
+        undecided, are_few = _in_state(states, _OPEN), n_open < POINTS_PER_TILE
+        grid = _next_grid(grid, are_few, was_crowded)
 
 
 def kept_neighbours(points: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -40,10 +40,12 @@ class Grid(NamedTuple):
     def nearby_cells(self, points: DataFrame, scope: Sequence[str]) -> DataFrame:
         """Each point once for every ``cell`` that can hold a close point, its own included."""
         indexes = [f"_{name}_index" for name in SIGNATURE]
-        for axis, index in enumerate(indexes):
-            lowest, highest = self._index(axis, -_REACH), self._index(axis, _REACH)
-            points = points.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS {index}")
-        return points.withColumn("cell", F.xxhash64(*scope, "threshold", *indexes)).drop(*indexes)
+        spans = (
+            f"explode(sequence({self._index(axis, -_REACH)}, {self._index(axis, _REACH)})) AS {index}"
+            for axis, index in enumerate(indexes)
+        )
+        cell = F.xxhash64(*scope, "threshold", *indexes)
+        return points.selectExpr("*", *spans).withColumn("cell", cell).drop(*indexes)
 
 
 def with_threshold(points: DataFrame, *thresholds: float) -> DataFrame:

@@ -16,14 +16,14 @@ from pictrawl.schemas import MANIFEST_KEY
 from pictrawl.session import shuffle_partitions
 
 PHOTOS_PER_PAGE = 500
-MAX_TEMPLATES = 100_000
+MAX_BROADCAST_TEMPLATES = 100_000
 
 _NUMBER_PLACEHOLDER = r"\{(page|offset)\}"
 _PAGES_PER_ROW = 10_000
 
 
 class _Templates(NamedTuple):
-    """Templates that were counted and found few enough to broadcast."""
+    """Templates, marked for broadcast if they are few; their engines; and the most numbers that one takes."""
 
     rows: DataFrame
     engines: list[str]
@@ -31,12 +31,14 @@ class _Templates(NamedTuple):
 
 
 def _checked(templates: DataFrame) -> _Templates:
-    outline = templates.select("engine", F.regexp_count("url_template", F.lit(_NUMBER_PLACEHOLDER)).alias("n"))
-    rows = outline.take(MAX_TEMPLATES + 1)
-    if len(rows) > MAX_TEMPLATES:
-        raise ValueError(f"templates are configuration; more than {MAX_TEMPLATES} cannot be meant")
-    engines, most_numbers = sorted({row.engine for row in rows}), max((row.n for row in rows), default=0)
-    return _Templates(F.broadcast(templates), engines, most_numbers)
+    n_numbers = F.regexp_count("url_template", F.lit(_NUMBER_PLACEHOLDER))
+    per_engine = templates.groupBy("engine").agg(F.count("*").alias("n"), F.max(n_numbers).alias("numbers")).collect()
+    are_few = sum(row.n for row in per_engine) <= MAX_BROADCAST_TEMPLATES
+    return _Templates(
+        F.broadcast(templates) if are_few else templates,
+        sorted(row.engine for row in per_engine),
+        max((row.numbers for row in per_engine), default=0),
+    )
 
 
 def _searches(keywords: DataFrame, templates: _Templates) -> DataFrame:

@@ -51,9 +51,14 @@ class OrderedGroups:
             if len(oversized) <= MAX_LISTED_GROUPS:
                 is_large = group.isin([key_hash for key_hash, _ in oversized])
                 ordinary, large = rows.where(~is_large), rows.where(is_large)
-        ranges = large.repartitionByRange(shuffle_partitions(spark), *keys, *order)
+        return replace(cls.in_blocks(large, keys, order), ordinary=ordinary)
+
+    @classmethod
+    def in_blocks(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> OrderedGroups:
+        """Split all groups without counting them, for rows that are known to fall into a few large ones."""
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
         block = F.struct(F.spark_partition_id().alias("_range"), *keys)
-        return cls(keys, order, ordinary, ranges.withColumn(_BLOCK, block))
+        return cls(tuple(keys), tuple(order), None, ranges.withColumn(_BLOCK, block))
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""

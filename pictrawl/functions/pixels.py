@@ -22,10 +22,29 @@ JPEG_QUALITY = 95
 
 _FUNCTION = "describe_image"
 _SIGNATURE = ", ".join(f"{name}: double" for name in SIGNATURE)
-_IMAGE = f"width int, height int, new_width int, new_height int, signature struct<{_SIGNATURE}>, content binary"
+_IMAGE = (
+    "width int, height int, orientation int, new_width int, new_height int, "
+    f"signature struct<{_SIGNATURE}>, content binary"
+)
 _registering = Lock()
 
 
+def _java_array(spark: SparkSession, element_type, *elements):
+    array = spark.sparkContext._gateway.new_array(element_type, len(elements))
+    for place, element in enumerate(elements):
+        array[place] = element
+    return array
+
+
+def _as_function(spark: SparkSession, instance):
+    """The overload of ``udf`` is named, since Py4J finds two equally good and would pick one by chance."""
+    lang, sql = spark._jvm.java.lang, "org.apache.spark.sql"
+    parameters = (lang.Class.forName(f"{sql}.{name}") for name in ("api.java.UDF6", "types.DataType"))
+    udf = lang.Class.forName(f"{sql}.functions").getMethod("udf", _java_array(spark, lang.Class, *parameters))
+    result_type = spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(_IMAGE)
+    return udf.invoke(None, _java_array(spark, lang.Object, instance, result_type))
+
+
 @cache
 def _register(spark: SparkSession) -> None:
     compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
@@ -36,9 +55,7 @@ def _register(spark: SparkSession) -> None:
             archive.writestr(zipfile.ZipInfo(f"{name.replace('.', '/')}.class"), bytecode)
     spark._jsparkSession.addArtifact(jar.getvalue(), "pictrawl-images.jar")
 
-    sql = spark._jvm.org.apache.spark.sql
-    instance = compiler.getClassLoader().loadClass("pictrawl.DescribeImage").newInstance()
-    function = sql.functions.udf(instance, sql.types.DataType.fromDDL(_IMAGE))
+    function = _as_function(spark, compiler.getClassLoader().loadClass("pictrawl.DescribeImage").newInstance())
     # The mark keeps the optimizer from copying the call into filters, which would decode each file twice.
     spark._jsparkSession.udf().register(_FUNCTION, function.asNondeterministic())
 
@@ -49,12 +66,14 @@ def with_image(
     only: Column | bool = True,
     encode_as: Column | str | None = None,
     quality: int = JPEG_QUALITY,
+    upright: bool = False,
 ) -> DataFrame:
     """Add the struct ``image`` where ``body`` is a complete JPEG, PNG, BMP or TIFF file and ``only`` holds.
 
-    It has the stored ``width`` and ``height``; ``new_width``, ``new_height`` and the six-number colour
-    ``signature`` after shrinking to ``max_side``; and, with ``encode_as``, the shrunk image as ``content``:
-    a file of that format, or for ``rgb`` the bare pixels, row by row, three bytes each.
+    It has the stored ``width`` and ``height`` and a JPEG's EXIF ``orientation``; ``new_width``, ``new_height`` and
+    the six-number colour ``signature`` after shrinking to ``max_side`` and, if wanted, turning ``upright``; and, with
+    ``encode_as``, that image as ``content``: a file of that format, or for ``rgb`` the bare pixels, row by row, three
+    bytes each. An image of any size is read, a large one strip by strip.
     """
     if max_side is not None and max_side < 1:
         raise ValueError(f"the largest side must be at least 1, not {max_side}")
@@ -63,5 +82,5 @@ def with_image(
     with _registering:
         _register(files.sparkSession)
     stored_format = F.when(F.lit(only), image_format(F.col("body"), DECODABLE_FORMATS))
-    options = F.lit(max_side).cast("int"), F.lit(encode_as).cast("string"), F.lit(quality)
+    options = F.lit(max_side).cast("int"), F.lit(upright), F.lit(encode_as).cast("string"), F.lit(quality)
     return files.withColumn("image", F.call_udf(_FUNCTION, "body", stored_format, *options))

@@ -43,3 +43,55 @@ def bmp(pixels: np.ndarray) -> bytes:
     data = b"".join(row[:, ::-1].tobytes() + bytes(-3 * width % 4) for row in pixels[::-1])
     header = struct.pack("<IiiHHII16x", 40, width, height, 1, 24, 0, len(data))
     return b"BM" + struct.pack("<I4xI", 54 + len(data), 54) + header + data
+
+
+def _segment(marker: int, content: bytes) -> bytes:
+    return bytes([0xFF, marker]) + struct.pack(">H", len(content) + 2) + content
+
+
+def flat_jpeg(samples: list[int], progressive=False, subsampled=False, adobe_transform: int | None = None) -> bytes:
+    """A JPEG of 32 by 16 pixels whose components are these samples everywhere, written without any codec."""
+    components = range(1, len(samples) + 1)
+    n_blocks = [4 if subsampled and component == 1 else 1 for component in components]
+    bits = ""
+    for unit in range(2 if subsampled else 8):
+        for sample, blocks in zip(samples, n_blocks):
+            for block in range(blocks):
+                step = 0 if unit or block else sample - 128
+                size = abs(step).bit_length()
+                value = f"{step if step > 0 else step + (1 << size) - 1:0{size}b}" if size else ""
+                bits += f"{size:04b}{value}{'' if progressive else '0'}"
+    bits += "1" * (-len(bits) % 8)
+    layout = b"".join(bytes([number, 0x22 if blocks == 4 else 0x11, 0]) for number, blocks in enumerate(n_blocks, 1))
+    scan = bytes([len(samples)]) + b"".join(bytes([component, 0]) for component in components)
+    scan += bytes([0, 0 if progressive else 63, 0])
+    return b"".join(
+        [
+            b"\xff\xd8",
+            _segment(0xE0, b"JFIF\0\1\1\0\0\1\0\1\0\0")
+            if adobe_transform is None
+            else _segment(0xEE, b"Adobe\0\x64\0\0\0\0" + bytes([adobe_transform])),
+            _segment(0xDB, bytes([0] + [8] * 64)),
+            _segment(0xC2 if progressive else 0xC0, struct.pack(">BHHB", 8, 16, 32, len(samples)) + layout),
+            _segment(0xC4, bytes([0x00, 0, 0, 0, 12, *[0] * 12, *range(12)])),
+            _segment(0xC4, bytes([0x10, 1, *[0] * 15, 0])),
+            _segment(0xDA, scan),
+            int(bits, 2).to_bytes(len(bits) // 8).replace(b"\xff", b"\xff\0"),
+            b"\xff\xd9",
+        ]
+    )
+
+
+def with_orientation(jpeg: bytes, orientation: int, byte_order: str = ">", directory_at: int = 8) -> bytes:
+    """The JPEG with an EXIF segment in which another tag comes before the orientation."""
+    entries = struct.pack(f"{byte_order}HHHIIHHIHHI", 2, 0x0100, 4, 1, 7, 0x0112, 3, 1, orientation, 0, 0)
+    header = (b"MM" if byte_order == ">" else b"II") + struct.pack(f"{byte_order}HI", 42, directory_at)
+    return jpeg[:2] + _segment(0xE1, b"Exif\0\0" + header + entries) + jpeg[2:]
+
+
+def turned(pixels: np.ndarray, orientation: int | None) -> np.ndarray:
+    """The pixels upright by an EXIF orientation."""
+    swapped = pixels.swapaxes(0, 1)
+    turns = [np.fliplr(pixels), np.rot90(pixels, 2), np.flipud(pixels), swapped]
+    turns += [np.rot90(pixels, -1), np.rot90(swapped, 2), np.rot90(pixels)]
+    return dict(enumerate(turns, 2)).get(orientation, pixels)

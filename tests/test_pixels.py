@@ -9,7 +9,7 @@ import pytest
 from pictrawl.functions.pixels import with_image
 from tests.brute_force.images import shrunk, signature
 from tests.brute_force.tables import format_of
-from tests.support.pictures import bmp, flat, noise, png, png_file
+from tests.support.pictures import bmp, flat, flat_jpeg, noise, png, png_file, turned, with_orientation
 
 
 def describe(spark, bodies, **options) -> list:
@@ -40,6 +40,38 @@ def test_every_kind_of_file_gives_its_stored_colours(spark):
         assert pixels.ravel().tolist() == expected.ravel().tolist()
 
 
+def test_progressive_subsampled_and_four_ink_jpegs_give_their_colours(spark):
+    cases = [
+        (flat_jpeg([100, 90, 200]), [201, 62, 33]),
+        (flat_jpeg([100, 90, 200], progressive=True), [201, 62, 33]),
+        (flat_jpeg([100, 90, 200], subsampled=True), [201, 62, 33]),
+        (flat_jpeg([255, 100, 0, 204], adobe_transform=0), [204, 80, 0]),
+        (flat_jpeg([100, 90, 200, 255], adobe_transform=2), [54, 193, 222]),
+    ]
+    for (_, colour), pixels in zip(cases, decode(spark, [body for body, _ in cases])):
+        assert np.array_equal(pixels, flat(colour, 32, 16))
+
+
+def test_an_image_of_two_hundred_megapixels_is_read_to_its_last_row(spark):
+    body = png_file([bytes(16_320)] * 9180 + [b"\xc8" * 16_320] * 3060, 16_320, 8, 0)
+    (image,) = describe(spark, [body], max_side=1920)
+    assert (image.width, image.height, image.new_width, image.new_height) == (16_320, 12_240, 1920, 1440)
+    assert image.signature.mean_r == 50
+
+
+def test_photos_are_turned_by_their_own_tag_only_if_that_is_asked(spark):
+    plain = describe(spark, [png(noise(1))], encode_as="jpeg")[0].content
+    # The last tag is broken on purpose: it points beyond its segment.
+    cases = [(with_orientation(plain, value, order), value) for value in range(10) for order in "<>"]
+    cases += [(plain, None), (with_orientation(plain, 6, directory_at=9999), None)]
+    bodies = [body for body, _ in cases]
+    stored, *others = decode(spark, bodies)
+    assert all(np.array_equal(stored, other) for other in others)
+    for (_, value), image in zip(cases, describe(spark, bodies, encode_as="rgb", upright=True)):
+        expected = turned(stored, value)
+        assert (image.orientation, image.new_height, image.content) == (value, len(expected), expected.tobytes())
+
+
 def test_a_colour_profile_is_not_applied(spark):
     plain = describe(spark, [png(noise(1))], encode_as="jpeg")[0].content
     colours = spark._jvm.java.awt.color

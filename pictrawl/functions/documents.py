@@ -19,17 +19,24 @@ _STRICT = {
 }
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether the text ends where its first value ends. It cannot forge the key after it, which is its own hash."""
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"text":'), text, F.lit(',"'), seal, F.lit('":0}'))
+    return F.json_object_keys(wrapped) == F.array(F.lit("text"), seal)
+
+
 def json_object(text: Column, schema: str) -> Column:
-    """The text as a struct of ``schema``, or null unless it is exactly one object that fits."""
+    """The text as the ``struct<...>`` of ``schema``, or null unless it is exactly one object that fits."""
+
+    def if_fitting(document: Column) -> Column:
+        return F.when(document["malformed"].isNull(), document.dropFields("malformed"))
 
-    def sole_document(envelope: Column) -> Column:
-        whole = envelope["closed"] & envelope["malformed"].isNull() & (F.size(envelope["documents"]) == 1)
-        return F.when(whole, F.get(envelope["documents"], 0))
+    def if_whole(raw: Column) -> Column:
+        document = F.from_json(raw, f"{schema.removesuffix('>')}, malformed: string>", _STRICT)
+        return F.when(_is_one_value(raw), evaluate_once(document, if_fitting))
 
-    # The parser reaches the envelope's last field only if the text ends where its value ends.
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    envelope_schema = f"documents array<{schema}>, closed boolean, malformed string"
-    return evaluate_once(F.from_json(wrapped, envelope_schema, _STRICT), sole_document)
+    return evaluate_once(text, if_whole)
 
 
 def json_array(text: Column, path: Sequence[str], element_type: str = "variant") -> Column:
@@ -45,10 +52,11 @@ def json_array(text: Column, path: Sequence[str], element_type: str = "variant")
 
 def json_records(text: Column, path: Sequence[str], record_type: str) -> Column:
     """Like ``json_array`` for an array of objects. An entry that is no object becomes null."""
-    mixed_entries = json_array(text, path)
     return F.coalesce(
         json_array(text, path, record_type),
-        F.transform(mixed_entries, lambda entry: entry.try_cast(record_type)),
+        F.transform(json_array(text, path), lambda entry: entry.try_cast(record_type)),
+        # A variant cannot hold an object with a repeated key, but the entry's own text can.
+        F.transform(json_array(text, path, "string"), lambda entry: F.from_json(entry, record_type)),
     )
 
 

@@ -6,6 +6,9 @@ worked out only as far as a rule asks for them.
 """
 
 import re
+from bisect import bisect
+from collections import defaultdict
+from collections.abc import Iterator
 from html import unescape
 from html.entities import html5
 from typing import NamedTuple
@@ -22,6 +25,9 @@ _BLOCKS = _HEADINGS | frozenset(
     "address article aside blockquote details dialog div dl fieldset figcaption figure footer form header "
     "hr main menu nav ol p pre section table ul".split()
 )
+_CONTAINERS = _BLOCKS | _ROW_GROUPS | frozenset("body button dd dt html li noscript td template th tr".split())
+_FORMATTING = frozenset("a b code em font i s small strong u".split())
+_FOREIGN = ("math", "svg")
 # Tag -> (open elements that it ends, elements that it does not look beyond).
 _IMPLIED_ENDS = {
     **dict.fromkeys(_BLOCKS, ({"p"}, {"button", "table"})),
@@ -38,13 +44,14 @@ _IMPLIED_ENDS = {
     "option": ({"option"}, {"select"}),
 }
 
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
 _TOKEN = re.compile(
-    rf"""<(?: ((?i:({"|".join(_RAW_TEXT)}|textarea|title))(?=[\s/>]) | /?[A-Za-z][^\s/>]*+)   # name
-              ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>                                 # attributes
+    rf"""<(?: ((?i:({"|".join(_RAW_TEXT)}|textarea|title))(?=[\s/>]) | /?[A-Za-z][^\s/>]*+) ({_ATTRIBUTES})>   # tag
             | !--(?:-?>|.*?(?:--!?>|\Z)) | /?[A-Za-z].* | [!?/][^>]*>? )   # comment, cut tag or declaration
          ((?:[^<]++|<(?(2)(?!/(?i:\2)[\s/>])|(?![A-Za-z!?/])))*+)          # text up to the next markup""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
+_SELF_CLOSED = re.compile(rf"<([A-Za-z][^\s/>]*+)({_ATTRIBUTES})(?<=/)>((?:[^<]++|<(?![A-Za-z!?/]))*+)", re.ASCII)
 _ATTRIBUTE_ENTITY = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9A-Fa-f]+;?|([A-Za-z0-9]++(?:;|(?!=))))")
 _CONDITION = re.compile(r'([.#])([\w-]+)|\[([\w-]+)(?:([*^$]?=)"([^"]*)")?\]')
 _STEP = re.compile(rf"(\A|\s*>\s*|\s+)(?=[\w.#\[])([\w-]*)((?:{_CONDITION.pattern})*)")
@@ -102,13 +109,31 @@ def _resolve_attribute(value: str) -> str:
     return _ATTRIBUTE_ENTITY.sub(lambda m: html5.get(m[1], m[0]) if m[1] else _resolve_text(m[0]), value)
 
 
+def _with_foreign_content(html: str) -> Iterator[tuple[str, ...]]:
+    """The tokens of a page with drawings or formulas, inside which a tag can close itself as in XML."""
+    position = depth = 0
+    while token := (depth and _SELF_CLOSED.match(html, position)) or _TOKEN.search(html, position):
+        position, tag = token.end(), (token[1] or "").lower()
+        if token.re is _SELF_CLOSED:
+            yield from ((tag, "", token[2], ""), (f"/{tag}", "", "", token[3]))
+        elif tag in _FOREIGN and token[3].endswith("/"):
+            yield from ((tag, "", token[3], ""), (f"/{tag}", "", "", token[4]))
+        else:
+            yield token.groups("")
+            step = (tag in _FOREIGN) - (tag[:1] == "/" and tag[1:] in _FOREIGN)
+            depth = 0 if tag in _CONTAINERS else max(depth + step, 0)
+
+
 class Document:
     """One page. No page is refused, however malformed."""
 
     def __init__(self, html: str):
         self.tokens = _TOKEN.findall(html)
         self.tags = [token[0].lower() for token in self.tokens]
-        self._unread, self._open_elements, self._open_tags = enumerate(self.tags), [-1], [""]
+        if "svg" in self.tags or "math" in self.tags:
+            self.tokens = list(_with_foreign_content(html))
+            self.tags = [token[0].lower() for token in self.tokens]
+        self._unread, self._open, self._open_by_tag = enumerate(self.tags), [-1], defaultdict(list)
         self._parents, self._ends = {}, {}
 
     def values(self, rule: Rule) -> list[str | None]:
@@ -128,12 +153,14 @@ class Document:
         return [self._value(element, rule) for element in matches]
 
     def _below(self, uppers: list[int], elements: list[int], directly: bool) -> list[int]:
-        inside = set()
+        inside, reach = set(), 0
         for upper in uppers:
-            if upper not in inside:
-                inside.update(range(upper, self._end(upper)))
-        parents = set(uppers) if directly else inside
-        return [element for element in elements if self._parents.get(element) in parents]
+            inside.update(range(max(upper + 1, reach), end := self._end(upper)))
+            reach = max(reach, end)
+        if directly:
+            parents = set(uppers)
+            return [element for element in elements if self._parents.get(element) in parents]
+        return [element for element in elements if element in inside]
 
     def _value(self, element: int, rule: Rule) -> str | None:
         if rule.inner:
@@ -159,37 +186,37 @@ class Document:
 
     def _end(self, element: int) -> int:
         """The tag at which the element ends. Nesting is followed only up to there."""
-        parents, ends, open_tags, open_elements = self._parents, self._ends, self._open_tags, self._open_elements
+        parents, ends, stack, open_by_tag = self._parents, self._ends, self._open, self._open_by_tag
         for index, tag in () if element in ends else self._unread:
             is_end = tag[:1] == "/"
-            if is_end and tag[1:] == open_tags[-1]:
-                ends[open_elements.pop()] = index
-                open_tags.pop()
-            elif is_end or tag in _IMPLIED_ENDS:
-                depth = _depth_after(tag, open_tags)
-                ends.update(dict.fromkeys(open_elements[depth:], index))
-                del open_elements[depth:], open_tags[depth:]
-            parents[index] = open_elements[-1]
+            if is_end or tag in _IMPLIED_ENDS:
+                closes_last = is_end and stack[-1] >= 0 and tag[1:] == self.tags[stack[-1]]
+                outermost = stack[-1] if closes_last else self._outermost_ended(tag, index)
+                while stack[-1] >= outermost or stack[-1] in ends:
+                    if (closed := stack.pop()) not in ends:
+                        ends[open_by_tag[self.tags[closed]].pop()] = index
+            parents[index] = stack[-1]
             if tag in _VOID:
                 ends[index] = index
             elif tag and not is_end:
-                open_elements.append(index)
-                open_tags.append(tag)
+                stack.append(index)
+                open_by_tag[tag].append(index)
             if element in ends:
                 break
         return ends.get(element, len(self.tags))
 
-
-def _depth_after(tag: str, open_tags: list[str]) -> int:
-    """How many of the open elements stay open when ``tag`` comes."""
-    ended, barriers = _IMPLIED_ENDS.get(tag) or ({tag[1:]}, {"table"})
-    remaining = len(open_tags)
-    if not ended.isdisjoint(open_tags):
-        for depth in reversed(range(remaining)):
-            if open_tags[depth] in ended:
-                remaining = depth
-                if tag[0] == "/":
-                    break
-            elif open_tags[depth] in barriers:
-                break
-    return remaining
+    def _outermost_ended(self, tag: str, index: int) -> int:
+        """The open element that the tag at ``index`` ends together with all inside it; ``index`` if there is none."""
+        name, open_by_tag = tag[1:], self._open_by_tag
+        ended, barriers = _IMPLIED_ENDS.get(tag) or ({name}, {"table"} if name in _CONTAINERS else _CONTAINERS)
+        candidates = list(filter(None, map(open_by_tag.get, ended)))
+        if not candidates:
+            return index
+        barrier = max((elements[-1] for elements in map(open_by_tag.get, barriers - ended) if elements), default=-1)
+        reachable = [elements for elements in candidates if elements[-1] > barrier]
+        if tag[0] != "/":
+            return min((elements[bisect(elements, barrier)] for elements in reachable), default=index)
+        if not reachable and name in _FORMATTING:
+            # A link or an emphasis ends here all the same, but the blocks that were opened inside it go on.
+            self._ends[open_by_tag[name].pop()] = index
+        return max((elements[-1] for elements in reachable), default=index)

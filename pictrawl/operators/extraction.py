@@ -24,8 +24,6 @@ TITLE = {"titles": Rule("title")}
 HEADING = {"headings": Rule("h1")}
 NEXT = {"next_buttons": Rule(NEXT_BUTTON, "class")}
 
-MAX_RULES = 10_000
-
 Rules = Mapping[str, Rule]
 
 
@@ -192,10 +190,10 @@ def label_captures(captures: DataFrame) -> DataFrame:
 
 def rules_from_table(rules: DataFrame) -> dict[str, Rule]:
     """Rules from a table of ``rule_name``, ``selector`` and ``value``, which every task gets a copy of."""
-    rows = rules.select("rule_name", "selector", "value").take(MAX_RULES + 1)
+    rows = rules.select("rule_name", "selector", "value").collect()
     named = {name: Rule(selector, value) for name, selector, value in rows}
-    if len(rows) > MAX_RULES or len(named) < len(rows):
-        raise ValueError(f"a rule table needs distinct names and at most {MAX_RULES} rows")
+    if len(named) < len(rows):
+        raise ValueError("the rules of a table need distinct names")
     return named
 
 

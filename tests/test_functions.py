@@ -102,12 +102,22 @@ def test_json_counts_only_if_all_of_it_is_one_valid_object(spark):
 
     invalid = ['{"a": ["x"]', '{"a": ["x"]} 1', '{"a": ["x"]},{"a": []}', "{'a': ['x']}", '{"a": ["x",]}', ""]
     invalid += ['{"a": ["x"], "b": NaN}', '{"a": ["x"], "b": "\\q"}', '[{"a": ["x"]}]', '{"a": "x"}', '{"A": []}']
+    invalid += ['{"a": ["x"]}],"x":[1', '{"a": ["x"]},"x":1', '{"a": ["x"]}}', "null", "7"]
     assert apply(spark, strings, invalid) == [None] * len(invalid)
     valid = {' {"\\u0061": ["\\/", 1, null, ["x"], ""]}\n': ["/", None, None, None, ""], '{"a": []}': []}
     valid[json.dumps({"a": ["x" * 2_000_000]})] = ["x" * 2_000_000]
     assert apply(spark, strings, valid) == list(valid.values())
 
 
+def test_json_records_may_repeat_keys_and_stand_beside_other_values(spark):
+    def urls(document):
+        entries = documents.json_records(document, ["items"], "struct<picUrl: variant>")
+        return F.transform(entries, lambda entry: documents.string_value(entry["picUrl"]))
+
+    body = '{"items":[{"picUrl":"c"},7,{"picUrl":"d","k":1,"k":2},{"picUrl":5}]}'
+    assert apply(spark, urls, [body]) == [["c", None, "d", None]]
+
+
 def test_csv_round_trips_any_values(spark):
     cells, random, tables, texts = random_texts('a ,"\n\r\\猫'), Random(1), [], []
     for ending in ["\n", "\r\n"] * 100:

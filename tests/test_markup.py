@@ -1,5 +1,7 @@
 """Selecting elements from malformed HTML."""
 
+import time
+
 import pytest
 
 from pictrawl.functions.markup import FIRST_TEXT, Document, Rule
@@ -30,6 +32,14 @@ from pictrawl.functions.markup import FIRST_TEXT, Document, Rule
         ("<p><i></i><b>1</b>2</p><p></p>", Rule("p", FIRST_TEXT), ["1", None]),
         ("<p><b><img></b><img src=1></p><p><img src=2><p></p><img src=3>", Rule("p", "src", "img"), [None, "2", None]),
         ("<div>" * 5000 + "<img src=1>", Rule("div div img", "src"), ["1"]),
+        ("<svg><title/></svg><ul><li><img src=a.jpg>", Rule("ul > li img", "src"), ["a.jpg"]),
+        ("<SVG><style/><path d='M0/>'/></SVG><ul><li><img src=a.jpg>", Rule("ul > li img", "src"), ["a.jpg"]),
+        ("<svg><g id=1 /><g id=2></g></svg><a><svg/><g id=3></a>", Rule("svg > g", "id"), ["1", "2"]),
+        ("<svg></svg><script/><a id=1></script><div/><a id=2>", Rule("div > a", "id"), ["2"]),
+        ("<span><ul><li></span><img src=a.jpg></ul>", Rule("ul > li img", "src"), ["a.jpg"]),
+        ("<a><ul><li><img src=1></a><img src=2></ul><img src=3>", Rule("ul > li img", "src"), ["1", "2"]),
+        ("<a><ul><li><img src=1></a><img src=2></ul><img src=3>", Rule("a img", "src"), ["1"]),
+        ("<div><b><p></b></p><img src=1></div><img src=2>", Rule("div > img", "src"), ["1"]),
         ("", Rule("a"), []),
     ],
     ids=lambda value: value[:40] if isinstance(value, str) else "",
@@ -38,6 +48,16 @@ def test_values(html, rule, expected):
     assert Document(html).values(rule) == expected
 
 
+@pytest.mark.parametrize("unit", ["<div>", "<span><div></b>", "<b><div></b>", "<ul><li>"])
+def test_time_is_linear_in_unclosed_tags(unit):
+    def seconds(n_units: int) -> float:
+        started = time.process_time()
+        assert Document(f"<main>{unit * n_units}<img src=1>").values(Rule("main img", "src")) == ["1"]
+        return time.process_time() - started
+
+    assert seconds(40_000) < 30 * seconds(4000) + 0.2
+
+
 @pytest.mark.parametrize("selector", ["", "> a", "a >", "a, b", "a + b", "a:first-child", "a[href=x]"])
 def test_unsupported_selectors_are_refused(selector):
     with pytest.raises(ValueError, match="unsupported selector"):

@@ -1,6 +1,7 @@
 """Joins that hold up when one key has a third of all rows, or when the rows are too heavy to shuffle."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +9,12 @@ from pyspark.sql import functions as F
 from pictrawl.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
-# 32 MiB of bits: of the rows that 30 million wanted keys do not name, nine in ten are still turned away.
-FILTER_WORDS = 2**22
+MAX_FILTER_BYTES_SETTING = "spark.pictrawl.maxFilterBytes"
+DEFAULT_MAX_FILTER_BYTES = 256 * 1024 * 1024
+
+_FILTER_BYTES_PER_KEY = 4
+_MIN_FILTER_BYTES = 1 << 16
+_PAGE_WORDS = 16
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,14 +34,42 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
-    """The rows whose integer ``key`` occurs in ``wanted``, and a few others, without shuffling ``rows``.
+def _key_filter(wanted: DataFrame, key: Column, n_keys: int | None) -> tuple[DataFrame, Column]:
+    """A Bloom filter of the wanted keys as a broadcast table, and the join condition that consults it.
+
+    It has four bytes per key, which lets under one unwanted row in a thousand pass, up to the size that
+    ``MAX_FILTER_BYTES_SETTING`` allows. At the default, a billion keys still turn three in five away. The words are
+    held in pages, so the broadcast is less than twice that size.
+    """
+    n_keys = wanted.count() if n_keys is None else n_keys
+    limit = int(wanted.sparkSession.conf.get(MAX_FILTER_BYTES_SETTING, str(DEFAULT_MAX_FILTER_BYTES)))
+    n_bytes = min(max(n_keys * _FILTER_BYTES_PER_KEY, _MIN_FILTER_BYTES), limit)
+    digest, n_probes = F.xxhash64(key), min(max(4 * n_bytes // (n_keys + 1), 1), 4)
+    page = F.shiftrightunsigned(digest, 28) % (n_bytes // (8 * _PAGE_WORDS) + 1)
+    word = F.shiftright(digest, 24).bitwiseAND(_PAGE_WORDS - 1).cast("int")
+    places = (F.shiftright(digest, 6 * probe).bitwiseAND(63).cast("int") for probe in range(n_probes))
+    masks = (F.call_function("shiftleft", F.expr("1L"), place) for place in places)
+    bits = reduce(lambda one, other: one.bitwiseOR(other), masks)
+
+    words = ", ".join(f"bit_or(if(word = {number}, bits, 0))" for number in range(_PAGE_WORDS))
+    marks = wanted.where(key.isNotNull()).select(page.alias("_page"), word.alias("word"), bits.alias("bits"))
+    pages = marks.groupBy("_page").agg(F.expr(f"array({words})").alias("_words"))
+    return F.broadcast(pages), (page == F.col("_page")) & (F.get("_words", word).bitwiseAND(bits) == bits)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: Column, n_keys: int | None = None) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, and a few others, without shuffling ``rows``.
+
+    Use it to thin out pages or images ahead of an exact join. ``wanted`` is counted unless ``n_keys`` is given.
+    """
+    return rows.join(*_key_filter(wanted, key, n_keys), "left_semi")
+
+
+def sparse_lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` in which few rows find a partner. Those that surely do not go past the shuffle.
 
-    Use it to thin out pages or images ahead of an exact join. Each wanted key sets one bit in a table of at
-    most ``FILTER_WORDS`` words, so what is broadcast stays bounded however many keys there are.
+    Both sides are read more than once.
     """
-    word = F.pmod(F.xxhash64(F.shiftright(key, 6)), F.lit(FILTER_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key, F.lit(64)).cast("int"))
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    key_filter = _key_filter(summary, F.xxhash64(*keys), None)
+    matched = lookup(rows.join(*key_filter, "left_semi"), summary, keys, "left")
+    return matched.unionByName(rows.join(*key_filter, "left_anti"), allowMissingColumns=True)

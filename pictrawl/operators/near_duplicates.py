@@ -121,12 +121,18 @@ def _next_grid(grid: Grid, are_few: bool, was_crowded: bool) -> Grid:
     return Grid(side, (grid.shift + _SHIFT_STEP) % 1)
 
 
-def kept_and_removed(points: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
-    """Divide points (``file_path``, the signature, ``threshold``) as the walk through each scope does."""
+def kept_and_removed(points: DataFrame, scope: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, bool]:
+    """Divide points (``file_path``, the signature, ``threshold``) as the walk through each scope does.
+
+    The third result tells whether the kept points are the fewer.
+    """
     undecided, grid, are_few, decided = materialize(points), Grid(_FIRST_SIDE), False, []
+    n_points = n_kept = 0
     while True:
         states = materialize(_one_pass(undecided, scope, grid, are_few))
-        n_open, was_crowded = states.agg(F.count_if(F.col("state") == _OPEN), F.max("crowded")).first()
+        counts = (F.count_if(F.col("state") == state) for state in (_OPEN, _KEPT))
+        n_walked, n_open, n_newly_kept, was_crowded = states.agg(F.count("*"), *counts, F.max("crowded")).first()
+        n_points, n_kept = max(n_points, n_walked), n_kept + n_newly_kept
         decided.append(states.drop("crowded"))
         if n_open and was_crowded:
             states = materialize(_remove_covered(_in_state(states, _OPEN), _in_state(states, _KEPT), scope))
@@ -134,15 +140,16 @@ def kept_and_removed(points: DataFrame, scope: Sequence[str] = ()) -> tuple[Data
             decided.append(states)
         if not n_open:
             everything = reduce(DataFrame.unionByName, decided)
-            return _in_state(everything, _KEPT), _in_state(everything, _REMOVED)
+            return _in_state(everything, _KEPT), _in_state(everything, _REMOVED), 2 * n_kept < n_points
         undecided, are_few = _in_state(states, _OPEN), n_open < POINTS_PER_TILE
         grid = _next_grid(grid, are_few, was_crowded)
 
 
 def kept_neighbours(points: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each point once for every kept point close to it, named in ``kept_path``. A kept point has only itself."""
-    kept, removed = kept_and_removed(points, scope)
-    pairs = close_to_sparse(removed, kept, scope).select(*points.columns, F.col("other_file_path").alias("kept_path"))
+    kept, removed, kept_are_fewer = kept_and_removed(points, scope)
+    close = close_to_sparse(removed, kept, scope, kept_are_fewer)
+    pairs = close.select(*points.columns, F.col("other_file_path").alias("kept_path"))
     return pairs.unionByName(kept.withColumn("kept_path", F.col("file_path")))
 
 

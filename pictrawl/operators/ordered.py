@@ -8,7 +8,7 @@ contribute is added from a summary of one row per block. The results are exactly
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -27,7 +27,7 @@ _BLOCK, _CARRY = "_block", "_carry"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and totally ordered by ``order``. Each method adds one column."""
+    """Rows grouped by ``keys`` and totally ordered by ``order``. Each method adds columns."""
 
     keys: tuple[str, ...]
     order: tuple[str | Column, ...]
@@ -78,14 +78,29 @@ class OrderedGroups:
 
     def size(self, name: str) -> OrderedGroups:
         """The number of rows in the row's group."""
-        frame = (Window.unboundedPreceding, Window.unboundedFollowing)
-        return self._add(
-            name,
-            within=lambda window: F.count("*").over(window.rowsBetween(*frame)),
-            summarize=lambda blocks: blocks.groupBy(_BLOCK).agg(F.count("*").alias(_CARRY)),
-            across=lambda window: F.sum(_CARRY).over(window.rowsBetween(*frame)),
-            combine=lambda own, carry, window: carry,
+        return self.sums({}, {name: F.lit(1)})
+
+    def sums(self, so_far: Mapping[str, Column], in_all: Mapping[str, Column]) -> OrderedGroups:
+        """Several sums of non-null values in one pass: up to and including the row, and over its whole group."""
+        values, start, end = {**so_far, **in_all}, Window.unboundedPreceding, Window.unboundedFollowing
+
+        def each(column: Callable[[str], Column]) -> Column:
+            return F.struct(*(column(name).alias(name) for name in values))
+
+        def over(window: WindowSpec, value: Callable[[str], Column], last: int) -> Column:
+            frames = {name: window.rowsBetween(start, last if name in so_far else end) for name in values}
+            return each(lambda name: F.sum(value(name)).over(frames[name]))
+
+        added = self._add(
+            "_sums",
+            within=lambda window: over(window, values.get, 0),
+            summarize=lambda blocks: blocks.groupBy(_BLOCK).agg(each(lambda name: F.sum(values[name])).alias(_CARRY)),
+            across=lambda window: over(window, F.col(_CARRY).getField, -1),
+            combine=lambda own, carry, window: each(
+                lambda name: own[name] + F.zeroifnull(carry[name]) if name in so_far else carry[name]
+            ),
         )
+        return added.project(lambda rows: rows.select("*", "_sums.*").drop("_sums"))
 
     def running_sum(self, name: str, value: Column) -> OrderedGroups:
         """The sum of a non-null ``value`` up to and including the row."""

@@ -67,13 +67,20 @@ def _keep_close(candidates: DataFrame, scope: Sequence[str]) -> DataFrame:
     return candidates.withColumn("distance", distance).where(f"IF(distance < threshold, {same_scope}, false)")
 
 
-def close_to_sparse(points: DataFrame, sparse: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def close_to_sparse(
+    points: DataFrame, sparse: DataFrame, scope: Sequence[str] = (), sparse_are_fewer: bool = False
+) -> DataFrame:
     """Each of ``points`` with every close row of ``sparse``, as columns ``other_*``, and the ``distance``.
 
     No two rows of ``sparse`` may be close to each other. Only so many of them fit in a cell then, and the
-    work stays linear in ``points`` however these crowd.
+    work stays linear in ``points`` however these crowd. The side with fewer rows is copied to its nearby cells.
     """
-    return _keep_close(Grid().nearby_cells(points, scope).join(_residents(sparse, scope), "cell"), scope).drop("cell")
+    if sparse_are_fewer:
+        guests = Grid().nearby_cells(sparse, scope).toDF(*(f"other_{name}" for name in sparse.columns), "cell")
+        candidates = points.withColumn("cell", Grid().home_cell(scope)).join(guests, "cell")
+    else:
+        candidates = Grid().nearby_cells(points, scope).join(_residents(sparse, scope), "cell")
+    return _keep_close(candidates, scope).drop("cell")
 
 
 def close_pairs(points: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictrawl.functions.responses import is_blocked, is_good
-from pictrawl.operators.joins import lookup
+from pictrawl.operators.joins import sparse_lookup
 from pictrawl.schemas import CAPTURE_ORDER
+from pictrawl.workspace import materialize
 
 
 def with_state(requests: DataFrame, captures: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def with_state(requests: DataFrame, captures: DataFrame) -> DataFrame:
     or ``failed``, and without one it is ``missing``.
     """
     best = F.max(F.struct("good", *CAPTURE_ORDER, "blocked"))
-    landed = (
+    landed = materialize(
         captures.select("url", *CAPTURE_ORDER, is_good().alias("good"), is_blocked().alias("blocked"))
         .distinct()
         .groupBy("url")
@@ -27,6 +28,6 @@ def with_state(requests: DataFrame, captures: DataFrame) -> DataFrame:
         .when(F.col("best.blocked"), "blocked")
         .otherwise("failed")
     )
-    return lookup(requests, landed, ["url"], "left").select(
+    return sparse_lookup(requests, landed, ["url"]).select(
         *requests.columns, state.alias("state"), F.zeroifnull("n_landed").alias("n_captures"), "best.capture_id"
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from pictrawl.operators import joins
-from pictrawl.operators.joins import lookup, prefilter
+from pictrawl.operators.joins import lookup, prefilter, sparse_lookup
 from tests.support.compare import values
 from tests.support.plans import executed_plan
 
@@ -16,10 +16,18 @@ def test_prefilter_keeps_exactly_the_wanted_keys_while_it_has_room(spark):
     assert values(prefilter(rows, wanted, F.col("id"))) == EXTREME_KEYS
 
 
-def test_a_crowded_prefilter_lets_more_through_but_loses_nothing(spark, monkeypatch):
-    monkeypatch.setattr(joins, "FILTER_WORDS", 4)
-    passed = set(values(prefilter(spark.range(5000), spark.range(0, 5000, 37), F.col("id"))))
+def test_a_crowded_prefilter_lets_more_through_but_loses_nothing(spark):
+    session = spark.newSession()
+    session.conf.set(joins.MAX_FILTER_BYTES_SETTING, "100")
+    passed = set(values(prefilter(session.range(5000), session.range(0, 5000, 37), F.col("id"))))
     assert set(range(0, 5000, 37)) < passed < set(range(5000))
+    summary = session.range(0, 5000, 37).withColumn("found", F.lit(True))
+    found = values(sparse_lookup(session.range(5000), summary, ["id"]))
+    assert found == [(number, number % 37 == 0 or None) for number in range(5000)]
+
+
+def test_a_prefilter_grows_with_its_keys(spark):
+    assert 200_000 <= prefilter(spark.range(600_000), spark.range(200_000), F.col("id")).count() < 201_000
 
 
 def test_lookup_lets_a_hot_key_be_split_between_two_aggregations_by_it(spark):

@@ -1,16 +1,18 @@
 """Folder trees, read into the same shapes as the standard tables.
 
 Spark's ``binaryFile`` source gathers the whole listing in one place, and passes over empty files and names
-like ``_DSC0001.JPG`` without a word. Here the executors list the folders, and every file counts.
+like ``_DSC0001.JPG`` without a word. Here the executors list the folders level by level, and every file counts.
 """
 
+import os
 import posixpath
 from collections.abc import Iterator
 from fnmatch import fnmatchcase
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,21 +20,37 @@ from pictrawl.functions.names import file_name
 from pictrawl.functions.text import before_first
 from pictrawl.session import shuffle_partitions
 from pictrawl.storage import task_file_system
+from pictrawl.workspace import materialize
 
 _LISTING = "path string, modified_at timestamp_ntz"
+_ENTRIES_PER_BATCH = 4096
 _FILES_PER_BATCH = 16
 
 _Batches = Iterator[pa.RecordBatch]
 
 
-def _list(file_system: FileSystem, name_pattern: str, recursive: bool, batches: _Batches) -> _Batches:
-    """Put its entries in the place of each folder. Subfolders are kept for the next step unless ``recursive``."""
-    for batch in batches:
-        for entry in file_system.get_file_info(batch["path"].to_pylist()):
-            inside = [entry] if entry.is_file else file_system.get_file_info(FileSelector(entry.path, True, recursive))
-            found = [e for e in inside if (fnmatchcase(e.base_name, name_pattern) if e.is_file else not recursive)]
-            paths, times = [e.path for e in found], [e.mtime for e in found]
-            yield pa.record_batch([paths, times], pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us")}))
+def _entries(file_system: FileSystem, place: FileInfo) -> Iterator[FileInfo]:
+    """What lies directly in a folder. A mounted one is read as a stream; Arrow gives a remote one's names at once."""
+    if place.is_file:
+        yield place
+    elif isinstance(file_system, LocalFileSystem):
+        with os.scandir(place.path) as entries:
+            yield from (file_system.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from file_system.get_file_info(FileSelector(place.path, allow_not_found=True))
+
+
+def _list(file_system: FileSystem, name_pattern: str, batches: _Batches) -> _Batches:
+    """Put its subfolders and its matching files in the place of each folder."""
+
+    def is_wanted(entry: FileInfo) -> bool:
+        return fnmatchcase(entry.base_name, name_pattern) if entry.is_file else entry.type == FileType.Directory
+
+    places = (place for batch in batches for place in file_system.get_file_info(batch["path"].to_pylist()))
+    entries = filter(is_wanted, (entry for place in places for entry in _entries(file_system, place)))
+    schema = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "is_file": pa.bool_()})
+    for some in batched(entries, _ENTRIES_PER_BATCH):
+        yield pa.record_batch(list(zip(*((entry.path, entry.mtime, entry.is_file) for entry in some))), schema)
 
 
 def _load(file_system: FileSystem, batches: _Batches) -> _Batches:
@@ -54,10 +72,13 @@ def read_files(spark: SparkSession, root: str, name_pattern: str = "*") -> DataF
     file_system, base = task_file_system(root)
     if file_system.get_file_info(base).type == FileType.NotFound:
         raise FileNotFoundError(root)
-    listing = spark.range(1, numPartitions=1).select(F.lit(base).alias("path"))
-    for recursive in (False, True):
-        entries = listing.mapInArrow(partial(_list, file_system, name_pattern, recursive), _LISTING)
-        listing = entries.repartition(shuffle_partitions(spark), "path")
+    folders, levels, n_tasks = spark.range(1).select(F.lit(base).alias("path")), [], shuffle_partitions(spark)
+    while not folders.isEmpty():
+        lister = partial(_list, file_system, name_pattern)
+        entries = materialize(folders.repartition(n_tasks, "path").mapInArrow(lister, f"{_LISTING}, is_file boolean"))
+        folders = entries.where("NOT is_file").select("path")
+        levels.append(entries.where("is_file").drop("is_file"))
+    listing = reduce(DataFrame.union, levels).repartition(n_tasks, "path")
     from_root_name = F.substr("path", F.lit(len(base) - len(posixpath.basename(base)) + 1))
     files = listing.mapInArrow(partial(_load, file_system), f"{_LISTING}, body binary")
     return files.select(from_root_name.alias("file_path"), "modified_at", "body")

@@ -20,8 +20,8 @@ from pictrawl.plans.workers import WORKERS
 from pictrawl.queries import QUERIES
 from pictrawl.session import build_session
 from pictrawl.sinks.assets import read_assets
-from pictrawl.sinks.export import export_files, with_distinct_names
-from pictrawl.sinks.manifests import manifest_table
+from pictrawl.sinks.export import export_files, export_manifests, with_distinct_names
+from pictrawl.sinks.manifests import as_files, manifest_table
 from pictrawl.sinks.run_logs import RunLog
 from pictrawl.sinks.tables import load_table, save_table
 from pictrawl.sources.files import read_image_tree, read_manifest_tree
@@ -46,7 +46,8 @@ class Commands:
 
     def fetch_pages(self) -> str:
         """Request the result pages that are still open. Repeat it until nothing new lands."""
-        templates, limits = self._table("request_templates"), self._given("engines", "photos_wanted", "pages_ahead")
+        templates = self._table("request_templates")
+        limits = self._given("engines", "photos_wanted", "pages_ahead", "crawl")
         return f"{fetch.fetch_pages(self._keywords(), templates, self.options.output, **limits).count()} captures"
 
     def fetch_images(self) -> str:
@@ -60,12 +61,13 @@ class Commands:
     def search(self) -> DataFrame:
         """Write and merge several search engines' manifests, and store their images."""
         inputs = self._keywords(), self._table("captures"), self._table("downloads")
-        return download.search_and_store(*inputs, self.options.output, **self._given("engines", "workers"))
+        settings = self._given("engines", "workers")
+        return download.search_and_store(*inputs, self.options.output, only_successes=True, **settings)
 
     def download(self) -> DataFrame:
         """Merge each keyword's manifests and store their images as numbered files."""
-        inputs = self._manifests(), self._table("downloads")
-        return download.download_manifests(*inputs, self.options.output, self._chosen_keywords(), self.options.workers)
+        inputs = self._manifests(), self._table("downloads"), self.options.output, self._chosen_keywords()
+        return download.download_manifests(*inputs, self.options.workers, only_successes=True)
 
     def collect(self) -> DataFrame:
         """Page through a stock site by its stop rules and store its images."""
@@ -81,19 +83,27 @@ class Commands:
         """Collect a range of the keyword list from one site, and keep the run log."""
         inputs = self._keywords(), self._table("captures"), self._table("downloads")
         settings = self._given("start_row", "end_row", "engine", "minimum", "retry")
-        return batch.collect_and_log(*inputs, self.options.output, self._log(), **settings)
+        return batch.collect_and_log(*inputs, self.options.output, self._log(), every_row=True, **settings)
 
     def clean(self) -> DataFrame:
         """Find corrupt, tiny and near-duplicate images. The tree itself is never changed."""
         tree, output = self.options.tree, self.options.output
-        files = read_image_tree(self.spark, tree) if tree else self._table("image_files")
+        if self.options.stored:
+            files = clean.stored_tree(self.spark, output)
+        else:
+            files = read_image_tree(self.spark, tree) if tree else self._table("image_files")
         if self.options.remove:
-            settings = self._given("max_side", "threshold", "per_keyword", "to_jpeg", "quality")
+            settings = self._given("max_side", "threshold", "per_keyword", "to_jpeg", "quality", "upright")
             return clean.clean_tree(files, output, **settings)
         if self.options.to_jpeg:
-            clean.convert_to_jpeg(files, output, **self._given("max_side", "quality"))
+            clean.convert_to_jpeg(files, output, **self._given("max_side", "quality", "upright"))
         return clean.report_tree(files, output, **self._given("max_side", "threshold", "per_keyword"))
 
+    def merge_logs(self) -> DataFrame:
+        """Merge the CSV logs of all machines into one, and show the row ranges that are still to run."""
+        files = read_log_files(self.spark, self.options.logs) if self.options.logs else self._table("log_files")
+        return batch.merge_log_files(files, self._keywords(), self.options.output).orderBy("engine", "start_row")
+
     def stream(self) -> DataFrame:
         """Keep a result current while files land in the tables' folders. It resumes where it stopped."""
         name, output = self.options.name, f"{self.options.output}/stream_{self.options.name}"
@@ -102,10 +112,10 @@ class Commands:
     def export(self) -> str:
         """Write stored images or manifests as real files, a folder per keyword."""
         path, columns = f"{self.options.output}/{self.options.table}", ("keyword", "file_name")
+        if self.options.table == "manifests":
+            return f"{export_manifests(manifest_table(self.spark, path).read(), self.options.folder)} files"
         if self.options.table == "assets":
             rows, columns = read_assets(self.spark, path), ("folder", "file_name")
-        elif self.options.table == "manifests":
-            rows = manifest_table(self.spark, path).read()
         else:
             cleaned = load_table(self.spark, path).withColumnRenamed("new_name", "file_name")
             rows = with_distinct_names(cleaned, *columns, identity="file_path")
@@ -135,7 +145,7 @@ class Commands:
         if self.options.manifests:
             return current_files(read_manifest_tree(self.spark, self.options.manifests))
         harvested = manifest_table(self.spark, f"{self.options.output}/manifests")
-        return harvested.read() if harvested.commits() else current_files(self._table("manifest_files"))
+        return as_files(harvested.read()) if harvested.commits() else current_files(self._table("manifest_files"))
 
     def _log(self) -> RunLog:
         path, imported = self.options.log, None
@@ -173,6 +183,7 @@ def _parser() -> ArgumentParser:
     option("--engines", nargs="+", choices=ENGINES)
     option("--photos-wanted", type=int, help="ask the photo API for no more pages than this needs")
     option("--pages-ahead", type=int, default=fetch.PAGES_AHEAD, help="how far a paged site advances in a pass")
+    option("--crawl", help="a new name takes up the searches and pages that earlier crawls gave up")
 
     command(Commands.fetch_images, takes_manifests=True)
 
@@ -201,6 +212,8 @@ def _parser() -> ArgumentParser:
 
     option = command(Commands.clean)
     option("tree", nargs="?", help="a folder of images; by default the table image_files")
+    option("--stored", action="store_true", help="clean what earlier commands stored in the output folder instead")
+    option("--upright", action="store_true", help="turn photos by their EXIF orientation when saving them")
     option("--remove", action="store_true", help="store the images that remain, not just the verdicts")
     option("--per-keyword", action="store_true", help="compare images only within their keyword's folder")
     option("--to-jpeg", action="store_true")
@@ -208,6 +221,9 @@ def _parser() -> ArgumentParser:
     option("--max-side", type=int, default=MAX_SIDE)
     option("--threshold", type=float, default=DUPLICATE_THRESHOLD)
 
+    option = command(Commands.merge_logs, takes_keywords=True)
+    option("logs", nargs="?", help="a folder with a subfolder of logs per site; by default the table log_files")
+
     option = command(Commands.stream)
     option("name", choices=STREAMS)
     option("--every", help="such as '5 minutes'; without it, the stream catches up and ends")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictrawl.functions.names import ends_like_image
+from pictrawl.functions.responses import is_good
 from pictrawl.jobs.collect import COLLECTS
 from pictrawl.operators.attempts import API_ENGINE, interrupted, remaining_rows, settle
 from pictrawl.operators.feeds import latest
@@ -16,20 +17,22 @@ from pictrawl.operators.run_log import (
     folder_name,
     latest_updates,
     next_rows,
+    open_stretches,
     rows_to_rerun,
     upsert,
     with_log_fields,
 )
 from pictrawl.schemas import LOG_KEY
+from pictrawl.sinks.assets import list_assets
 from pictrawl.sinks.run_logs import RunLog, as_log_files
 from pictrawl.sinks.tables import save_table
 from pictrawl.sources.log_files import invalid_records, parse_log_files, valid_entries
 from pictrawl.workspace import materialize
 
 
-def _record(log: RunLog, entries: DataFrame) -> DataFrame:
+def _record(log: RunLog, entries: DataFrame, *carried: str) -> DataFrame:
     """Upsert ``entries``, save the log and return all of it with each row's ``merge_action``."""
-    merged = materialize(upsert(log.load(), entries))
+    merged = materialize(upsert(log.load(), entries, carried))
     log.save(merged)
     return merged
 
@@ -50,36 +53,48 @@ def collect_and_log(
     engine: str = "thumb",
     minimum: int | None = None,
     retry: bool = False,
+    every_row: bool = False,
 ) -> DataFrame:
     """Store one site's images for a range of the list, measure each folder and log the result.
 
-    With ``retry``, the log's failed, empty and short rows are run instead of the range, if it has any. The
-    photo API is asked for just the ``minimum``. Returns one row per crawled keyword row; ``replaced`` tells
-    whether the log already had it.
+    A folder is measured as stored, with the files of earlier runs. With ``retry``, the log's failed, empty and short
+    rows are run instead of the range, if it has any. The photo API is asked for just the ``minimum``. Returns one row
+    per crawled keyword row; ``replaced`` tells whether the log already had it.
+
+    To account for ``every_row``, a keyword with neither a good capture nor a stored file is logged as crashed, and
+    a row without any capture is returned as ``open`` and stays in the log as it was.
     """
     if engine not in MINIMUM_IMAGES:
         raise ValueError(f"batches run on {', '.join(MINIMUM_IMAGES)}, not on {engine}")
     minimums = {engine: MINIMUM_IMAGES[engine] if minimum is None else minimum}
     rows = next_rows(keywords, log.load(), (retry,), minimums, start_row, end_row).select("row_number", "keyword")
     target = {"images": minimums[engine]} if engine == API_ENGINE else {}
+    COLLECTS[engine](captures, downloads, output, rows, **target)
     folders = (
-        COLLECTS[engine](captures, downloads, output, rows, **target)
-        .withColumnRenamed("keyword", "folder")
+        list_assets(keywords.sparkSession, f"{output}/assets")
         .groupBy("folder")
         .agg(F.count_if(ends_like_image(F.col("file_name"))).alias("image_count"), F.sum("n_bytes").alias("n_bytes"))
     )
+    crash = F.when(~F.col("answered") & F.col("n_bytes").isNull(), "No result page could be read")
     crawled = (
         captures.where(F.col("engine") == engine)
         .groupBy("engine", "keyword")
-        .agg(F.min("fetched_at").alias("start_time"), F.max("fetched_at").alias("end_time"))
+        .agg(
+            F.min("fetched_at").alias("start_time"),
+            F.max("fetched_at").alias("end_time"),
+            (F.bool_or(is_good()) if every_row else F.lit(True)).alias("answered"),
+        )
         .withColumn("folder", folder_name())
         .join(folders, "folder", "left")
-        .withColumns({"total_bytes": F.zeroifnull("n_bytes"), "error_message": F.lit(None).cast("string")})
+        .withColumns({"total_bytes": F.zeroifnull("n_bytes"), "error_message": crash})
     )
-    entries = materialize(with_log_fields(lookup(rows, crawled, ["keyword"]), minimums))
-    actions = _record(log, entries).select(*LOG_KEY, (F.col("merge_action") == "updated").alias("replaced"))
-    figures = ("status", "folder_path", "start_time", "end_time", "image_count", "total_bytes", "replaced")
-    return entries.join(actions, list(LOG_KEY)).select("row_number", "keyword", *figures)
+    merged = _record(log, with_log_fields(lookup(rows, crawled, ["keyword"]), minimums), "total_bytes")
+    figures = ("status", "folder_path", "start_time", "end_time", "image_count", "total_bytes")
+    replaced = (F.col("merge_action") == "updated").alias("replaced")
+    logged = merged.where("merge_action != 'kept'").select("row_number", "keyword", *figures, replaced)
+    if not every_row:
+        return logged
+    return rows.join(logged, ["row_number", "keyword"], "left").fillna({"status": "open", "replaced": False})
 
 
 def settle_keywords(
@@ -138,6 +153,21 @@ def plan_restarts(keywords: DataFrame, attempts: DataFrame, output: str) -> Data
     return remaining_rows(keywords, attempts, batches)
 
 
+def merge_log_files(
+    files: DataFrame, keywords: DataFrame, output: str, minimums: Minimums = MINIMUM_IMAGES
+) -> DataFrame:
+    """Merge the CSV logs of all machines and runs into the log ``{output}/log``; return the row ranges still to run.
+
+    Of the records for one engine and keyword row, the last to end counts, then that of the last file, then the last
+    in it. Invalid records go to ``{output}/quarantine`` with their file.
+    """
+    records = materialize(parse_log_files(files))
+    save_table(invalid_records(records), f"{output}/quarantine")
+    merged = materialize(latest(records.where("is_valid"), LOG_KEY, ["end_time", "file_path", "record_no"], LOG_VALUES))
+    RunLog(files.sparkSession, f"{output}/log").save(merged)
+    return open_stretches(keywords, merged, minimums)
+
+
 def repair_log_files(files: DataFrame, output: str) -> DataFrame:
     """Load CSV logs and write each back in list order to the table ``{output}/logs``; return their valid rows.
 

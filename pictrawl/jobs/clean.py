@@ -3,18 +3,20 @@
 ``files`` has the shape of the ``image_files`` table; ``sources.files.read_image_tree`` gives it for a folder.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictrawl.functions import names
 from pictrawl.functions.content import image_format
 from pictrawl.functions.pixels import JPEG_QUALITY, with_image
+from pictrawl.jobs.collect import collect_api_photos
 from pictrawl.operators import images
 from pictrawl.operators.images import MAX_SIDE
 from pictrawl.operators.joins import broadcast_if_few
 from pictrawl.operators.similarity import DUPLICATE_THRESHOLD
-from pictrawl.sinks.assets import by_folder
+from pictrawl.sinks.assets import read_assets
 from pictrawl.sinks.tables import OutputTable, save_table
+from pictrawl.sources.keywords import Keywords
 from pictrawl.workspace import materialize
 
 
@@ -30,6 +32,32 @@ def report_tree(
     return save_table(verdicts.select("file_path", "new_name", "verdict", "duplicate_of"), f"{output}/verdicts")
 
 
+def _apply_verdicts(
+    files: DataFrame, verdicts: DataFrame, output: str, max_side: int, to_jpeg: bool, quality: int, upright: bool
+) -> DataFrame:
+    dropped = verdicts.where("verdict != 'ok'").select("file_path", "keyword", "verdict", "duplicate_of")
+    save_table(dropped, f"{output}/dropped")
+
+    kept, orientation = verdicts.where("verdict = 'ok'"), F.col("orientation")
+    if to_jpeg:
+        kept = kept.withColumn("new_name", names.as_jpg_name(F.col("new_name")))
+    if upright:
+        sides = {"width": "height", "height": "width"}
+        on_its_side = orientation.between(5, 8)
+        kept = kept.withColumns({one: F.when(on_its_side, kept[sides[one]]).otherwise(kept[one]) for one in sides})
+    originals = files.select("file_path", "body").join(broadcast_if_few(kept), "file_path")
+    changes = F.col("oversized") | F.lit(to_jpeg) | (F.lit(upright) & images.needs_turning(orientation))
+    new_format = "jpeg" if to_jpeg else image_format(F.col("body"))
+    saved = with_image(originals, max_side, changes, new_format, quality, upright)
+
+    table = OutputTable(files.sparkSession, f"{output}/images", partition_by=["shard"])
+    columns = ("file_path", "keyword", "new_name", "width", "height")
+    shard = table.shard_of(F.col("keyword"), fix=True).alias("shard")
+    stored = saved.select(*columns, F.coalesce("image.content", "body").alias("body"), shard)
+    table.replace(stored.sortWithinPartitions("shard", "keyword", "new_name"))
+    return kept.select(*columns)
+
+
 def clean_tree(
     files: DataFrame,
     output: str,
@@ -38,37 +66,77 @@ def clean_tree(
     per_keyword: bool = False,
     to_jpeg: bool = False,
     quality: int = JPEG_QUALITY,
+    upright: bool = False,
 ) -> DataFrame:
     """Drop bad files and near-duplicates, over the whole tree or ``per_keyword``; return the images that remain.
 
-    They are stored in ``{output}/images``: as JPEGs with ``to_jpeg``, shrunk if they were too large, and byte
-    for byte otherwise. The other files are listed with their verdicts in ``{output}/dropped``.
+    They are stored in ``{output}/images``: as JPEGs with ``to_jpeg``, shrunk if they were too large, turned by their
+    EXIF orientation with ``upright``, and byte for byte otherwise. The other files are listed with their verdicts in
+    ``{output}/dropped``.
     """
     verdicts = materialize(images.verdicts(files, max_side, threshold, per_keyword))
-    dropped = verdicts.where("verdict != 'ok'").select("file_path", "keyword", "verdict", "duplicate_of")
-    save_table(dropped, f"{output}/dropped")
+    return _apply_verdicts(files, verdicts, output, max_side, to_jpeg, quality, upright)
 
-    kept = verdicts.where("verdict = 'ok'")
-    if to_jpeg:
-        kept = kept.withColumn("new_name", names.as_jpg_name(F.col("new_name")))
-    originals = files.select("file_path", "body").join(broadcast_if_few(kept), "file_path")
-    new_format = "jpeg" if to_jpeg else image_format(F.col("body"))
-    saved = with_image(originals, max_side, F.col("oversized") | F.lit(to_jpeg), new_format, quality)
-    columns = ("file_path", "keyword", "new_name", "width", "height")
-    stored = saved.select(*columns, F.coalesce("image.content", "body").alias("body"))
-    table = OutputTable(files.sparkSession, f"{output}/images", partition_by=["shard"])
-    table.replace(by_folder(stored, "keyword", "new_name"))
-    return kept.select(*columns)
+
+def stored_tree(spark: SparkSession, output: str) -> DataFrame:
+    """What jobs have stored in ``{output}/assets``, as a tree ``images/{folder}/{file_name}`` that can be cleaned."""
+    path = F.concat_ws("/", F.lit("images"), "folder", "file_name").alias("file_path")
+    return read_assets(spark, f"{output}/assets").select(path, F.col("folder").alias("keyword"), "url", "body")
+
+
+def collect_and_clean(
+    captures: DataFrame,
+    downloads: DataFrame,
+    output: str,
+    keywords: Keywords | None = None,
+    photos_wanted: int | None = None,
+    max_side: int = MAX_SIDE,
+    upright: bool = True,
+) -> DataFrame:
+    """Store the photo API's finds for ``keywords``, then clean the whole stored collection, earlier runs' files too.
+
+    Writes what ``clean_tree`` writes, and returns the verdict on every stored file.
+    """
+    collect_api_photos(captures, downloads, output, keywords, photos_wanted)
+    files = stored_tree(captures.sparkSession, output)
+    verdicts = materialize(images.verdicts(files, max_side, repair_names=False))
+    _apply_verdicts(files, verdicts, output, max_side, False, JPEG_QUALITY, upright)
+    judged = verdicts.join(files.select("file_path", "url"), "file_path")
+    return judged.select("file_path", F.col("keyword").alias("folder"), "url", "verdict", "duplicate_of")
+
+
+def turn_upright(files: DataFrame, output: str) -> DataFrame:
+    """Write every usable JPEG, turned by its EXIF ``orientation``, as raw RGB ``pixels`` to ``{output}/upright``.
+
+    A missing, broken or invalid tag leaves the image as stored. Returns each upright image's size and the
+    brightness of its corners.
+    """
+    image = F.col("image")
+    jpegs = files.where(image_format(F.col("body"), ["jpeg"]).isNotNull())
+    turned = (
+        with_image(jpegs, encode_as="rgb", upright=True)
+        .where(images.is_usable(image))
+        .withColumn("corners", images.corner_brightness(image))
+        .selectExpr(
+            "file_path",
+            "image.orientation",
+            "image.new_width AS width",
+            "image.new_height AS height",
+            "corners.*",
+            "image.content AS pixels",
+        )
+    )
+    return save_table(turned, f"{output}/upright").drop("pixels")
 
 
 def convert_to_jpeg(
-    files: DataFrame, output: str, max_side: int = MAX_SIDE, quality: int = JPEG_QUALITY
+    files: DataFrame, output: str, max_side: int = MAX_SIDE, quality: int = JPEG_QUALITY, upright: bool = False
 ) -> DataFrame:
     """Save every usable image with an accepted suffix as a JPEG in ``{output}/jpegs``, without a shuffle."""
     image = F.col("image")
     accepted = files.where(names.has_suffix(images.own_name(), names.ACCEPTED_SUFFIXES))
     converted = (
-        with_image(accepted, max_side, encode_as="jpeg", quality=quality)
+        with_image(accepted, max_side, encode_as="jpeg", quality=quality, upright=upright)
         .where(images.is_usable(image))
         .select(
             "file_path",

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from pictrawl.engines import GALLERY_TILES
 from pictrawl.functions import names, responses
-from pictrawl.functions.urls import basename, join_words
+from pictrawl.functions.urls import basename, is_link, join_words
 from pictrawl.operators import extraction
 from pictrawl.operators.crawls import BLOCK_BUDGET, LAST_PAGE, ran_dry, walk
 from pictrawl.operators.downloads import latest_successes, likely_for
 from pictrawl.operators.feeds import MAX_FIRST_ROWS, earliest, first_rows, latest
 from pictrawl.operators.joins import lookup
+from pictrawl.operators.keywords import for_keywords
 from pictrawl.operators.ordered import numbered
 from pictrawl.schemas import CAPTURE_ORDER, CRAWL_KEY, URL_KEY
 from pictrawl.sinks.assets import ASSET_KEY, write_assets
+from pictrawl.sources import photo_api
 from pictrawl.sources.keywords import Keywords
 from pictrawl.workspace import materialize
 
@@ -55,7 +57,7 @@ def _last_writes(results: DataFrame, name: Column, folder: Column | None = None)
 
 
 def _store(files: DataFrame, downloads: DataFrame, output: str, folder_name: str = "keyword") -> DataFrame:
-    write_assets(files, downloads, f"{output}/assets")
+    write_assets(files, downloads, f"{output}/assets", by_keyword=True)
     return files.select(F.col("folder").alias(folder_name), "file_name", "url", "n_bytes")
 
 
@@ -159,14 +161,14 @@ def collect_numbered(
             }
         )
     )
-    write_assets(files, downloads, f"{output}/assets")
+    write_assets(files, downloads, f"{output}/assets", by_keyword=True)
     return files.select("crawl_id", "keyword", "file_name", "page", "url", "n_bytes")
 
 
 def collect_api_photos(
-    captures: DataFrame, downloads: DataFrame, output: str, keywords: Keywords | None = None, *, images: int
+    captures: DataFrame, downloads: DataFrame, output: str, keywords: Keywords | None = None, images: int | None = None
 ) -> DataFrame:
-    """Walk the photo API until each crawl has stored ``images`` photos, preferring originals.
+    """Walk the photo API until each crawl has stored ``images`` photos (default: all), preferring originals.
 
     A photo whose name has no suffix gets that of its content, and is passed over if that is no image.
     """
@@ -176,11 +178,38 @@ def collect_api_photos(
     pages = numbered(materialize(readable), CRAWL_KEY, ["page"], "place").where("place = page")
     stem, content = names.replace_wildcards(basename(F.col("url"))), F.col("format")
     photos = _downloaded(pages, downloads, with_format=True)
-    stored = _first_results(photos.where(names.suffix(stem).isNotNull() | content.isNotNull()), images)
+    nameable = photos.where(names.suffix(stem).isNotNull() | content.isNotNull())
+    stored = nameable if images is None else _first_results(nameable, images)
     files = _last_writes(stored, names.with_format_suffix(stem, content), join_words(F.col("keyword"), "_"))
     return _store(files, downloads, output, folder_name="folder")
 
 
+def collect_api_samples(
+    captures: DataFrame, downloads: DataFrame, output: str, keywords: Keywords | None = None, *, images: int
+) -> DataFrame:
+    """Store the first ``images`` photos of each search as ``{place}.jpg``, from 0, in ``{keyword}/samples``.
+
+    This is a quick look at what a keyword brings: only the latest good first page counts, and the small size is
+    preferred to the best one. A photo without a download keeps its place, with a null ``n_bytes`` and the ``url`` of
+    the small size.
+    """
+    first_pages = captures.where("engine = 'photoapi' AND page = 1").where(responses.is_good())
+    listed = first_pages.withColumn("photos", F.slice(photo_api.photos(F.col("body")), 1, images))
+    chosen = for_keywords(latest(listed, ["keyword"], CAPTURE_ORDER, ["photos"]), keywords)
+    photo = F.col("photo")
+    sizes = F.array(photo_api.rendition_url(photo, "http", ""), photo_api.best_url(photo))
+    offers = materialize(
+        chosen.select("keyword", F.posexplode("photos").alias("place", "photo"))
+        .select("keyword", "place", F.posexplode(sizes).alias("size", "url"))
+        .where(is_link(F.col("url")))
+    )
+    tried = lookup(offers, latest_successes(likely_for(downloads, offers)), URL_KEY, "left")
+    ranked = tried.withColumn("is_missing", F.col("n_bytes").isNull())
+    taken = earliest(ranked, ["keyword", "place"], ["is_missing", "size"], ["url", "download_id", "n_bytes"])
+    target = {"folder": F.format_string("%s/samples", "keyword"), "file_name": F.format_string("%d.jpg", "place")}
+    return _store(materialize(taken.withColumns(target)), downloads, output, folder_name="folder")
+
+
 COLLECTS: dict[str, Callable[..., DataFrame]] = {
     "caption": collect_captioned,
     "thumb": collect_thumbnails,
@@ -188,4 +217,5 @@ COLLECTS: dict[str, Callable[..., DataFrame]] = {
     "gallery": collect_gallery,
     "gallery-numbered": collect_numbered,
     "photoapi": collect_api_photos,
+    "photoapi-samples": collect_api_samples,
 }

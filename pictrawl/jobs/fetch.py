@@ -6,20 +6,20 @@ wave of requests, but lands it once.
 """
 
 from collections.abc import Mapping, Sequence
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictrawl import schemas
 from pictrawl.engines import PAGED_ENGINES
-from pictrawl.functions.responses import is_successful
+from pictrawl.functions.responses import is_good
 from pictrawl.functions.urls import host
-from pictrawl.operators.downloads import pending
+from pictrawl.operators.downloads import TRIES_WITH_RETRY_PASS, pending
 from pictrawl.operators.keywords import for_keywords, terms
 from pictrawl.plans.requests import plan_follow_ups, plan_next_pages, plan_requests
 from pictrawl.plans.resolution import with_state
-from pictrawl.sinks.tables import OutputTable
+from pictrawl.plans.workers import deal_into_waves
+from pictrawl.sinks.tables import MAX_COMMITS, OutputTable, save_table
 from pictrawl.sources.web import Fetcher
 from pictrawl.workspace import materialize
 
@@ -33,23 +33,36 @@ def landing_table(spark: SparkSession, output: str, name: str) -> OutputTable:
     return OutputTable(spark, f"{output}/{name}", schemas.TABLES[name])
 
 
+def _save_waves(requests: DataFrame, path: str) -> DataFrame:
+    """Write requests with a partition per ``wave``, so that each wave reads only its own."""
+    return OutputTable(requests.sparkSession, path, partition_by=["wave"]).replace(requests.hint("rebalance", "wave"))
+
+
 def _land(requests: DataFrame, fetcher: Fetcher, table: OutputTable, more: Mapping[str, Column]) -> DataFrame:
     """Add the responses to ``table``, with new ids and ``more`` columns, and return them.
 
     Polite fetching takes hours, so the requests are dealt into waves, and each wave lands before the next starts.
     """
-    requests, landed = materialize(requests), table.read()
-    busiest = requests.groupBy(host(F.col("url"))).count().agg(F.max("count")).first()[0] or 0
-    n_waves = ceil(busiest / (fetcher.lanes_per_host * fetcher.requests_per_wave))
+    waves = deal_into_waves(requests, fetcher.lanes_per_host, fetcher.requests_per_wave)
+    waves, landed = _save_waves(waves, f"{table.path}_requests"), table.read()
+    n_waves = waves.agg(F.zeroifnull(F.max("wave") + 1)).first()[0]
     id_column = landed.columns[0]
     last_id = last_old_id = landed.agg(F.max(id_column)).first()[0] or 0
     for wave in range(n_waves):
-        responses = fetcher.fetch(requests.where(F.pmod(F.hash("url"), F.lit(n_waves)) == wave))
+        responses = fetcher.fetch(waves.where(F.col("wave") == wave))
         rows = responses.withColumns({id_column: F.monotonically_increasing_id() + (last_id + 1), **more})
+        table.fold(MAX_COMMITS)
         last_id = table.append(rows.select(*landed.columns)).agg(F.max(id_column)).first()[0] or last_id
     return table.read().where(F.col(id_column) > last_old_id)
 
 
+def _still_open(unsettled: DataFrame, fetcher: Fetcher, report: str) -> DataFrame:
+    """The requests that have tries left; the others are saved at ``report``."""
+    unsettled, is_open = materialize(unsettled), F.col("n_tries") < fetcher.give_up_after
+    save_table(unsettled.where(~is_open), report)
+    return unsettled.where(is_open)
+
+
 def resolve_plan(keywords: DataFrame, templates: DataFrame, captures: DataFrame, output: str) -> DataFrame:
     """Write the state of every planned request to ``{output}/requests``, and return it.
 
@@ -60,6 +73,38 @@ def resolve_plan(keywords: DataFrame, templates: DataFrame, captures: DataFrame,
     return OutputTable(plan.sparkSession, f"{output}/requests", partition_by=["list"]).replace(states).drop("list")
 
 
+def plan_pass(
+    keywords: DataFrame,
+    templates: DataFrame,
+    captures: DataFrame,
+    files: DataFrame,
+    downloads: DataFrame,
+    output: str,
+    budget: int = TRIES_WITH_RETRY_PASS,
+    page_lanes: int = PAGE_FETCHER.lanes_per_host,
+    image_lanes: int = IMAGE_FETCHER.lanes_per_host,
+    wave_size: int = PAGE_FETCHER.requests_per_wave,
+) -> DataFrame:
+    """Work out from what has landed every page and image request that is not settled. Nothing is sent.
+
+    Pages are those of all fixed ranges, and images those of the current manifest ``files``. A request that has had
+    ``budget`` tries is ``given_up`` and goes to ``{output}/given_up``. The others are ``open``, and go to
+    ``{output}/open`` with their lane and wave on their host.
+    """
+    planned = plan_requests(terms(keywords), templates).select(*schemas.URL_KEY)
+    pages = with_state(planned, captures).where("state != 'good'").withColumnRenamed("n_captures", "n_tries")
+    columns, is_open = (*schemas.URL_KEY, "n_tries"), F.col("n_tries") < budget
+    pages = materialize(pages.select(F.lit("page").alias("kind"), *columns).distinct())
+    images = materialize(pending(files, downloads).select(F.lit("image").alias("kind"), *columns))
+
+    waves = deal_into_waves(pages.where(is_open), page_lanes, wave_size)
+    waves = waves.unionByName(deal_into_waves(images.where(is_open), image_lanes, wave_size))
+    given_up = pages.unionByName(images).where(~is_open).withColumn("host", host(F.col("url")))
+    both = _save_waves(waves, f"{output}/open").unionByName(save_table(given_up, f"{output}/given_up"), True)
+    state = F.when(is_open, "open").otherwise("given_up").alias("state")
+    return both.select("kind", *schemas.URL_KEY, "host", "n_tries", state, "lane", "wave")
+
+
 def fetch_pages(
     keywords: DataFrame,
     templates: DataFrame,
@@ -68,11 +113,15 @@ def fetch_pages(
     fetcher: Fetcher = PAGE_FETCHER,
     photos_wanted: int | None = None,
     pages_ahead: int = PAGES_AHEAD,
+    crawl: str = "",
 ) -> DataFrame:
     """Request the planned pages that have no good capture yet, and return the new captures.
 
     Some sites take several passes. Pages that a first page announces are asked for by the pass after the one
     that landed it, and a site that is paged until it runs out advances by ``pages_ahead`` in each.
+
+    Pages that have used up their tries are listed in ``{output}/pages_given_up``. Tries and blocks are counted per
+    ``crawl``, so a new name takes up again all that was given up.
     """
     table = landing_table(keywords.sparkSession, output, "captures")
     landed, columns = table.read(), ("engine", "keyword", "facet", "page", "url")
@@ -80,30 +129,21 @@ def fetch_pages(
         templates = templates.where(F.col("engine").isin(list(engines)))
     fixed = plan_requests(terms(keywords), templates.where(~F.col("engine").isin(*PAGED_ENGINES)), None, photos_wanted)
     announced = for_keywords(plan_follow_ups(landed, templates), keywords)
-    paged = plan_next_pages(keywords, templates, landed, pages_ahead)
-    plan = fixed.select(*columns).union(announced.select(*columns)).union(paged.select(*columns))
-    as_capture = {"crawl_id": F.xxhash64("engine", "keyword"), "body": F.make_valid_utf8(F.col("body").cast("string"))}
-    is_open = (F.col("state") != "good") & (F.col("n_captures") < fetcher.give_up_after)
-    return _land(with_state(plan, landed).where(is_open).select(*columns), fetcher, table, as_capture)
+    crawl_id = F.xxhash64("engine", "keyword", F.lit(crawl or None))
+    paged = plan_next_pages(keywords, templates, landed, pages_ahead, crawl_id)
+    plan = materialize(fixed.select(*columns).union(announced.select(*columns)).union(paged.select(*columns)))
+    counted = landed.where(is_good() | (F.col("crawl_id") == crawl_id))
+    unsettled = with_state(plan, counted).where("state != 'good'").withColumnRenamed("n_captures", "n_tries")
+    as_capture = {"crawl_id": crawl_id, "body": F.make_valid_utf8(F.col("body").cast("string"))}
+    requests = _still_open(unsettled, fetcher, f"{output}/pages_given_up")
+    return _land(requests.select(*columns), fetcher, table, as_capture)
 
 
 def fetch_images(files: DataFrame, output: str, fetcher: Fetcher = IMAGE_FETCHER) -> DataFrame:
-    """Request the URLs of current manifest ``files`` that are not stored yet; return the new downloads."""
-    table = landing_table(files.sparkSession, output, "downloads")
-    requests = pending(files, table.read()).where(F.col("n_tries") < fetcher.give_up_after).select(*schemas.URL_KEY)
-    return _land(requests, fetcher, table, {"engine": F.lit(None).cast("string")})
+    """Request the URLs of current manifest ``files`` that are not stored yet; return the new downloads.
 
-
-def summarize_pass(captures: DataFrame, downloads: DataFrame) -> DataFrame:
-    """Per kind of request and host, how many tries were made, answered and successful."""
-
-    def outcomes(responses: DataFrame, kind: str) -> DataFrame:
-        site = host(F.col("url")).alias("host")
-        return responses.select(F.lit(kind).alias("kind"), site, "status", is_successful().alias("ok"))
-
-    return (
-        outcomes(captures, "page")
-        .unionByName(outcomes(downloads, "image"))
-        .groupBy("kind", "host")
-        .agg(F.count("*").alias("n_tries"), F.count("status").alias("n_answered"), F.count_if("ok").alias("n_ok"))
-    )
+    Those that have used up their tries are listed in ``{output}/images_given_up``.
+    """
+    table = landing_table(files.sparkSession, output, "downloads")
+    requests = _still_open(pending(files, table.read()), fetcher, f"{output}/images_given_up")
+    return _land(requests.select(*schemas.URL_KEY), fetcher, table, {"engine": F.lit(None).cast("string")})

@@ -12,7 +12,7 @@ from pictrawl.functions import responses
 from pictrawl.operators import extraction
 from pictrawl.operators.joins import lookup
 from pictrawl.operators.ordered import OrderedGroups
-from pictrawl.schemas import CAPTURE_ORDER, CRAWL_KEY
+from pictrawl.schemas import CAPTURE_ORDER, CRAWL_KEY, MANIFEST_KEY
 from pictrawl.workspace import materialize
 
 LAST_PAGE = 100
@@ -86,6 +86,28 @@ def stop_reasons(captures: DataFrame, last_page: int = LAST_PAGE) -> DataFrame:
     )
 
 
+def refused_searches(captures: DataFrame, crawl_id: Column | None = None, budget: int = BLOCK_BUDGET) -> DataFrame:
+    """The engines and keywords whose current crawl has been turned away ``budget`` times since their last good capture.
+
+    Both a block page and the status 403 count. The current crawl is the one with the latest capture, unless
+    ``crawl_id`` names it in terms of ``engine`` and ``keyword``.
+    """
+    refused = responses.is_blocked() | F.col("status").eqNullSafe(403)
+    flags = F.struct(*CAPTURE_ORDER).alias("turn"), responses.is_good().alias("good"), refused.alias("refused")
+    tries = materialize(captures.select(*CRAWL_KEY, *flags))
+    states = tries.groupBy(*MANIFEST_KEY).agg(
+        F.max_by("crawl_id", "turn").alias("latest_crawl"), F.expr("max(turn) FILTER (WHERE good)").alias("last_good")
+    )
+    return (
+        lookup(tries.where("refused").distinct(), states, MANIFEST_KEY)
+        .where(F.col("crawl_id") == (F.col("latest_crawl") if crawl_id is None else crawl_id))
+        .where("last_good IS NULL OR turn > last_good")
+        .groupBy(*MANIFEST_KEY)
+        .agg(F.count("*").alias("n_refusals"))
+        .where(F.col("n_refusals") >= budget)
+    )
+
+
 def block_runs(captures: DataFrame, budget: int = BLOCK_BUDGET) -> DataFrame:
     """For each crawl that was ever blocked: how often, its longest run, and when it used up its budget."""
     flags = captures.select(*CRAWL_KEY, *CAPTURE_ORDER, responses.is_blocked().alias("blocked")).distinct()

@@ -1,5 +1,7 @@
 """Checks on a tree of image files. Pixels are decoded where the files are scanned and never shuffled."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from pictrawl.workspace import materialize
 
 MIN_SIDE = 10
 MAX_SIDE = 1920
+CORNERS = ("top_left", "top_right", "bottom_left", "bottom_right")
 
 
 def is_usable(image: Column) -> Column:
@@ -22,6 +25,26 @@ def is_usable(image: Column) -> Column:
     return holds(F.least(image["width"], image["height"]) >= MIN_SIDE)
 
 
+def needs_turning(orientation: Column) -> Column:
+    """Whether an image of this EXIF ``orientation`` is stored on its side, upside down or mirrored. Never null."""
+    return holds(orientation.between(2, 8))
+
+
+def corner_brightness(image: Column) -> Column:
+    """The mean sample in each quarter of a usable ``image`` with ``rgb`` content, which shows which way up it is."""
+
+    def corner_means(contents: pa.Array, widths: pa.Array) -> pa.Array:
+        means = np.zeros((len(contents), len(CORNERS)))
+        for row, (content, width) in enumerate(zip(contents, widths.to_pylist())):
+            pixels = np.frombuffer(content.as_buffer(), np.uint8).reshape(-1, width, 3)
+            halves = pixels[: len(pixels) // 2], pixels[-(len(pixels) // 2) :]
+            means[row] = [part.mean() for half in halves for part in (half[:, : width // 2], half[:, -(width // 2) :])]
+        return pa.StructArray.from_arrays(list(means.T), CORNERS)
+
+    result_type = f"struct<{', '.join(f'{corner}: double' for corner in CORNERS)}>"
+    return F.arrow_udf(corner_means, result_type)(image["content"], image["new_width"])
+
+
 def own_name() -> Column:
     """The name of the row's file as it is."""
     return names.file_name(F.col("file_path"))
@@ -69,22 +92,25 @@ def verdicts(
     max_side: int = MAX_SIDE,
     threshold: float = DUPLICATE_THRESHOLD,
     per_keyword: bool = False,
+    repair_names: bool = True,
 ) -> DataFrame:
     """Judge every file: ``bad_suffix``, ``corrupt``, ``too_small``, ``duplicate`` or ``ok``.
 
     Images are compared after shrinking, over the whole tree or ``per_keyword``. Beside ``new_name``, ``verdict``
-    and ``duplicate_of``, a row has the final ``width`` and ``height`` and whether the file is ``oversized``.
+    and ``duplicate_of``, a row has the shrunk ``width`` and ``height``, whether the file is ``oversized`` and its EXIF
+    ``orientation``. Without ``repair_names``, a file is judged by the name that it has.
     """
     name, image = F.col("new_name"), F.col("image")
     accepted = names.has_suffix(name, names.ACCEPTED_SUFFIXES)
     fault = (
-        F.when(names.suffix(name).isNull(), "corrupt")
+        F.when(names.suffix(name).isNull() & F.lit(repair_names), "corrupt")
         .when(~accepted, "bad_suffix")
         .when(image.isNull(), "corrupt")
         .when(~is_usable(image), "too_small")
     )
+    named = files.withColumn("new_name", new_name() if repair_names else own_name())
     checked = materialize(
-        with_image(files.withColumn("new_name", new_name()), max_side, only=accepted).select(
+        with_image(named, max_side, only=accepted).select(
             "file_path",
             "keyword",
             "new_name",
@@ -92,6 +118,7 @@ def verdicts(
             image["new_width"].alias("width"),
             image["new_height"].alias("height"),
             (F.greatest("image.width", "image.height") > max_side).alias("oversized"),
+            "image.orientation",
             "image.signature.*",
         )
     )

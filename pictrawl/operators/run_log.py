@@ -1,6 +1,6 @@
 """The run log: one row per engine and keyword row that says how its collection ended."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pictrawl.operators.feeds import latest
 from pictrawl.operators.keywords import row_range
 from pictrawl.operators.ordered import numbered
 from pictrawl.schemas import LOG_COLUMNS, LOG_KEY, UPDATE_ORDER
+from pictrawl.workspace import materialize
 
 # How many images a keyword needs on each site to count as done; other sites need none.
 MINIMUM_IMAGES = {"thumb": 0, "figure": 1500, "photoapi": 5000}
@@ -76,17 +77,37 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest(updates, LOG_KEY, UPDATE_ORDER, [*LOG_VALUES, "update_id"])
 
 
-def upsert(log: DataFrame, entries: DataFrame) -> DataFrame:
-    """The log with ``entries`` (one per key) replacing whole rows, and the ``merge_action`` on each."""
-    saved, new = (
-        rows.select(*LOG_KEY, F.struct(*LOG_VALUES).alias(name))
-        for name, rows in (("saved", log), ("new", entries))
-    )
+def upsert(log: DataFrame, entries: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """The log with ``entries`` (one per key) replacing whole rows, and the ``merge_action`` on each.
+
+    The ``carried`` columns of the entries come along, and are null for the rows that are kept.
+    """
+    saved = log.select(*LOG_KEY, F.struct(*LOG_VALUES).alias("saved"))
+    new = entries.select(*LOG_KEY, F.struct(*LOG_VALUES).alias("new"), *carried)
     action = F.when(F.col("new").isNull(), "kept").when(F.col("saved").isNull(), "inserted").otherwise("updated")
     return (
         saved.join(new, list(LOG_KEY), "full")
-        .select(*LOG_KEY, F.coalesce("new", "saved").alias("entry"), action.alias("merge_action"))
-        .select(*LOG_KEY, "entry.*", "merge_action")
+        .select(*LOG_KEY, F.coalesce("new", "saved").alias("entry"), action.alias("merge_action"), *carried)
+        .select(*LOG_KEY, "entry.*", "merge_action", *carried)
+    )
+
+
+def open_stretches(keywords: DataFrame, log: DataFrame, minimums: Minimums = MINIMUM_IMAGES) -> DataFrame:
+    """For each engine of ``minimums``, the longest stretches of the list whose rows are unlogged or need a retry."""
+    rows = row_range(keywords).withColumn("engine", F.explode(F.lit(list(minimums))))
+    judged = log.select(*LOG_KEY, rerun_reason(minimums).isNotNull().alias("needs_retry"))
+    still_open = materialize(rows.join(judged, list(LOG_KEY), "left").where("needs_retry IS NOT FALSE"))
+    # Within a stretch, row numbers and places advance together.
+    return (
+        numbered(still_open, ["engine"], ["row_number"], "place")
+        .groupBy("engine", (F.col("row_number") - F.col("place")).alias("stretch"))
+        .agg(
+            F.min("row_number").alias("start_row"),
+            F.max("row_number").alias("end_row"),
+            F.count_if(F.col("needs_retry").isNull()).alias("n_unlogged"),
+            F.count("needs_retry").alias("n_retry"),
+        )
+        .drop("stretch")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pictrawl.engines import COUNTED_ENGINES, PAGED_ENGINES, Engines
 from pictrawl.functions.urls import join_words, quote
-from pictrawl.operators.crawls import block_runs, stop_reasons
+from pictrawl.operators.crawls import refused_searches, stop_reasons
 from pictrawl.operators.extraction import of_engines, page_totals
 from pictrawl.operators.keywords import terms
 from pictrawl.schemas import MANIFEST_KEY
@@ -120,11 +120,14 @@ def plan_follow_ups(captures: DataFrame, templates: DataFrame, engines: Engines
     return requests.select("template_id", "keyword", "page", "engine", "facet", "total_pages", "url")
 
 
-def plan_next_pages(keywords: DataFrame, templates: DataFrame, captures: DataFrame, ahead: int = 1) -> DataFrame:
+def plan_next_pages(
+    keywords: DataFrame, templates: DataFrame, captures: DataFrame, ahead: int = 1, crawl_id: Column | None = None
+) -> DataFrame:
     """The next ``ahead`` pages of each keyword's search on the sites that are paged until they run out.
 
     All captures of a site and keyword count as one search, which stands at its first page without a good
-    capture. A search that has met a stop rule, or was blocked five times in a row, gets no further request.
+    capture. A search that has met a stop rule gets no further request. Nor does one of the ``refused_searches``,
+    until a good capture or a new crawl opens it again.
     """
     landed = of_engines(captures, PAGED_ENGINES).withColumn("crawl_id", F.lit(0))
     paged, reached = _checked(of_engines(templates, PAGED_ENGINES)), F.coalesce("stop_page", F.lit(1))
@@ -132,7 +135,7 @@ def plan_next_pages(keywords: DataFrame, templates: DataFrame, captures: DataFra
         _searches(terms(keywords), paged)
         .join(stop_reasons(landed), list(MANIFEST_KEY), "left")
         .where("coalesce(reason, 'missing') = 'missing'")
-        .join(block_runs(landed).where("abandoned"), list(MANIFEST_KEY), "left_anti")
+        .join(refused_searches(of_engines(captures, PAGED_ENGINES), crawl_id), list(MANIFEST_KEY), "left_anti")
         .withColumn("first_page", F.greatest("first_page", reached))
         .withColumn("last_page", F.least("last_page", reached + (ahead - 1)))
         .select("keyword", *templates.columns)

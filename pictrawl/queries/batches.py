@@ -17,12 +17,12 @@ def _saved_log(spark: SparkSession, data_dir: str) -> RunLog:
     return RunLog.new(spark, new_folder(spark, "logs"), initial=read_table(spark, data_dir, "run_log"))
 
 
-def _collect_and_log(spark: SparkSession, data_dir: str, engine: str, retry: bool = False) -> DataFrame:
+def _collect_and_log(spark: SparkSession, data_dir: str, engine: str, **options: bool) -> DataFrame:
     keywords = read_table(spark, data_dir, "keywords")
     captures = read_for_parsing(spark, data_dir, "captures")
     downloads = read_table(spark, data_dir, "downloads")
     output, log = new_folder(spark, "collect"), _saved_log(spark, data_dir)
-    return batch.collect_and_log(keywords, captures, downloads, output, log, engine=engine, retry=retry)
+    return batch.collect_and_log(keywords, captures, downloads, output, log, engine=engine, **options)
 
 
 def batch_collect_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def batch_collect_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_collect_api_photos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyword list collected from the photo API, with each folder held against the 5,000 photos wanted."""
-    return _collect_and_log(spark, data_dir, "photoapi")
+    return _collect_and_log(spark, data_dir, "photoapi", every_row=True)
 
 
 def batch_recollect_figures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The resource site's failed, empty and short log rows, collected and logged again."""
-    return _collect_and_log(spark, data_dir, "figure", retry=True)
+    """The resource site's failed, empty and short log rows, collected and logged again or left open."""
+    return _collect_and_log(spark, data_dir, "figure", retry=True, every_row=True)
 
 
 def batch_keyword_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,12 @@ def read_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.repair_log_files(files, new_folder(spark, "logs"))
 
 
+def merge_machine_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The row ranges that each site still has to run, after the CSV logs of all machines are merged."""
+    files = read_table(spark, data_dir, "log_files")
+    return batch.merge_log_files(files, read_table(spark, data_dir, "keywords"), new_folder(spark, "logs"))
+
+
 def invalid_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of saved CSV logs that cannot be loaded, and what is wrong with each."""
     return invalid_records(parse_log_files(read_table(spark, data_dir, "log_files")))

@@ -74,6 +74,11 @@ def identical_image_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.identical_groups(_tree(spark, data_dir))
 
 
+def duplicate_removals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per kept image and near-duplicate of it, however many it has."""
+    return duplicates.removals(_tree(spark, data_dir))
+
+
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept image with the near-duplicates it removes."""
     return duplicates.duplicate_lists(_tree(spark, data_dir))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pictrawl.engines import STOCK_ENGINES, WEB_ENGINES
-from pictrawl.jobs.fetch import resolve_plan
+from pictrawl.jobs.fetch import plan_pass, resolve_plan
 from pictrawl.jobs.keywords import load_keyword_csv, load_term_lists
 from pictrawl.operators.keywords import with_url_forms, without_repeats
 from pictrawl.plans.requests import plan_follow_ups, plan_next_pages, plan_requests
 from pictrawl.sources.keywords import rejected_files
+from pictrawl.sources.manifests import current_files
 from pictrawl.sources.tables import read_for_parsing, read_table
 from pictrawl.workspace import new_folder
 
@@ -73,3 +74,10 @@ def resolve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     templates = read_table(spark, data_dir, "request_templates")
     captures = read_table(spark, data_dir, "captures")
     return resolve_plan(keywords, templates, captures, new_folder(spark, "requests"))
+
+
+def plan_fetch_pass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page and image request of the next pass with its lane and wave, and those that are given up."""
+    pages = (read_table(spark, data_dir, name) for name in ("keywords", "request_templates", "captures"))
+    files = current_files(read_table(spark, data_dir, "manifest_files"))
+    return plan_pass(*pages, files, read_table(spark, data_dir, "downloads"), new_folder(spark, "requests"))

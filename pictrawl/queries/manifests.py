@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pictrawl.jobs.download import check_manifests, list_pending
-from pictrawl.jobs.harvest import HARVESTS, merge_harvest
+from pictrawl.jobs.harvest import HARVESTS, merge_harvest, merge_harvest_by_url
 from pictrawl.reports.downloads import coverage_of_manifests
 from pictrawl.reports.estimates import manifest_overlap
 from pictrawl.sources.manifests import current_files
@@ -73,6 +73,13 @@ def manifest_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_harvest(files, captures, new_folder(spark, "manifests"))
 
 
+def manifest_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged manifests as one row per listed URL with its position, however long a list is."""
+    files = current_files(read_table(spark, data_dir, "manifest_files"))
+    captures = read_for_parsing(spark, data_dir, "captures")
+    return merge_harvest_by_url(files, captures, new_folder(spark, "manifests"))
+
+
 def pending_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listed URLs that are not stored yet."""
     files = current_files(read_table(spark, data_dir, "manifest_files"))

@@ -1,52 +1,73 @@
 """The asset table: image bytes by folder and file name.
 
 Billions of small files would overwhelm any file system, so the bytes are rows of a Parquet table. It is
-divided into shards by folder (usually the keyword) and sorted by folder within them, so reading one folder
-skips the other shards and most pages. ``sinks.export`` turns any part of it into real files.
+divided into shards by folder (usually the keyword), each written by as few tasks as its size allows and sorted by
+folder and name. Reading one folder therefore opens only its shard's files, and skips most of their pages.
+``sinks.export`` turns any part of the table into real files.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pictrawl.functions.text import before_first
+from pictrawl.functions.urls import join_words
 from pictrawl.operators.joins import prefilter
 from pictrawl.sinks.tables import OutputTable
 
-SHARDS = 16
 ASSET_KEY = ("folder", "file_name")
-_SCHEMA = "folder string, file_name string, url string, download_id bigint, body binary, shard int"
+# A shard that gets more than this in one write is divided between tasks.
+BYTES_PER_TASK = 256 * 1024 * 1024
+
+_COLUMNS = (*ASSET_KEY, "url", "download_id", "n_bytes")
+_SCHEMA = "folder string, file_name string, url string, download_id bigint, n_bytes bigint, body binary, shard int"
 
 
 def _table(spark: SparkSession, path: str) -> OutputTable:
     return OutputTable(spark, path, _SCHEMA, keys=ASSET_KEY, partition_by=["shard"])
 
 
-def _shard(folder: Column) -> Column:
-    return F.pmod(F.xxhash64(folder), F.lit(SHARDS)).cast("int")
-
-
-def by_folder(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Lay rows out for writing in shards. They stay in their tasks, so many tasks share a hot folder."""
-    return rows.withColumn("shard", _shard(F.col(folder))).sortWithinPartitions("shard", folder, name)
+def _home(folder: Column) -> Column:
+    """What decides a folder's shard. It is the same for a keyword, its slug and their subfolders."""
+    return join_words(before_first(folder, "/"), "_")
 
 
-def write_assets(files: DataFrame, downloads: DataFrame, path: str) -> None:
+def write_assets(files: DataFrame, downloads: DataFrame, path: str, by_keyword: bool = False) -> None:
     """Store, for each ``folder`` and ``file_name`` of ``files``, the body of its ``download_id``.
 
-    Jobs decide on narrow rows which download goes where; only here do the chosen bodies move, and once.
+    Jobs decide on narrow rows which download goes where; only here do the chosen bodies move, and once. If every
+    folder is named ``by_keyword`` of its download, they move straight to the task that writes their shard.
     A file that already holds that download is skipped, so a rerun writes only what is missing.
     """
     table = _table(files.sparkSession, path)
-    identity = ["download_id", *ASSET_KEY]
-    wanted = files.where("download_id IS NOT NULL").select(*identity, "url")
+    shard = table.shard_of(_home(F.col("folder")), fix=True).alias("shard")
+    wanted = files.where("download_id IS NOT NULL").select(*_COLUMNS, shard)
     if table.commits():
-        wanted = wanted.join(table.read(), identity, "left_anti")
-    bodies = prefilter(downloads.select("download_id", "body"), wanted, F.col("download_id"))
-    table.append(by_folder(wanted.join(bodies.dropDuplicates(["download_id"]), "download_id"), *ASSET_KEY))
+        wanted = wanted.join(table.read_shards_of(wanted), ["download_id", *ASSET_KEY], "left_anti")
+    loads = wanted.groupBy("shard").agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).collect()
+    bodies = downloads.withColumnRenamed("keyword", "folder").select("download_id", "body", shard)
+    bodies = prefilter(bodies, wanted, F.col("download_id"), sum(n_files for _, n_files, _ in loads))
+
+    route = F.col("download_id")
+    if by_keyword:
+        lanes = ", ".join(f"{number}, {n_bytes // BYTES_PER_TASK + 1}" for number, _, n_bytes in loads)
+        n_lanes = F.expr(f"coalesce(try_element_at(cast(map({lanes}) AS map<int, int>), shard), 1)")
+        route = F.xxhash64("shard", F.pmod(F.xxhash64("download_id"), n_lanes))
+    # A window, unlike a join, can pair rows by more columns than they were shuffled by.
+    body = F.first("body", ignorenulls=True).over(Window.partitionBy("route", "download_id"))
+    both = wanted.unionByName(bodies, allowMissingColumns=True).withColumn("route", route).repartition("route")
+    filled = both.select(*_COLUMNS, body.alias("body"), "shard").where("folder IS NOT NULL AND body IS NOT NULL")
+    table.append(filled.sortWithinPartitions("shard", *ASSET_KEY))
 
 
 def read_assets(spark: SparkSession, path: str, folder: str | None = None) -> DataFrame:
     """The stored files, or those of one folder."""
-    assets = _table(spark, path).read(heavy=folder is None)
-    if folder is not None:
-        assets = assets.where((F.col("shard") == _shard(F.lit(folder))) & (F.col("folder") == folder))
-    return assets.drop("shard")
+    table = _table(spark, path)
+    if folder is None:
+        return table.read(heavy=True).drop("shard")
+    in_folder = (F.col("shard") == table.shard_of(_home(F.lit(folder)))) & (F.col("folder") == folder)
+    return table.read(only=in_folder).drop("shard")
+
+
+def list_assets(spark: SparkSession, path: str) -> DataFrame:
+    """The stored files with their ``n_bytes``. No body is read for this."""
+    return _table(spark, path).read().select(*_COLUMNS)

@@ -2,6 +2,7 @@
 
 import posixpath
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,26 +36,39 @@ def with_distinct_names(rows: DataFrame, folder: str, name: str, identity: str)
     return lookup(rows, clashes, [folder, name], "left").withColumn(name, distinct).select(*rows.columns)
 
 
-def export_files(rows: DataFrame, root: str, folder: str = "folder", name: str = "file_name") -> int:
-    """Write each row's ``body`` to ``{root}/{folder}/{name}`` from the executors; return the file count.
+def _write(pieces: DataFrame, root: str) -> int:
+    """Stream the consecutive pieces of each ``folder`` and ``name`` into one file; return the file count.
 
     A task that is repeated writes the same files again, so a lost executor does no harm.
     """
     file_system, base = task_file_system(root)
 
-    def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for subfolder in batch["folder"].unique().to_pylist():
-                file_system.create_dir(posixpath.join(base, subfolder))
-            for subfolder, file_name, body in zip(*batch.columns):
-                target = posixpath.join(base, subfolder.as_py(), file_name.as_py())
-                with file_system.open_output_stream(target, compression=None) as stream:
-                    stream.write(body.as_buffer())
-            yield pa.record_batch({"n_files": pa.array([len(batch)], pa.int64())})
-
-    files = rows.select(
-        safe_name(F.col(folder)).alias("folder"),
-        safe_name(F.col(name)).alias("name"),
-        F.col("body").cast("binary").alias("body"),
-    )
-    return files.mapInArrow(write_batches, "n_files bigint").agg(F.sum("n_files")).first()[0] or 0
+    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns))
+        n_files, last_folder = 0, None
+        for (folder, name), own in groupby(rows, lambda row: (row[0].as_py(), row[1].as_py())):
+            if folder != last_folder:
+                file_system.create_dir(posixpath.join(base, folder))
+            with file_system.open_output_stream(posixpath.join(base, folder, name), compression=None) as stream:
+                for _, _, piece in own:
+                    stream.write(piece.as_buffer())
+            n_files, last_folder = n_files + 1, folder
+        yield pa.record_batch({"n_files": [n_files]})
+
+    written = pieces.select("folder", "name", F.col("piece").cast("binary")).mapInArrow(write_files, "n_files bigint")
+    return written.agg(F.sum("n_files")).first()[0] or 0
+
+
+def _target(folder: str, name: str) -> tuple[Column, Column]:
+    return safe_name(F.col(folder)).alias("folder"), safe_name(F.col(name)).alias("name")
+
+
+def export_files(rows: DataFrame, root: str, folder: str = "folder", name: str = "file_name") -> int:
+    """Write each row's ``body`` to a path ``{root}/{folder}/{name}`` of its own; return the file count."""
+    return _write(rows.select(*_target(folder, name), F.col("body").alias("piece")), root)
+
+
+def export_manifests(fragments: DataFrame, root: str) -> int:
+    """Write each manifest as one file in its keyword's folder, fragment by fragment; return the file count."""
+    pieces = fragments.select(*_target("keyword", "file_name"), "n_before", F.col("text").alias("piece"))
+    return _write(pieces.repartition("folder", "name").sortWithinPartitions("folder", "name", "n_before"), root)

@@ -1,66 +1,100 @@
-"""The manifest table: one manifest file per engine and keyword, kept as a row with the file's name and body.
+"""The manifest table: one manifest file per engine and keyword, under one name and with its whole count.
 
-Writing a manifest replaces it whole and leaves all others alone. A list too long for one task is written
-as several numbered files, which readers unite like any other files of the keyword's folder.
+A manifest is one line of JSON however long its list. So that no task has to hold that line, the table keeps it as
+numbered fragments, whose ``text`` joins into the line; most manifests are a single one. Writing a manifest replaces
+it whole and leaves all others alone.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictrawl.operators.ordered import OrderedGroups
 from pictrawl.schemas import MANIFEST_COUNT, MANIFEST_KEY, MANIFEST_KEYWORD, MANIFEST_URLS
 from pictrawl.sinks.tables import OutputTable
 
-URLS_PER_FILE = 200_000
-_SCHEMA = "engine string, keyword string, part int, file_name string, image_count bigint, body string"
+URLS_PER_FRAGMENT = 50_000
+
+_SCHEMA = (
+    "engine string, keyword string, file_name string, image_count bigint, n_before bigint, text string, shard int"
+)
+_CLOSING = "]}"
 # Lists of URLs compress so well that a row group of the usual size would not fit in a reader's memory.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(16 * 1024 * 1024)}
 
 
 def manifest_table(spark: SparkSession, path: str) -> OutputTable:
-    """The table at ``path``. Its rows can be given to whatever takes current manifest files."""
-    return OutputTable(spark, path, _SCHEMA, keys=MANIFEST_KEY, write_options=_SMALL_ROW_GROUPS)
+    """The table of fragments at ``path``. ``n_before``, the number of URLs before a fragment, gives their order."""
+    return OutputTable(spark, path, _SCHEMA, MANIFEST_KEY, partition_by=["shard"], write_options=_SMALL_ROW_GROUPS)
+
+
+def _line(count: Column, urls: Column) -> Column:
+    return F.to_json(
+        F.struct(F.col("keyword").alias(MANIFEST_KEYWORD), count.alias(MANIFEST_COUNT), urls.alias(MANIFEST_URLS))
+    )
+
+
+def _without_ends(text: Column, n_first: int, n_last: int) -> Column:
+    return F.substr(text, F.lit(n_first + 1), F.length(text) - (n_first + n_last))
+
+
+def _opening() -> Column:
+    """What comes before a fragment's URLs: the start of the line, or a comma."""
+    without_urls = _line(F.col("image_count"), F.array().cast("array<string>"))
+    return F.when(F.col("n_before") == 0, _without_ends(without_urls, 0, len(_CLOSING))).otherwise(",")
+
+
+def _urls() -> Column:
+    """A fragment's URLs. Each ends in a quote, so only the closing of the line is trimmed."""
+    listed = F.rtrim(F.substr("text", F.length(_opening()) + 1), F.lit(_CLOSING))
+    return F.from_json(F.concat(F.lit("["), listed, F.lit("]")), "array<string>")
 
 
 def write_manifests(
-    entries: DataFrame, path: str, order: Sequence[str] = ("url",), urls_per_file: int = URLS_PER_FILE
+    entries: DataFrame, path: str, order: Sequence[str] = ("url",), urls_per_fragment: int = URLS_PER_FRAGMENT
 ) -> DataFrame:
-    """Write the manifests of ``entries`` (``engine``, ``keyword``, ``url``) and return the written files.
+    """Write the manifests of ``entries`` (``engine``, ``keyword``, ``url``) and return the written fragments.
 
     A row with a null ``url`` lists nothing but makes sure that its manifest exists. ``entries`` is read
     twice, so it should be materialized.
     """
-    is_listed = F.col("url").isNotNull()
-    placed = OrderedGroups.of(entries, MANIFEST_KEY, order).running_sum("place", is_listed.cast("int")).rows()
-    part = F.greatest(F.ceil(F.col("place") / urls_per_file), F.lit(1)).cast("int")
-    listed = F.sort_array(F.collect_list(F.when(is_listed, F.struct("place", "url"))))["url"]
-    lists = placed.groupBy(*MANIFEST_KEY, part.alias("part")).agg(listed.alias("urls"))
-
-    count = F.size("urls").cast("long")
-    stem = F.concat_ws("_", F.lit("pic"), "engine", "keyword")
-    later_part = F.when(F.col("part") > 1, F.format_string("part%d", "part"))
-    body = F.struct(
-        F.col("keyword").alias(MANIFEST_KEYWORD), count.alias(MANIFEST_COUNT), F.col("urls").alias(MANIFEST_URLS)
-    )
-    files = lists.select(
+    table, is_listed = manifest_table(entries.sparkSession, path), F.col("url").isNotNull()
+    one = is_listed.cast("int")
+    placed = OrderedGroups.of(entries, MANIFEST_KEY, order).sums({"place": one}, {"image_count": one}).rows()
+    n_before = F.expr(f"greatest(place - 1, 0) div {urls_per_fragment} * {urls_per_fragment}").alias("n_before")
+    urls = F.sort_array(F.collect_list(F.when(is_listed, F.struct("place", "url"))))["url"]
+    lists = placed.groupBy(*MANIFEST_KEY, "image_count", n_before).agg(F.to_json(urls).alias("urls"))
+
+    closing = F.when(F.col("n_before") + urls_per_fragment >= F.col("image_count"), _CLOSING).otherwise("")
+    fragments = lists.select(
         *MANIFEST_KEY,
-        "part",
-        F.concat_ws(".", stem, later_part, F.lit("txt")).alias("file_name"),
-        count.alias("image_count"),
-        F.to_json(body).alias("body"),
+        F.format_string("pic_%s_%s.txt", "engine", "keyword").alias("file_name"),
+        "image_count",
+        "n_before",
+        F.concat(_opening(), _without_ends(F.col("urls"), 1, 1), closing).alias("text"),
+        table.shard_of(F.col("keyword"), fix=True).alias("shard"),
     )
-    return manifest_table(entries.sparkSession, path).append(files)
+    return table.append(fragments.hint("rebalance", "shard"))
+
 
+def manifest_entries(fragments: DataFrame) -> DataFrame:
+    """One row per listed ``url`` of written manifests, with its ``position`` from 1 and the ``image_count``."""
+    # The outer form keeps Spark from parsing each fragment once more to test whether it is empty.
+    entries = fragments.select("*", F.posexplode_outer(_urls()).alias("place", "url")).where("url IS NOT NULL")
+    return entries.selectExpr(*MANIFEST_KEY, "n_before + place + 1 AS position", "url", "image_count")
 
-def as_lists(files: DataFrame) -> DataFrame:
+
+def as_files(fragments: DataFrame) -> DataFrame:
+    """Written manifests for the jobs that unite current manifest files: each fragment as a ``body`` of its own."""
+    lists = fragments.select(*MANIFEST_KEY, "file_name", _urls().alias("urls"))
+    return lists.withColumn("body", _line(F.size("urls"), F.col("urls"))).drop("urls")
+
+
+def as_lists(fragments: DataFrame) -> DataFrame:
     """Written manifests as one row each, with ``image_count`` and the array ``image_urls``.
 
-    This is a view for reading: a row holds a keyword's whole list. Jobs pass on files or URL rows instead.
+    This is a view for reading: a row holds a keyword's whole list. Jobs pass on ``manifest_entries`` instead.
     """
-    urls = F.from_json("body", f"`{MANIFEST_URLS}` array<string>")[MANIFEST_URLS]
-    in_order = F.sort_array(F.collect_list(F.struct("part", urls.alias("urls"))))["urls"]
-    return files.groupBy(*MANIFEST_KEY).agg(
-        F.sum("image_count").alias("image_count"), F.flatten(in_order).alias("image_urls")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("n_before", _urls().alias("urls"))))["urls"]
+    return fragments.groupBy(*MANIFEST_KEY, "image_count").agg(F.flatten(in_order).alias("image_urls"))

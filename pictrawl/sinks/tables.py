@@ -4,17 +4,24 @@ Every write goes to a new folder ``generation=G/commit=C`` and counts once Spark
 marker there. A table is the finished commits of its newest generation. So a write that is stopped is never
 seen, a job can rewrite the table it is reading, and nothing is ever deleted; older generations are left to
 the storage's retention rules. A table takes one writer at a time.
+
+Two empty folders carry settings. ``_shards-N`` in a table fixes how many shards its rows are divided into, and
+``_since-S`` in a commit says that it stands for all commits from S on.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pictrawl.operators.joins import broadcast_if_few, lookup
 from pictrawl.sources.tables import empty_table
-from pictrawl.storage import glob
+from pictrawl.storage import glob, make_folder
+
+SHARDS_SETTING = "spark.pictrawl.shards"
+# Tables that are appended to again and again are folded beyond this many commits.
+MAX_COMMITS = 64
 
 _WRITING = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
@@ -45,26 +52,46 @@ class OutputTable:
         """Generation and number of the commits that make up the table, oldest first."""
         for generation in reversed(self._numbers("generation=*")):
             if finished := self._numbers(f"generation={generation}/commit=*/_SUCCESS"):
-                return [(generation, number) for number in finished]
+                marks = glob(self.spark, self.path, f"generation={generation}/commit=*/_since-*")
+                since = dict(map(int, mark.rpartition("=")[2].split("/_since-")) for mark in marks)
+                live = finished[-1:]
+                for number in reversed(finished):
+                    if number < since.get(live[-1], live[-1]):
+                        live.append(number)
+                return [(generation, number) for number in reversed(live)]
         return []
 
-    def read(self, heavy: bool = False) -> DataFrame:
+    def shard_of(self, key: Column, fix: bool = False) -> Column:
+        """The shard for ``key``. A writer has to ``fix`` the number of shards, which then holds for good.
+
+        A new table takes it from ``SHARDS_SETTING``, and by default has one shard per core.
+        """
+        fixed = [int(mark.rpartition("-")[2]) for mark in glob(self.spark, self.path, "_shards-*")]
+        default = self.spark.conf.get(SHARDS_SETTING, None) or self.spark.sparkContext.defaultParallelism
+        n_shards = fixed[0] if fixed else int(default)
+        if fix and not fixed:
+            make_folder(self.spark, f"{self.path}/_shards-{n_shards}")
+        return F.pmod(F.xxhash64(key), F.lit(n_shards)).cast("int")
+
+    def read(self, heavy: bool = False, only: Column | None = None) -> DataFrame:
         """The current rows; none if the table has a declared schema and was never written.
 
-        For ``heavy`` rows the replaced keys are worked out first, which usually spares the rows a shuffle.
+        For ``heavy`` rows the replaced keys are worked out first, which usually spares the rows a shuffle. ``only``
+        is a condition on partitions or keys; the files of other partitions are not opened.
         """
         commits = self.commits()
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"no finished write in {self.path}")
             return empty_table(self.spark, self.schema)
-        rows = self._load(commits)
-        if self.keys and len(commits) > 1:
-            replaced = broadcast_if_few(self._replaced(rows)) if heavy else self._replaced(rows)
-            rows = lookup(rows, replaced, [*self.keys, "commit"], "left_anti").select(*rows.columns)
-        if self.deleted_by:
-            rows = rows.where(~F.col(self.deleted_by))
-        return rows.drop("generation", "commit")
+        rows = self._latest(commits, heavy, only)
+        return rows.where(~F.col(self.deleted_by)) if self.deleted_by else rows
+
+    def read_shards_of(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the partitions that are named in the column ``shard`` of ``rows``."""
+        if not self.commits():
+            return self.read()
+        return self.read(only=F.col("shard").isin([shard for (shard,) in rows.select("shard").distinct().collect()]))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows to the table, and return them as read back from it."""
@@ -75,10 +102,36 @@ class OutputTable:
         """Make ``rows`` the whole table, and return them as read back from it."""
         return self._write(rows, None)
 
-    def compact(self, max_commits: int = 1) -> None:
-        """Rewrite the current rows as one commit if they are spread over more than ``max_commits``."""
-        if len(self.commits()) > max_commits:
-            self.replace(self.read())
+    def compact(self) -> None:
+        """Rewrite the current rows as one commit."""
+        if len(self.commits()) > 1:
+            self.replace(self.by_partition(self.read()))
+
+    def fold(self, max_commits: int) -> None:
+        """If there are more than ``max_commits``, rewrite the newest as one.
+
+        An older commit is taken along only if it stands for no more writes than those after it together. A row is
+        therefore rewritten a logarithmic number of times, and a fold seldom touches the bulk of the table.
+        """
+        commits = self.commits()
+        if len(commits) <= max(max_commits, 1):
+            return
+        ends, first = [0, *(number for _, number in commits)], len(commits) - 2
+        while first and ends[first] - ends[first - 1] <= ends[-1] - ends[first]:
+            first -= 1
+        rows = self._latest(commits[first:]) if first else self.read()
+        self._write(self.by_partition(rows), commits[0][0], since=ends[first] + 1)
+
+    def by_partition(self, rows: DataFrame) -> DataFrame:
+        """The rows, dealt out so that each of the table's partitions is written by as few tasks as its size allows."""
+        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+
+    def _latest(self, commits: Sequence[tuple[int, int]], heavy: bool = False, only: Column | None = None) -> DataFrame:
+        rows = self._load(commits) if only is None else self._load(commits).where(only)
+        if self.keys and len(commits) > 1:
+            replaced = broadcast_if_few(self._replaced(rows)) if heavy else self._replaced(rows)
+            rows = lookup(rows, replaced, [*self.keys, "commit"], "left_anti").select(*rows.columns)
+        return rows.drop("generation", "commit")
 
     def _replaced(self, rows: DataFrame) -> DataFrame:
         """The keys and commits that a later commit overrides. Only the key columns are read for this."""
@@ -99,11 +152,13 @@ class OutputTable:
         folders = [self._folder(commit) for commit in commits]
         return self.spark.read.load(folders, self.file_format, self.schema, basePath=self.path, **self.read_options)
 
-    def _write(self, rows: DataFrame, generation: int | None) -> DataFrame:
+    def _write(self, rows: DataFrame, generation: int | None, since: int | None = None) -> DataFrame:
         generation = generation or 1 + max(self._numbers("generation=*"), default=0)
         folder = self._folder((generation, 1 + max(self._numbers(f"generation={generation}/commit=*"), default=0)))
+        if since:
+            make_folder(self.spark, f"{folder}/_since-{since}")
         writer = rows.write.options(**_WRITING, **self.write_options)
-        writer.save(folder, self.file_format, "errorifexists", list(self.partition_by) or None)
+        writer.save(folder, self.file_format, "append" if since else "errorifexists", list(self.partition_by) or None)
         return self.spark.read.load(folder, self.file_format, rows.schema, **self.read_options).select(*rows.columns)
 
 

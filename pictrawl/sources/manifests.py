@@ -34,6 +34,12 @@ def listed_urls(files: DataFrame, keep_empty: bool = False) -> DataFrame:
     return explode_values(files, _distinct_urls(_entries()), "url", keep_empty).drop("body")
 
 
+def with_urls(files: DataFrame) -> DataFrame:
+    """Put the array of its distinct ``urls`` in the place of each ``body``; a file without a list keeps the body."""
+    parsed = files.withColumn("urls", _distinct_urls(_entries()))
+    return parsed.withColumn("body", F.when(F.col("urls").isNull(), F.col("body")))
+
+
 def validate(files: DataFrame) -> DataFrame:
     """Add each file's ``verdict`` and its stated, actual and distinct number of URLs."""
     parsed = files.withColumns(

@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from http.client import HTTPException
+from http.client import HTTPException, HTTPResponse
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
@@ -25,10 +25,11 @@ from pictrawl.functions.urls import host
 from pictrawl.session import shuffle_partitions
 
 USER_AGENT = f"pictrawl/{__version__}"
-# A camera's endless picture stream looks like any other image URL.
-MAX_BODY_BYTES = 256 * 1024 * 1024
+# A whole response may take this many timeouts. That ends a camera's endless stream, which looks like any image URL.
+TIMEOUTS_PER_RESPONSE = 12
 
 _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
+_BYTES_PER_READ = 1024 * 1024
 _BYTES_PER_BATCH = 32 * 1024 * 1024
 _LANDED = pa.struct(
     [
@@ -50,9 +51,20 @@ class Response(NamedTuple):
     error_message: str | None = None
 
 
+def _whole_body(reply: HTTPResponse | HTTPError, deadline: float) -> bytes:
+    pieces = []
+    while piece := reply.read1(_BYTES_PER_READ):
+        pieces.append(piece)
+        if time.monotonic() > deadline:
+            raise TimeoutError(f"the response was still going on after {sum(map(len, pieces))} bytes")
+    if getattr(reply, "length", 0):
+        raise ValueError(f"the body is incomplete after {sum(map(len, pieces))} bytes")
+    return b"".join(pieces)
+
+
 def http_get(url: str, timeout_seconds: float) -> Response:
     """Request one URL. URLs come from other people's pages, so only ``http`` and ``https`` are followed."""
-    status = final_url = None
+    status, final_url, deadline = None, None, time.monotonic() + TIMEOUTS_PER_RESPONSE * timeout_seconds
     try:
         if urlsplit(url).scheme not in ("http", "https"):
             raise ValueError("not an http or https URL")
@@ -63,10 +75,7 @@ def http_get(url: str, timeout_seconds: float) -> Response:
             reply = refusal
         with reply:
             status, final_url = reply.status, reply.url
-            body = reply.read(MAX_BODY_BYTES)
-            if getattr(reply, "length", 0) or reply.read(1):
-                raise ValueError(f"the body is incomplete after {len(body)} bytes")
-            return Response(status, final_url, body)
+            return Response(status, final_url, _whole_body(reply, deadline))
     except (OSError, HTTPException, ValueError) as error:
         return Response(status, final_url, error_message=f"{type(error).__name__}: {error}")
 
@@ -75,7 +84,7 @@ def http_get(url: str, timeout_seconds: float) -> Response:
 class Fetcher:
     """How hosts are asked. A host gets at most ``lanes_per_host`` requests at a time from the whole cluster.
 
-    A request gets up to ``tries`` in a pass. Jobs land the responses whenever the busiest lane has made about
+    A request gets up to ``tries`` in a pass. Jobs land the responses whenever the busiest lane has made
     ``requests_per_wave`` requests, and ``give_up_after`` that many tries at a URL have landed in earlier passes.
     """
 
@@ -91,10 +100,11 @@ class Fetcher:
     def fetch(self, requests: DataFrame) -> DataFrame:
         """One row per try at each request's ``url``, with ``fetched_at`` and the fields of ``Response``.
 
-        Every evaluation sends the requests again, so write the result once and read it back.
+        Requests keep their ``lane`` if they have one. Every evaluation sends them again, so write the result once
+        and read it back.
         """
         site = host(F.col("url"))
-        lane = F.pmod(F.xxhash64("url"), F.lit(self.lanes_per_host))
+        lane = "lane" if "lane" in requests.columns else F.pmod(F.xxhash64("url"), F.lit(self.lanes_per_host))
         # Hash order mixes a task's hosts, so one host's pause is spent on the others.
         queues = (
             requests.withColumn("host", site)

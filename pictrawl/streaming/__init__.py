@@ -2,7 +2,6 @@
 
 Every stream takes a streaming DataFrame and an output folder, keeps its checkpoint there, and resumes from
 it when started again. Feeds deliver rows days late and twice, and each row counts exactly once whenever it
-comes; the streams that drop repeats take an optional ``horizon`` that trades this for bounded state. A batch
-writes only the rows it changes, in a way that is harmless to repeat, so a batch that is replayed after a stop
-neither loses nor doubles anything.
+comes. A batch reads only the shards and writes only the rows that it touches, in a way that is harmless to repeat,
+so a batch that is replayed after a stop neither loses nor doubles anything.
 """

@@ -7,16 +7,15 @@ from pictrawl.functions.measures import hour_start
 from pictrawl.functions.responses import is_successful
 from pictrawl.operators.downloads import TRIES_WITH_RETRY_PASS, engine_or_merged, n_bytes
 from pictrawl.schemas import URL_KEY
-from pictrawl.streaming.running import Stream, once_each, publish_changes
+from pictrawl.streaming.running import Stream, publish_changes
 
 
-def hourly_throughput(
-    downloads: DataFrame, output: str, horizon: str | None = None, every: str | None = None
-) -> Stream:
+def hourly_throughput(downloads: DataFrame, output: str, every: str | None = None) -> Stream:
     """Keep requests, successes and bytes per engine and clock hour; a late row corrects its own hour."""
     ok_bytes = F.when(is_successful(), n_bytes()).alias("ok_bytes")
     hours = (
-        once_each(downloads.select("download_id", engine_or_merged(), "fetched_at", ok_bytes), ["download_id"], horizon)
+        downloads.select("download_id", engine_or_merged(), "fetched_at", ok_bytes)
+        .dropDuplicates(["download_id"])
         .groupBy("engine", hour_start(F.col("fetched_at")).alias("hour_start"))
         .agg(
             F.count("*").alias("n_requests"),
@@ -27,7 +26,7 @@ def hourly_throughput(
     return publish_changes(hours, ("engine", "hour_start"), output, every)
 
 
-def retry_queue(downloads: DataFrame, output: str, horizon: str | None = None, every: str | None = None) -> Stream:
+def retry_queue(downloads: DataFrame, output: str, every: str | None = None) -> Stream:
     """Keep the queue of URLs that have only failed so far.
 
     A success deletes the URL from the queue. The stream remembers it, so a later failure cannot bring the URL
@@ -35,7 +34,7 @@ def retry_queue(downloads: DataFrame, output: str, horizon: str | None = None, e
     """
     outcomes = downloads.select("download_id", *URL_KEY, "fetched_at", is_successful().alias("ok"))
     tries = (
-        once_each(outcomes, ["download_id"], horizon)
+        outcomes.dropDuplicates(["download_id"])
         .groupBy(*URL_KEY)
         .agg(
             F.count("*").alias("n_tries"),

@@ -1,6 +1,6 @@
 """Streams over landing image files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pictrawl.functions.pixels import with_image
@@ -15,7 +15,10 @@ from pictrawl.streaming.running import Stream, add_to, for_each_batch, publish_c
 from pictrawl.workspace import materialize
 
 _SIGNATURE = ", ".join(f"{name} double" for name in SIGNATURE)
-_DECISIONS = f"file_path string, verdict string, kept boolean, duplicate_of string, {_SIGNATURE}"
+_DECISIONS = f"file_path string, verdict string, kept boolean, duplicate_of string, {_SIGNATURE}, shard int"
+# Decisions are filed under cubes of this many levels of the three channel means.
+_CUBE_SIDE = 8
+_MEANS = SIGNATURE[:3]
 
 
 def live_folder_totals(files: DataFrame, output: str, every: str | None = None) -> Stream:
@@ -23,6 +26,20 @@ def live_folder_totals(files: DataFrame, output: str, every: str | None = None)
     return publish_changes(folder_totals(files), ("keyword",), output, every)
 
 
+def _cube(steps: list[Column]) -> Column:
+    """A key for the cube at these steps. Files without a signature are spread by their path instead."""
+    return F.when(steps[0].isNotNull(), F.xxhash64(*steps)).otherwise(F.xxhash64("file_path"))
+
+
+def _nearby_cubes(files: DataFrame, threshold: float) -> DataFrame:
+    """Every ``cube`` that can hold one of the files or an image close to one."""
+    reach = threshold**0.5 * 1.001
+    for name in _MEANS:
+        steps = F.sequence(F.floor((F.col(name) - reach) / _CUBE_SIDE), F.floor((F.col(name) + reach) / _CUBE_SIDE))
+        files = files.withColumn(name, F.explode_outer(steps))
+    return files.select(_cube(list(map(F.col, _MEANS))).alias("cube"))
+
+
 def _with_keeper_after(arrivals: DataFrame, kept: DataFrame, threshold: float) -> DataFrame:
     """Add ``keeper``: an image ``kept`` earlier if one is close, else the result of cleaning the rest."""
     points = with_threshold(distinct_signatures(arrivals), threshold)
@@ -41,20 +58,25 @@ def live_cleaning(
 ) -> Stream:
     """Append a decision on each file to ``{output}/decisions``, turning away near-duplicates of kept images.
 
-    Decisions are never revised, so of two close images the one in the earlier batch is kept.
+    Decisions are never revised, so of two close images the one in the earlier batch is kept. They are stored
+    in shards by colour, and a batch reads only those that its own colours can fall in.
     """
-    decisions = OutputTable(files.sparkSession, f"{output}/decisions", _DECISIONS)
+    decisions = OutputTable(files.sparkSession, f"{output}/decisions", _DECISIONS, partition_by=["shard"])
+    home = _cube([F.floor(F.col(name) / _CUBE_SIDE) for name in _MEANS])
 
     def decide(batch: DataFrame) -> None:
-        earlier = decisions.read()
+        batch = materialize(batch)
+        nearby = _nearby_cubes(batch, threshold).select(decisions.shard_of(F.col("cube"), fix=True).alias("shard"))
+        earlier = decisions.read_shards_of(nearby)
         arrivals = materialize(batch.join(earlier, "file_path", "left_anti").dropDuplicates(["file_path"]))
         usable = _with_keeper_after(arrivals.where("verdict = 'usable'"), earlier.where("kept"), threshold)
         decided = usable.unionByName(arrivals.where("verdict != 'usable'"), allowMissingColumns=True)
         kept = holds(F.col("keeper") == F.col("file_path")).alias("kept")
         duplicate_of = F.nullif("keeper", "file_path").alias("duplicate_of")
-        add_to(decisions, decided.select("file_path", "verdict", kept, duplicate_of, *SIGNATURE))
+        shard = decisions.shard_of(home).alias("shard")
+        add_to(decisions, decided.select("file_path", "verdict", kept, duplicate_of, *SIGNATURE, shard))
 
     image = F.col("image")
     verdict = F.when(image.isNull(), "corrupt").when(is_usable(image), "usable").otherwise("too_small")
     checked = with_image(files).select("file_path", verdict.alias("verdict"), "image.signature.*")
-    return Stream(for_each_batch(checked, decide, output, every), lambda: decisions.read().drop(*SIGNATURE))
+    return Stream(for_each_batch(checked, decide, output, every), lambda: decisions.read().drop(*SIGNATURE, "shard"))

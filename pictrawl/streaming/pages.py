@@ -10,25 +10,18 @@ from pictrawl.operators.extraction import page_urls, read_good_pages
 from pictrawl.operators.joins import lookup, prefilter
 from pictrawl.operators.ordered import OrderedGroups
 from pictrawl.schemas import CAPTURE_ORDER, DOWNLOAD_ORDER, MANIFEST_KEY, URL_KEY
-from pictrawl.sinks.manifests import as_lists, manifest_table, write_manifests
-from pictrawl.sinks.tables import OutputTable
-from pictrawl.sources.manifests import listed_urls
-from pictrawl.streaming.running import MAX_COMMITS, Stream, add_to, for_each_batch, once_each, start
+from pictrawl.sinks.manifests import as_lists, manifest_entries, manifest_table, write_manifests
+from pictrawl.sinks.tables import MAX_COMMITS, OutputTable
+from pictrawl.streaming.running import Stream, add_to, for_each_batch, start
 from pictrawl.workspace import materialize
 
 MAX_DELAY_SECONDS = 3600
 
 
-def new_urls(
-    captures: DataFrame,
-    output: str,
-    engines: Engines | None = None,
-    horizon: str | None = None,
-    every: str | None = None,
-) -> Stream:
+def new_urls(captures: DataFrame, output: str, engines: Engines | None = None, every: str | None = None) -> Stream:
     """Append each image URL to ``{output}/urls`` the first time an engine shows it for a keyword."""
-    sightings = page_urls(read_good_pages(captures, engines), [*MANIFEST_KEY, "fetched_at"])
-    found = once_each(sightings, [*MANIFEST_KEY, "url"], horizon).selectExpr(*MANIFEST_KEY, "url AS image_url")
+    sightings = page_urls(read_good_pages(captures, engines), MANIFEST_KEY)
+    found = sightings.dropDuplicates().withColumnRenamed("url", "image_url")
     path = f"{output}/urls"
     query = start(found.writeStream.format("parquet").option("path", path), output, every)
     return Stream(query, lambda: captures.sparkSession.read.schema(found.schema).parquet(path))
@@ -45,9 +38,10 @@ def live_manifests(
     def extend(batch: DataFrame) -> None:
         found = materialize(batch)
         touched = add_to(fetches, found.groupBy(*MANIFEST_KEY).agg(F.max("fetched_at").alias("fetched_at")))
-        manifests.compact(MAX_COMMITS)
-        likely = prefilter(manifests.read(), touched, F.xxhash64(*MANIFEST_KEY))
-        saved = listed_urls(likely.join(touched, list(MANIFEST_KEY), "left_semi"))
+        manifests.fold(MAX_COMMITS)
+        nearby = manifests.read_shards_of(touched.withColumn("shard", manifests.shard_of(F.col("keyword"))))
+        likely = prefilter(nearby, touched, F.xxhash64(*MANIFEST_KEY))
+        saved = manifest_entries(likely.join(touched, list(MANIFEST_KEY), "left_semi"))
         entries = saved.select(*MANIFEST_KEY, "url").unionByName(found.drop("fetched_at")).distinct()
         write_manifests(materialize(entries), manifests.path)
 

@@ -4,12 +4,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pictrawl.sinks.tables import OutputTable
-
-MAX_COMMITS = 64
+from pictrawl.sinks.tables import MAX_COMMITS, OutputTable
 
 
 @dataclass(frozen=True)
@@ -25,18 +22,6 @@ class Stream:
         return self.current()
 
 
-def once_each(rows: DataFrame, keys: Sequence[str], horizon: str | None) -> DataFrame:
-    """Let the first row of each key through.
-
-    With a ``horizon`` (``"7 days"``), keys are forgotten after that long in ``fetched_at`` time, and rows that
-    come later than that are dropped.
-    """
-    if horizon is None:
-        return rows.dropDuplicates(list(keys))
-    timed = rows.withColumn("_time", F.col("fetched_at").cast("timestamp")).withWatermark("_time", horizon)
-    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_time")
-
-
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
     """Run a batch ``every`` so often (``"5 minutes"``); with ``None``, catch up on what has landed and end."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -55,9 +40,9 @@ def for_each_batch(
 
 
 def add_to(table: OutputTable, rows: DataFrame) -> DataFrame:
-    """Append a batch, first folding the table's commits into one if they have become many."""
-    table.compact(MAX_COMMITS)
-    return table.append(rows)
+    """Append a batch, first folding the table's newest commits into one if they have become many."""
+    table.fold(MAX_COMMITS)
+    return table.append(table.by_partition(rows))
 
 
 def publish_changes(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictrawl.operators.attempts import api_outcomes, worker_states
-from pictrawl.operators.joins import lookup, prefilter
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.run_log import latest_updates
 from pictrawl.schemas import LOG_COLUMNS, LOG_KEY, TABLES
 from pictrawl.sinks.tables import OutputTable
@@ -28,16 +28,17 @@ def live_cooldowns(attempts: DataFrame, output: str, every: str | None = None) -
     """Keep each photo API worker's error streak and cool-downs in ``{output}/workers``.
 
     A late attempt can split or join streaks long past, so a counter is not enough state. Outcomes are kept
-    in ``{output}/outcomes``, and a batch works out afresh the workers that it has news of.
+    in ``{output}/outcomes``, in shards by worker, and a batch works out afresh the workers that it has news of.
     """
     spark, arrivals = attempts.sparkSession, api_outcomes(attempts).drop("keyword")
-    outcomes = OutputTable(spark, f"{output}/outcomes", arrivals.schema.toNullable().toDDL())
+    schema = f"{arrivals.schema.toNullable().toDDL()}, shard int"
+    outcomes = OutputTable(spark, f"{output}/outcomes", schema, partition_by=["shard"])
     columns = "batch_id bigint, n_attempts bigint, n_cooldowns bigint, streak int, resume_at timestamp_ntz"
     workers = OutputTable(spark, f"{output}/workers", columns, keys=("batch_id",))
 
     def recount(batch: DataFrame) -> None:
-        touched = add_to(outcomes, batch).select("batch_id").distinct()
-        histories = lookup(prefilter(outcomes.read(), touched, F.col("batch_id")), touched, ["batch_id"])
+        added = add_to(outcomes, batch.withColumn("shard", outcomes.shard_of(F.col("batch_id"), fix=True)))
+        histories = lookup(outcomes.read_shards_of(added), added.select("batch_id").distinct(), ["batch_id"])
         add_to(workers, worker_states(materialize(histories)))
 
     return Stream(for_each_batch(arrivals, recount, output, every), workers.read)

@@ -10,6 +10,7 @@ import numpy as np
 
 from tests.brute_force import images
 from tests.brute_force.manifests import current_lists
+from tests.brute_force.pages import unsettled_requests
 from tests.brute_force.tables import grouped, is_successful, read
 
 
@@ -119,3 +120,17 @@ def stream_image_cleaning(folder, rows):
             assert place[row["duplicate_of"]] in kept and close[place[row["duplicate_of"]], place[row["file_path"]]]
         else:
             assert row["duplicate_of"] is None
+
+
+def plan_fetch_pass(folder, rows):
+    tries = unsettled_requests(folder)
+    for key, row in _by_key(rows, tries, "kind", "keyword", "url").items():
+        assert (row["n_tries"], row["state"]) == (tries[key], "open" if tries[key] < 2 else "given_up")
+        assert row["host"] == re.split("[/?#]", row["url"].partition("://")[2])[0].lower()
+    for (kind, _, state), requests in grouped(rows, "kind", "host", "state").items():
+        n_lanes, loads = 1 if kind == "page" else 4, grouped(requests, "lane", "wave")
+        if state == "given_up":
+            assert loads.keys() == {(None, None)}
+            continue
+        assert {wave for _, wave in loads} == set(range(math.ceil(len(requests) / (1000 * n_lanes))))
+        assert all(0 <= lane < n_lanes and len(load) <= 1000 for (lane, _), load in loads.items())

@@ -4,7 +4,7 @@ import re
 import unicodedata
 from itertools import count, islice
 
-from tests.brute_force import results, tables
+from tests.brute_force import images, results, tables
 from tests.brute_force.images import suffix_of
 from tests.brute_force.tables import captures_of, grouped, is_blocked, pick, read, stored_bodies
 from tests.brute_force.tree import parse
@@ -24,7 +24,7 @@ def _stored(folder, capture, values):
         body = stored_bodies(folder).get((capture["keyword"], url))
         if body is not None:
             place = (capture["fetched_at"], capture["capture_id"], position)
-            yield capture | {"url": url, "n_bytes": len(body), "position": position, "place": place}
+            yield capture | {"url": url, "content": body, "n_bytes": len(body), "position": position, "place": place}
 
 
 def _until_dry(pages, choose, values_of=results.results):
@@ -37,9 +37,9 @@ def _until_dry(pages, choose, values_of=results.results):
         yield capture, values_of(capture)
 
 
-def _files(writes, name_of):
+def _files(writes, name_of, *more):
     files = {(write["keyword"], name_of(write)): write for write in sorted(writes, key=lambda write: write["place"])}
-    return [dict(pick(write, "keyword", "url", "n_bytes"), file_name=name) for (_, name), write in files.items()]
+    return [dict(pick(write, "keyword", "url", "n_bytes", *more), file_name=name) for (_, name), write in files.items()]
 
 
 def _with_suffix(name: str) -> str:
@@ -136,7 +136,46 @@ def _api_files(folder, wanted):
 
     crawls = grouped(captures_of(folder, "photoapi"), "crawl_id", "keyword").values()
     stored = [write for captures in crawls for write in islice(writes(grouped(captures, "page")), wanted)]
-    return _files(stored, lambda write: write["name"])
+    return _files(stored, lambda write: write["name"], "content")
+
+
+def collect_and_clean_photos(folder):
+    files = {f"images/{file['keyword']}/{file['file_name']}": file for file in _api_files(folder, None)}
+    judged = []
+    for path, pixels in zip(sorted(files), images.decode_all([files[path]["content"] for path in sorted(files)])):
+        verdicts = {
+            "bad_suffix": suffix_of(files[path]["file_name"]).lower() not in images.ACCEPTED,
+            "corrupt": pixels is None,
+            "too_small": pixels is not None and min(pixels.shape[:2]) < 10,
+        }
+        row = dict(file_path=path, folder=files[path]["keyword"], url=files[path]["url"], duplicate_of=None)
+        judged.append(row | {"verdict": next(filter(verdicts.get, verdicts), "ok"), "pixels": pixels})
+    return [pick(row, *row.keys() - {"pixels"}) for row in images.with_duplicates(judged)]
+
+
+def collect_photoapi_samples(folder):
+    for (keyword, page), captures in grouped(tables.good_captures(folder, "photoapi"), "keyword", "page").items():
+        photos = results.json_list(captures[-1]["body"], "photos", "photo") if page == 1 else None
+        for place, (photo, best) in enumerate(zip((photos or [])[:10], results.results(captures[-1]))):
+            parts = list(map((photo if isinstance(photo, dict) else {}).get, ("farm", "server", "id", "secret")))
+            small = None if None in parts else "http://farm{}.photoapi.example/{}/{}_{}.jpg".format(*parts)
+            sizes = filter(None, (small, results.image_url("photoapi", best)))
+            offers = [(url, stored_bodies(folder).get((keyword, url))) for url in sizes]
+            for url, body in sorted(offers, key=lambda offer: offer[1] is None)[:1]:
+                n_bytes = None if body is None else len(body)
+                yield dict(folder=f"{keyword}/samples", file_name=f"{place}.jpg", url=url, n_bytes=n_bytes)
+
+
+def _every_row(folder, engine, rows, files, minimum):
+    entries = grouped(_log_entries(folder, engine, rows, files, minimum), "row_number", "keyword")
+    answered = {capture["keyword"] for capture in tables.good_captures(folder, engine)}
+    filled = {f"downloads/{file['keyword']}" for file in files}
+    unknown = dict.fromkeys(("folder_path", "start_time", "end_time", "image_count", "total_bytes"))
+    for row in (row for row in rows if row["keyword"] is not None):
+        (entry,) = entries[row["row_number"], row["keyword"]] or [unknown | {"status": "open", "replaced": False}]
+        if entry["status"] != "open" and row["keyword"] not in answered and entry["folder_path"] not in filled:
+            entry |= {"status": "failed", "folder_path": f"downloads/{row['keyword']}_failed"}
+        yield pick(row, "row_number", "keyword") | entry
 
 
 def _log_entries(folder, engine, rows, files, minimum):
@@ -162,7 +201,7 @@ def batch_collect_and_log(folder):
 
 
 def batch_collect_api_photos(folder):
-    return _log_entries(folder, "photoapi", read(folder, "keywords"), _api_files(folder, 5000), 5000)
+    return _every_row(folder, "photoapi", read(folder, "keywords"), _api_files(folder, 5000), 5000)
 
 
 def batch_recollect_figures(folder):
@@ -172,4 +211,4 @@ def batch_recollect_figures(folder):
         )
 
     rows = list(filter(is_unfinished, grouped(read(folder, "run_log"), "engine")["figure"]))
-    return _log_entries(folder, "figure", rows or read(folder, "keywords"), collect_figure_images(folder), 1500)
+    return _every_row(folder, "figure", rows or read(folder, "keywords"), collect_figure_images(folder), 1500)

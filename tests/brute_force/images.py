@@ -125,6 +125,11 @@ def _verdicts(files: list[dict]) -> list[dict]:
         ]
         verdict = next((fault for fault, applies in faults if applies), "ok")
         judged.append(file | {"new_name": name, "verdict": verdict, "duplicate_of": None})
+    return with_duplicates(judged)
+
+
+def with_duplicates(judged: list[dict]) -> list[dict]:
+    """The files, which come in path order, with the ``ok`` ones that are close to an earlier one marked."""
     images = [file for file in judged if file["verdict"] == "ok"]
     for image, keeper in zip(images, keepers(distances(images, shrunk) < 0.2)):
         if images[keeper] is not image:
@@ -186,6 +191,11 @@ def duplicate_report(folder):
             yield {"kept_path": files[kept]["file_path"], "duplicates": paths, "n_duplicates": len(paths)}
 
 
+def duplicate_removals(folder):
+    for row in duplicate_report(folder):
+        yield from ({"kept_path": row["kept_path"], "file_path": path} for path in row["duplicates"])
+
+
 def dedup_threshold_sweep(folder):
     apart = distances(usable_files(folder))
     for threshold in (0.05, 0.2, 0.8, 3.2):

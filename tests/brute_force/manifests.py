@@ -80,6 +80,12 @@ def manifest_merge(folder):
         yield _manifest(keyword, sorted(old | new), engine=engine, n_old=len(old), n_added=len(new - old))
 
 
+def manifest_urls(folder):
+    for merged in manifest_merge(folder):
+        for position, url in enumerate(merged["image_urls"], 1):
+            yield dict(tables.pick(merged, "engine", "keyword", "image_count"), position=position, url=url)
+
+
 def stream_manifests(folder):
     for (engine, keyword), captures in grouped(good_captures(folder, *SEARCH), "engine", "keyword").items():
         yield _manifest(keyword, sorted(url_set(captures)), engine=engine, last_fetched_at=captures[-1]["fetched_at"])

@@ -3,12 +3,13 @@
 import math
 import re
 from datetime import timedelta
-from itertools import combinations
+from itertools import combinations, takewhile
 from urllib.parse import quote
 
 import numpy as np
 
 from tests.brute_force import results, tables
+from tests.brute_force.manifests import current_lists
 from tests.brute_force.results import image_urls, url_set
 from tests.brute_force.tables import captures_of, good_captures, grouped, is_good, pick, read
 from tests.brute_force.tree import parse
@@ -83,12 +84,31 @@ def plan_next_page_requests(folder):
         for keyword in tables.listed_keywords(folder):
             captures = searches[template["engine"], keyword]
             page, reason = _stop(captures)
-            abandoned = "xxxxx" in "".join("x" if tables.is_blocked(capture) else " " for capture in captures)
+            since_good = takewhile(lambda capture: not is_good(capture), reversed(captures))
+            current = [capture for capture in since_good if capture["crawl_id"] == captures[-1]["crawl_id"]]
+            abandoned = sum(tables.is_blocked(capture) or capture["status"] == 403 for capture in current) >= 5
             in_range = template["first_page"] <= page <= (template["last_page"] or page)
             if reason == "missing" and in_range and not abandoned:
                 yield _request(template, keyword, page) | pick(template, "facet")
 
 
+def unsettled_requests(folder) -> dict[tuple[str, str, str], int]:
+    """The number of tries of each kind, keyword and URL that the next fetch pass has to look at."""
+    captures = grouped(captures_of(folder), "url")
+    templates = [row for row in read(folder, "request_templates") if row["last_page"] is not None]
+    pages = {
+        (keyword, _request(template, keyword, page)["url"])
+        for template in templates
+        for keyword in tables.listed_keywords(folder)
+        for page in range(template["first_page"], template["last_page"] + 1)
+    }
+    images = {(file["keyword"], url) for file in current_lists(folder) for url in file["urls"]}
+    settled = {capture["url"] for capture in good_captures(folder)}
+    tries = {("page", keyword, url): len(captures[url]) for keyword, url in pages if url not in settled}
+    images -= tables.stored_bodies(folder).keys()
+    return tries | {("image", *key): len(tables.tries(folder)[key]) for key in images}
+
+
 def plan_counted_requests(folder):
     first_pages = [row for row in good_captures(folder, "preview", "mosaic") if row["page"] == 1]
     templates = grouped((row for row in read(folder, "request_templates") if row["last_page"] is None), "engine")

@@ -85,3 +85,21 @@ def invalid_log_records(folder):
     for path, number, problem in _log_records(folder):
         if isinstance(problem, str):
             yield {"file_path": path, "record_no": number, "problem": problem}
+
+
+def merge_machine_logs(folder):
+    entries = sorted(read_run_logs(folder), key=lambda entry: (entry["end_time"] or datetime.min, entry["file_path"]))
+    winners = {(entry["engine"], entry["keyword"], entry["row_number"]): entry for entry in entries}
+    rows = sorted((row["row_number"], row["keyword"]) for row in read(folder, "keywords") if row["keyword"] is not None)
+    for engine, minimum in {"thumb": 0, "figure": 1500, "photoapi": 5000}.items():
+        stretches = []
+        for number, keyword in rows:
+            if entry := winners.get((engine, keyword, number)):
+                is_short = entry["status"] == "success" and (entry["image_count"] or minimum) < minimum
+                if entry["status"] != "failed" and entry["image_count"] != 0 and not is_short:
+                    continue
+            if not stretches or stretches[-1]["end_row"] != number - 1:
+                stretches.append(dict(engine=engine, start_row=number, n_unlogged=0, n_retry=0))
+            stretches[-1]["end_row"] = number
+            stretches[-1]["n_retry" if entry else "n_unlogged"] += 1
+        yield from stretches

@@ -52,6 +52,34 @@ def test_a_batch_logs_its_range_and_a_retry_redoes_only_the_short_rows(spark, ke
     assert values(log.load(), "status", "error_message") == [("success", None)] * 2
 
 
+def test_a_folder_is_measured_with_the_files_of_earlier_runs_and_every_row_is_accounted_for(spark, keywords, output):
+    log, downloads = RunLog(spark, f"{output}/log"), table(spark, "downloads", map(download, (1, 2, 3), "abc"))
+
+    def run(links, **options):
+        pages = [capture(1, "figure", result_page("figure", links)), capture(2, "figure", None, "cat", status=None)]
+        inputs = keywords, table(spark, "captures", pages), downloads
+        done = batch.collect_and_log(*inputs, output, log, engine="figure", minimum=3, every_row=True, **options)
+        return values(done, "keyword", "status", "image_count", "folder_path")
+
+    crashed = "cat", "failed", 0, "downloads/cat_failed"
+    assert run(["a", "b"]) == [crashed, ("dog", "open", None, None), ("owl", "failed", 2, "downloads/owl")]
+    assert run(["c"], retry=True) == [crashed, ("owl", "success", 3, "downloads/owl")]
+    assert values(log.load(), "keyword", "status", "image_count") == [("cat", "failed", 0), ("owl", "success", 3)]
+
+
+def test_the_logs_of_all_machines_become_one_per_site(spark, keywords, output):
+    def log_file(path, *lines):
+        return {"file_path": f"logs/{path}.csv", "body": "\n".join(["header", *lines]).encode()}
+
+    late, undated = "owl,1,success,,,2025-03-02 00:00:00,,5,,", "owl,1,failed,,,,,,,"
+    files = [log_file("thumb/a/1", late, "gone,9,success,,,,,1,,", "cut"), log_file("thumb/b/1", undated)]
+    ranges = batch.merge_log_files(table(spark, "log_files", files), keywords, output, {"thumb": 0})
+    assert values(ranges) == [("thumb", 2, 2, 1, 0), ("thumb", 4, 4, 1, 0)]
+    merged = RunLog(spark, f"{output}/log").load()
+    assert values(merged, "keyword", "status") == [("gone", "success"), ("owl", "success")]
+    assert values(load_table(spark, f"{output}/quarantine"), "file_path", "record") == [("logs/thumb/a/1.csv", "cut")]
+
+
 def test_settling_again_on_the_saved_log_changes_nothing(spark, keywords, output):
     attempts = table(spark, "run_attempts", [attempt(1, error_message="x"), attempt(2), attempt(3, 2, "cat")])
     first = RunLog(spark, output, initial=table(spark, "run_log", [log_row(1), log_row(4, "dog")]))

@@ -8,8 +8,9 @@ from pictrawl.sinks.tables import load_table
 from tests.brute_force.images import decode_all
 from tests.brute_force.tables import format_of
 from tests.support.compare import values
-from tests.support.pictures import bmp, flat, noise, png
-from tests.support.rows import image_file, table
+from tests.support.pictures import bmp, flat, flat_jpeg, noise, png, with_orientation
+from tests.support.result_pages import result_page
+from tests.support.rows import capture, download, image_file, table
 
 SMALL = png(noise(1))
 
@@ -59,3 +60,21 @@ def test_resized_pixels_jpegs_and_renames_are_written(spark, tree, output):
     assert name == "c.jpg" and np.allclose(*decode_all([jpeg]), flat([9, 99, 199], 4, 3), atol=1)
     renames = load_table(spark, f"{output}/renames").where("renamed")
     assert values(renames, "file_path", "new_path") == [("downloads/owl/a(1)", "downloads/owl/a_1_.png")]
+
+
+def test_a_collection_is_cleaned_with_the_files_of_earlier_runs_and_photos_stand_upright(spark, output):
+    bodies = {"a.png": SMALL, "b.jpg": with_orientation(flat_jpeg([90]), 6), "c.jpg": b"<html>"}
+    listing = result_page("photoapi", list(bodies))
+    pages = [capture(1, "photoapi", listing, "a b"), capture(2, "photoapi", listing, "owl")]
+    landed = [download(n, url, body, "owl") for n, (url, body) in enumerate(bodies.items())]
+    inputs = table(spark, "captures", pages), table(spark, "downloads", [*landed, download(9, "a.png", SMALL, "a b")])
+    clean.collect_and_clean(*inputs, output, ["a b"])
+    assert values(clean.collect_and_clean(*inputs, output, ["owl"]), "file_path", "verdict", "duplicate_of") == [
+        ("images/a_b/a.png", "ok", None),
+        ("images/owl/a.png", "duplicate", "images/a_b/a.png"),
+        ("images/owl/b.jpg", "ok", None),
+        ("images/owl/c.jpg", "corrupt", None),
+    ]
+    _, (_, *size, photo) = values(load_table(spark, f"{output}/images"), "file_path", "width", "height", "body")
+    assert size == [16, 32] and np.allclose(*decode_all([photo]), flat([90] * 3, 16, 32), atol=1)
+    assert values(load_table(spark, f"{output}/dropped"), "verdict") == ["corrupt", "duplicate"]

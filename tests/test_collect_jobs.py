@@ -1,5 +1,7 @@
 """Paging through stock sites: limits, and the files that end up stored."""
 
+import json
+
 import pytest
 
 from pictrawl.jobs.collect import COLLECTS
@@ -37,3 +39,13 @@ def test_the_listed_keywords_are_stored_within_the_limits(spark, output, site, l
     for _ in ("first run", "rerun"):
         COLLECTS[site](*inputs, output, ["red owl"], **limits)
         assert values(read_assets(spark, f"{output}/assets"), "folder", "file_name", "body") == expected
+
+
+def test_samples_are_the_first_photos_in_the_small_size_under_their_places(spark, output):
+    photos = [{"id": str(number), "secret": "s", "server": "7", "farm": 1} for number in range(4)]
+    page = capture(1, "photoapi", json.dumps({"photos": {"photo": photos}}))
+    urls = ["http://{}/0_s.jpg", "https://{}/0_s_b.jpg", "https://{}/2_s_b.jpg", "http://{}/3_s.jpg"]
+    landed = [download(n, url.format("farm1.photoapi.example/7"), bytes([n])) for n, url in enumerate(urls)]
+    COLLECTS["photoapi-samples"](table(spark, "captures", [page]), table(spark, "downloads", landed), output, images=3)
+    stored = read_assets(spark, f"{output}/assets", "owl/samples")
+    assert values(stored, "file_name", "body") == [("0.jpg", b"\0"), ("2.jpg", b"\2")]

@@ -11,6 +11,7 @@ from urllib.error import HTTPError, URLError
 import pytest
 
 from pictrawl.jobs import fetch
+from pictrawl.plans.requests import plan_next_pages
 from pictrawl.sinks.tables import OutputTable, load_table
 from pictrawl.sources import web
 from pictrawl.sources.manifests import current_files
@@ -66,6 +67,7 @@ def test_a_second_image_pass_asks_only_for_what_failed_and_is_not_given_up(spark
     first = fetch.fetch_images(files, output, answering({"a": (200, "A")}))
     assert values(first, "url", "body", "error_message") == [("a", b"A", None), *[("b", None, "timed out")] * 2]
     assert fetch.fetch_images(files, output, replace(answering({}), give_up_after=2)).isEmpty()
+    assert values(load_table(spark, f"{output}/images_given_up"), "url", "n_tries") == [("b", 2)]
     second = fetch.fetch_images(files, output, answering({"a": (200, "A"), "b": (200, "B")}))
     assert values(second, "url", "body") == [("b", b"B")]
 
@@ -83,6 +85,30 @@ def test_a_pass_that_breaks_off_keeps_the_waves_that_have_landed(spark, output,
     assert values(landed, "url") == urls and len(set(values(landed, "download_id"))) == 30
 
 
+def test_only_refusals_of_the_current_crawl_since_the_last_good_capture_end_a_search(spark):
+    good, blocked, forbidden = {"body": result_page("figure", ["a"])}, {"body": "异常访问"}, {"body": "", "status": 403}
+    histories = {
+        "blocked": [blocked] * 5,
+        "forbidden": [forbidden] * 9,
+        "reopened": [blocked] * 5 + [good] + [blocked | {"page": 2}] * 4,
+        "crawled again": [blocked] * 5 + [blocked | {"crawl_id": 2}],
+    }
+    tries = [fields | {"keyword": keyword} for keyword, history in histories.items() for fields in history]
+    captures = table(spark, "captures", [capture(n, "figure", **fields) for n, fields in enumerate(tries)] * 2)
+    templates = table(spark, "request_templates", [template(1, "figure", "{page}", 1, 100)])
+    planned = plan_next_pages(table(spark, "keywords", keyword_rows(*histories)), templates, captures)
+    assert values(planned, "keyword", "page") == [("crawled again", 1), ("reopened", 2)]
+
+
+def test_pages_that_are_given_up_are_reported_until_a_new_crawl_takes_them_up(spark, output):
+    templates = table(spark, "request_templates", [template(1, "grid", "g/{keyword}")])
+    inputs = table(spark, "keywords", keyword_rows("owl")), templates, output
+    failing = replace(answering({}), give_up_after=2)
+    assert [fetch.fetch_pages(*inputs, fetcher=failing).count() for _ in range(2)] == [2, 0]
+    assert values(load_table(spark, f"{output}/pages_given_up"), "url") == ["g/owl"]
+    assert fetch.fetch_pages(*inputs, fetcher=failing, crawl="april").count() == 2
+
+
 def test_requests_that_are_not_good_are_listed_for_the_next_pass(spark, output):
     keywords = table(spark, "keywords", keyword_rows("owl"))
     templates = table(spark, "request_templates", [template(1, "grid", "{page}", 1, 3)])
@@ -110,18 +136,23 @@ def test_a_request_that_fails_becomes_a_response(monkeypatch, url, error, expect
     assert (response.status, response.body, response.error_message) == expected
 
 
+class Endless(io.BytesIO):
+    def read1(self, size: int) -> bytes:
+        return b"frame"
+
+
 @pytest.mark.parametrize(
-    ("header", "sent", "body"),
-    [("Content-Length: 3", "abc", b"abc"), ("Content-Length: 4", "abc", None), ("Server: camera", "endless", None)],
+    ("header", "wire", "body"),
+    [("Content-Length: 3", io.BytesIO, b"abc"), ("Content-Length: 4", io.BytesIO, None), ("Via: cam", Endless, None)],
 )
-def test_only_a_whole_body_counts(monkeypatch, header, sent, body):
+def test_only_a_whole_body_counts_and_an_endless_one_meets_the_deadline(monkeypatch, header, wire, body):
     def answer(request, timeout):
-        wire = io.BytesIO(f"HTTP/1.1 200 OK\r\n{header}\r\n\r\n{sent}".encode())
-        reply = HTTPResponse(SimpleNamespace(makefile=lambda mode: wire))
+        sent = wire(f"HTTP/1.1 200 OK\r\n{header}\r\n\r\nabc".encode())
+        reply = HTTPResponse(SimpleNamespace(makefile=lambda mode: sent))
         reply.begin()
         reply.url = request.full_url
         return reply
 
     monkeypatch.setattr(web, "urlopen", answer)
-    monkeypatch.setattr(web, "MAX_BODY_BYTES", 5)
-    assert http_get("http://a.example", 3)[:3] == (200, "http://a.example", body)
+    monkeypatch.setattr(web, "_BYTES_PER_READ", 2)
+    assert http_get("http://a.example", 0.05)[:3] == (200, "http://a.example", body)

@@ -9,14 +9,14 @@ from pictrawl.engines import Engine
 from pictrawl.functions.html import Rule
 from pictrawl.jobs import download as jobs
 from pictrawl.jobs.harvest import HARVESTS, merge_harvest
-from pictrawl.operators.extraction import apply_rules, numbered_results
+from pictrawl.operators.extraction import apply_rules, numbered_results, rules_from_table
 from pictrawl.sinks.assets import read_assets
-from pictrawl.sinks.manifests import as_lists, manifest_table
+from pictrawl.sinks.manifests import as_files, as_lists, manifest_table
 from pictrawl.sinks.tables import load_table
 from pictrawl.sources.manifests import current_files
 from tests.support.compare import values
 from tests.support.result_pages import result_page
-from tests.support.rows import capture, download, manifest, table
+from tests.support.rows import at, capture, download, manifest, table
 
 
 def captures_with(spark, *pages):
@@ -44,7 +44,7 @@ def test_merging_the_same_captures_again_adds_nothing(spark, output):
     files = current_files(table(spark, "manifest_files", [manifest(1, "grid", ["old", "both"])]))
     captures = captures_with(spark, ("grid", "owl", ["both", "new"]))
     assert values(merge_harvest(files, captures, output), "n_old", "n_added") == [(2, 1)]
-    written = manifest_table(spark, f"{output}/manifests").read()
+    written = as_files(manifest_table(spark, f"{output}/manifests").read())
     assert values(merge_harvest(written, captures, output), "n_old", "n_added") == [(3, 0)]
     assert saved_lists(spark, output) == [("grid", "owl", ["both", "new", "old"])]
 
@@ -85,6 +85,34 @@ def test_the_latest_download_of_a_name_is_the_one_stored(spark, output):
     assert stored(spark, output) == [("owl", "x.jpg", b"late")]
 
 
+def test_only_successes_are_stored_if_asked_however_late_they_came(spark, output):
+    files = current_files(table(spark, "manifest_files", [manifest(1, "grid", ["a", "b", "c"])]))
+    tries = [download(1, "a", b"<html>busy</html>", status=503), download(2, "a", b"A"), download(3, "c", status=404)]
+    tries += [download(4, "b", None), download(5, "b", None), download(6, "b", b"B")]
+    jobs.download_manifests(files, table(spark, "downloads", tries), output, workers=1, only_successes=True)
+    assert stored(spark, output) == [("owl", "owl_0_1.jpg", b"A"), ("owl", "owl_0_2.jpg", b"B")]
+
+
+def test_days_stored_one_by_one_or_again_give_the_same_folder_and_figures(spark, output):
+    def run(*rows):
+        measured = jobs.store_and_measure(table(spark, "downloads", rows), output)
+        return [row[1:] for row in values(measured, "run_date", "n_added", "n_replaced", "image_count", "total_bytes")]
+
+    def on_day(day, *row):
+        return download(*row, fetched_at=at(day * 24 * 60))
+
+    jobs.store_downloads(table(spark, "downloads", [download(1, "old", b"1234"), download(2, "a", b"1")]), output)
+    first = [on_day(1, 3, "a", b"12"), on_day(1, 4, "/", b"1")]
+    second = [on_day(2, 5, "a", b""), on_day(3, 6, "b", None)]
+    assert run(*first) + run(*second) == run(*first, *second) == [(1, 1, 2, 7), (0, 1, 2, 5), (0, 0, 2, 5)]
+    assert stored(spark, output) == [("owl", ".jpg", b"1"), ("owl", "a.jpg", b""), ("owl", "old.jpg", b"1234")]
+
+
+def test_a_rule_table_may_have_any_length(spark):
+    rules = spark.range(10_001).selectExpr("string(id) AS rule_name", "'a' AS selector", "'href' AS value")
+    assert len(rules_from_table(rules)) == 10_001
+
+
 def test_an_engine_of_ones_own_works_beside_the_built_in_ones(spark):
     rules = {"results": Rule("li.work", "data-id")}
     museum = Engine("museum", rules, image_url=lambda work: F.concat(work, F.lit(".tif")))

@@ -45,8 +45,8 @@ def test_bodies_are_scanned_once_and_never_shuffled(table, name):
 def test_stored_bodies_are_thinned_out_first_and_shuffled_once(table, output, monkeypatch):
     written = []
     monkeypatch.setattr(OutputTable, "append", lambda self, rows: written.append(rows))
-    files = table("downloads").selectExpr("download_id", "url", "keyword AS folder", "url AS file_name")
-    write_assets(files, table("downloads"), output)
+    files = table("downloads").selectExpr("download_id", "url", "keyword folder", "url file_name", "1L n_bytes")
+    write_assets(files, table("downloads"), output, by_keyword=True)
     assert sum("body#" in exchange or "first#" in exchange for exchange in steps(*written, "Exchange")) == 1
     assert "LeftSemi" in steps(*written, "BroadcastHashJoin")[0]
 

@@ -9,13 +9,15 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pictrawl.schemas import LOG_ENTRY_TYPES
-from pictrawl.sinks.assets import read_assets, write_assets
-from pictrawl.sinks.export import export_files, with_distinct_names
-from pictrawl.sinks.manifests import as_lists, manifest_table, write_manifests
+from pictrawl.sinks import assets
+from pictrawl.sinks.assets import list_assets, read_assets, write_assets
+from pictrawl.sinks.export import export_files, export_manifests, with_distinct_names
+from pictrawl.sinks.manifests import as_files, as_lists, manifest_entries, manifest_table, write_manifests
 from pictrawl.sinks.run_logs import RunLog
-from pictrawl.sinks.tables import OutputTable
-from pictrawl.sources.manifests import listed_urls, validate
+from pictrawl.sinks.tables import SHARDS_SETTING, OutputTable
+from pictrawl.sources.manifests import listed_urls
 from tests.support.compare import assert_same_rows, records, values
+from tests.support.plans import steps
 from tests.support.rows import download, log_row, table
 
 
@@ -38,6 +40,17 @@ def test_a_deleted_key_is_gone_and_leaves_no_trace_after_compaction(spark, outpu
     assert values(spark.read.parquet(f"{output}/generation=2"), "key") == ["b"]
 
 
+def test_folding_rewrites_only_the_newest_commits_and_keeps_deletions(spark, output):
+    queue = OutputTable(spark, output, "key int, done boolean", keys=["key"], deleted_by="done")
+    for row in [(1, False), (2, False), (3, False), (1, True), (4, False)]:
+        queue.append(spark.sql(f"SELECT {row[0]} AS key, {row[1]} AS done"))
+        queue.fold(max_commits=2)
+    assert queue.commits() == [(1, 4), (1, 7)] and values(queue.read(), "key") == [2, 3, 4]
+    assert values(spark.read.parquet(f"{output}/generation=1/commit=7")) == [(1, True), (4, False)]
+    Path(output, "generation=1/commit=7/_SUCCESS").unlink()
+    assert queue.commits() == [(1, 4), (1, 5), (1, 6)] and values(queue.read(), "key") == [2, 3, 4]
+
+
 def test_a_write_that_is_stopped_leaves_the_table_as_it_was(spark, output):
     numbers = OutputTable(spark, output, "id bigint")
     numbers.replace(spark.range(2))
@@ -51,23 +64,41 @@ def test_a_write_that_is_stopped_leaves_the_table_as_it_was(spark, output):
 def test_a_manifest_is_one_line_of_json_with_unescaped_text(spark, output):
     rows = [("grid", '猫 "a"\n', "é"), ("grid", '猫 "a"\n', "b"), ("grid", "empty", None)]
     files = write_manifests(spark.createDataFrame(rows, "engine string, keyword string, url string"), output)
-    (_, empty), (name, body) = values(files, "file_name", "body")
+    (_, empty), (name, body) = values(files, "file_name", "text")
     assert name == 'pic_grid_猫 "a"\n.txt' and "\n" not in body and "\\u" not in body
     assert json.loads(body) == {"关键词": '猫 "a"\n', "图片数量": 2, "图片链接列表": ["b", "é"]}
     assert json.loads(empty) == {"关键词": "empty", "图片数量": 0, "图片链接列表": []}
 
 
-def test_a_long_manifest_is_written_in_parts_that_read_as_one(spark, output, small_groups):
-    entries = spark.range(25).selectExpr("'grid' AS engine", "'owl' AS keyword", "format_string('%02d', id) AS url")
-    write_manifests(entries, output, urls_per_file=10)
-    files, urls = manifest_table(spark, output).read(), values(entries, "url")
-    assert values(validate(files), "file_name", "n_urls", "verdict") == [
-        ("pic_grid_owl.part2.txt", 10, "ok"),
-        ("pic_grid_owl.part3.txt", 5, "ok"),
-        ("pic_grid_owl.txt", 10, "ok"),
-    ]
-    assert values(listed_urls(files), "url") == urls
-    assert values(as_lists(files), "image_count", "image_urls") == [(25, urls)]
+@pytest.mark.parametrize(("n_urls", "options"), [(30, {"urls_per_fragment": 10}), (200_001, {})])
+def test_a_long_manifest_is_one_file_with_its_whole_count(spark, output, tmp_path, n_urls, options):
+    entries = spark.range(n_urls).selectExpr("'grid' engine", "'owl' keyword", "format_string('%06d\"]}', id) url")
+    write_manifests(entries, output, **options)
+    fragments, urls = manifest_table(spark, output).read(), [f'{number:06}"]}}' for number in range(n_urls)]
+    assert export_manifests(fragments, str(tmp_path / "files")) == 1 < fragments.count()
+    exported = json.loads((tmp_path / "files/owl/pic_grid_owl.txt").read_text())
+    assert exported == {"关键词": "owl", "图片数量": n_urls, "图片链接列表": urls}
+    listed = manifest_entries(fragments).toArrow().sort_by("position").to_pydict()
+    assert listed["url"] == urls and listed["position"] == list(range(1, n_urls + 1))
+    assert sorted(listed_urls(as_files(fragments)).toArrow()["url"].to_pylist()) == urls
+    assert values(as_lists(fragments), "image_count", "image_urls") == [(n_urls, urls)]
+
+
+def test_a_keyword_is_stored_together_and_only_a_large_shard_is_divided(spark, output, monkeypatch):
+    monkeypatch.setattr(assets, "BYTES_PER_TASK", 600)
+    session = spark.newSession()
+    session.conf.set(SHARDS_SETTING, "5")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [download(n, str(n), keyword="hot" if n >= 100 else f"word {n % 20}") for n in range(1000)]
+    downloads = table(session, "downloads", rows).repartition(6)
+    files = downloads.selectExpr("keyword AS folder", "url AS file_name", "url", "download_id", "5L AS n_bytes")
+    write_assets(files, downloads, output, by_keyword=True)
+    n_files = sorted(len(list(shard.glob("*.parquet"))) for shard in Path(output).glob("*/*/shard=*"))
+    assert n_files[:-1] == [1] * 4 and n_files[-1] > 1
+    one_folder = read_assets(spark, output, "word 3")
+    (scan,) = steps(one_folder, "Scan parquet")
+    assert one_folder.count() == 5 and "(shard#" in scan.partition("PartitionFilters")[2]
+    assert "body" not in steps(list_assets(spark, output), "Scan parquet")[0]
 
 
 def test_assets_read_back_byte_for_byte_and_the_later_write_wins(spark, output):
@@ -76,7 +107,7 @@ def test_assets_read_back_byte_for_byte_and_the_later_write_wins(spark, output):
 
     def write(*files):
         rows = spark.createDataFrame(files, "folder string, file_name string, download_id bigint")
-        write_assets(rows.withColumn("url", F.lit("url")), downloads, output)
+        write_assets(rows.selectExpr("*", "'url' AS url", "0L AS n_bytes"), downloads, output)
         return values(read_assets(spark, output), "folder", "file_name", "body")
 
     first = [("", "a", 1), ("a/" * 200, "a", 1), ("owl", "a", 2), ("owl", "failed", None)]

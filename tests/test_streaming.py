@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from pictrawl.sinks.tables import SHARDS_SETTING
 from pictrawl.sources import tables as sources
 from pictrawl.streaming import running
 from pictrawl.streaming.catalog import STREAMS, start_stream
@@ -13,8 +14,9 @@ from pictrawl.streaming.downloads import hourly_throughput
 from tests.support.compare import records, values
 from tests.support.expected import assert_right
 from tests.support.odd_tables import odd_tables, write_tables
+from tests.support.pictures import flat, png
 from tests.support.result_pages import result_page
-from tests.support.rows import arrow_table, at, capture, download
+from tests.support.rows import arrow_table, at, attempt, capture, download, image_file
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +57,7 @@ def test_late_rows_stops_and_repeated_batches_change_nothing(
             forget_last_commit(output)
     assert_right(f"stream_{stream}", result, whole)
     assert published[0] and any(row not in published[0] for row in published[2])
-    if stream in ("urls", "cleaning"):
+    if stream in ("url_dedup", "image_cleaning"):
         assert all(row in published[2] for row in published[0] + published[1])
 
 
@@ -68,12 +70,36 @@ def test_a_batch_rewrites_only_the_manifests_that_it_touches(spark, tmp_path, ou
     assert values(spark.read.parquet(f"{output}/manifests"), "commit", "keyword") == [(1, "1"), (1, "2"), (2, "2")]
 
 
-def test_a_backlog_is_taken_in_batches_and_a_horizon_bounds_the_state(spark, tmp_path, output, monkeypatch):
+ONE_ROW = {
+    "manifests": ("captures", lambda n, key: capture(n, "anchor", result_page("anchor", [str(n)]), str(key))),
+    "cooldowns": ("run_attempts", lambda n, key: attempt(n, engine="photoapi", batch_id=key)),
+    "image_cleaning": ("image_files", lambda n, key: image_file(f"{n}.png", png(flat([4 + 16 * key] * 3)))),
+}
+
+
+@pytest.mark.parametrize("stream", ONE_ROW)
+def test_a_small_batch_reads_only_its_own_shard(spark, tmp_path, output, stream):
+    session, (name, row) = spark.newSession(), ONE_ROW[stream]
+    session.conf.set(SHARDS_SETTING, "6")
+
+    def run(part: int, keys: range) -> set[Path]:
+        land(tmp_path, name, part, [row(100 * part + key, key) for key in keys])
+        start_stream(session, stream, str(tmp_path), output).query.awaitTermination()
+        return set(Path(output).glob("*/*/*/shard=*/*.parquet"))
+
+    (own,) = run(0, range(1))
+    others = [path for path in run(1, range(1, 12)) if path.parent.name != own.parent.name]
+    # The other shards are corrupted on purpose, so that opening one would fail the batch.
+    for path in others:
+        path.write_bytes(b"unreadable")
+    assert others and any("commit=3" in path.parts for path in run(2, range(1)))
+
+
+def test_a_backlog_is_taken_in_batches(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(sources, "BATCH_BYTES_PER_CORE", 1)
-    for day in range(4):
-        land(tmp_path, "downloads", day, [download(day, "url", fetched_at=at(day * 24 * 60))] * 2)
-        os.utime(tmp_path / "downloads.parquet" / f"{day}.parquet", (day, day))
-    stream = hourly_throughput(sources.stream_table(spark, str(tmp_path), "downloads"), output, horizon="1 hour")
+    for part in range(4):
+        land(tmp_path, "downloads", part, [download(part, "url", fetched_at=at(-part * 365 * 24 * 60))] * 2)
+        os.utime(tmp_path / "downloads.parquet" / f"{part}.parquet", (part, part))
+    stream = hourly_throughput(sources.stream_table(spark, str(tmp_path), "downloads"), output)
     assert values(stream.finish(), "n_requests") == [1] * 4
     assert [batch.numInputRows for batch in stream.query.recentProgress][:4] == [2] * 4
-    assert min(operator.numRowsTotal for operator in stream.query.lastProgress.stateOperators) == 1

@@ -59,8 +59,9 @@ SEED_FINDERS = (
 KINDS = tuple(finder.kind for finder in SEED_FINDERS)
 
 _SIGN = "[0-9@]"
-_NUMBER = r"[+(]{0,2}[0-9](?:[ ().-]{0,2}[0-9])++(?![\w@:])"
-_TOKEN = rf"(?=[\w.:%+-]*?{_SIGN})@?\w++(?:[.:%+@-]++\w++)*+"
+_GROUP = r"[0-9]++(?![\w@:])"
+_NUMBER = rf"[+(]{{0,2}}{_GROUP}(?:[ ().-]{{1,2}}{_GROUP})++"
+_TOKEN = rf"(?=[\w.:%+-]*?{_SIGN})[@+]?\w++(?:[.:%+@-]++\w++)*+"
 # What may be an identifier: digits in groups, or one token with a digit or an at sign.
 IDENTIFIER = rf"(?<![\w.:%+@-])(?:{_NUMBER}|{_TOKEN})"
 

@@ -15,7 +15,7 @@ STRICT = [
     "10.0.0.255 and 10.0.0.256 and 1.2.3.4.5.6.7.8 and 0000000000001.2.3.4 and 99999999999999999999.1.1.1",
     "4111 1111 1111 1111, 4111-1111-1111-1112, 4111  1111 1111 1111, 7 4111111111111111",
     "+1 (555) 010-9999 and +1 555 and +49 30 1234 5678 9012 3456 and +44 20.30.40.50 9",
-    "7" * 6000 + " then " + "1 " * 20_000 + "and x@" + "a." * 20_000 + "b",
+    "7" * 6000 + " then " + "1 " * 20_000 + "1and x@" + "a." * 20_000 + "b",
     " ".join(f"u{number}@h.example" for number in range(3000)),
 ]
 
@@ -27,9 +27,10 @@ def _name(number: int) -> str:
 @pytest.fixture(scope="module")
 def found(spark):
     rng = random.Random(0)
-    noise = ["".join(rng.choices(["1", "25", "4111", ".", ".", "@", "+", " ", "-", "(", "a", "é"], k=60)) for _ in range(300)]
+    parts = ["1", "25", "4111", ".", ".", "@", "+", " ", "-", "(", "a", "é"]
+    noise = ["".join(rng.choices(parts, k=60)) for _ in range(300)]
     seeds = [f"{_name(number)} call me on +1 555 010 {1000 + number} {_name(number)}" for number in range(120)]
-    local = [f"{_name(number)} call me on 555-{2000 + number}; {_name(number)} fax 555-{2000 + number}" for number in range(30)]
+    local = [f"{_name(n)} call me on 555-{2000 + n}; {_name(n)} fax 555-{2000 + n}" for n in range(30)]
     rows = [
         *enumerate(STRICT + noise + seeds + local + ["please ring +1 555 010 7777"] * 40, 100),
         (1, "Or else CALL ME ON 555 0199, please"),

@@ -1,6 +1,7 @@
 """The tables of a text corpus, each a Parquet file or folder ``{data_dir}/{name}.parquet``."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,20 @@ def whole_text(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
+def identity() -> Column:
+    """A key that is equal for rows with the same id and text, also where those are null."""
+    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash")).alias("identity")
+
+
+def bounded_sample(rows: DataFrame, keys: Sequence[Column | str], size: int) -> DataFrame:
+    """The ``size`` rows whose ``keys`` have the least hashes, so the same rows in any partitioning.
+
+    A threshold thins the rows out first; otherwise one task would have to merge ``size`` rows from every partition.
+    """
+    draw, share = F.shiftrightunsigned(F.xxhash64(*keys), 2), min((2 * size + 100) / (rows.count() + 1), 1)
+    return rows.where(draw <= int(share * 2**62)).orderBy(draw).limit(size)
+
+
 def staged(rows: DataFrame, label: str) -> DataFrame:
     """Compute bulky ``rows`` once into compressed Parquet in the shared folder, where columns can be read alone."""
     folder = new_folder(rows.sparkSession, label)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pictrawl.llm.arrays import Words, binary_column, bytes_of, distinct, list_column, owners, sliced_function
-from pictrawl.llm.corpus import whole_text
+from pictrawl.llm.corpus import bounded_sample, identity, whole_text
 from pictrawl.llm.license_notices import LOOKALIKES, NOTICES, OPENING, OTHER_OPENINGS, TERMS
 from pictrawl.llm.linear import SparseRows, fit_logistic, softmax
 
@@ -156,9 +156,9 @@ class LicenseModel:
 
 def _background(documents: DataFrame, templates: Templates, max_background: int) -> list[str]:
     """One line each of a bounded sample of documents, without those that contain a notice."""
-    draw, lines = F.xxhash64(whole_text()), F.split(whole_text(), "\n")
-    line = F.get(lines, F.pmod(draw, F.size(lines)).cast("int")).substr(1, _BACKGROUND_CHARS)
-    sample = documents.select(draw.alias("draw"), line.alias("line")).orderBy("draw").limit(max_background)
+    lines = F.split(whole_text(), "\n")
+    line = F.get(lines, F.pmod(F.xxhash64(whole_text()), F.size(lines)).cast("int")).substr(1, _BACKGROUND_CHARS)
+    sample = bounded_sample(documents.select(identity(), line.alias("line")), ["identity"], max_background)
     sample = sorted(set(sample.toArrow()["line"].to_pylist()))
     return [
         line
@@ -181,7 +181,8 @@ def fit_licenses(
 ) -> LicenseModel:
     """Learn the families in ``notices``, and ``unknown`` from at most ``max_background`` lines of the documents.
 
-    The lines are chosen by a hash of their text. An empty table leaves ``unknown`` to a few built-in sentences.
+    The lines are chosen by hash, and up to 2,000 characters of each serve as an example.
+    An empty table leaves ``unknown`` to a few built-in sentences.
     """
     templates, rng = Templates.of(notices), random.Random(0)
     background = ["", *_background(documents, templates, max_background)]

@@ -144,3 +144,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        personal_data_spans,
+        credential_spans,
+        license_families,
+        token_stream,
+        toxicity_scores,
+        source_mix,
+        token_counts,
+        nearest_vectors,
+        duplicate_classes,
+        benchmark_overlap,
+    )
+}

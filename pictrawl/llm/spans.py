@@ -4,10 +4,11 @@ A span is a struct of ``kind``, ``start``, ``end`` and ``value``. Positions coun
 is exclusive.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,12 +21,12 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
-def running_totals(numbers: Column) -> Column:
-    """The sums of each prefix of an int array, by doubling, as appending to an array would take quadratic time."""
+def running_totals(numbers: Column, combine: Callable[[Column, Column], Column] = add) -> Column:
+    """The total of each prefix of non-negative ints, by doubling, as appending to an array takes quadratic time."""
 
     def add_earlier(sums: Column, step: Column) -> Column:
         distance = F.pow(F.lit(2), step).cast("int")
-        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - distance), F.lit(0)))
+        return F.transform(sums, lambda own, place: combine(own, F.coalesce(F.get(sums, place - distance), F.lit(0))))
 
     def steps(values: Column) -> Column:
         return F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
@@ -85,6 +86,29 @@ def by_start(spans: Column) -> Column:
     return F.array_sort(spans, lambda left, right: left["start"] - right["start"])
 
 
+def redacted(text: Column, spans: Column) -> Column:
+    """The text with each span replaced by its kind in brackets. Overlapping spans become the first one's marker."""
+
+    def rewritten(ordered: Column, reach: Column, wide: Column) -> Column:
+        def between(place: Column, end: Column) -> Column:
+            start = F.coalesce(F.get(reach, place - 1), F.lit(0))
+            characters = F.substr(wide, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), characters), "UTF-32")
+
+        def with_marker(one: Column, place: Column) -> Column:
+            is_first = (place == 0) | (one["start"] >= F.get(reach, place - 1))
+            return F.when(is_first, F.format_string("%s[%s]", between(place, one["start"]), one["kind"]))
+
+        rest = between(F.size(ordered), (F.octet_length(wide) / 4).cast("int"))
+        return F.concat(F.array_join(F.transform(ordered, with_marker), ""), rest)
+
+    def with_reach(ordered: Column, wide: Column) -> Column:
+        return let(running_totals(ordered["end"], F.greatest), lambda reach: rewritten(ordered, reach, wide))
+
+    # With four bytes per character, a position is found without reading the text up to it.
+    return let(by_start(spans), lambda ordered: let(F.encode(text, "UTF-32"), lambda wide: with_reach(ordered, wide)))
+
+
 def count_of(spans: Column, kind: str) -> Column:
     """How many of the spans are of this kind."""
     return F.size(F.filter(spans, lambda one: one["kind"] == kind)).cast("long")

@@ -61,7 +61,7 @@ class _MergeCounter:
         self._prefixes = {token[:end]: token[:end] for token in self._origins for end in range(1, len(token))}
 
     def _stay_apart(self, left: bytes, right: bytes) -> bool:
-        """Undo the merges that made two tokens, latest first, and see whether one across them would have come sooner."""
+        """Undo the merges that made two tokens, latest first, and see that none across them would come sooner."""
         deadline = inf
         while self._ranks.get((left, right), inf) >= deadline:
             (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
@@ -99,7 +99,8 @@ class _Splitter:
     def _class_of(self, character: str) -> str:
         # The library is asked which class a character continues, since its Unicode tables may differ from Python's.
         if character not in self._classes:
-            joins = (kind for kind in "a1!" if len(self._library.pre_tokenize_str(kind + character)) == 1)
+            split = self._library.pre_tokenize_str
+            joins = (kind for kind in (_LETTER, _NUMBER, _OTHER) if len(split(kind + character)) == 1)
             self._classes[character] = next(joins, _SPACE)
         return self._classes[character]
 

@@ -2,11 +2,12 @@
 
 All windows of the benchmark items go into one Aho-Corasick automaton whose alphabet is the benchmark's words. Each
 text is normalised to words, passes through the automaton once, and has its hits mapped back to the characters of
-the original. No text is shuffled.
+the original. No text is shuffled, unless the benchmark is too large for one automaton.
 """
 
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import reduce
 from itertools import chain
 
 import ahocorasick
@@ -16,13 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pictrawl.llm.arrays import Words, bytes_of, per_worker, run_starts, sliced_function
-from pictrawl.llm.corpus import staged, whole_text
+from pictrawl.llm.arrays import Words, bytes_of, per_worker, sliced_function
+from pictrawl.llm.corpus import identity, whole_text
+from pictrawl.operators.joins import lookup
 from pictrawl.operators.ordered import OrderedGroups
 from pictrawl.workspace import materialize
 
 WINDOW_WORDS = 10
-# The automaton of this much benchmark text takes about 500 MB in each Python worker.
+# The automaton of this much benchmark text takes about 300 MB in each Python worker.
 MAX_AUTOMATON_BYTES = 2 * 1024 * 1024
 
 _SPAN_FIELDS = ("start", "end", "first_word", "end_word")
@@ -72,8 +74,9 @@ class BenchmarkAutomaton:
         in_one_text = np.flatnonzero(firsts >= words.offsets[rows])
 
         spans, items = earlier.field("spans").to_pylist(), earlier.field("item_ids").to_pylist()
-        for hits in np.split(in_one_text, np.flatnonzero(run_starts(rows[in_one_text])))[1:]:
-            row = rows[hits[0]]
+        hit_offsets = np.searchsorted(rows[in_one_text], np.arange(len(texts) + 1))
+        for row in np.flatnonzero(np.diff(hit_offsets) + list(map(len, spans))):
+            hits = in_one_text[hit_offsets[row] : hit_offsets[row + 1]]
             first_word, first_byte = words.offsets[row], text_offsets[row]
             known = np.array([(span["first_word"], span["end_word"]) for span in spans[row]], np.int64).reshape(-1, 2)
             first, end = _merged(np.vstack([np.column_stack([firsts[hits], ends[hits]]), known + first_word]))
@@ -120,12 +123,20 @@ def _with_overlap(
     if window < 1:
         raise ValueError(f"a window must have at least 1 word, not {window}")
     nothing = F.struct(F.lit(0), F.array(), F.array()).cast(_OVERLAP)
-    rows = documents.select(F.struct("*").alias("document"), nothing.alias("overlap"))
-    for number, items in enumerate(_parts(benchmark, fields, max_bytes)):
-        # Writing the rows between passes keeps a worker from holding two automata.
-        rows = staged(rows, "overlap") if number else rows
-        rows = rows.withColumn("overlap", _scanner(items, window)(whole_text("document.text"), F.col("overlap")))
-    return rows
+    *other_parts, last_part = _parts(benchmark, fields, max_bytes)
+
+    def hits(items: DataFrame) -> DataFrame:
+        """Each part is a job of its own, so that no worker holds two automata. Only rows with a hit are written."""
+        found = documents.select(identity(), F.inline(F.array(_scanner(items, window)(whole_text(), nothing))))
+        return materialize(found.where(F.size("spans") > 0).dropDuplicates(["identity"]))
+
+    rows, earlier = documents.select(F.struct("*").alias("document"), identity()), nothing
+    if other_parts:
+        lists = (F.flatten(F.collect_list(name)) for name in ("spans", "item_ids"))
+        found = reduce(DataFrame.union, map(hits, other_parts)).groupBy("identity")
+        rows = lookup(rows, found.agg(F.struct(F.lit(0), *lists).cast(_OVERLAP).alias("earlier")), ["identity"], "left")
+        earlier = F.coalesce("earlier", nothing)
+    return rows.select("document", _scanner(last_part, window)(whole_text("document.text"), earlier).alias("overlap"))
 
 
 def find_contamination(

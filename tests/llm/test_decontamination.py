@@ -35,12 +35,13 @@ def test_the_report_equals_brute_force(spark, tmp_path, with_documents, with_ite
 def test_a_benchmark_in_several_passes_gives_the_same_result(spark):
     rows, items = _random_tables()
     documents, benchmark = frame(spark, rows), frame(spark, items, "benchmark")
-    whole, in_parts = (records(find_contamination(documents, benchmark, max_automaton_bytes=size)) for size in (10**6, 500))
+    whole = records(find_contamination(documents, benchmark))
+    in_parts = records(find_contamination(documents, benchmark, max_automaton_bytes=500))
     assert sorted(map(repr, whole)) == sorted(map(repr, in_parts))
 
 
 def test_hits_of_questions_and_answers_point_into_the_original(spark):
-    benchmark = spark.createDataFrame([("q1", QUESTION, "Große Luna")], "item_id string, question string, answer string")
+    benchmark = spark.createDataFrame([("q1", QUESTION, "Große Luna")], ["item_id", "question", "answer"])
     quoted = "OF the twelve -- moons of the\nplanet, is the (largest"
     text = f"🙂 {prose(40_000, 1)}: {quoted}). It is große  LUNA!"
     (row,) = records(find_contamination(frame(spark, [(1, text)]), benchmark, fields=("question", "answer")))

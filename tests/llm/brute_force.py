@@ -57,7 +57,8 @@ def span_reports(rows: list[tuple], rules: dict, by_start: bool) -> list[tuple]:
     for doc_id, text, *_ in rows:
         found = sorted(spans(text, rules), key=lambda span: by_start and span[1])
         counts = Counter(kind for kind, _, _ in found)
-        reports.append((doc_id, *(counts[kind] for kind in rules), digest([":".join(map(str, span)) for span in found])))
+        listed = [":".join(map(str, span)) for span in found]
+        reports.append((doc_id, *(counts[kind] for kind in rules), digest(listed)))
     return reports
 
 
@@ -112,7 +113,8 @@ def mix_targets(rows: list[tuple], weights: tuple = (5, 2, 1), max_copies: int =
     shares, targets = {source: weights[place % len(weights)] for place, source in enumerate(order)}, {}
     while shares:
         level = (sizes.total() - sum(targets.values())) / sum(shares.values())
-        full = {source: max_copies * sizes[source] for source in shares if level * shares[source] > max_copies * sizes[source]}
+        caps = {source: max_copies * sizes[source] for source in shares}
+        full = {source: cap for source, cap in caps.items() if level * shares[source] > cap}
         targets |= full or {source: level * share for source, share in shares.items()}
         shares = {source: share for source, share in shares.items() if source not in targets}
     return {source: (sizes[source], targets[source]) for source in sizes}
@@ -142,7 +144,8 @@ def duplicate_classes(rows: list[tuple]) -> dict:
     shingles = {}
     for doc_id, text, *_ in rows:
         words = plain_words((text or "").lower())
-        shingles[doc_id] = [hash(tuple(words[start : start + 5]) or text or "") for start in range(max(len(words) - 4, 1))]
+        starts = range(max(len(words) - 4, 1))
+        shingles[doc_id] = [hash(tuple(words[start : start + 5]) or text or "") for start in starts]
     sets = {doc_id: set(sequence) for doc_id, sequence in shingles.items()}
 
     def is_linked(left: int, right: int) -> bool:

@@ -44,7 +44,7 @@ def read_rows(folder: Path | str, name: str = "documents") -> list[tuple]:
 
 def words(n: int, seed: int) -> list[str]:
     rng = random.Random(seed)
-    return ["".join(rng.choices(["ba", "ke", "li", "mo", "nu", "ré", "sa", "ti"], k=rng.randint(1, 4))) for _ in range(n)]
+    return ["".join(rng.choices("ba ke li mo nu ré sa ti".split(), k=rng.randint(1, 4))) for _ in range(n)]
 
 
 def prose(n: int, seed: int) -> str:

@@ -19,7 +19,7 @@ WEAK = {
     f"{ACCESS}{' ' * 200}{RANDOM}": [("random", RANDOM)],
     f"{ACCESS}{' ' * 201}{RANDOM}": [],
     "user = ann\nhost = db.example": [],
-    "user = ann\npwd = s3!\nhost = db.example": [("account", "user = ann"), ("passphrase", "pwd = s3!"), ("host", "host = db.example")],
+    "user = ann\npwd = s3!\nhost = db": [("account", "user = ann"), ("passphrase", "pwd = s3!"), ("host", "host = db")],
     "[one]\nuser = ann\n[two]\npassword = not-a-real-one\nlogin: bob": [("account", "login: bob")],
     "postgres://ann:pw@db.example/x": [("url_user", "ann"), ("url_password", "pw")],
     "token=not-a-real-one at https://api.site.example/v1": [("service", "https://api.site.example")],
@@ -46,7 +46,8 @@ def _weak(row: dict) -> list[tuple]:
 
 def test_strong_finds_are_the_strict_matches_of_every_row(found):
     rows, result = found
-    expected = ((row[0], sorted(brute_force.spans(row[1], brute_force.SECRETS), key=lambda span: span[1])) for row in rows)
+    matches = ((row[0], brute_force.spans(row[1], brute_force.SECRETS)) for row in rows)
+    expected = ((doc_id, sorted(spans, key=lambda span: span[1])) for doc_id, spans in matches)
     actual = ((row["doc_id"], [(span["kind"], span["start"], span["end"]) for span in row["strong"]]) for row in result)
     assert Counter(map(repr, actual)) == Counter(map(repr, expected))
 
@@ -58,7 +59,8 @@ def test_a_weak_find_needs_a_complement_nearby_in_its_scope(found, doc_id, text)
 
 def test_links_name_the_nearest_partner(found):
     (row,) = (row for row in found[1] if row["doc_id"] == 0)
-    assert [(link["part"]["value"], link["partner"]["value"]) for link in row["links"]] == [(ACCESS, RANDOM), (RANDOM, ACCESS)]
+    links = [(link["part"]["value"], link["partner"]["value"]) for link in row["links"]]
+    assert links == [(ACCESS, RANDOM), (RANDOM, ACCESS)]
 
 
 def test_rows_with_the_same_id_do_not_link(found):

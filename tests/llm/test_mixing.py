@@ -17,7 +17,8 @@ def _assert_on_target(planned: list[dict], rows: list[tuple]) -> None:
     for source, (size, target) in targets.items():
         own = by_source[source]
         assert all(row["source_size"] == size and row["target"] == pytest.approx(target) for row in own)
-        assert abs(sum(row["size"] * row["copies"] for row in own) - target) <= max(row["size"] for row in own) / 2 + 1e-6
+        taken = sum(row["size"] * row["copies"] for row in own)
+        assert abs(taken - target) <= max(row["size"] for row in own) / 2 + 1e-6
         copies = {row["copies"] for row in own}
         assert max(copies) <= min(3, min(copies) + 1)
 

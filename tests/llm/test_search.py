@@ -1,5 +1,6 @@
 import math
 import random
+from operator import mul
 
 import duckdb
 import pytest
@@ -14,7 +15,7 @@ def _brute_force(rows: list[tuple], k: int) -> list[tuple]:
     vectors = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in rows}
     hits = []
     for query_id, query in vectors.items():
-        scores = [(-sum(a * b for a, b in zip(query, other)), vec_id) for vec_id, other in vectors.items() if vec_id != query_id]
+        scores = [(-sum(map(mul, query, other)), vec_id) for vec_id, other in vectors.items() if vec_id != query_id]
         hits += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return sorted(hits)
 
@@ -27,7 +28,7 @@ def _search(spark, rows: list[tuple], k: int) -> list[tuple]:
 @pytest.mark.parametrize("magnitude", [1 / 512, 64, 2**19 + 1])
 def test_results_equal_brute_force_with_ties_at_any_magnitude(spark, magnitude):
     rng = random.Random(0)
-    rows = [(vec_id - 20, [rng.randint(-3, 3) * magnitude for _ in range(rng.choice([0, 2, 4, 4]))]) for vec_id in range(200)]
+    rows = [(n - 20, [rng.randint(-3, 3) * magnitude for _ in range(rng.choice([0, 2, 4, 4]))]) for n in range(200)]
     unusable = [(None, [1.0]), (900, None), (901, [1.0, None]), (902, [math.nan]), (903, [-math.inf])]
     assert _search(spark, rows + rows[:10] + unusable, 5) == _brute_force(rows, 5)
 

@@ -61,7 +61,7 @@ def test_remembered_pieces_give_the_ids_of_the_whole_text(name, monkeypatch):
 
 def test_odd_rows_come_back_exactly_and_in_order(spark, output):
     rows = [(number * 7 % 200, prose(number, number)) for number in range(200)] + odd_rows()
-    write_tokens(frame(spark, rows), output, end_id=70_000, max_code_bits=9, block_ids=16, frame_ids=500, shard_ids=9000)
+    write_tokens(frame(spark, rows), output, 70_000, max_code_bits=9, block_ids=16, frame_ids=500, shard_ids=9000)
     stored = sorted(records(read_tokens(spark, output)), key=lambda row: row["start"])
     ids = [tuple(np.frombuffer(row["ids"], "<u4").tolist()) for row in stored]
     order = [row["doc_id"] for row in stored]

@@ -1,14 +1,48 @@
 """Connected components by alternating large and small stars (Kiveris et al., 2014).
 
 Each step is a minimum per node, which is reduced before the shuffle, and a join that adaptive execution can split.
-So no node's neighbours have to meet in one task, and a chain takes a logarithmic number of steps.
+So no node's neighbours have to meet in one task, and a chain takes a logarithmic number of steps. Between steps,
+every task contracts the edges that it happens to hold, which saves most of them.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pictrawl.llm.counted import ROWS_PER_TASK, Counted
 from pictrawl.operators.joins import lookup
-from pictrawl.workspace import materialize
+
+
+def _as_stars(edges: pa.Table) -> pa.RecordBatch:
+    """Edges that connect the same nodes, each from a node to the least one that it reaches."""
+    nodes, ends = np.unique([edges["node"].to_numpy(), edges["root"].to_numpy()], return_inverse=True)
+    parents, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(parents, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(parents, grandparents := parents[parents]):
+            parents = grandparents
+        ends = parents[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    below = np.flatnonzero(parents != np.arange(len(nodes)))
+    return pa.record_batch({"node": nodes[below], "root": nodes[parents[below]]})
+
+
+def _contracted(edges: DataFrame, n_edges: int, edges_per_task: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= edges_per_task:
+                yield _as_stars(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield _as_stars(pa.Table.from_batches(held))
+
+    dealt = edges.repartition(n_edges // edges_per_task + 1)
+    return dealt.mapInArrow(contract, "node bigint, root bigint")
 
 
 def _roots(edges: DataFrame) -> DataFrame:
@@ -34,14 +68,12 @@ def _are_stars(edges: DataFrame) -> bool:
     return degrees.where("points = 1 and n_edges > 1").count() == 0
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the links between ``left`` and ``right`` with its ``root``, the least node connected to it.
+def connected_components(links: DataFrame, edges_per_task: int = ROWS_PER_TASK) -> Counted:
+    """Each ``node`` of the links between two integer columns with its ``root``, the least node connected to it.
 
     A node that is its own root has no row. Repeated links and links of a node to itself change nothing.
     """
-    edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("root"))
-    edges = edges.where("node != root")
-    while True:
-        edges = materialize(_small_stars(_large_stars(edges)))
-        if _are_stars(edges):
-            return edges
+    edges = Counted.of(_contracted(links.toDF("node", "root"), links.count(), edges_per_task))
+    while not _are_stars(edges.rows):
+        edges = Counted.of(_contracted(_small_stars(_large_stars(edges.rows)), edges.n_rows, edges_per_task))
+    return edges

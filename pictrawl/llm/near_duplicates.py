@@ -22,16 +22,17 @@ from pyspark.sql import functions as F
 from pictrawl.llm.alignment import within_distance
 from pictrawl.llm.arrays import binary_column, bytes_of, list_column, sliced_function
 from pictrawl.llm.components import connected_components
-from pictrawl.llm.corpus import whole_text
+from pictrawl.llm.corpus import identity, whole_text
+from pictrawl.llm.counted import Counted
 from pictrawl.llm.order_minhash import Shingles
-from pictrawl.operators.joins import broadcast_if_few, lookup
-from pictrawl.workspace import materialize
+from pictrawl.operators.joins import lookup
 
 CROWD_SIZE = 16
 
-_PIVOT_GROWTH = 16
+_PIVOT_GROWTH = 32
 # Up to this rank, Spark cuts a window's rows down before it shuffles them.
 _MAX_PIVOTS = 1000
+_SEQUENCES_PER_TASK = 20_000
 _SYMBOL = np.uint32
 
 
@@ -57,11 +58,6 @@ class Similarity:
         return 1 - Fraction(self.threshold).limit_denominator(10_000)
 
 
-def _identity() -> Column:
-    """Equal for rows with the same id and text, also where those are null."""
-    return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
-
-
 def _max_edits(size: Column, similarity: Similarity) -> Column:
     return F.floor(size.cast("long") * similarity.slack().numerator / similarity.slack().denominator)
 
@@ -77,14 +73,14 @@ def _sketched(documents: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.StructArray.from_arrays(fields, ["fingerprint", "size", "keys"])
 
     sketches = sliced_function(sketch, "struct<fingerprint: binary, size: int, keys: array<bigint>>")
-    rows = documents.select(_identity().alias("identity"), sketches(whole_text()).alias("sketch"))
-    return materialize(rows.select(F.monotonically_increasing_id().alias("row"), "identity", "sketch.*"))
+    rows = documents.select(identity(), sketches(whole_text()).alias("sketch"))
+    return Counted.of(rows.select(F.monotonically_increasing_id().alias("row"), "identity", "sketch.*")).rows
 
 
 def _shared(rows: DataFrame) -> DataFrame:
     """The rows that are not alone in their ``bucket``, with its ``n_members``."""
     counts = rows.groupBy("bucket").agg(F.count("*").alias("n_members"))
-    return lookup(rows, counts.where("n_members > 1").hint("shuffle_hash"), ["bucket"])
+    return lookup(rows, Counted.of(counts.where("n_members > 1")).for_join(), ["bucket"])
 
 
 def _sequences(documents: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
@@ -94,10 +90,10 @@ def _sequences(documents: DataFrame, wanted: DataFrame, similarity: Similarity)
         shingles = Shingles.of(texts, similarity.shingle_words)
         return binary_column(shingles.hashes.astype(_SYMBOL), shingles.offsets)
 
-    texts = documents.select(_identity().alias("identity"), whole_text().alias("text"))
-    texts = lookup(texts, broadcast_if_few(wanted), ["identity"])
-    sequences = texts.select("node", sliced_function(symbols, "binary")("text").alias("shingles"))
-    return materialize(sequences.distinct())
+    texts = documents.select(identity(), whole_text().alias("text"))
+    texts = lookup(texts, Counted.of(wanted).for_join(), ["identity"])
+    sequences = texts.select("node", "in_crowd", sliced_function(symbols, "binary")("text").alias("shingles"))
+    return Counted.of(sequences.distinct(), _SEQUENCES_PER_TASK).rows
 
 
 def _by_rare_shingles(sequences: DataFrame, similarity: Similarity) -> DataFrame:
@@ -114,7 +110,8 @@ def _by_rare_shingles(sequences: DataFrame, similarity: Similarity) -> DataFrame
         return list_column(shingles.labelled().view(np.int64), shingles.offsets)
 
     labels = sequences.select("node", sliced_function(labelled, "array<bigint>")("shingles").alias("labels"))
-    common = _shared(labels.select("node", F.size("labels").alias("size"), F.explode("labels").alias("bucket")))
+    # The outer form keeps Spark from labelling each text once more to test whether it has shingles.
+    common = _shared(labels.select("node", F.size("labels").alias("size"), F.explode_outer("labels").alias("bucket")))
     room = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_members"), F.desc("bucket")))
     size = F.col("size")
     return common.select("bucket", "node", size, room.alias("room")).where(
@@ -139,8 +136,8 @@ def _aligned(pairs: DataFrame, sequences: DataFrame, similarity: Similarity) ->
     return pairs.mapInArrow(keep_linked, "left bigint, right bigint")
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    return lookup(rows, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+def _with_roots(rows: DataFrame, roots: Counted) -> DataFrame:
+    return lookup(rows, roots.for_join(), ["node"], "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _pivots(members: DataFrame, n_pivots: int) -> DataFrame:
@@ -151,7 +148,7 @@ def _pivots(members: DataFrame, n_pivots: int) -> DataFrame:
     return ranked.where(F.col("rank") <= n_pivots).groupBy("bucket").agg(F.collect_list(pivot).alias("pivots"))
 
 
-def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _open_members(members: DataFrame, roots: Counted) -> DataFrame:
     """The members of buckets that still hold several classes. Those outside the largest are marked."""
     members = _with_roots(members, roots)
     classes = members.groupBy("bucket", "root").count()
@@ -161,7 +158,7 @@ def _open_members(members: DataFrame, roots: DataFrame) -> DataFrame:
     return marked.drop("largest", "n_classes")
 
 
-def _settle(members: DataFrame, sequences: DataFrame, similarity: Similarity) -> DataFrame:
+def _settle(members: DataFrame, sequences: DataFrame, similarity: Similarity) -> Counted:
     """The ``root`` of each ``node`` under all links between members of the same bucket."""
 
     def may_link(pivot: Column) -> Column:
@@ -169,19 +166,19 @@ def _settle(members: DataFrame, sequences: DataFrame, similarity: Similarity) ->
         has_room = F.least("room", pivot["room"]) >= longer - _max_edits(longer, similarity)
         return has_room & (pivot["root"] != F.col("root"))
 
-    members = members.withColumns({"root": F.col("node"), "is_outsider": F.lit(True)})
-    roots, n_pivots = members.select("node", "root").limit(0), 1
-    while not members.isEmpty():
-        faced = lookup(members, _pivots(members, n_pivots), ["bucket"])
+    waiting = Counted.of(members.withColumns({"root": F.col("node"), "is_outsider": F.lit(True)}))
+    roots, n_pivots = Counted(waiting.rows.select("node", "root").limit(0), 0), 1
+    while waiting.n_rows:
+        faced = lookup(waiting.rows, _pivots(waiting.rows, n_pivots), ["bucket"])
         is_pivot = F.array_contains("pivots.node", F.col("node")).alias("is_pivot")
         partners = F.filter("pivots", may_link)["node"].alias("partners")
-        faced = materialize(faced.select("bucket", "node", "size", "room", is_pivot, partners))
+        faced = Counted.of(faced.select("bucket", "node", "size", "room", is_pivot, partners)).rows
         pairs = faced.select("node", F.explode("partners").alias("partner"))
         pairs = pairs.select(F.greatest("node", "partner").alias("left"), F.least("node", "partner").alias("right"))
-        links = materialize(_aligned(pairs.distinct(), sequences, similarity))
-        if not links.isEmpty():
-            roots = connected_components(links.union(roots))
-        members = materialize(_open_members(faced.where("not is_pivot").drop("is_pivot", "partners"), roots))
+        links = Counted.of(_aligned(pairs.distinct(), sequences, similarity))
+        if links.n_rows:
+            roots = connected_components(links.rows.union(roots.rows))
+        waiting = Counted.of(_open_members(faced.where("not is_pivot").drop("is_pivot", "partners"), roots))
         n_pivots = min(n_pivots * _PIVOT_GROWTH, _MAX_PIVOTS)
     return roots
 
@@ -189,19 +186,19 @@ def _settle(members: DataFrame, sequences: DataFrame, similarity: Similarity) ->
 def _classified(documents: DataFrame, similarity: Similarity, crowd_size: int) -> DataFrame:
     """Each row's ``identity``, the least identity of its class as ``keeper``, and the ``class_size`` in rows."""
     sketched = _sketched(documents, similarity)
-    copies = materialize(sketched.groupBy("fingerprint").agg(F.min("row").alias("node")))
-    texts = sketched.withColumnRenamed("row", "node").join(copies, "node", "left_semi")
-    members = materialize(_shared(texts.select("node", "size", F.explode("keys").alias("bucket"))))
-    wanted = sketched.select(F.col("row").alias("node"), "identity").join(members, "node", "left_semi")
-    sequences = _sequences(documents, wanted, similarity)
-
+    copies = Counted.of(sketched.groupBy("fingerprint").agg(F.min("row").alias("node")))
+    texts = sketched.withColumnRenamed("row", "node").join(copies.for_join(), "node", "left_semi")
+    members = Counted.of(_shared(texts.select("node", "size", F.explode("keys").alias("bucket")))).rows
     is_crowded = F.col("n_members") > crowd_size
-    crowd = sequences.join(members.where(is_crowded).select("node").distinct(), "node", "left_semi")
+    wanted = members.groupBy(F.col("node").alias("row")).agg(F.max(is_crowded).alias("in_crowd")).join(sketched, "row")
+    sequences = _sequences(documents, wanted.selectExpr("row AS node", "identity", "in_crowd"), similarity)
+    sequences, crowd = sequences.drop("in_crowd"), sequences.where("in_crowd")
+
     few = members.where(~is_crowded).select("bucket", "node", "size", F.col("size").alias("room"))
-    roots = _settle(materialize(few.unionByName(_by_rare_shingles(crowd, similarity))), sequences, similarity)
+    roots = _settle(few.unionByName(_by_rare_shingles(crowd, similarity)), sequences, similarity)
 
-    rows = lookup(sketched.select("identity", "fingerprint"), _with_roots(copies, roots), ["fingerprint"])
-    rows = materialize(rows.select("identity", "root"))
+    rows = _with_roots(lookup(sketched, copies.for_join(), ["fingerprint"]), roots)
+    rows = Counted.of(rows.select("identity", "root")).rows
     nulls_last = F.struct(F.col("identity.doc_id").isNull(), "identity")
     keepers = rows.groupBy("root").agg(F.min(nulls_last)["identity"].alias("keeper"), F.count("*").alias("class_size"))
     return lookup(rows, keepers, ["root"]).drop("root")
@@ -234,8 +231,8 @@ def drop_near_duplicates(
     classified = _classified(documents, similarity, crowd_size).where("class_size > 1")
     verdicts = classified.groupBy("identity", (F.col("identity") == F.col("keeper")).alias("stays")).count()
     # Only rows that go and keepers that occur more than once are listed, so that usually no text has to move.
-    verdicts = broadcast_if_few(verdicts.where("not stays or count > 1").drop("count"))
-    rows = documents.select(_identity().alias("identity"), F.struct("*").alias("document"))
+    verdicts = Counted.of(verdicts.where("not stays or count > 1").drop("count")).for_join()
+    rows = documents.select(identity(), F.struct("*").alias("document"))
     turn = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.col("document").cast("string"))))
     repeated = lookup(rows, verdicts.where("stays"), ["identity"], "left_semi").withColumn("turn", turn)
     unlisted = lookup(rows, verdicts, ["identity"], "left_anti")

@@ -130,9 +130,9 @@ def write_tokens(
     options = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
     _frames(shards, lengths, id_type, block_ids, frame_ids).write.options(**options).parquet(f"{path}/{folder}")
 
-    sizes = np.zeros(n_shards, np.int64)
     written = spark.read.schema(_FRAME).parquet(f"{path}/{folder}")
     totals = written.groupBy("shard").agg(F.sum("n_ids").alias("n")).toArrow()
+    sizes = np.zeros(totals["shard"].to_numpy().max(initial=-1) + 1, np.int64)
     sizes[totals["shard"].to_numpy()] = totals["n"].to_numpy()
     manifest = {
         "frames": [folder],

@@ -32,7 +32,14 @@ SHARD_IDS = 1 << 25
 # The manifest has one number per shard, so beyond this many the shards grow instead.
 MAX_SHARDS = 1 << 20
 
-_TOKENIZED_BYTES = 4 * 1024 * 1024
+_TOKENIZED_BYTES = 8 * 1024 * 1024
+# The bits do not compress further. Frames are large rows, and a row group is the least that a task can read.
+_PARQUET = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(16 * 1024 * 1024),
+    "parquet.page.size.row.check.min": "1",
+}
 _FRAME = (
     "shard int, position bigint, n_ids bigint, doc_ids array<bigint>, lengths array<bigint>, "
     "checkpoints array<bigint>, bits binary"
@@ -127,8 +134,7 @@ def write_tokens(
     order = "doc_id", "text_hash", "row"
     shards = tokenized.repartitionByRange(n_shards, *order).sortWithinPartitions(*order)
     folder = f"frames-{uuid.uuid4().hex[:12]}"
-    options = {"compression": "none", "parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
-    _frames(shards, lengths, id_type, block_ids, frame_ids).write.options(**options).parquet(f"{path}/{folder}")
+    _frames(shards, lengths, id_type, block_ids, frame_ids).write.options(**_PARQUET).parquet(f"{path}/{folder}")
 
     written = spark.read.schema(_FRAME).parquet(f"{path}/{folder}")
     totals = written.groupBy("shard").agg(F.sum("n_ids").alias("n")).toArrow()

@@ -2,16 +2,18 @@
 
 import json
 import re
-from array import array
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from pictrawl.llm.arrays import binary_column, bytes_of
 
-MAX_CACHE_BYTES = 80 * 1024 * 1024
-_ENTRY_OVERHEAD = 128
+# About a million words with their ids.
+MAX_CACHE_BYTES = 32 * 1024 * 1024
+
 # The first UTF-8 byte of every white-space character.
 _SPACE_LEADS = b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3"
 _MARKER = re.compile(r"[<\[][\w|/-]*[>\]]")
@@ -41,6 +43,14 @@ def is_plain_byte_bpe(definition: dict) -> bool:
     )
 
 
+def _letter_endings() -> np.ndarray:
+    """For any two bytes, whether they end a letter of one or two bytes."""
+    endings = np.zeros((256, 256), bool)
+    for letter in map(str.encode, filter(str.isalpha, map(chr, range(0x800)))):
+        endings[letter[0] if letter[1:] else slice(None), letter[-1]] = True
+    return endings
+
+
 class CachingTokenizer:
     """Gives exactly the library's ids for whole texts, without special tokens, truncation or padding.
 
@@ -52,44 +62,46 @@ class CachingTokenizer:
         self._tokenizer, self._id_type = Tokenizer.from_str(definition), np.dtype(id_type)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model, self._alphabet = self._tokenizer.model, byte_alphabet()
+        self._alphabet, self._ends_letter = np.array(list(map(ord, byte_alphabet())), "<u2"), _letter_endings()
         self._is_plain = is_plain_byte_bpe(json.loads(definition))
         self._starts_word = ~np.isin(np.arange(256), [*_SPACE_LEADS, *b"<["])
-        self._cache: dict[bytes, bytes] = {}
-        self._cache_bytes = 0
+        self._pieces = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offsets of the texts in them."""
         data, text_offsets = bytes_of(texts)
+        cuts = self._cuts(data, text_offsets)
+        if self._pieces.nbytes + self._ids.nbytes > MAX_CACHE_BYTES:
+            # The pieces that were met last are the rarest.
+            self._pieces, self._ids = self._pieces[: len(self._ids) // 2], self._ids[: len(self._ids) // 2]
+        # Pieces are numbered as they first occur, so the known ones keep their numbers and the new ones follow.
+        numbered = pa.concat_arrays([self._pieces, binary_column(data, cuts)]).dictionary_encode()
+        n_known, self._pieces = len(self._pieces), numbered.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(self._pieces[n_known:])])
+        ids, piece_offsets = bytes_of(self._ids.take(numbered.indices[n_known:]))
+        return ids.view(self._id_type), piece_offsets[np.searchsorted(cuts, text_offsets)] // self._id_type.itemsize
+
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         if self._is_plain:
-            is_letter = (data[:-1] | 0x20) - ord("a") < 26
-            is_cut[1:-1] |= is_letter & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
             spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-            spaces = spaces[self._starts_word.take(data.take(spaces + 1)) & ~is_cut.take(spaces + 1)]
+            spaces = spaces[self._starts_word.take(data[1:].take(spaces)) & ~is_cut[1:].take(spaces)]
             is_cut[spaces] = is_cut[spaces[data.take(spaces) == ord("\n")] + 1] = True
-        cuts = np.flatnonzero(is_cut)
-        pieces = binary_column(data, cuts).dictionary_encode()
-        known = pa.array(self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        ids, piece_offsets = bytes_of(known.take(pieces.indices))
-        return ids.view(self._id_type), piece_offsets[np.searchsorted(cuts, text_offsets)] // self._id_type.itemsize
+            stops = np.flatnonzero((data[2:] == ord(".")) | (data[2:] == ord(",")))
+            is_cut[stops[self._ends_letter[data.take(stops), data[1:].take(stops)]] + 2] = True
+        return np.flatnonzero(is_cut)
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if self._cache_bytes > MAX_CACHE_BYTES:
-            # The pieces that were met last are the rarest.
-            while self._cache_bytes > MAX_CACHE_BYTES * 3 // 4:
-                self._cache_bytes -= _ENTRY_OVERHEAD + sum(map(len, self._cache.popitem()))
-        cached = zip(pieces, map(self._cache.get, pieces))
-        return [self._learn(piece) if ids is None else ids for piece, ids in cached]
-
-    def _learn(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        if self._is_plain and text.removeprefix(" ").isalpha():
-            # The library would not split a lone word any further, and its model alone is five times as fast.
-            ids = [token.id for token in self._model.tokenize(piece.decode("latin-1").translate(self._alphabet))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = self._cache[piece] = array(self._id_type.char, ids).tobytes()
-        self._cache_bytes += _ENTRY_OVERHEAD + len(piece) + len(packed)
-        return packed
+    def _tokenize(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. The library would not split a lone word, and its model alone is five times as fast."""
+        data, offsets = bytes_of(pieces)
+        spelled, tokenize = self._alphabet.take(data).tobytes().decode("utf-16-le"), self._tokenizer.model.tokenize
+        is_word = pc.match_substring_regex(pieces.cast(pa.string()), r"^ ?\pL+$").to_numpy(False) & self._is_plain
+        ids, ends = [], [0]
+        for number, (lone, (start, end)) in enumerate(zip(is_word.tolist(), pairwise(offsets.tolist()))):
+            if lone:
+                ids += [token.id for token in tokenize(spelled[start:end])]
+            else:
+                ids += self._tokenizer.encode(pieces[number].as_py().decode(), add_special_tokens=False).ids
+            ends.append(len(ids))
+        return binary_column(np.array(ids, self._id_type), np.array(ends))

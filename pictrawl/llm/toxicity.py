@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pictrawl.llm.arrays import code_points, owners, run_starts, sliced_function, slices
-from pictrawl.llm.corpus import whole_text
+from pictrawl.llm.corpus import bounded_sample, whole_text
+from pictrawl.llm.counted import Counted
 from pictrawl.llm.linear import SparseRows, fit_logistic
 from pictrawl.workspace import materialize
 
@@ -120,7 +121,7 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
     """The ``text`` and ``label`` of a bounded sample of ids, which is broadcast so that no text has to move."""
     known = labels.where("doc_id is not null and toxic is not null")
     known = known.groupBy("doc_id").agg(F.max((F.col("toxic").cast("int") != 0).cast("int")).alias("label"))
-    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    sample = materialize(bounded_sample(known, ["doc_id"], max_examples))
     return documents.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id").drop("doc_id")
 
 
@@ -143,7 +144,7 @@ def _class_counts(examples: DataFrame) -> DataFrame:
 
 def _best_features(examples: DataFrame, n_features: int) -> GramFeatures:
     """The n-grams whose smoothed shares of the toxic and of the clean counts diverge most."""
-    counts = materialize(_class_counts(examples))
+    counts = Counted.of(_class_counts(examples)).rows
     toxic, clean = F.col("toxic") + _COUNT_UNITS, F.col("clean") + _COUNT_UNITS
     totals = counts.agg(*(F.zeroifnull(F.sum(name)) + _COUNT_UNITS for name in ("toxic", "clean"))).first()
     in_toxic, in_clean = toxic / totals[0], clean / totals[1]

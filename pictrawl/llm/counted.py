@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pictrawl.operators.joins import MAX_BROADCAST_ROWS
+from pictrawl.operators.joins import MAX_BROADCAST_ROWS, lookup, prefilter, sparse_lookup
 from pictrawl.session import shuffle_partitions
 from pictrawl.workspace import materialize
 
@@ -33,3 +33,11 @@ class Counted:
     def for_join(self) -> DataFrame:
         """The rows, marked for broadcast if they are few. Use it for narrow rows only."""
         return F.broadcast(self.rows) if self.n_rows <= MAX_BROADCAST_ROWS else self.rows
+
+    def attach_to(self, heavy: DataFrame, key: str, keep_all: bool = False) -> DataFrame:
+        """Join these rows to ``heavy`` ones. If they are too many to broadcast, only their likely partners move."""
+        if self.n_rows <= MAX_BROADCAST_ROWS:
+            return lookup(heavy, self.for_join(), [key], "left" if keep_all else "inner")
+        if keep_all:
+            return sparse_lookup(heavy, self.rows, [key])
+        return lookup(prefilter(heavy, self.rows, F.col(key), self.n_rows), self.rows, [key])

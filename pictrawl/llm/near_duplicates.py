@@ -84,14 +84,13 @@ def _shared(rows: DataFrame) -> DataFrame:
 
 
 def _sequences(documents: DataFrame, wanted: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles`` of each wanted ``node``, as 32-bit symbols. Only these texts are read a second time."""
+    """Each wanted ``node``, whether it is ``in_crowd``, and its ``shingles`` as 32-bit symbols."""
 
     def symbols(texts: pa.Array) -> pa.Array:
         shingles = Shingles.of(texts, similarity.shingle_words)
         return binary_column(shingles.hashes.astype(_SYMBOL), shingles.offsets)
 
-    texts = documents.select(identity(), whole_text().alias("text"))
-    texts = lookup(texts, Counted.of(wanted).for_join(), ["identity"])
+    texts = Counted.of(wanted).attach_to(documents.select(identity(), whole_text().alias("text")), "identity")
     sequences = texts.select("node", "in_crowd", sliced_function(symbols, "binary")("text").alias("shingles"))
     return Counted.of(sequences.distinct(), _SEQUENCES_PER_TASK).rows
 
@@ -231,9 +230,8 @@ def drop_near_duplicates(
     classified = _classified(documents, similarity, crowd_size).where("class_size > 1")
     verdicts = classified.groupBy("identity", (F.col("identity") == F.col("keeper")).alias("stays")).count()
     # Only rows that go and keepers that occur more than once are listed, so that usually no text has to move.
-    verdicts = Counted.of(verdicts.where("not stays or count > 1").drop("count")).for_join()
-    rows = documents.select(identity(), F.struct("*").alias("document"))
+    listed = Counted.of(verdicts.where("not stays or count > 1").drop("count"))
+    rows = listed.attach_to(documents.select(identity(), F.struct("*").alias("document")), "identity", keep_all=True)
     turn = F.row_number().over(Window.partitionBy("identity").orderBy(F.xxhash64(F.col("document").cast("string"))))
-    repeated = lookup(rows, verdicts.where("stays"), ["identity"], "left_semi").withColumn("turn", turn)
-    unlisted = lookup(rows, verdicts, ["identity"], "left_anti")
-    return unlisted.select("document.*").union(repeated.where("turn = 1").select("document.*"))
+    first_of_repeats = rows.where("stays").withColumn("turn", turn).where("turn = 1")
+    return rows.where("stays is null").select("document.*").union(first_of_repeats.select("document.*"))

@@ -9,8 +9,9 @@ identifier or an endpoint, and either of those to a secret. All of it is DataFra
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pictrawl.functions.text import evaluate_once as let
 from pictrawl.llm.corpus import whole_text
-from pictrawl.llm.spans import Finder, by_start, let, no_spans, running_totals, span
+from pictrawl.llm.spans import Finder, by_start, no_spans, running_totals, span
 from pictrawl.workspace import materialize
 
 _SIGNS = (":", "=")

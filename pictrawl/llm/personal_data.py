@@ -12,8 +12,9 @@ from math import isclose
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pictrawl.functions.text import evaluate_once as let
 from pictrawl.llm.corpus import whole_text
-from pictrawl.llm.spans import Finder, let, matches, no_spans, running_totals
+from pictrawl.llm.spans import Finder, matches, no_spans, running_totals
 from pictrawl.operators.joins import lookup
 from pictrawl.workspace import materialize
 

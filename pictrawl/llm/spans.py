@@ -1,7 +1,7 @@
 """Regular-expression matches with their positions, in Column functions alone.
 
 A span is a struct of ``kind``, ``start``, ``end`` and ``value``. Positions count code points from 0, and the end
-is exclusive.
+is exclusive. Values that a lambda uses are bound with ``let``, or Spark would compute them again for each element.
 """
 
 from codecs import BOM_UTF32_BE
@@ -13,12 +13,9 @@ from operator import add, or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
-
+from pictrawl.functions.text import evaluate_once as let
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed once per row; inside a lambda, Spark would repeat it per element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
 
 def running_totals(numbers: Column, combine: Callable[[Column, Column], Column] = add) -> Column:

@@ -5,7 +5,7 @@ document and turns numbers into strings. These functions accept a text only if a
 JSON object, and use ``variant`` fields to see which type a value really has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,45 +19,55 @@ _STRICT = {
 }
 
 
-def _is_one_value(text: Column) -> Column:
-    """Whether the text ends where its first value ends. It cannot forge the key after it, which is its own hash."""
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.concat(F.lit('{"text":'), text, F.lit(',"'), seal, F.lit('":0}'))
-    return F.json_object_keys(wrapped) == F.array(F.lit("text"), seal)
+def _if_whole(text: Column, read: Callable[[Column], Column]) -> Column:
+    """``read(text)`` if the text ends where its first value ends. It cannot forge the key after it, its own hash."""
 
+    def checked(raw: Column) -> Column:
+        seal = F.xxhash64(raw).cast("string")
+        wrapped = F.concat(F.lit('{"text":'), raw, F.lit(',"'), seal, F.lit('":0}'))
+        return F.when(F.json_object_keys(wrapped) == F.array(F.lit("text"), seal), read(raw))
 
-def json_object(text: Column, schema: str) -> Column:
-    """The text as the ``struct<...>`` of ``schema``, or null unless it is exactly one object that fits."""
+    return evaluate_once(text, checked)
 
-    def if_fitting(document: Column) -> Column:
-        return F.when(document["malformed"].isNull(), document.dropFields("malformed"))
 
-    def if_whole(raw: Column) -> Column:
-        document = F.from_json(raw, f"{schema.removesuffix('>')}, malformed: string>", _STRICT)
-        return F.when(_is_one_value(raw), evaluate_once(document, if_fitting))
+def _first_object(text: Column, schema: str) -> Column:
+    """The text's first value as a struct of ``schema`` and ``malformed``; null unless all of it fits."""
+    document = F.from_json(text, f"{schema.removesuffix('>')}, malformed: string>", _STRICT)
+    return evaluate_once(document, lambda parsed: F.when(parsed["malformed"].isNull(), parsed))
 
-    return evaluate_once(text, if_whole)
 
-
-def json_array(text: Column, path: Sequence[str], element_type: str = "variant") -> Column:
-    """The array at ``path`` in a JSON object; null if the text is invalid or has no such array."""
+def _array_at(text: Column, path: Sequence[str], element_type: str) -> Column:
     schema = f"array<{element_type}>"
     for key in reversed(path):
         schema = f"struct<`{key}`: {schema}>"
-    value = json_object(text, schema)
+    value = _first_object(text, schema)
     for key in path:
         value = value[key]
     return value
 
 
+def json_object(text: Column, schema: str) -> Column:
+    """The text as the ``struct<...>`` of ``schema``, or null unless it is exactly one object that fits."""
+    return _if_whole(text, lambda raw: _first_object(raw, schema))
+
+
+def json_array(text: Column, path: Sequence[str], element_type: str = "variant") -> Column:
+    """The array at ``path`` in a JSON object; null if the text is invalid or has no such array."""
+    return _if_whole(text, lambda raw: _array_at(raw, path, element_type))
+
+
 def json_records(text: Column, path: Sequence[str], record_type: str) -> Column:
-    """Like ``json_array`` for an array of objects. An entry that is no object becomes null."""
-    return F.coalesce(
-        json_array(text, path, record_type),
-        F.transform(json_array(text, path), lambda entry: entry.try_cast(record_type)),
-        # A variant cannot hold an object with a repeated key, but the entry's own text can.
-        F.transform(json_array(text, path, "string"), lambda entry: F.from_json(entry, record_type)),
-    )
+    """Like ``json_array`` for an array of objects. An entry that is no object has no fields."""
+
+    def records(raw: Column) -> Column:
+        return F.coalesce(
+            _array_at(raw, path, record_type),
+            F.transform(_array_at(raw, path, "variant"), lambda entry: entry.try_cast(record_type)),
+            # A variant cannot hold an object with a repeated key, but the entry's own text can.
+            F.transform(_array_at(raw, path, "string"), lambda entry: F.from_json(entry, record_type)),
+        )
+
+    return _if_whole(text, records)
 
 
 def string_value(value: Column) -> Column:

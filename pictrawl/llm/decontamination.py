@@ -2,13 +2,14 @@
 
 All windows of the benchmark items go into one Aho-Corasick automaton whose alphabet is the benchmark's words. Each
 text is normalised to words, passes through the automaton once, and has its hits mapped back to the characters of
-the original. No text is shuffled, unless the benchmark is too large for one automaton.
+the original. No text is shuffled, unless the benchmark is too large for one automaton. The further automata then
+read only the texts that a sieve of their windows has set aside, and only those with a hit move.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import chain
+from itertools import batched, chain
 
 import ahocorasick
 import numpy as np
@@ -18,14 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pictrawl.llm.arrays import Words, bytes_of, per_worker, sliced_function
-from pictrawl.llm.corpus import identity, whole_text
-from pictrawl.operators.joins import lookup
+from pictrawl.llm.corpus import identity, staged, whole_text
+from pictrawl.llm.sieve import window_sieve
+from pictrawl.operators.joins import sparse_lookup
 from pictrawl.operators.ordered import OrderedGroups
 from pictrawl.workspace import materialize
 
 WINDOW_WORDS = 10
 # The automaton of this much benchmark text takes about 300 MB in each Python worker.
 MAX_AUTOMATON_BYTES = 2 * 1024 * 1024
+# The sieve for this many automata takes about 90 MB for prose, and 256 MB if all words have one letter.
+AUTOMATA_PER_SIEVE = 32
 
 _SPAN_FIELDS = ("start", "end", "first_word", "end_word")
 _OVERLAP = (
@@ -116,26 +120,36 @@ def _scanner(items: DataFrame, window: int) -> Callable[[Column, Column], Column
     return sliced_function(lambda texts, earlier: automaton().scan(texts, earlier), _OVERLAP)
 
 
+def _no_overlap() -> Column:
+    return F.struct(F.lit(0), F.array(), F.array()).cast(_OVERLAP)
+
+
+def _sieved_hits(documents: DataFrame, parts: Sequence[DataFrame], window: int) -> Iterator[DataFrame]:
+    """For each part, the ``identity`` and overlap of the rows that it hits.
+
+    Each part is a job of its own, so that no worker holds two automata.
+    """
+    for group in batched(parts, AUTOMATA_PER_SIEVE):
+        may_hit = window_sieve(reduce(DataFrame.union, group), window)
+        suspects = staged(documents.select(identity(), whole_text().alias("text")).where(may_hit("text")), "suspects")
+        for items in group:
+            found = suspects.select("identity", F.inline(F.array(_scanner(items, window)("text", _no_overlap()))))
+            yield materialize(found.where(F.size("spans") > 0).dropDuplicates(["identity"]))
+
+
 def _with_overlap(
     documents: DataFrame, benchmark: DataFrame, fields: Sequence[str], window: int, max_bytes: int
 ) -> DataFrame:
     """Each input row as the struct ``document``, beside its ``overlap``."""
     if window < 1:
         raise ValueError(f"a window must have at least 1 word, not {window}")
-    nothing = F.struct(F.lit(0), F.array(), F.array()).cast(_OVERLAP)
     *other_parts, last_part = _parts(benchmark, fields, max_bytes)
-
-    def hits(items: DataFrame) -> DataFrame:
-        """Each part is a job of its own, so that no worker holds two automata. Only rows with a hit are written."""
-        found = documents.select(identity(), F.inline(F.array(_scanner(items, window)(whole_text(), nothing))))
-        return materialize(found.where(F.size("spans") > 0).dropDuplicates(["identity"]))
-
-    rows, earlier = documents.select(F.struct("*").alias("document"), identity()), nothing
+    rows, earlier = documents.select(F.struct("*").alias("document"), identity()), _no_overlap()
     if other_parts:
         lists = (F.flatten(F.collect_list(name)) for name in ("spans", "item_ids"))
-        found = reduce(DataFrame.union, map(hits, other_parts)).groupBy("identity")
-        rows = lookup(rows, found.agg(F.struct(F.lit(0), *lists).cast(_OVERLAP).alias("earlier")), ["identity"], "left")
-        earlier = F.coalesce("earlier", nothing)
+        found = reduce(DataFrame.union, _sieved_hits(documents, other_parts, window)).groupBy("identity")
+        found = materialize(found.agg(F.struct(F.lit(0), *lists).cast(_OVERLAP).alias("earlier")))
+        rows, earlier = sparse_lookup(rows, found, ["identity"]), F.coalesce("earlier", earlier)
     return rows.select("document", _scanner(last_part, window)(whole_text("document.text"), earlier).alias("overlap"))
 
 
@@ -151,7 +165,7 @@ def find_contamination(
     ``benchmark`` has an ``item_id`` and the text columns ``fields``, such as a question and an answer. Case of A to
     Z, ASCII punctuation and spacing do not matter. A span is a longest stretch of hit words, given in code points of
     the original (``start``, ``end``) and in words (``first_word``, ``end_word``), ends exclusive. A benchmark of over
-    ``max_automaton_bytes`` is taken in several passes, with the same result.
+    ``max_automaton_bytes`` is divided among several automata, with the same result.
 
     Every input row gives one output row, also with a null or repeated id. Null and empty texts have no words, texts
     of any length are read whole, and other columns are ignored. Rows with the same ``item_id`` are one item. An item

@@ -7,6 +7,7 @@ score depends on nothing but that text.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,33 +35,38 @@ THRESHOLD = 0.5
 _CELLS = 1 << HASH_BITS
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SLICE_BYTES = 1 << 18
+# N-grams are listed for this many characters at a time, so a very long text costs little more memory than itself.
+_STRETCH_CHARS = 1 << 19
 # Counts are summed in these fractions of one, as integers, so that the order of summing does not matter.
 _COUNT_UNITS = 1024
 _IS_SPACE = np.array([point <= ord(" ") or chr(point) in '.,;:!?"()' for point in range(129)])
 
+# Ascending keys, each a row above a hash cell, and how often each occurs.
+_Tally = tuple[np.ndarray, np.ndarray]
+
 
 def _extended(hashes: np.ndarray, points: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> 15) ^ points) * _MULTIPLIER
 
 
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the row and hash cell of every n-gram, in lower case and with punctuation read as a space.
+def _grams(points: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each size, the row and hash cell of every n-gram that starts in a stretch. Punctuation is read as a space.
 
-    Short n-grams are taken everywhere. Longer ones begin at the space before a word and go no further than the one
-    after it, which tells an insult from a harmless word that contains it.
+    ``points`` are the stretch's characters and the ``LONGEST_GRAM`` after it. Short n-grams are taken everywhere.
+    Longer ones begin at the space before a word and go no further than the one after it, which tells an insult from
+    a harmless word that contains it.
     """
-    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
-    points, offsets = code_points(pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing))
-    is_space, rows = _IS_SPACE.take(points, mode="clip"), owners(offsets)
+    is_space = _IS_SPACE.take(points, mode="clip")
     points = np.where(is_space, ord(" "), points)
-    hashes = points * _MULTIPLIER
+    hashes = points[:_STRETCH_CHARS] * _MULTIPLIER
     for size in range(2, max(GRAM_SIZES) + 1):
-        hashes = _extended(hashes[:-1], points[size - 1 :])
+        lasts = slice(size - 1, size - 1 + _STRETCH_CHARS)
+        hashes = _extended(hashes[: len(points[lasts])], points[lasts])
         if size in GRAM_SIZES:
-            in_one_text = rows[: len(hashes)] == rows[size - 1 :]
-            yield rows[size - 1 :][in_one_text], hashes[in_one_text] >> (32 - HASH_BITS)
-    spaces = np.flatnonzero(is_space)
-    is_long = np.diff(spaces) >= max(GRAM_SIZES)
+            in_one_text = rows[: len(hashes)] == rows[lasts]
+            yield rows[lasts][in_one_text], hashes[in_one_text] >> (32 - HASH_BITS)
+    spaces = np.append(np.flatnonzero(is_space), len(points) - 1)
+    is_long = (np.diff(spaces) >= max(GRAM_SIZES)) & (spaces[:-1] < _STRETCH_CHARS)
     starts, ends = spaces[:-1][is_long], spaces[1:][is_long]
     hashes = hashes[starts]
     for size in range(max(GRAM_SIZES) + 1, LONGEST_GRAM + 1):
@@ -70,17 +76,33 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         starts, ends, hashes = starts[is_long], ends[is_long], hashes[is_long]
 
 
+def _tallies(texts: pa.Array, wanted: np.ndarray | None) -> Iterator[_Tally]:
+    """The tally of each stretch of the texts, which are put in lower case and between spaces."""
+    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
+    points, offsets = code_points(pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing))
+    for start in range(0, len(points), _STRETCH_CHARS):
+        end, found = start + _STRETCH_CHARS + LONGEST_GRAM, []
+        for rows, cells in _grams(points[start:end], owners(offsets.clip(start, end))):
+            hits = slice(None) if wanted is None else np.flatnonzero(wanted.take(cells))
+            found.append(rows[hits] << HASH_BITS | cells[hits])
+        occurrences = np.sort(np.concatenate(found))
+        firsts = np.flatnonzero(run_starts(occurrences))
+        yield occurrences[firsts], np.diff(firsts, append=len(occurrences))
+
+
+def _added(one: _Tally, other: _Tally) -> _Tally:
+    keys, counts = map(np.concatenate, zip(one, other))
+    order = np.argsort(keys, kind="stable")
+    firsts = np.flatnonzero(run_starts(keys[order]))
+    return keys[order[firsts]], np.add.reduceat(counts[order], firsts)
+
+
 def _counts(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, cell and damped count of the n-grams in each text, in that order; only of ``wanted`` cells if given."""
-    found = []
-    for rows, cells in _grams(texts):
-        hits = slice(None) if wanted is None else np.flatnonzero(wanted.take(cells))
-        found.append(rows[hits] << HASH_BITS | cells[hits])
-    occurrences = np.sort(np.concatenate(found))
-    firsts = np.flatnonzero(run_starts(occurrences))
-    rows, cells = occurrences[firsts] >> HASH_BITS, occurrences[firsts] & (_CELLS - 1)
+    keys, counts = reduce(_added, _tallies(texts, wanted))
+    rows, cells = keys >> HASH_BITS, keys & (_CELLS - 1)
     scales = (1 + pc.utf8_length(texts).to_numpy() / PIVOT_CHARS) ** -0.5
-    return rows, cells, (1 + np.log(np.diff(firsts, append=len(occurrences)), dtype=np.float32)) * scales[rows]
+    return rows, cells, (1 + np.log(counts, dtype=np.float32)) * scales[rows]
 
 
 @dataclass(frozen=True)

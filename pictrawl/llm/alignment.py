@@ -1,7 +1,7 @@
-"""Whether two sequences are within an edit distance, by bit-parallel alignment in a band around the diagonal."""
+"""The edit distance of two sequences, by bit-parallel alignment in a band around the diagonal."""
 
 from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
 
 _STRIP = 256
 _FIRST_BAND = 256
@@ -33,16 +33,26 @@ def _distance_in_band(rows: Sequence[Hashable], columns: Sequence[Hashable], ban
     return corner + rises.bit_count() - falls.bit_count() + len(rows) - bottom
 
 
-def within_distance(left: Sequence[Hashable], right: Sequence[Hashable], limit: int) -> bool:
-    """Whether at most ``limit`` insertions, deletions and substitutions turn one sequence into the other.
+def _widening(left: Sequence[Hashable], right: Sequence[Hashable], limit: int) -> Iterator[tuple[int, int]]:
+    """Ever wider bands up to ``limit``, each with the distance in it, so that sequences that hardly differ cost little.
 
-    The band starts narrow and widens up to the limit, so long sequences that hardly differ cost little.
+    There are none if the symbols without a counterpart, each of which costs an edit, already exceed the limit.
     """
     longer, shorter = (left, right) if len(left) >= len(right) else (right, left)
-    # Every symbol without a counterpart costs an edit.
     if len(longer) - (Counter(longer) & Counter(shorter)).total() > limit:
-        return False
-    band = min(max(_FIRST_BAND, len(longer) - len(shorter)), limit)
-    while (distance := _distance_in_band(longer, shorter, band)) > limit > band:
-        band = min(4 * band, limit)
-    return distance <= limit
+        return
+    band = max(_FIRST_BAND, len(longer) - len(shorter))
+    while band < limit:
+        yield band, _distance_in_band(longer, shorter, band)
+        band *= 4
+    yield limit, _distance_in_band(longer, shorter, limit)
+
+
+def within_distance(left: Sequence[Hashable], right: Sequence[Hashable], limit: int) -> bool:
+    """Whether at most ``limit`` insertions, deletions and substitutions turn one sequence into the other."""
+    return any(distance <= limit for _, distance in _widening(left, right, limit))
+
+
+def distance_up_to(left: Sequence[Hashable], right: Sequence[Hashable], limit: int) -> int:
+    """The edit distance, or ``limit`` if that is less."""
+    return next((distance for band, distance in _widening(left, right, limit) if distance <= band), limit)

@@ -8,6 +8,7 @@ texts of a bucket end up aligned, already connected, or proven to be too differe
 A bucket's members are aligned with a few pivots, the pivots leave, and the bucket is done once those who remain are
 in one class, which for a crowd of near copies is after the first pivot. A crowd that merely shares boilerplate would
 not shrink like that, so crowded buckets are first rebuilt from their members' rarest shingles, which loses no link.
+Crowds that have the same passages in different orders still meet there, and are parted by the triangle inequality.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pictrawl.llm.alignment import within_distance
+from pictrawl.llm.alignment import distance_up_to, within_distance
 from pictrawl.llm.arrays import binary_column, bytes_of, list_column, sliced_function
 from pictrawl.llm.components import connected_components
 from pictrawl.llm.corpus import identity, whole_text
@@ -32,6 +33,12 @@ CROWD_SIZE = 16
 _PIVOT_GROWTH = 32
 # Up to this rank, Spark cuts a window's rows down before it shuffles them.
 _MAX_PIVOTS = 1000
+# With more members than this outside a bucket's largest class, parting the buckets is cheaper than more pivots.
+_FEW_OUTSIDERS = 100
+# Distances from a vantage text are measured up to this many times the edits that a link allows.
+_HORIZON = 3
+# Buckets are parted again as long as that leaves no more than this share of their members waiting.
+_WORTHWHILE_SHARE = 0.9
 _SEQUENCES_PER_TASK = 20_000
 _SYMBOL = np.uint32
 
@@ -118,21 +125,63 @@ def _by_rare_shingles(sequences: DataFrame, similarity: Similarity) -> DataFrame
     )
 
 
+def _with_shingles(pairs: DataFrame, sequences: DataFrame) -> DataFrame:
+    """Pairs of nodes, with a column ``{name}_shingles`` for each of the two."""
+    for side in pairs.columns:
+        pairs = lookup(pairs, sequences.toDF(side, f"{side}_shingles"), [side])
+    return pairs
+
+
+def _unpacked(shingles: pa.Array) -> Iterator[list[int]]:
+    return (np.frombuffer(value.as_buffer(), _SYMBOL).tolist() for value in shingles)
+
+
 def _aligned(pairs: DataFrame, sequences: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs of ``left`` and ``right`` whose texts are linked."""
     slack = similarity.slack()
 
     def keep_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            linked = []
-            for pair in zip(batch["left_shingles"], batch["right_shingles"]):
-                left, right = (np.frombuffer(side.as_buffer(), _SYMBOL).tolist() for side in pair)
-                linked.append(within_distance(left, right, int(max(len(left), len(right)) * slack)))
+            linked = [
+                within_distance(left, right, int(max(len(left), len(right)) * slack))
+                for left, right in zip(_unpacked(batch["left_shingles"]), _unpacked(batch["right_shingles"]))
+            ]
             yield batch.select(["left", "right"]).filter(pa.array(linked, pa.bool_()))
 
-    for side in ("left", "right"):
-        pairs = lookup(pairs, sequences.toDF(side, f"{side}_shingles"), [side])
-    return pairs.mapInArrow(keep_linked, "left bigint, right bigint")
+    return _with_shingles(pairs, sequences).mapInArrow(keep_linked, "left bigint, right bigint")
+
+
+def _with_distances(members: DataFrame, sequences: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member with its ``distance`` from the vantage text of its bucket. Buckets of one crowd share that text."""
+    horizon = _HORIZON * similarity.slack()
+
+    def measure(texts: pa.Array, vantages: pa.Array) -> pa.Array:
+        pairs = zip(_unpacked(texts), _unpacked(vantages))
+        return pa.array([distance_up_to(text, vantage, int(len(vantage) * horizon)) for text, vantage in pairs])
+
+    faced = lookup(members, members.groupBy("bucket").agg(F.min("node").alias("vantage")), ["bucket"])
+    pairs = _with_shingles(faced.select("node", "vantage").distinct(), sequences)
+    distance = sliced_function(measure, "bigint")("node_shingles", "vantage_shingles").alias("distance")
+    measured = Counted.of(pairs.select("node", "vantage", distance))
+    return Counted.of(lookup(faced, measured.for_join(), ["node", "vantage"])).rows
+
+
+def _parted(members: DataFrame, sequences: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members in smaller buckets, in which every two linked ones still meet.
+
+    The distances of two linked texts from a third differ by no more than the edits between them. So a bucket can be
+    cut wherever its members' distances leave a wider gap. The window sees one row per distance, not per member.
+    """
+    placed, distance = _with_distances(members, sequences, similarity), F.col("distance")
+    # The most edits are allowed towards the longest text that a member can be linked to.
+    edits = similarity.slack() / (1 - similarity.slack())
+    reach = distance + F.floor(F.col("size").cast("long") * edits.numerator / edits.denominator)
+    rings = placed.groupBy("bucket", "distance").agg(F.max(reach).alias("reach"))
+    outwards = Window.partitionBy("bucket").orderBy("distance")
+    follows_gap = distance > F.max("reach").over(outwards.rowsBetween(Window.unboundedPreceding, -1))
+    rings = rings.withColumn("follows_gap", follows_gap).withColumn("part", F.count_if("follows_gap").over(outwards))
+    parted = lookup(placed, rings.select("bucket", "distance", "part"), ["bucket", "distance"])
+    return parted.select(F.xxhash64("bucket", "part").alias("bucket"), "node", "size", "room")
 
 
 def _with_roots(rows: DataFrame, roots: Counted) -> DataFrame:
@@ -157,6 +206,20 @@ def _open_members(members: DataFrame, roots: Counted) -> DataFrame:
     return marked.drop("largest", "n_classes")
 
 
+def _is_contested(members: DataFrame) -> bool:
+    """Whether some bucket has many members outside its largest class."""
+    return members.where("is_outsider").groupBy("bucket").count().where(F.col("count") > _FEW_OUTSIDERS).count() > 0
+
+
+def _thinned(waiting: Counted, roots: Counted, sequences: DataFrame, similarity: Similarity) -> Counted:
+    """The members that stay open when their buckets are parted for as long as that pays."""
+    n_before = float("inf")
+    while 0 < waiting.n_rows <= n_before * _WORTHWHILE_SHARE and _is_contested(waiting.rows):
+        n_before = waiting.n_rows
+        waiting = Counted.of(_open_members(_parted(waiting.rows, sequences, similarity), roots))
+    return waiting
+
+
 def _settle(members: DataFrame, sequences: DataFrame, similarity: Similarity) -> Counted:
     """The ``root`` of each ``node`` under all links between members of the same bucket."""
 
@@ -178,6 +241,7 @@ def _settle(members: DataFrame, sequences: DataFrame, similarity: Similarity) ->
         if links.n_rows:
             roots = connected_components(links.rows.union(roots.rows))
         waiting = Counted.of(_open_members(faced.where("not is_pivot").drop("is_pivot", "partners"), roots))
+        waiting = _thinned(waiting, roots, sequences, similarity)
         n_pivots = min(n_pivots * _PIVOT_GROWTH, _MAX_PIVOTS)
     return roots
 

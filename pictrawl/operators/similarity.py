@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pictrawl.operators.joins import lookup
 from pictrawl.schemas import SIGNATURE
 from pictrawl.session import shuffle_partitions
+from pictrawl.workspace import materialize
 
 DUPLICATE_THRESHOLD = 0.2
 POINTS_PER_LANE = 256
@@ -83,20 +84,52 @@ def close_to_sparse(
     return _keep_close(candidates, scope).drop("cell")
 
 
-def close_pairs(points: DataFrame) -> DataFrame:
-    """Every close pair of rows once: the earlier ``file_path``, the later row as ``other_*``, the ``distance``.
+def _meet(visitors: DataFrame, residents: DataFrame, place: str, size: Column) -> DataFrame:
+    """Each visitor with every resident of its ``place``, which has ``size`` residents.
 
-    The residents of a crowded cell are dealt into lanes of bounded size, which different tasks work on.
+    The residents of a crowded place are dealt into lanes of bounded size, which different tasks work on.
     """
-    residents = _residents(points, ())
-    crowded = residents.groupBy("cell").agg(F.ceil(F.count("*") / POINTS_PER_LANE).alias("n")).where("n > 1")
-    n_lanes = F.coalesce("n", F.lit(1))
+    n_lanes = F.ceil(size / POINTS_PER_LANE)
 
     def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-        laned = lookup(rows, crowded, ["cell"], "left").withColumn("lane", lane).drop("n")
         # A fixed task count: judged by their small input, the lanes would be merged again.
-        return laned.repartition(shuffle_partitions(points.sparkSession), "cell", "lane")
+        return rows.withColumn("lane", lane).repartition(shuffle_partitions(rows.sparkSession), place, "lane")
+
+    visitors = in_lanes(visitors, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    residents = in_lanes(residents, F.pmod(F.xxhash64("other_file_path"), n_lanes))
+    return visitors.join(residents, [place, "lane"]).drop(place, "lane")
+
+
+def _close_groups(groups: DataFrame) -> DataFrame:
+    """Every close pair of ``groups`` once, a group being close to itself."""
+    residents = _residents(groups, ())
+    crowded = residents.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") > POINTS_PER_LANE)
+    sides = (lookup(rows, crowded, ["cell"], "left") for rows in (Grid().nearby_cells(groups, ()), residents))
+    candidates = _meet(*sides, "cell", F.coalesce("n", F.lit(1)))
+    return _keep_close(candidates, ()).where("file_path <= other_file_path")
 
-    visitors = in_lanes(Grid().nearby_cells(points, ()), F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-    candidates = visitors.join(in_lanes(residents, F.pmod(F.xxhash64("other_file_path"), n_lanes)), ["cell", "lane"])
-    return _keep_close(candidates, ()).where("file_path < other_file_path").drop("cell", "lane")
+
+def close_pairs(points: DataFrame) -> DataFrame:
+    """Every close pair of rows once: the earlier ``file_path``, the later row as ``other_*``, the ``distance``.
+
+    Only different signatures are compared, and the rows that have them are paired last. The signature and the
+    threshold are not returned. ``points`` is read several times, so it should be materialized.
+    """
+    axes = (*SIGNATURE, "threshold")
+    carried = [name for name in points.columns if name not in axes]
+
+    def point(prefix: str) -> Column:
+        return F.array(*(prefix + axis for axis in axes)).alias(f"{prefix}point")
+
+    groups = materialize(points.groupBy(*axes).agg(F.min("file_path").alias("file_path"), F.count("*").alias("size")))
+    close = _close_groups(groups).where("file_path != other_file_path OR size > 1")
+    rows = points.select(point(""), "file_path", F.struct(*carried).alias("row"))
+    visitors = rows.join(close.select(point(""), point("other_"), "other_size", "distance"), "point")
+    residents = lookup(rows, groups.select(point(""), "size"), ["point"])
+    residents = residents.toDF(*(f"other_{name}" for name in residents.columns))
+    visitors = visitors.withColumn("are_copies", F.col("point") == F.col("other_point"))
+    in_order = F.col("file_path") < F.col("other_file_path")
+    pairs = _meet(visitors, residents, "other_point", F.col("other_size")).where(in_order | ~F.col("are_copies"))
+    ordered = F.when(in_order, F.array("row", "other_row")).otherwise(F.array("other_row", "row"))
+    earlier = (ordered[0][name].alias(name) for name in carried)
+    return pairs.select(*earlier, *(ordered[1][name].alias(f"other_{name}") for name in carried), "distance")

@@ -17,6 +17,7 @@ CLOUDS = {
     "a third in one spot": np.r_[random.normal(50, 0.02, (150, 6)), random.normal(50, 0.4, (300, 6))][::-1],
     "a chain in path order": np.outer(np.arange(150), [0.3, 0, 0, 0, 0, 0.1]),
     "a dense chain": np.outer(np.arange(300), [0.02] * 6) + 4,
+    "interleaved groups of copies": (random.random((9, 6)) * 0.6)[random.integers(0, 9, 250)],
 }
 
 

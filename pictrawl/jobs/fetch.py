@@ -26,6 +26,9 @@ from pictrawl.workspace import materialize
 PAGE_FETCHER = Fetcher()
 IMAGE_FETCHER = Fetcher(timeout_seconds=8.0, pause_seconds=0.2, tries=2, lanes_per_host=4)
 PAGES_AHEAD = 5
+WAVES_PER_SPAN = 1000
+# Planned URLs compress so well that a task would scan ten million at once from larger files.
+PAGES_PER_FILE = 100_000
 
 
 def landing_table(spark: SparkSession, output: str, name: str) -> OutputTable:
@@ -34,8 +37,17 @@ def landing_table(spark: SparkSession, output: str, name: str) -> OutputTable:
 
 
 def _save_waves(requests: DataFrame, path: str) -> DataFrame:
-    """Write requests with a partition per ``wave``, so that each wave reads only its own."""
-    return OutputTable(requests.sparkSession, path, partition_by=["wave"]).replace(requests.hint("rebalance", "wave"))
+    """Write requests sorted by ``wave``, with a partition per ``span`` of consecutive waves.
+
+    A busy host needs hundreds of thousands of waves, far too many for each to have a folder and a file.
+    """
+    spans = requests.withColumn("span", F.expr(f"wave div {WAVES_PER_SPAN}")).sortWithinPartitions("span", "wave")
+    return OutputTable(requests.sparkSession, path, partition_by=["span"]).replace(spans)
+
+
+def of_wave(saved: DataFrame, wave: int) -> DataFrame:
+    """One wave of ``saved`` requests. Only its span's files are opened, and most of their pages are skipped."""
+    return saved.where((F.col("span") == wave // WAVES_PER_SPAN) & (F.col("wave") == wave)).drop("span")
 
 
 def _land(requests: DataFrame, fetcher: Fetcher, table: OutputTable, more: Mapping[str, Column]) -> DataFrame:
@@ -49,7 +61,7 @@ def _land(requests: DataFrame, fetcher: Fetcher, table: OutputTable, more: Mappi
     id_column = landed.columns[0]
     last_id = last_old_id = landed.agg(F.max(id_column)).first()[0] or 0
     for wave in range(n_waves):
-        responses = fetcher.fetch(waves.where(F.col("wave") == wave))
+        responses = fetcher.fetch(of_wave(waves, wave))
         rows = responses.withColumns({id_column: F.monotonically_increasing_id() + (last_id + 1), **more})
         table.fold(MAX_COMMITS)
         last_id = table.append(rows.select(*landed.columns)).agg(F.max(id_column)).first()[0] or last_id
@@ -89,17 +101,21 @@ def plan_pass(
 
     Pages are those of all fixed ranges, and images those of the current manifest ``files``. A request that has had
     ``budget`` tries is ``given_up`` and goes to ``{output}/given_up``. The others are ``open``, and go to
-    ``{output}/open`` with their lane and wave on their host.
+    ``{output}/open`` with their lane and wave on their host; ``of_wave`` picks one wave from that table.
+    ``{output}/unsettled_pages`` is a working table.
     """
     planned = plan_requests(terms(keywords), templates).select(*schemas.URL_KEY)
     pages = with_state(planned, captures).where("state != 'good'").withColumnRenamed("n_captures", "n_tries")
-    columns, is_open = (*schemas.URL_KEY, "n_tries"), F.col("n_tries") < budget
-    pages = materialize(pages.select(F.lit("page").alias("kind"), *columns).distinct())
+    columns, is_open = (*schemas.URL_KEY, "n_tries", host(F.col("url")).alias("host")), F.col("n_tries") < budget
+    # Pages are by far the most rows. From a table, unlike a checkpoint, a step reads only what it needs of them.
+    in_small_files = {"maxRecordsPerFile": str(PAGES_PER_FILE)}
+    unsettled = OutputTable(pages.sparkSession, f"{output}/unsettled_pages", write_options=in_small_files)
+    pages, as_page = unsettled.replace(pages.select(*columns)), F.lit("page").alias("kind")
     images = materialize(pending(files, downloads).select(F.lit("image").alias("kind"), *columns))
 
-    waves = deal_into_waves(pages.where(is_open), page_lanes, wave_size)
+    waves = deal_into_waves(pages.where(is_open), page_lanes, wave_size, distinct=True).select(as_page, "*")
     waves = waves.unionByName(deal_into_waves(images.where(is_open), image_lanes, wave_size))
-    given_up = pages.unionByName(images).where(~is_open).withColumn("host", host(F.col("url")))
+    given_up = pages.where(~is_open).distinct().select(as_page, "*").unionByName(images.where(~is_open))
     both = _save_waves(waves, f"{output}/open").unionByName(save_table(given_up, f"{output}/given_up"), True)
     state = F.when(is_open, "open").otherwise("given_up").alias("state")
     return both.select("kind", *schemas.URL_KEY, "host", "n_tries", state, "lane", "wave")

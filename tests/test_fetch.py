@@ -5,6 +5,7 @@ import json
 from dataclasses import replace
 from http.client import HTTPResponse
 from itertools import pairwise
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError, URLError
 
@@ -17,6 +18,7 @@ from pictrawl.sources import web
 from pictrawl.sources.manifests import current_files
 from pictrawl.sources.web import Fetcher, Response, http_get
 from tests.support.compare import values
+from tests.support.plans import steps
 from tests.support.result_pages import result_page
 from tests.support.rows import capture, keyword_rows, manifest, table, template
 
@@ -118,6 +120,24 @@ def test_requests_that_are_not_good_are_listed_for_the_next_pass(spark, output):
     assert values(next_pass, "url", "state") == [("2", "blocked"), ("3", "missing")]
 
 
+def test_thousands_of_waves_share_a_few_files_and_hold_each_request_once(spark, output, small_groups):
+    keywords = table(spark, "keywords", keyword_rows("owl"))
+    overlapping = [template(1, "grid", "x://a/{page}", 1, 1500), template(2, "grid", "x://a/{page}", 1, 2500)]
+    tries = [capture(1, "grid", "", url="x://a/1"), *(capture(n, "grid", None, url="x://a/2") for n in (2, 3))]
+    pages = keywords, table(spark, "request_templates", overlapping), table(spark, "captures", tries)
+    images = current_files(table(spark, "manifest_files", [])), table(spark, "downloads", [])
+    planned = fetch.plan_pass(*pages, *images, output, wave_size=1)
+
+    urls = sorted(f"x://a/{page}" for page in range(3, 2501))
+    assert values(planned.where("state = 'open'"), "wave", "url") == list(enumerate(urls))
+    assert values(planned.where("state = 'given_up'"), "url", "n_tries") == [("x://a/2", 2)]
+    assert len(list(Path(output, "open").rglob("*.parquet"))) < 10
+    wave = fetch.of_wave(load_table(spark, f"{output}/open"), 1234)
+    (scan,) = steps(wave, "Scan parquet")
+    assert values(wave, "url") == [urls[1234]]
+    assert "(span#" in scan.partition("PartitionFilters")[2] and "EqualTo(wave,1234)" in scan
+
+
 @pytest.mark.parametrize(
     ("url", "error", "expected"),
     [

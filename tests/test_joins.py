@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pictrawl.operators import joins
 from pictrawl.operators.joins import lookup, prefilter, sparse_lookup
 from tests.support.compare import values
-from tests.support.plans import executed_plan
+from tests.support.plans import executed_plan, plan
 
 EXTREME_KEYS = [-(2**63), -65, -64, -1, 0, 63, 64, 2**33, 2**63 - 1]
 
@@ -30,6 +30,13 @@ def test_a_prefilter_grows_with_its_keys(spark):
     assert 200_000 <= prefilter(spark.range(600_000), spark.range(200_000), F.col("id")).count() < 201_000
 
 
+def test_a_sparse_lookup_does_not_hash_its_key_again_for_each_probe(spark):
+    rows = spark.range(100).select(F.hex("id").alias("key"))
+    found = sparse_lookup(rows, spark.createDataFrame([("A", 1)], "key string, n int"), ["key"])
+    assert plan(found).count("hex(") == 2 and plan(found).count("xxhash64(key") < 10
+    assert values(found.where("n = 1"), "key") == ["A"] and found.count() == 100
+
+
 def test_lookup_lets_a_hot_key_be_split_between_two_aggregations_by_it(spark):
     session = spark.newSession()
     for setting, value in {

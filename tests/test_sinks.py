@@ -101,6 +101,23 @@ def test_a_keyword_is_stored_together_and_only_a_large_shard_is_divided(spark, o
     assert "body" not in steps(list_assets(spark, output), "Scan parquet")[0]
 
 
+@pytest.mark.parametrize("by_keyword", [True, False])
+@pytest.mark.parametrize(
+    ("limit", "url", "body"),
+    [("BYTES_PER_TASK", "u", b"b" * 1000), ("LISTING_BYTES_PER_TASK", "u" * 1000, b"")],
+    ids=["large bodies", "long urls"],
+)
+def test_a_larger_write_gets_more_tasks_not_larger_ones(spark, output, monkeypatch, by_keyword, limit, url, body):
+    monkeypatch.setattr(assets, limit, 100_000, raising=False)
+    downloads = table(spark, "downloads", [download(n, f"{url}{n}", body) for n in range(1500)])
+    files = downloads.selectExpr("*", "keyword folder", "string(download_id) file_name", "bigint(length(body)) n_bytes")
+    write_assets(files, downloads, output, by_keyword)
+    stored = read_assets(spark, output)
+    assert values(stored, "download_id", "body") == [(n, body) for n in range(1500)]
+    per_task = stored.select(F.input_file_name().alias("part")).groupBy("part").count()
+    assert max(values(per_task, "count")) < 150
+
+
 def test_assets_read_back_byte_for_byte_and_the_later_write_wins(spark, output):
     bodies = {1: bytes(range(256)), 2: b"", 3: b"new", 4: b"not wanted"}
     downloads = table(spark, "downloads", [download(number, "url", body) for number, body in bodies.items()] * 2)
